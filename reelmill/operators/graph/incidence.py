@@ -1,0 +1,48 @@
+"""Memberships laid out for algorithms that pass values between members and groups many times."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from reelmill.operators.joins import hot_key_test, shuffle_join
+
+
+@dataclass(frozen=True)
+class Incidence:
+    """Memberships cached in the order of either join key, so that only the values are shuffled.
+
+    The memberships of hubs, the members with very many groups, are left out of the copy that is
+    ordered by member. They stay spread by group, and the hubs' values are broadcast to them.
+    """
+
+    by_group: DataFrame
+    by_member: DataFrame
+    is_hub: Column | None
+
+    def with_group_values(self, values: DataFrame) -> DataFrame:
+        """The memberships, each with its group's row of ``values``."""
+        return shuffle_join(self.by_group, values, ["group"])
+
+    def with_member_values(self, values: DataFrame) -> DataFrame:
+        """The memberships, each with its member's row of ``values``."""
+        ordinary = shuffle_join(self.by_member, values, ["member"])
+        if self.is_hub is None:
+            return ordinary
+        return ordinary.unionByName(self.by_group.join(F.broadcast(values.where(self.is_hub)), "member"))
+
+
+@contextmanager
+def cached_incidence(memberships: DataFrame) -> Iterator[Incidence]:
+    """An ``Incidence`` whose caches are released on leaving the block."""
+    is_hub = hot_key_test(memberships, ["member"])
+    ordinary = memberships if is_hub is None else memberships.where(~is_hub)
+    by_group = memberships.repartition("group").sortWithinPartitions("group").persist()
+    by_member = ordinary.repartition("member").sortWithinPartitions("member").persist()
+    try:
+        yield Incidence(by_group, by_member, is_hub)
+    finally:
+        by_group.unpersist()
+        by_member.unpersist()
