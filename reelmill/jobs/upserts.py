@@ -35,7 +35,10 @@ class StoredCatalog:
         applied = self.table.read().where(F.col("change_id").isNotNull()).select("show_id", *VERSION)
         effective = effective_changes(changes, applied).select(*TITLE_COLUMNS, *VERSION, "removed")
         unidentified = changes.where(F.col("show_id").isNull()).distinct()
-        writes = {"catalog": lambda: self.table.upsert(effective), "quarantine": lambda: self.quarantine.upsert(unidentified)}
+        writes = {
+            "catalog": lambda: self.table.upsert(effective),
+            "quarantine": lambda: self.quarantine.upsert(unidentified),
+        }
         run_concurrently(self.table.spark, writes)
 
     def read(self) -> DataFrame:
@@ -80,6 +83,7 @@ class StoredTotals:
         tag = self.ledger.last_tag()
         if tag in (None, self.table.last_tag()):
             return
-        added = self.ledger.read_last_write().groupBy("id").agg(*[F.sum(name).alias(f"added_{name}") for name in VALUES])
+        entries = self.ledger.read_last_write()
+        added = entries.groupBy("id").agg(*[F.sum(name).alias(f"added_{name}") for name in VALUES])
         sums = [(F.zeroifnull(name) + F.zeroifnull(f"added_{name}")).alias(name) for name in VALUES]
         self.table.upsert(added.join(self.table.read(), "id", "left").select("id", *sums), tag)

@@ -1,6 +1,6 @@
 """Communities by label propagation (Raghavan, Albert and Kumara, 2007), and how tight they are."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.graph.components import name_by_smallest_member
@@ -10,19 +10,28 @@ from reelmill.operators.joins import lookup, shuffle_join
 from reelmill.operators.ranking import first_per_group
 from reelmill.runtime.scratch import Checkpoint, materialize
 
+# A community joins a larger one if at least this many of its ties, and this share of them, lead there.
+_MIN_MERGE_TIES = 3
+_MIN_MERGE_SHARE = 0.1
+
+# A label is one long: a group's number of regulars, up to this limit, above this many bits of a hash.
+_MAX_RANKED_REGULARS = 127
+_LABEL_HASH_BITS = 56
+
 
 def find_communities(
     groups: DataFrame, *, star_factor: float = 10.0, settled_share: float = 0.05, max_sweeps: int = 20
 ) -> DataFrame:
     """Every ``member`` with its community's ``label`` (the smallest member) and ``size``.
 
-    Members take the commonest label of their groups and groups that of their members, until at
-    most ``settled_share`` of the groups change. Only regulars pass labels on. One-time members
-    would echo their own group, and stars, who have ``star_factor`` times the groups of the average
-    returning member, would flood unrelated communities. At the end everyone, these two included,
-    joins the label that has the most support among their groups.
+    In each sweep, members take the commonest label of their groups, groups take that of their
+    members, and closely tied labels merge, until at most ``settled_share`` of the groups change.
+
+    Only regulars pass labels on. One-time members would echo their own group, and stars, who have
+    ``star_factor`` times the groups of the average returning member, would flood unrelated
+    communities. At the end everyone joins the label with the most support among their groups.
     """
-    credits = memberships(groups).select("group", "member", "weight")
+    credits = memberships(groups).select("group", F.xxhash64("member").alias("member"))
     returning = Checkpoint(credits.groupBy("member").count().where(F.col("count") > 1), mean=F.avg("count"))
     is_regular = F.col("count") <= star_factor * F.lit(returning.metrics["mean"])
     ties = materialize(lookup(credits, returning, ["member"]).where(is_regular).select("group", "member"))
@@ -58,27 +67,52 @@ def community_ties(credits: DataFrame) -> DataFrame:
 def _own_labels(groups: DataFrame, ties: DataFrame) -> DataFrame:
     """A label for each group that depends on its content alone. More regulars sort first and win ties."""
     regulars = ties.groupBy("group").agg(F.count("*").alias("support"))
-    hashed = groups.select("group", F.xxhash64("members").alias("hash"))
+    hashed = groups.select("group", F.shiftrightunsigned(F.xxhash64("members"), 64 - _LABEL_HASH_BITS).alias("hash"))
     support = F.zeroifnull("support")
-    return shuffle_join(hashed, regulars, ["group"], "left").select(
-        "group", F.struct((-support).alias("order"), "hash").alias("label"), support.alias("support")
-    )
+    label = F.shiftleft(-F.least(support, F.lit(_MAX_RANKED_REGULARS)), _LABEL_HASH_BITS) + F.col("hash")
+    counted = shuffle_join(hashed, regulars, ["group"], "left")
+    return counted.select("group", label.alias("label"), support.alias("support"))
 
 
 def _propagate(ties: DataFrame, labels: DataFrame, settled_share: float, max_sweeps: int) -> DataFrame:
     with cached_incidence(ties) as incidence:
         for _ in range(max_sweeps):
-            of_members = _commonest_label(incidence.with_group_values(labels), "member")
-            of_groups = _commonest_label(incidence.with_member_values(of_members), "group")
-            compared = shuffle_join(of_groups, labels.select("group", F.col("label").alias("before")), ["group"])
-            sweep = Checkpoint(compared, changed=F.count_if(F.col("label") != F.col("before")))
+            of_members = _winners(_tally(incidence.with_group_values(labels), "member"))
+            tallies = materialize(_tally(incidence.with_member_values(of_members), "group"))
+            merged = lookup(_winners(tallies), Checkpoint(_mergers(tallies)), ["label"], "left")
+            of_groups = merged.select("group", F.coalesce("larger", "label").alias("label"), "support")
+
+            before = labels.select("group", F.col("label").alias("before"))
+            nb_changed = F.count_if(F.col("label") != F.col("before"))
+            sweep = Checkpoint(shuffle_join(of_groups, before, ["group"]), changed=nb_changed)
             labels = sweep.frame.drop("before")
             if sweep.metrics["changed"] <= settled_share * sweep.rows:
                 break
     return labels
 
 
-def _commonest_label(votes: DataFrame, voter: str) -> DataFrame:
-    winner: Column = F.min(F.struct((-F.col("count")).alias("minus_count"), "label"))
-    counts = votes.groupBy(voter, "label").count()
-    return counts.groupBy(voter).agg(winner["label"].alias("label"), (-winner["minus_count"]).alias("support"))
+def _tally(votes: DataFrame, voter: str) -> DataFrame:
+    """Each voter's ``support`` for each label, and the ``winner``. No star votes, so no voter is hot."""
+    support = votes.repartition(voter).groupBy(voter, "label").agg(F.count("*").alias("support"))
+    best_first = Window.partitionBy(voter).orderBy(F.desc("support"), "label")
+    return support.withColumn("winner", F.first("label").over(best_first))
+
+
+def _winners(tallies: DataFrame) -> DataFrame:
+    return tallies.where(F.col("label") == F.col("winner")).drop("winner")
+
+
+def _mergers(tallies: DataFrame) -> DataFrame:
+    """The labels that give way to a ``larger`` one. Voting alone can leave a community split in halves."""
+    both_ways = F.array(
+        F.struct(F.col("label"), F.col("winner").alias("larger")),
+        F.struct(F.col("winner").alias("label"), F.col("label").alias("larger")),
+    )
+    ends = tallies.select(F.inline(both_ways), "support")
+    between = ends.groupBy("label", "larger").agg(F.sum("support").alias("ties"))
+    volumes = Checkpoint(between.groupBy("label").agg(F.sum("ties").alias("volume")))
+    sized = lookup(between.where(F.col("ties") >= _MIN_MERGE_TIES), volumes, ["label"])
+    close = sized.where(F.col("ties") >= _MIN_MERGE_SHARE * F.col("volume")).toDF("own", "label", "ties", "own_volume")
+    is_larger = F.struct("volume", "label") > F.struct("own_volume", "own")
+    best = first_per_group(lookup(close, volumes, ["label"]).where(is_larger), ["own"], [F.desc("ties"), "label"])
+    return best.select(F.col("own").alias("label"), F.col("label").alias("larger"))

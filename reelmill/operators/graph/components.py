@@ -4,9 +4,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.operators.groups import memberships
 from reelmill.operators.joins import lookup
 from reelmill.runtime.scratch import Checkpoint, materialize
 from reelmill.runtime.settings import SINGLE_TASK_ROWS
@@ -15,16 +16,19 @@ from reelmill.runtime.settings import SINGLE_TASK_ROWS
 def connected_components(groups: DataFrame) -> DataFrame:
     """Every ``member`` with its component's ``label`` (the smallest member) and ``size``.
 
-    Each step renames every node to the first of its neighbours in a pseudo-random order, itself
-    included, and keeps only the links between different names. The graph shrinks geometrically,
-    so long chains cost few steps. The names are then resolved from the last step backwards.
+    The nodes are the groups, and a member links all their groups to one of them. Each step renames
+    every node to its smallest neighbour, itself included, and keeps only the links between
+    different names. The names are then resolved from the last step backwards.
     """
-    head = F.array_min(F.transform("members", _priority))["node"]
-    links = groups.withColumn("head", head).select(F.explode("members").alias("a"), F.col("head").alias("b"))
+    # Hashing one long permutes the longs. In that order even a long chain shrinks geometrically.
+    credits = memberships(groups).select("member", F.xxhash64("group").alias("own_node"))
+    homes = Checkpoint(credits.groupBy("member").agg(F.min("own_node").alias("label")))
+    away = lookup(credits, homes, ["member"]).where(F.col("own_node") != F.col("label"))
+    links = materialize(away.select(F.col("label").alias("a"), F.col("own_node").alias("b")))
 
-    renamings = []
+    renamings = [homes]
     while True:
-        renamings.append(Checkpoint(_first_neighbours(links)))
+        renamings.append(Checkpoint(_smallest_neighbours(links)))
         remaining = Checkpoint(_contract(links, renamings[-1]))
         links = remaining.frame
         if remaining.rows <= SINGLE_TASK_ROWS.of(groups.sparkSession):
@@ -33,7 +37,8 @@ def connected_components(groups: DataFrame) -> DataFrame:
     resolved = _label_remainder(links)
     for renaming in reversed(renamings):
         later = Checkpoint(resolved.toDF("label", "final"))
-        resolved = lookup(renaming.frame, later, ["label"], "left").select("node", F.coalesce("final", "label"))
+        renamed = lookup(renaming.frame.toDF("node", "label"), later, ["label"], "left")
+        resolved = renamed.select("node", F.coalesce("final", "label"))
     return name_by_smallest_member(resolved.toDF("member", "label"))
 
 
@@ -44,14 +49,10 @@ def name_by_smallest_member(labelled: DataFrame) -> DataFrame:
     return lookup(labelled, Checkpoint(names), ["label"]).select("member", F.col("name").alias("label"), "size")
 
 
-def _priority(node: Column) -> Column:
-    return F.struct(F.xxhash64(node).alias("hash"), node.alias("node"))
-
-
-def _first_neighbours(links: DataFrame) -> DataFrame:
-    first_end = F.least(_priority(F.col("a")), _priority(F.col("b")))
-    offers = links.withColumn("offer", first_end).select(F.explode(F.array("a", "b")).alias("node"), "offer")
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("label"))
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    """``a`` is the smaller end of every link."""
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), "a")
+    return offers.groupBy("node").agg(F.min("a").alias("label"))
 
 
 def _contract(links: DataFrame, renaming: Checkpoint) -> DataFrame:

@@ -9,20 +9,17 @@ from reelmill.operators.graph.communities import community_ties
 from reelmill.operators.groups import memberships
 from reelmill.operators.joins import lookup, shuffle_join
 from reelmill.operators.ranking import number_rows, top_per_group
-from reelmill.runtime.scratch import Checkpoint, materialize
+from reelmill.runtime.scratch import Checkpoint, Measured, materialize, measure
 
 # Known partners are tracked as bits, one word for each block of this many places in a ranking.
 _BLOCK = 32
 
-# A search that has not found enough strangers goes on with this many times as many blocks.
+# A search that has not found enough strangers goes on this many times as deep.
 _WIDENING = 16
 
-# The pool that everybody belongs to. The pools of communities are numbered from 0.
-_WHOLE_NETWORK = -1
-
 
 def suggest_partners(groups: DataFrame, communities: DataFrame, k: int) -> DataFrame:
-    """Each ``member``'s ``k`` likeliest partners among all they never met, with ``rank`` and ``score``.
+    """Each ``member``'s ``k`` likeliest partners among all they never met, with ``score`` and ``rank``.
 
     In the model, a member's next partner comes from their own community as often as that
     community's past partners did, and else from the whole network. Within either pool, a partner
@@ -32,63 +29,76 @@ def suggest_partners(groups: DataFrame, communities: DataFrame, k: int) -> DataF
     strangers in two rankings. No pairs of members, or of their partners, are ever listed.
     """
     credits = materialize(lookup(memberships(groups), Checkpoint(communities.select("member", "label")), ["member"]))
-    pools = Checkpoint(
+    activities = credits.groupBy("member", "label").agg(F.sum("weight").alias("activity"))
+    members = Checkpoint(activities, total=F.sum("activity"), most=F.max("activity"))
+    cohesion = (F.col("inside") + 1) / (F.col("strength") + 2)
+    rates = Checkpoint(
         community_ties(credits).select(
             "label",
-            F.monotonically_increasing_id().alias("community"),
-            F.col("presence").alias("community_activity"),
-            ((F.col("inside") + 1) / (F.col("strength") + 2)).alias("cohesion"),
-        ),
-        network_activity=F.sum("community_activity"),
+            (cohesion / F.col("presence")).alias("community_rate"),
+            ((1 - cohesion) / F.lit(members.metrics["total"])).alias("network_rate"),
+        )
     )
-    credits = lookup(credits, pools, ["label"]).withColumn("pool", F.explode(F.array("community", F.lit(_WHOLE_NETWORK))))
-    credits = materialize(credits.select("group", "weight", "member", "community", "pool"))
-
-    members = materialize(credits.groupBy("pool", "member", "community").agg(F.sum("weight").alias("activity")))
-    ranking = materialize(number_rows(members, ["pool"], [F.desc("activity"), "member"]))
-    strangers = _first_strangers(credits.select("group", "pool", "member"), ranking, k).distinct()
-
-    activity, cohesion = F.col("stranger.activity"), F.col("cohesion")
-    from_community = F.when(F.col("stranger.community") == F.col("community"), activity / F.col("community_activity"))
-    score = cohesion * F.zeroifnull(from_community) + (1 - cohesion) * activity / F.lit(pools.metrics["network_activity"])
-    scored = lookup(strangers, pools, ["community"]).select(
-        "member", F.col("stranger.member").alias("partner"), score.alias("score")
+
+    in_community = lookup(_first_strangers(credits, members.frame, "label", k), rates, ["label"])
+    # The network is searched only for those whose last suggestion its busiest member could rival.
+    last_score = F.get("strangers", k - 1)["activity"] * (F.col("community_rate") + F.col("network_rate"))
+    rivalled = in_community.where(F.zeroifnull(last_score) <= F.lit(members.metrics["most"]) * F.col("network_rate"))
+    seekers = Checkpoint(rivalled.select("member"))
+    in_network = lookup(_first_strangers(credits, members.frame, None, k, seekers), rates, ["label"])
+
+    is_peer = F.col("stranger.label") == F.col("label")
+    score = F.col("stranger.activity") * (F.when(is_peer, F.col("community_rate")).otherwise(0) + F.col("network_rate"))
+    scored = (
+        in_community.unionByName(in_network)
+        .withColumn("stranger", F.explode("strangers"))
+        .select("member", F.col("stranger.member").alias("partner"), score.alias("score"))
     )
-    return top_per_group(scored, ["member"], [F.desc("score"), "partner"], k)
+    # A member has at most 2k rows, so one shuffle serves both the removal of repeats and the ranking.
+    return top_per_group(scored.repartition("member").distinct(), ["member"], [F.desc("score"), "partner"], k)
+
 
+def _first_strangers(
+    credits: DataFrame, members: DataFrame, pool_by: str | None, k: int, seekers: Measured | None = None
+) -> DataFrame:
+    """For each seeker, the ``k`` most active ``strangers`` in their pool: those they share no group with.
 
-def _first_strangers(credits: DataFrame, ranking: DataFrame, k: int) -> DataFrame:
-    """For each member and each of their pools, the ``k`` best placed members they share no group with."""
-    seekers, nb_blocks, found = ranking.select("pool", "member", "community", "group_size"), 1, []
+    Without ``pool_by`` all members form one pool, and without ``seekers`` all of them search.
+    """
+    pool = F.col(pool_by) if pool_by else F.lit("")
+    credits = credits.select("group", "member", pool.alias("pool"))
+    ranking = number_rows(members.withColumn("pool", pool), ["pool"], [F.desc("activity"), "member"])
+    depth, found = _BLOCK, []
     while True:
-        depth = nb_blocks * _BLOCK
         done = (F.size("strangers") == k) | (F.col("group_size") <= depth)
-        leaders = ranking.where(F.col("position") < depth)
-        attempt = Checkpoint(_strangers_among(leaders, seekers, credits, depth, k), open=F.count_if(~done))
-        found.append(attempt.frame.where(done).select("member", "community", F.explode("strangers").alias("stranger")))
-        if not attempt.metrics["open"]:
+        attempt = materialize(_search_to_depth(credits, ranking, seekers, depth, k))
+        found.append(attempt.where(done).drop("group_size"))
+        seekers, depth = measure(attempt.where(~done).select("member")), depth * _WIDENING
+        if not seekers.rows:
             return reduce(DataFrame.union, found)
-        seekers, nb_blocks = attempt.frame.where(~done).drop("strangers"), nb_blocks * _WIDENING
 
 
-def _strangers_among(leaders: DataFrame, seekers: DataFrame, credits: DataFrame, depth: int, k: int) -> DataFrame:
-    """Add to each seeker up to ``k`` ``strangers`` from the first ``depth`` places of the pool."""
-    leaders = leaders.withColumn("block", F.floor(F.col("position") / _BLOCK))
-    places = leaders.select("pool", "member", "block", F.expr(f"shiftleft(1L, int(position % {_BLOCK}))").alias("bit"))
-    in_groups = lookup(credits, Checkpoint(places), ["pool", "member"])
-    in_groups = in_groups.groupBy("group", "pool", "block").agg(F.bit_or("bit").alias("bits"))
-    own_credits = lookup(credits, Checkpoint(seekers.select("pool", "member")), ["pool", "member"], "semi")
-    known = shuffle_join(own_credits, in_groups, ["group", "pool"])
-    known = known.groupBy("pool", "member", "block").agg(F.bit_or("bits").alias("known"))
+def _search_to_depth(credits: DataFrame, ranking: DataFrame, seekers: Measured | None, depth: int, k: int) -> DataFrame:
+    """Up to ``k`` ``strangers`` for each seeker, from the first ``depth`` places of their pool."""
+
+    def of_seekers(rows: DataFrame) -> DataFrame:
+        return rows if seekers is None else lookup(rows, seekers, ["member"], "semi")
+
+    leaders = ranking.where(F.col("position") < depth).withColumn("block", F.floor(F.col("position") / _BLOCK))
+    places = leaders.select("member", "block", F.expr(f"shiftleft(1L, int(position % {_BLOCK}))").alias("bit"))
+    present = lookup(credits, measure(places), ["member"])
+    present = present.groupBy("group", "pool", "block").agg(F.bit_or("bit").alias("bits"))
+    known = shuffle_join(of_seekers(credits), present, ["group", "pool"])
+    known = known.groupBy("member", "block").agg(F.bit_or("bits").alias("known"))
 
-    entry = F.struct("position", "member", "community", "activity")
-    rosters = leaders.groupBy("pool", "block").agg(F.sort_array(F.collect_list(entry)).alias("roster"))
     last_block = F.floor((F.least("group_size", F.lit(depth)) - 1) / _BLOCK)
-    searches = seekers.withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
-    searches = materialize(shuffle_join(searches, known, ["pool", "member", "block"], "left").fillna({"known": 0}))
+    searches = of_seekers(ranking).withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
+    searches = materialize(shuffle_join(searches, known, ["member", "block"], "left").fillna({"known": 0}))
+    entry = F.struct("position", "member", "label", "activity")
+    rosters = leaders.groupBy("pool", "block").agg(F.sort_array(F.collect_list(entry)).alias("roster"))
     unknown = F.slice(F.filter("roster", lambda _, place: F.getbit("known", place) == 0), 1, k)
-    return (
-        lookup(searches, Checkpoint(rosters), ["pool", "block"])
-        .groupBy(*seekers.columns)
-        .agg(F.slice(F.sort_array(F.flatten(F.collect_list(unknown))), 1, k).alias("strangers"))
-    )
+    by_block = lookup(searches, Checkpoint(rosters), ["pool", "block"]).withColumn("strangers", unknown)
+    if depth == _BLOCK:
+        return by_block.select("member", "label", "group_size", "strangers")
+    first_of_all_blocks = F.slice(F.sort_array(F.flatten(F.collect_list("strangers"))), 1, k)
+    return by_block.groupBy("member", "label", "group_size").agg(first_of_all_blocks.alias("strangers"))

@@ -14,6 +14,10 @@ LookupType = Literal["inner", "left", "semi", "anti"]
 # Any key outside the this many largest holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 
+# Hot keys are found with frequent-item sketches of this many entries, merged by this many tasks.
+_SKETCH_ENTRIES = 4000
+_SKETCH_MERGERS = 64
+
 
 def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: LookupType = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` that has one row per key.
@@ -33,16 +37,25 @@ def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: LookupTyp
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the most frequent keys of ``rows``; None if no key is hot."""
+    """A condition that holds for the most frequent keys of ``rows``; None if no key is hot.
+
+    The frequencies are estimates. They decide which way a row is joined, never whether it is.
+    """
     key_hash = F.xxhash64(*keys)
+    sketches = (
+        rows.select(key_hash.alias("key_hash"), F.pmod(F.spark_partition_id(), _SKETCH_MERGERS).alias("merger"))
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k(key_hash, {_MAX_HOT_KEYS}, {_SKETCH_ENTRIES})").alias("frequent"))
+    )
     hottest = (
-        rows.groupBy(key_hash.alias("key_hash"))
-        .count()
-        .where(F.col("count") >= HOT_KEY_ROWS.of(rows.sparkSession))
-        .orderBy(F.desc("count"))
+        sketches.select(F.inline("frequent"))
+        .groupBy("item")
+        .agg(F.sum("count").alias("nb_rows"))
+        .where(F.col("nb_rows") >= HOT_KEY_ROWS.of(rows.sparkSession))
+        .orderBy(F.desc("nb_rows"))
         .take(_MAX_HOT_KEYS)
     )
-    return key_hash.isin([row.key_hash for row in hottest]) if hottest else None
+    return key_hash.isin([row.item for row in hottest]) if hottest else None
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -11,22 +11,25 @@ from reelmill.operators.groups import memberships
 from reelmill.operators.joins import lookup, shuffle_join, tiled_join
 from reelmill.operators.ranking import top_per_group
 from reelmill.runtime.scratch import Checkpoint, materialize
+from reelmill.runtime.settings import TILE_ROWS
 
 # The search for top pairs starts among this many members and widens until nobody else can compete.
 _FIRST_CONTENDERS = 1000
 
 
-def pair_counts(credits: DataFrame) -> DataFrame:
-    """``member_1 < member_2`` and their ``count``, for the members that share a group.
+def pair_counts(credits: DataFrame, nb_members: int) -> DataFrame:
+    """``member_1 < member_2`` and their ``count``, for those of ``nb_members`` members that share a group.
 
     ``credits`` has one row per ``group`` and ``member``. A group adds its ``weight`` times the
     ``occurrences`` of both members.
     """
-    credits = materialize(credits.select("group", "weight", "member", "occurrences"))
+    fits_one_tile = nb_members <= TILE_ROWS.of(credits.sparkSession)
+    credits = credits.select("group", "weight", "member", "occurrences")
+    credits = credits if fits_one_tile else materialize(credits)
     first = credits.toDF("group", "weight", "member_1", "occurrences_1")
     second = credits.drop("weight").toDF("group", "member_2", "occurrences_2")
     return (
-        tiled_join(first, second, "group")
+        (shuffle_join(first, second, ["group"]) if fits_one_tile else tiled_join(first, second, "group"))
         .where(F.col("member_1") < F.col("member_2"))
         .groupBy("member_1", "member_2")
         .agg(F.sum(F.col("weight") * F.col("occurrences_1") * F.col("occurrences_2")).alias("count"))
@@ -73,7 +76,7 @@ def _search_top_pairs(credits: DataFrame, k: int, slack: int) -> DataFrame:
             .groupBy("group", "weight", "member")
             .agg(F.sum("occurrences").alias("occurrences"))
         )
-        best = Checkpoint(pair_counts(inside).orderBy(*order).limit(k), low=F.min("count"))
+        best = Checkpoint(pair_counts(inside, contenders.rows).orderBy(*order).limit(k), low=F.min("count"))
         harmless_bound = best.metrics["low"] + slack - 1 if best.rows == k else 0
         if outside_bound <= harmless_bound:
             return best.frame.orderBy(*order)
@@ -116,7 +119,7 @@ def recurring_pairs(groups: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("nb_groups"), F.sum("weight").alias("count"))
     )
 
-    present = credits.select(F.col("group").alias("missed_group"), F.col("member").alias("guest"), F.lit(1).alias("hit"))
+    present = credits.select("group", "member", F.lit(1)).toDF("missed_group", "guest", "hit")
     hit = F.zeroifnull("hit")
     return (
         shuffle_join(candidates, present, ["missed_group", "guest"], "left")

@@ -28,7 +28,9 @@ def infer_column_types(files: DataFrame, text: str) -> DataFrame:
     records = files.where(~is_long).select(numbered).union(spread)
 
     cells = records.select(
-        *file, (F.col("record_no") == 0).alias("in_header"), F.posexplode(split_fields(F.col("record"))).alias("at", "cell")
+        *file,
+        (F.col("record_no") == 0).alias("in_header"),
+        F.posexplode(split_fields(F.col("record"))).alias("at", "cell"),
     )
     in_header, cell = F.col("in_header"), F.col("cell")
     kinds = cells.groupBy(

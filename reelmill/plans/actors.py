@@ -1,39 +1,66 @@
 """Actors one by one: what they have played in, and when."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.functions.dates import exact_year
 from reelmill.functions.text import split_list
 from reelmill.plans.cleaning import MOVIE, TV_SHOW, names_in
 
+_BITS_PER_WORD = 64
+
 
 def actor_stats(shows: DataFrame) -> DataFrame:
     """Per actor: distinct titles, movie credits, TV credits and distinct genres (null if none)."""
-    is_title = F.col("is_title")
     distinct_facts = (
-        actor_facts(shows)
-        .groupBy("actor", is_title, "value")
-        .agg(F.sum("nb_movies").alias("nb_movies"), F.sum("nb_tv_shows").alias("nb_tv_shows"))
+        actor_facts(shows, commonest_genres(shows).first().genres)
+        .groupBy("actor", "is_title", "value")
+        .agg(
+            F.sum("nb_movies").alias("nb_movies"),
+            F.sum("nb_tv_shows").alias("nb_tv_shows"),
+            F.bit_or("genre_bits").alias("genre_bits"),
+        )
     )
     return total_actor_facts(distinct_facts)
 
 
-def actor_facts(shows: DataFrame) -> DataFrame:
-    """For every item of a cast as written, one row for its title and one for each of its genres.
+def commonest_genres(shows: DataFrame) -> DataFrame:
+    """One row, whose array ``genres`` holds as many of the most frequent genres as a word has bits."""
+    counts = shows.select(F.explode("listed_in").alias("genre")).groupBy("genre").count()
+    return counts.orderBy(F.desc("count")).limit(_BITS_PER_WORD).agg(F.collect_list("genre").alias("genres"))
+
 
-    Titles and genres share the column ``value``, so a single shuffle removes the repeats of both.
-    The title row carries the credit itself.
+def actor_facts(shows: DataFrame, common_genres: Sequence[str]) -> DataFrame:
+    """For every item of a cast as written, a row for its title and one for each of its rare genres.
+
+    The title row carries the credit, and the ``common_genres`` as bits, which need no row of their
+    own to be counted once. Titles and rare genres share the column ``value``, so a single shuffle
+    removes the repeats of both.
     """
+    common = F.lit(list(common_genres)).cast("array<string>")
+
+    def with_bit(bits: Column, genre: Column) -> Column:
+        place = F.array_position(common, genre).cast("int")
+        return bits.bitwiseOR(F.call_function("shiftleft", (place > 0).cast("long"), place - 1))
+
+    rare_genres = F.filter("listed_in", lambda genre: ~F.array_contains(common, genre))
+    titles = shows.select(
+        "type",
+        "cast_list",
+        F.aggregate("listed_in", F.lit(0).cast("long"), with_bit).alias("genre_bits"),
+        F.array_prepend(F.coalesce(rare_genres, F.array()), F.col("show_id")).alias("values"),
+    )
     is_title = F.col("position") == 0
     return (
-        shows.select("type", "cast_list", F.array_prepend(F.coalesce("listed_in", F.array()), F.col("show_id")).alias("values"))
-        .select("type", "values", F.explode(split_list("cast_list")).alias("actor"))
-        .select("type", "actor", F.posexplode("values").alias("position", "value"))
+        titles.withColumn("actor", F.explode(split_list("cast_list")))
+        .select("*", F.posexplode_outer("values").alias("position", "value"))
         .select(
             "actor",
             is_title.alias("is_title"),
             "value",
+            "genre_bits",
             (is_title & (F.col("type") == MOVIE)).cast("long").alias("nb_movies"),
             (is_title & (F.col("type") == TV_SHOW)).cast("long").alias("nb_tv_shows"),
         )
@@ -43,11 +70,12 @@ def actor_facts(shows: DataFrame) -> DataFrame:
 def total_actor_facts(facts: DataFrame) -> DataFrame:
     """The statistics from ``actor_facts`` in which no non-null value repeats. Also runs on a stream."""
     has_value, is_title = F.col("value").isNotNull(), F.col("is_title")
+    nb_genres = F.bit_count(F.bit_or(F.zeroifnull("genre_bits"))) + F.count_if(has_value & ~is_title)
     totals = facts.groupBy("actor").agg(
         F.count_if(has_value & is_title).alias("total_contents"),
         F.sum("nb_movies").alias("nb_movies"),
         F.sum("nb_tv_shows").alias("nb_tv_shows"),
-        F.count_if(has_value & ~is_title).alias("genre_diversity"),
+        nb_genres.alias("genre_diversity"),
     )
     return totals.withColumn("genre_diversity", F.nullifzero("genre_diversity"))
 

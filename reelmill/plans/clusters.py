@@ -75,11 +75,15 @@ def cluster_count_sweep(catalog: DataFrame, counts: Iterable[int] = range(2, 9),
         points.frame.withColumns(z_scores)
         .select("weight", F.explode(nearest).alias("k", "nearest"))
         .groupBy("k", F.col("nearest.cluster").alias("cluster"))
-        .agg(F.sum("weight").alias("nb_titles"), F.sum(F.col("weight") * F.col("nearest.squared_distance")).alias("cost"))
+        .agg(
+            F.sum("weight").alias("nb_titles"),
+            F.sum(F.col("weight") * F.col("nearest.squared_distance")).alias("cost"),
+        )
     )
     centre = F.coalesce(*[F.when(F.col("k") == k, model.centre(F.col("cluster"))) for k, model in models.items()])
     described = clusters.withColumn("centre", centre)
-    return described.select("k", "cluster", *_coordinates(F.col("centre"), Z_FEATURES), "nb_titles", "cost").orderBy("k", "cluster")
+    coordinates = _coordinates(F.col("centre"), Z_FEATURES)
+    return described.select("k", "cluster", *coordinates, "nb_titles", "cost").orderBy("k", "cluster")
 
 
 def _coordinates(point: Column, names: Iterable[str]) -> list[Column]:

@@ -34,9 +34,8 @@ def top_actors_per_country(shows: DataFrame, k: int = 3) -> DataFrame:
     """The actors with the ``k`` highest counts of distinct titles in each country, all ties included."""
     counts = (
         shows.where(F.col("show_id").isNotNull())
-        .select("show_id", "country", names_in("cast_list").alias("actors"))
-        .select("show_id", "actors", F.explode(names_in("country")).alias("country"))
-        .select("show_id", "country", F.explode("actors").alias("actor"))
+        .select("show_id", "cast_list", F.explode(names_in("country")).alias("country"))
+        .select("show_id", "country", F.explode(names_in("cast_list")).alias("actor"))
         .groupBy("country", "actor")
         .agg(F.count_distinct("show_id").alias("nb_titles"))
     )
@@ -47,7 +46,7 @@ def coproductions(shows: DataFrame) -> DataFrame:
     """Countries that produce together: their joint titles, and those as a share of either's titles."""
     alliances = memberships(distinct_groups(shows, names_in("country")))
     totals = Checkpoint(alliances.groupBy("member").agg(F.sum("weight").alias("total")))
-    pairs = pair_counts(alliances.withColumn("occurrences", F.lit(1)))
+    pairs = pair_counts(alliances.withColumn("occurrences", F.lit(1)), totals.rows)
     for side in ("1", "2"):
         pairs = lookup(pairs.withColumn("member", F.col(f"member_{side}")), totals, ["member"])
         pairs = pairs.withColumnRenamed("total", f"total_{side}")

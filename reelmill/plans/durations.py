@@ -7,7 +7,7 @@ from reelmill.functions.dates import exact_year
 from reelmill.functions.text import distinct_items, list_size
 from reelmill.operators.quantiles import describe_groups
 from reelmill.operators.regression import GroupedRegression
-from reelmill.plans.cleaning import MOVIE, TV_SHOW, filter_types, names_in
+from reelmill.plans.cleaning import MOVIE, filter_types, names_in
 
 # A quantile sketch of this accuracy is off by at most a thousandth of the ranks.
 _SKETCH_ACCURACY = 1000
@@ -15,7 +15,7 @@ _SKETCH_ACCURACY = 1000
 
 def category_duration_profile(catalog: DataFrame) -> DataFrame:
     """The range, mean and exact median length per type and category, in minutes or in seasons."""
-    length = F.when(F.col("type") == MOVIE, F.col("duration_min")).when(F.col("type") == TV_SHOW, F.col("duration_season"))
+    length = F.when(F.col("type") == MOVIE, F.col("duration_min")).otherwise(F.col("duration_season"))
     lengths = filter_types(catalog).withColumn("length", length)
     by_category = lengths.select("type", "length", F.explode(distinct_items("listed_in")).alias("category"))
     return describe_groups(by_category, ["type", "category"], "length").toDF(
@@ -56,7 +56,8 @@ def predict_durations(catalog: DataFrame) -> DataFrame:
 
     The prediction stands in where the running time is missing, and exposes it where it is odd.
     """
-    movies = _dated_movies(catalog).withColumns({"category": F.get("listed_in", 0), "size_cast": list_size("cast_list")})
+    evidence = {"category": F.get("listed_in", 0), "size_cast": list_size("cast_list")}
+    movies = _dated_movies(catalog).withColumns(evidence)
     model = GroupedRegression.fit(movies, "duration_min", ["release_year", "size_cast"], "category")
     return model.predict(movies, "predicted_min")
 

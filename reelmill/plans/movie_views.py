@@ -10,7 +10,7 @@ from reelmill.plans.movies import extract_year
 _DECADE_WINNERS_BY_ID = """
 WITH listed AS (
     SELECT id, genre, count(*) AS nb_entries
-    FROM movies_with_genres LATERAL VIEW explode(genres_parsed.name) AS genre
+    FROM movies_with_genres LATERAL VIEW explode(transform(genres_parsed, entry -> entry.name)) AS genre
     WHERE id IS NOT NULL
     GROUP BY id, genre
 ), released AS (

@@ -74,7 +74,7 @@ def match_catalog(titles: DataFrame, movies: DataFrame) -> DataFrame:
 def _releases(movies: DataFrame) -> DataFrame:
     """One row per non-empty title key and year, with the number of its ids and the smallest."""
     return (
-        movies.select("id", comparison_key("original_title").alias("title_key"), leading_year("release_date").alias("year"))
+        movies.withColumns({"title_key": comparison_key("original_title"), "year": leading_year("release_date")})
         .where((F.col("title_key") != "") & F.col("year").isNotNull())
         .groupBy("title_key", "year")
         .agg(F.count_distinct("id").alias("nb_ids"), F.min("id").alias("first_id"))

@@ -53,7 +53,10 @@ def community_profiles(shows: DataFrame) -> DataFrame:
         credits.groupBy("label", "member")
         .agg(F.sum("weight").alias("nb_rows"))
         .groupBy("label")
-        .agg(F.count("*").alias("nb_actors"), F.min_by("member", F.struct(-F.col("nb_rows"), "member")).alias("lead_actor"))
+        .agg(
+            F.count("*").alias("nb_actors"),
+            F.min_by("member", F.struct(-F.col("nb_rows"), "member")).alias("lead_actor"),
+        )
     )
     whole = F.lit(ties.metrics["network_strength"])
     modularity = F.try_divide("inside", whole) - F.try_divide("strength", whole) ** 2

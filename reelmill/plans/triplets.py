@@ -55,6 +55,8 @@ def random_merge(spark: SparkSession, nb_rows: int, seed: int) -> DataFrame:
     first, second = (random_table(spark, nb_rows, table_seed) for table_seed in seeds.values())
     # A draw is a function of the id, so it is computed again and not joined back.
     draws = [
-        draw.alias(f"{table}_{name}") for table, table_seed in seeds.items() for name, draw in random_columns(table_seed).items()
+        draw.alias(f"{table}_{name}")
+        for table, table_seed in seeds.items()
+        for name, draw in random_columns(table_seed).items()
     ]
     return merge(second, transform(first)).select("id", *draws, *VALUES, "ratio")

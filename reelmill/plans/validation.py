@@ -19,7 +19,8 @@ BAD_GENRES = "bad_genres"
 
 
 def validate_titles(records: DataFrame) -> DataFrame:
-    reason = F.when(F.col("malformed_record").isNotNull(), WRONG_FIELD_COUNT).when(F.col("show_id").isNull(), MISSING_ID)
+    is_malformed = F.col("malformed_record").isNotNull()
+    reason = F.when(is_malformed, WRONG_FIELD_COUNT).when(F.col("show_id").isNull(), MISSING_ID)
     return records.withColumn("reason", reason)
 
 
@@ -39,4 +40,5 @@ def accepted(validated: DataFrame) -> DataFrame:
 
 def rejected(validated: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The quarantine: each bad record's file and reason, beside what could be read of it."""
-    return validated.where(F.col("reason").isNotNull()).select("file_id", "file", "reason", *columns, "malformed_record")
+    bad = validated.where(F.col("reason").isNotNull())
+    return bad.select("file_id", "file", "reason", *columns, "malformed_record")

@@ -11,14 +11,7 @@ from reelmill.runtime.scratch import scratch_folder
 from reelmill.sources.csv_files import stream_records
 from reelmill.sources.tables import MOVIE_COLUMNS, TITLE_COLUMNS, read_table, replay_batch_size, replay_table
 from reelmill.streaming.catalog import ingest_catalog_files, track_actor_stats, track_top_countries
-from reelmill.streaming.changes import (
-    follow_catalog_changes,
-    load_cluster_model,
-    save_cluster_model,
-    score_changes,
-    track_daily_changes,
-    track_live_categories,
-)
+from reelmill.streaming.changes import follow_catalog_changes, score_changes, track_daily_changes, track_live_categories
 from reelmill.streaming.movies import flag_duplicate_titles, track_decade_winners
 from reelmill.streaming.totals import follow_entries, track_totals
 
@@ -33,7 +26,8 @@ STREAM_TOP_COUNTRIES_SQL = catalog.TOP_COUNTRIES_SQL
 
 def stream_actor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's title, credit and genre counts, kept current as catalog rows stream in."""
-    return track_actor_stats(replay_table(spark, data_dir, "titles"), _output(spark)).catch_up()
+    titles, known_titles = replay_table(spark, data_dir, "titles"), read_table(spark, data_dir, "titles")
+    return track_actor_stats(titles, _output(spark), known_titles).catch_up()
 
 
 STREAM_ACTOR_STATS_SQL = actors.ACTOR_STATS_SQL
@@ -100,10 +94,8 @@ FROM (SELECT DISTINCT * FROM title_feed) GROUP BY day
 
 def stream_cluster_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streamed additions and corrections, each assigned to one of the catalog's four saved clusters."""
-    output_dir = _output(spark)
-    save_cluster_model(read_table(spark, data_dir, "titles"), f"{output_dir}/model")
-    model = load_cluster_model(spark, f"{output_dir}/model")
-    return score_changes(replay_table(spark, data_dir, "title_feed"), model, output_dir).catch_up()
+    titles, changes = read_table(spark, data_dir, "titles"), replay_table(spark, data_dir, "title_feed")
+    return score_changes(titles, changes, _output(spark)).catch_up()
 
 
 def stream_genre_decades(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,4 +41,5 @@ class ResultFolder:
 
     def store_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """``store`` for results that do not depend on one another, side by side."""
-        return run_concurrently(self.spark, {name: partial(self.store, name, build) for name, build in builders.items()})
+        steps = {name: partial(self.store, name, build) for name, build in builders.items()}
+        return run_concurrently(self.spark, steps)

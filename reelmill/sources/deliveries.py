@@ -4,22 +4,23 @@ They are archived as table rows, one per file. In a landing folder each lies in
 ``delivery=<time of arrival>@<id>``, such as ``delivery=2024-01-31T09_15_00@42``.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.runtime.concurrency import use_all_cores
 
-# Deliveries are spread over this many subfolders, which keeps each listing short.
-_SHARDS = 32
-
 _DELIVERY_FOLDER = r"/delivery=([^/@]+)@(-?[0-9]+)/"
 
 
 def unpack_deliveries(archive: DataFrame, folder: str) -> None:
     """Restore archived deliveries (``file_id``, ``received_at``, ``csv_text``) to a new landing folder."""
+    # Two levels of folders of similar width keep every listing short, and let tasks share the listing.
+    nb_shards = 1 + math.isqrt(2 * archive.count())
     arrival = F.translate(F.col("received_at").cast("string"), " :", "T_")
     files = use_all_cores(archive).select(
-        F.pmod(F.xxhash64("file_id"), F.lit(_SHARDS)).alias("shard"),
+        F.pmod(F.xxhash64("file_id"), F.lit(nb_shards)).alias("shard"),
         F.concat_ws("@", arrival, "file_id").alias("delivery"),
         "csv_text",
     )

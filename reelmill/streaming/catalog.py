@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.plans.actors import actor_facts, total_actor_facts
+from reelmill.plans.actors import actor_facts, commonest_genres, total_actor_facts
 from reelmill.plans.cleaning import clean_catalog, filter_types
 from reelmill.plans.countries import count_countries, rank_countries
 from reelmill.plans.validation import MISSING_ID, WRONG_FIELD_COUNT, accepted, rejected, validate_titles
@@ -28,13 +28,20 @@ def track_top_countries(titles: DataFrame, output_dir: str, k: int = 3) -> Strea
     return StreamJob(count_countries(filter_types(titles)), "complete", output_dir, store, ranking.read)
 
 
-def track_actor_stats(titles: DataFrame, output_dir: str) -> StreamJob:
+def track_actor_stats(titles: DataFrame, output_dir: str, known_titles: DataFrame | None = None) -> StreamJob:
     """Keep each actor's counts current, writing only the actors that a batch mentions.
 
     The state has a small entry for each actor's title or genre, and never a set per actor, so a
-    busy actor's history is spread over all tasks.
+    busy actor's history is spread over all tasks. Genres that are common in the optional table
+    ``known_titles`` take a bit each and no entry. They are fixed on the first run, and change
+    only the size of the state.
     """
-    facts = actor_facts(filter_types(clean_catalog(titles)))
+    common = StoredTable(titles.sparkSession, f"{output_dir}/common_genres", "genres array<string>")
+    if common.last_tag() is None:
+        known = titles.sparkSession.createDataFrame([], titles.schema) if known_titles is None else known_titles
+        common.replace(commonest_genres(clean_catalog(known)))
+
+    facts = actor_facts(filter_types(clean_catalog(titles)), common.read().first().genres)
     new_values = first_arrivals(facts.select("actor", "is_title", "value"), "actor", "is_title", "value")
     credits = facts.where("is_title").drop("value")
     stats = total_actor_facts(new_values.unionByName(credits, allowMissingColumns=True))
@@ -55,7 +62,8 @@ def ingest_catalog_files(records: DataFrame, output_dir: str) -> StreamJob:
         "files": _file_accounts,
     }
     tables = {
-        name: StoredTable(spark, f"{output_dir}/{name}", select(validated).schema.toDDL()) for name, select in outputs.items()
+        name: StoredTable(spark, f"{output_dir}/{name}", select(validated).schema.toDDL())
+        for name, select in outputs.items()
     }
 
     def store(batch: DataFrame, tag: str) -> None:

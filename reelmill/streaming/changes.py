@@ -1,6 +1,6 @@
 """Streams of catalog changes, which arrive late, out of order and more than once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.jobs.upserts import StoredCatalog
@@ -63,22 +63,17 @@ def track_live_categories(changes: DataFrame, output_dir: str) -> StreamJob:
     return StreamJob(states, "append", output_dir, store, counts.read)
 
 
-def save_cluster_model(titles: DataFrame, model_dir: str) -> None:
-    """Fit the scaling and the centres to the raw catalog and save them, unless a model is there.
+def score_changes(titles: DataFrame, changes: DataFrame, output_dir: str) -> StreamJob:
+    """Assign every addition and correction, once, to the nearest cluster of the raw catalog ``titles``.
 
-    An existing model is kept, so that a resumed job scores all its changes alike.
+    The first run fits the scaling and the centres and saves them. Every run scores with the saved
+    model, so a resumed job treats all changes alike.
     """
-    saved = StoredTable(titles.sparkSession, model_dir)
+    saved = StoredTable(changes.sparkSession, f"{output_dir}/model")
     if saved.last_tag() is None:
-        saved.replace(fit_catalog_clusters(clean_catalog(titles)).to_frame(titles.sparkSession))
+        saved.replace(fit_catalog_clusters(clean_catalog(titles)).to_frame(changes.sparkSession))
+    model = ClusterModel.from_frame(saved.read())
 
-
-def load_cluster_model(spark: SparkSession, model_dir: str) -> ClusterModel:
-    return ClusterModel.from_frame(StoredTable(spark, model_dir).read())
-
-
-def score_changes(changes: DataFrame, model: ClusterModel, output_dir: str) -> StreamJob:
-    """Assign every addition and correction, once, to the nearest cluster of a fitted model."""
     features = with_features(clean_catalog(changes.where(~is_removal()))).select("change_id", "show_id", *FEATURES)
     scores = model.assign(first_arrivals(features, "change_id")).select(
         "change_id", "show_id", *Z_FEATURES, "cluster", model.centre(F.col("cluster")).alias("centre")
