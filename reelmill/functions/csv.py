@@ -1,11 +1,15 @@
-"""CSV text that is held in a column and whose number of fields is not known in advance."""
+"""CSV text that is held in a column."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelmill.functions.text import matches
+
 # RFC 4180 with LF or CRLF line ends. The quantifiers are possessive, so long texts need no stack.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_COMMA_AND_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+_OPEN_FIELD = '"(?:[^"]++|"")*+'
+_COMMA_AND_FIELD = f',({_OPEN_FIELD}"|[^,]*+)'
+_UNFINISHED_RECORD = f'(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}'
 
 
 def split_records(text: Column) -> Column:
@@ -18,6 +22,11 @@ def split_fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD), 1), _unquoted)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a record that starts with this line goes on. Only a field's first character can open quotes."""
+    return matches(line, _UNFINISHED_RECORD)
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

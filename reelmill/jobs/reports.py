@@ -5,11 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.functions.text import as_text
 from reelmill.plans import actors, cleaning, clusters, collaborations, countries, genres, growth, movie_views, movies
 from reelmill.runtime.scratch import materialize
 from reelmill.sinks.results import ResultFolder
-from reelmill.sources.csv_files import fingerprint, read_csv, read_records
+from reelmill.sources.csv_files import fingerprint, read_header, read_records
 from reelmill.sources.tables import MOVIE_COLUMNS, TITLE_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -66,7 +65,5 @@ def run_movie_report(
 
 
 def _read_text(spark: SparkSession, input_dir: str, columns: Sequence[str], by_header: bool) -> DataFrame:
-    if not by_header:
-        return read_records(spark, input_dir, columns).select(*columns)
-    named = read_csv(spark, input_dir).withColumnsRenamed(_HEADER_ALIASES)
-    return named.select(*[as_text(name).alias(name) for name in columns])
+    layout = [_HEADER_ALIASES.get(name, name) for name in read_header(spark, input_dir)] if by_header else columns
+    return read_records(spark, input_dir, layout).select(*columns)

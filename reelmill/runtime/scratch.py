@@ -4,7 +4,6 @@ Writing a table cuts its lineage in a way that outlives any executor, and tells
 the table really is before anything decides to broadcast it.
 """
 
-import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from reelmill.runtime.filesystem import HadoopPath
+from reelmill.runtime.settings import is_single_machine
 
 _WORD_BYTES = 8
 
@@ -24,7 +24,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmill-"))
         root = context.getCheckpointDir()

@@ -4,11 +4,16 @@ They are read from the session, so ``--conf`` and ``spark.conf.set`` both work.
 changes a result.
 """
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 @dataclass(frozen=True)
 class Setting:
     """A whole-number session setting and its default."""
@@ -31,3 +36,6 @@ TILE_ROWS = Setting("spark.reelmill.tileRows", 1024)
 
 # An iterative job hands what is left to one task once it has shrunk to this many rows.
 SINGLE_TASK_ROWS = Setting("spark.reelmill.singleTaskRows", 200_000)
+
+# The longest CSV file that one task reads whole. A longer one is split, at the cost of a shuffle.
+WHOLE_FILE_BYTES = Setting("spark.reelmill.wholeFileBytes", 512 * 1024 * 1024)

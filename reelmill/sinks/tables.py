@@ -126,5 +126,6 @@ class KeyedTable(StoredTable):
         numbered = (self._load([write]).withColumn("_write", F.lit(write.number)) for write in upserts)
         changes = reduce(DataFrame.union, numbered)
         newest = first_per_group(changes, [self.key], [F.desc("_write")]).drop("_write")
+        # Both sides are plain scans, so adaptive execution splits a key that the oldest write repeats heavily.
         unchanged = self._load([oldest]).join(changes.select(self.key), self.key, "anti")
         return newest.unionByName(unchanged)

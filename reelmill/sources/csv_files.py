@@ -1,16 +1,20 @@
 """Folders of CSV files with headers, in RFC 4180 form with LF or CRLF line ends."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-_DIALECT = {"header": True, "multiLine": True, "escape": '"', "recursiveFileLookup": True}
+from reelmill.runtime.settings import WHOLE_FILE_BYTES
+from reelmill.sources.long_csv import join_lines
+
+_RECORD_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed_record"}
+_FILE_OPTIONS = {**_RECORD_OPTIONS, "header": True, "multiLine": True, "recursiveFileLookup": True}
 
 # Left to detect line ends, the reader rewrites a quoted CRLF as LF. So lines end at LF alone: a blank
 # CRLF line, which starts with CR, is skipped as a comment, and the CR that ends a record is cut off.
-_VERBATIM = {**_DIALECT, "lineSep": "\n", "comment": "\r", "columnNameOfCorruptRecord": "malformed_record"}
+_VERBATIM_OPTIONS = {**_FILE_OPTIONS, "lineSep": "\n", "comment": "\r"}
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -21,7 +25,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     types inferred, which reads the files an extra time.
     """
     if schema is None:
-        inferred = spark.read.options(**_DIALECT).csv(path, inferSchema=True)
+        inferred = spark.read.options(**_FILE_OPTIONS).csv(path, inferSchema=True)
         return inferred.withColumn("file", F.col("_metadata.file_path"))
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = read_records(spark, path, fields.names)
@@ -35,14 +39,31 @@ def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     for all others. ``file`` and ``modified_at`` describe the file, and ``record_order`` grows
     from each of its records to the next.
     """
-    lines = spark.read.options(**_VERBATIM).schema(_text_schema(columns)).csv(path)
-    return _records(lines, columns).withColumn("record_order", F.monotonically_increasing_id())
+    parsed = spark.read.options(**_VERBATIM_OPTIONS).schema(_text_schema(columns)).csv(path)
+    is_long = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)
+    block = F.col("_metadata.file_block_start").alias("block")
+    origin = [*_file_columns(), F.struct(block, F.monotonically_increasing_id().alias("serial")).alias("record_order")]
+    records = parsed.where(~is_long).select(*_without_line_end(parsed, columns), "malformed_record", *origin)
+    if parsed.where(is_long).isEmpty():
+        return records
+
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_long)
+    texts = join_lines(lines.select(F.col("value").alias("text"), *origin))
+    fields = F.from_csv(F.regexp_replace("text", r"\r\z", ""), _text_schema(columns).toDDL(), _RECORD_OPTIONS)
+    split = texts.withColumn("fields", fields).select("fields.*", "file", "modified_at", "record_order")
+    return records.unionByName(split)
 
 
 def stream_records(spark: SparkSession, folder: str, columns: Sequence[str], files_per_batch: int) -> DataFrame:
-    """``read_records``, less ``record_order``, for files as they arrive in ``folder``."""
-    reader = spark.readStream.options(**_VERBATIM, maxFilesPerTrigger=files_per_batch)
-    return _records(reader.schema(_text_schema(columns)).csv(folder), columns)
+    """``read_records``, less ``record_order``, for files as they arrive in ``folder``. Each is read whole."""
+    reader = spark.readStream.options(**_VERBATIM_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    parsed = reader.schema(_text_schema(columns)).csv(folder)
+    return parsed.select(*_without_line_end(parsed, columns), "malformed_record", *_file_columns())
+
+
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of files that share one header."""
+    return spark.read.options(**_FILE_OPTIONS).csv(path).columns
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -56,16 +77,14 @@ def _text_schema(columns: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in (*columns, "malformed_record")])
 
 
-def _records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    fields = []
-    for position, name in enumerate(columns):
-        is_last = F.coalesce(*columns[position + 1 :], F.lit(None)).isNull()
-        without_line_end = F.nullif(F.left(F.col(name), F.length(name) - 1), F.lit(""))
-        ends_line = F.col(name).endswith("\r") & is_last
-        fields.append(F.when(ends_line, without_line_end).otherwise(F.col(name)).alias(name))
-    return lines.select(
-        *fields,
-        "malformed_record",
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    )
+def _file_columns() -> list[Column]:
+    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified_at")]
+
+
+def _without_line_end(parsed: DataFrame, columns: Sequence[str]) -> Iterator[Column]:
+    """The fields, less the CR that a CRLF line end leaves on a record's last one."""
+    fields = [parsed[position] for position in range(len(columns))]
+    for position, field in enumerate(fields):
+        ends_line = field.endswith("\r") & F.coalesce(*fields[position + 1 :], F.lit(None)).isNull()
+        shortened = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
+        yield F.when(ends_line, shortened).otherwise(field).alias(columns[position])

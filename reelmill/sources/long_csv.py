@@ -1,0 +1,103 @@
+"""The records of CSV files that are too long for one task.
+
+Spark will not split a file whose quoted fields may hold line breaks, because a task that starts in
+the middle cannot know whether it is inside quotes. Here the file is split as plain lines. Each
+block works out what it does to that state, a window over the blocks of a file gives every block
+its starting state, and lines that turn out to share a record are joined again.
+"""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from reelmill.functions.csv import ends_inside_quotes
+from reelmill.operators.joins import lookup
+from reelmill.runtime.scratch import Checkpoint, materialize
+
+_BLOCK = ["file", "block"]
+
+
+def join_lines(lines: DataFrame) -> DataFrame:
+    """Turn lines into records, leaving out blank lines and each file's header.
+
+    Both have a ``file``, its ``modified_at``, their ``text`` and a ``record_order``, which is a
+    struct of the ``block`` of the file and a number that grows within the block.
+    """
+    lines = _with_quote_state(lines.withColumn("block", F.col("record_order.block")))
+    is_whole = ~F.col("starts_inside") & ~F.col("ends_inside")
+    joined = _join_fragments(lines.where(~is_whole))
+    records = lines.where(is_whole).select(joined.columns).union(joined)
+    return records.where(~_is_blank() & (F.col("record_order") != F.col("header_order"))).drop("header_order")
+
+
+def _with_quote_state(lines: DataFrame) -> DataFrame:
+    """Add whether each line ``starts_inside`` and ``ends_inside`` quotes, and its file's ``header_order``."""
+    opens = ends_inside_quotes(F.col("text"))
+    stays_open = ends_inside_quotes(F.concat(F.lit('"'), "text"))
+    lines = _accumulate(lines.withColumns({"opens": opens, "resets": opens == stays_open}), _lines_in_order())
+    lines = materialize(lines.withColumn("effect_before", F.lag("effect").over(_lines_in_order())))
+
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.max_by("effect.opens", "record_order").alias("opens"),
+        F.bool_or("effect.resets").alias("resets"),
+        F.min(F.when(~_is_blank(), F.col("record_order"))).alias("first_order"),
+    )
+    starts = _accumulate(blocks, _blocks_in_order()).select(
+        *_BLOCK,
+        F.lag("effect.opens", 1, False).over(_blocks_in_order()).alias("block_starts_inside"),
+        F.min("first_order").over(Window.partitionBy("file")).alias("header_order"),
+    )
+    return lookup(lines, Checkpoint(starts), _BLOCK).withColumns(
+        {"starts_inside": _state_after(F.col("effect_before")), "ends_inside": _state_after(F.col("effect"))}
+    )
+
+
+def _accumulate(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Replace each step's own effect on the quote state with the ``effect`` of all steps up to it.
+
+    A step that ``resets`` leaves the state at ``opens``, whatever it was. Any other step flips the
+    state if it ``opens``, and else leaves it alone.
+    """
+    flip, flips = F.col("opens").cast("int"), F.col("flips")
+    flips_before_reset = F.max(F.when(F.col("resets"), flips - flip)).over(in_order)
+    effect = F.struct(
+        ((flips - F.zeroifnull(flips_before_reset)) % 2 == 1).alias("opens"),
+        flips_before_reset.isNotNull().alias("resets"),
+    )
+    counted = steps.withColumn("flips", F.sum(flip).over(in_order))
+    return counted.withColumn("effect", effect).drop("opens", "resets", "flips")
+
+
+def _state_after(effect: Column) -> Column:
+    at_start = F.col("block_starts_inside")
+    return F.coalesce(effect["opens"] != (at_start & ~effect["resets"]), at_start)
+
+
+def _join_fragments(fragments: DataFrame) -> DataFrame:
+    """Give each line to the last line that started a record, in its own block or an earlier one."""
+    last_start = F.max(F.when(~F.col("starts_inside"), F.col("record_order")))
+    earlier_blocks = _blocks_in_order().rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        fragments.groupBy(*_BLOCK)
+        .agg(last_start.alias("last_start"))
+        .select(*_BLOCK, F.max("last_start").over(earlier_blocks).alias("carried_start"))
+    )
+    texts = F.sort_array(F.collect_list(F.struct("record_order", "text")))["text"]
+    return (
+        lookup(fragments, Checkpoint(carried), _BLOCK)
+        .withColumn("start", F.coalesce(last_start.over(_lines_in_order()), "carried_start"))
+        .groupBy("file", "modified_at", "header_order", "start")
+        .agg(F.array_join(texts, "\n").alias("text"))
+        .withColumnRenamed("start", "record_order")
+    )
+
+
+def _is_blank() -> Column:
+    return F.col("text").isin("", "\r")
+
+
+def _lines_in_order() -> WindowSpec:
+    return Window.partitionBy(*_BLOCK).orderBy("record_order")
+
+
+def _blocks_in_order() -> WindowSpec:
+    return Window.partitionBy("file").orderBy("block")

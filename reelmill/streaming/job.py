@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmill.runtime.settings import is_single_machine
+
 # Exact results need state that grows with the stream, so it is kept in RocksDB and off the heap.
 # A session that sets any of these keeps its own value.
 _STATE_SETTINGS = {
@@ -61,9 +63,13 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are needed only that long."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if is_single_machine(spark):
+        # State partitions are never coalesced, and Spark's default of 200 swamps a few cores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -13,6 +13,7 @@ LARGE_TABLE_LIMITS = {
     settings.HOT_KEY_ROWS.key: 8,
     settings.TILE_ROWS.key: 4,
     settings.SINGLE_TASK_ROWS.key: 0,
+    settings.WHOLE_FILE_BYTES.key: 20,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 

@@ -11,6 +11,7 @@ from reelmill.sources.deliveries import unpack_deliveries, with_delivery
 from tests.support import bag, csv_text, frame, session_settings
 
 COLUMNS = ["a", "b", "c"]
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.maxPartitionNum": 8}
 PIECES = ["x", "é", " ", "\t", ",", '"', '""', "\\", '\\"', "#", "'", "\n", "\r\n", "\n\n", "null"]
 
 
@@ -31,10 +32,22 @@ def test_written_records_come_back_exactly_and_in_order(spark, tmp_path):
         for fields in filter(None, records):
             expected.append((*[field or None for field in [*fields, "", ""][:3]], len(fields) != 3))
 
-    records = read_records(spark, str(tmp_path), COLUMNS).orderBy("file", "record_order").collect()
+    with session_settings(spark, SMALL_BLOCKS):
+        records = read_records(spark, str(tmp_path), COLUMNS)
+    records = records.orderBy("file", "record_order").collect()
     assert [(*row[:3], row.malformed_record is not None) for row in records] == expected
 
 
+@pytest.mark.usefixtures("either_limits")
+def test_a_field_may_span_many_blocks_and_look_like_records(spark, tmp_path):
+    lookalike = "1,2,3\n\n" * 200
+    (tmp_path / "long.csv").write_text(f'a,b,c\n5" disk,x,y\n4,"{lookalike}",6\n' + "7,8,9\n" * 200)
+    with session_settings(spark, SMALL_BLOCKS):
+        records = bag(read_records(spark, str(tmp_path), COLUMNS).select(*COLUMNS))
+    assert records == bag([('5" disk', "x", "y"), ("4", lookalike, "6"), *[("7", "8", "9")] * 200])
+
+
+@pytest.mark.usefixtures("either_limits")
 def test_line_ends_may_be_mixed_within_a_file(spark, tmp_path):
     (tmp_path / "mixed.csv").write_bytes(b'\r\na,b,c\n1,2,3\r\n\r\n4,5,"6"\r\n7,8,9\n')
     records = read_csv(spark, str(tmp_path), "a int, b int, c int")

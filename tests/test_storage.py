@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from reelmill.runtime.scratch import Checkpoint, measure, scratch_folder
 from reelmill.sinks import tables
 from reelmill.sinks.tables import KeyedTable, StoredTable
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan, session_settings
 
 SCHEMA = "key string, value int"
 
@@ -70,3 +70,18 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, m
             table.upsert(frame(spark, SCHEMA, [(key, number)]), f"batch{number}")
     assert bag(table.read()) == bag([("a", 3), ("b", 5), ("c", 4), ("kept", 0), ("kept", 0), (None, 0)])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_merging_upserts_splits_a_heavily_repeated_key(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, "key")
+    table.replace(spark.range(60_000).selectExpr("if(id % 3 = 0, string(id), 'hot') AS key", "int(id) AS value"))
+    table.upsert(frame(spark, SCHEMA, [("3", 0)]))
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with session_settings(spark, as_if_large):
+        merged = table.read()
+        assert len(merged.collect()) == 60_000
+    assert "skew=true" in physical_plan(merged, capsys)
