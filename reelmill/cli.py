@@ -11,6 +11,7 @@ from reelmill.jobs import loads, reports
 from reelmill.plans.movie_views import register_movie_views
 from reelmill.plans.triplets import random_merge
 from reelmill.queries import all_queries
+from reelmill.runtime.scratch import clear_scratch
 from reelmill.sources.csv_files import read_csv, stream_records
 from reelmill.sources.tables import MOVIE_COLUMNS, SCHEMAS, TITLE_COLUMNS, stream_table
 from reelmill.streaming import catalog, changes, movies, totals
@@ -39,7 +40,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelmill").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
-    args.run(args)
+    try:
+        args.run(args)
+    finally:
+        if spark := SparkSession.getActiveSession():
+            clear_scratch(spark)
 
 
 def _parser() -> argparse.ArgumentParser:

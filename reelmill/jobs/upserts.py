@@ -32,7 +32,8 @@ class StoredCatalog:
 
     def apply(self, changes: DataFrame) -> None:
         """Apply the changes that are newer than what is stored, and quarantine those without an id."""
-        applied = self.table.read().where(F.col("change_id").isNotNull()).select("show_id", *VERSION)
+        stored = self.table.read(changes.select("show_id").distinct())
+        applied = stored.where(F.col("change_id").isNotNull()).select("show_id", *VERSION)
         effective = effective_changes(changes, applied).select(*TITLE_COLUMNS, *VERSION, "removed")
         unidentified = changes.where(F.col("show_id").isNull()).distinct()
         writes = {
@@ -75,7 +76,8 @@ class StoredTotals:
     def _add(self, entries: DataFrame) -> None:
         self._post_ledger()
         identified = entries.where(F.col("id").isNotNull()).distinct()
-        self.ledger.append(identified.join(self.ledger.read(), "entry_id", "anti"))
+        counted = self.ledger.read(entries.select("entry_id").distinct())
+        self.ledger.append(identified.join(counted, "entry_id", "anti"))
         self._post_ledger()
 
     def _post_ledger(self) -> None:
@@ -86,4 +88,4 @@ class StoredTotals:
         entries = self.ledger.read_last_write()
         added = entries.groupBy("id").agg(*[F.sum(name).alias(f"added_{name}") for name in VALUES])
         sums = [(F.zeroifnull(name) + F.zeroifnull(f"added_{name}")).alias(name) for name in VALUES]
-        self.table.upsert(added.join(self.table.read(), "id", "left").select("id", *sums), tag)
+        self.table.upsert(added.join(self.table.read(added.select("id")), "id", "left").select("id", *sums), tag)

@@ -26,12 +26,15 @@ class VotingClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame, clues: str, label: str) -> "VotingClassifier":
-        """Learn from rows that hold an array of ``clues`` and a non-null ``label``."""
-        counts = examples.select(F.explode(clues).alias("clue"), F.col(label).alias("label"))
+        """Learn from rows that hold an array of ``clues`` and a non-null ``label``.
+
+        Equal examples count once, since a flood of copies is no further evidence.
+        """
+        sightings = examples.select(clues, label).distinct().select(F.explode(clues), label).toDF("clue", "label")
         commonest = F.min(F.struct((-F.col("count")).alias("minus_count"), "label"))
         precision = -commonest["minus_count"] / (F.sum("count") + 1)
         rules = (
-            counts.groupBy("clue", "label")
+            sightings.groupBy("clue", "label")
             .count()
             .groupBy("clue")
             .agg(commonest["label"].alias("label"), F.ceil(precision * precision * _FULL_VOTE).alias("vote"))

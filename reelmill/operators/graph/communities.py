@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.operators.graph.components import name_by_smallest_member
 from reelmill.operators.graph.incidence import cached_incidence
 from reelmill.operators.groups import memberships
 from reelmill.operators.joins import lookup, shuffle_join
@@ -22,7 +21,7 @@ _LABEL_HASH_BITS = 56
 def find_communities(
     groups: DataFrame, *, star_factor: float = 10.0, settled_share: float = 0.05, max_sweeps: int = 20
 ) -> DataFrame:
-    """Every ``member`` with its community's ``label`` (the smallest member) and ``size``.
+    """Every ``member`` with the number that is its community's ``label``.
 
     In each sweep, members take the commonest label of their groups, groups take that of their
     members, and closely tied labels merge, until at most ``settled_share`` of the groups change.
@@ -45,8 +44,7 @@ def find_communities(
         .groupBy("member", "label")
         .agg(F.sum(F.col("weight") * F.col("support")).alias("votes"))
     )
-    winners = first_per_group(votes, ["member"], [F.desc("votes"), "label"])
-    return name_by_smallest_member(winners.select("member", "label"))
+    return first_per_group(votes, ["member"], [F.desc("votes"), "label"]).select("member", "label")
 
 
 def community_ties(credits: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from reelmill.runtime.settings import SINGLE_TASK_ROWS
 
 
 def connected_components(groups: DataFrame) -> DataFrame:
-    """Every ``member`` with its component's ``label`` (the smallest member) and ``size``.
+    """Every ``member`` with the number that is its component's ``label``.
 
     The nodes are the groups, and a member links all their groups to one of them. Each step renames
     every node to its smallest neighbour, itself included, and keeps only the links between
@@ -39,14 +39,7 @@ def connected_components(groups: DataFrame) -> DataFrame:
         later = Checkpoint(resolved.toDF("label", "final"))
         renamed = lookup(renaming.frame.toDF("node", "label"), later, ["label"], "left")
         resolved = renamed.select("node", F.coalesce("final", "label"))
-    return name_by_smallest_member(resolved.toDF("member", "label"))
-
-
-def name_by_smallest_member(labelled: DataFrame) -> DataFrame:
-    """Replace arbitrary labels with the smallest ``member`` that has the label, and add their ``size``."""
-    labelled = materialize(labelled)
-    names = labelled.groupBy("label").agg(F.min("member").alias("name"), F.count("*").alias("size"))
-    return lookup(labelled, Checkpoint(names), ["label"]).select("member", F.col("name").alias("label"), "size")
+    return resolved.toDF("member", "label")
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,21 +24,24 @@ def distances_from(groups: DataFrame, sources: DataFrame) -> DataFrame:
     ``sources`` holds distinct members. A group is dropped as soon as the search has entered it,
     so each step reads less than the one before and needs no list of visited members.
     """
-    frontier = Checkpoint(sources.select("member"))
+    frontier, rest = Checkpoint(sources.select("member")), None
     unentered = groups.select("group", "members")
-    layers, distance = [_at_distance(frontier.frame, 0)], 0
-    while True:
+    layers = [_at_distance(frontier.frame, 0)]
+    for distance in count(1):
         entered = Checkpoint(lookup(memberships(unentered), frontier, ["member"], "semi").select("group").distinct())
         if not entered.rows:
             layers.append(_at_distance(memberships(unentered).select("member").distinct(), None))
             break
         met = memberships(lookup(unentered, entered, ["group"], "semi")).select("member").distinct()
         frontier = Checkpoint(shuffle_join(met, frontier.frame, ["member"], "anti"))
-        rest = Checkpoint(lookup(unentered, entered, ["group"], "anti"), memberships=F.sum(F.size("members")))
-        unentered, distance = rest.frame, distance + 1
-
         layers.append(_at_distance(frontier.frame, distance))
-        if (rest.metrics["memberships"] or 0) <= SINGLE_TASK_ROWS.of(groups.sparkSession):
+
+        superseded = rest
+        rest = Checkpoint(lookup(unentered, entered, ["group"], "anti"), size=F.zeroifnull(F.sum(F.size("members"))))
+        unentered = rest.frame
+        if superseded:
+            superseded.discard()
+        if rest.metrics["size"] <= SINGLE_TASK_ROWS.of(groups.sparkSession):
             layers.append(_search_remainder(unentered, frontier, distance))
             break
         if len(layers) == _MAX_LAYERS:

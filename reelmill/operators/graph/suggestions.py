@@ -98,7 +98,9 @@ def _search_to_depth(credits: DataFrame, ranking: DataFrame, seekers: Measured |
     rosters = leaders.groupBy("pool", "block").agg(F.sort_array(F.collect_list(entry)).alias("roster"))
     unknown = F.slice(F.filter("roster", lambda _, place: F.getbit("known", place) == 0), 1, k)
     by_block = lookup(searches, Checkpoint(rosters), ["pool", "block"]).withColumn("strangers", unknown)
+    seeker = ["member", "label", "group_size"]
     if depth == _BLOCK:
-        return by_block.select("member", "label", "group_size", "strangers")
-    first_of_all_blocks = F.slice(F.sort_array(F.flatten(F.collect_list("strangers"))), 1, k)
-    return by_block.groupBy("member", "label", "group_size").agg(first_of_all_blocks.alias("strangers"))
+        return by_block.select(*seeker, "strangers")
+    of_all_blocks = by_block.select(*seeker, F.explode_outer("strangers").alias("stranger"))
+    first = top_per_group(of_all_blocks, seeker, [F.asc_nulls_last("stranger.position")], k)
+    return first.groupBy(*seeker).agg(F.sort_array(F.collect_list("stranger")).alias("strangers"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.runtime.scratch import Checkpoint, Measured
-from reelmill.runtime.settings import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS
+from reelmill.runtime.settings import HOT_KEY_ROWS, TILE_ROWS
 
 LookupType = Literal["inner", "left", "semi", "anti"]
 
@@ -27,7 +27,7 @@ def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: LookupTyp
     the row's content, this also spreads exact copies. ``rows`` may be read more than once.
     """
     keys = list(keys)
-    if table.size_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
+    if table.fits_broadcast():
         return rows.join(F.broadcast(table.frame), keys, how)
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:

@@ -15,8 +15,8 @@ from reelmill.runtime.scratch import Checkpoint, materialize
 
 
 def actor_components(shows: DataFrame) -> DataFrame:
-    """Each actor's component: everyone whom some chain of shared titles connects them to."""
-    return connected_components(casts(shows)).toDF("actor", "component", "component_size")
+    """Each actor's component, which holds everyone whom a chain of titles leads to, by its smallest name."""
+    return _named(connected_components(casts(shows))).toDF("actor", "component", "component_size")
 
 
 def actor_influence(shows: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -35,8 +35,8 @@ def actor_separation(shows: DataFrame) -> DataFrame:
 
 
 def actor_communities(shows: DataFrame) -> DataFrame:
-    """Each actor's troupe, named after its first member in alphabetical order."""
-    return find_communities(casts(shows)).toDF("actor", "community", "community_size")
+    """Each actor's troupe, by its smallest name."""
+    return _named(find_communities(casts(shows))).toDF("actor", "community", "community_size")
 
 
 def community_profiles(shows: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def community_profiles(shows: DataFrame) -> DataFrame:
     is its part of the network's modularity, so the column adds up to that score.
     """
     groups = casts(shows)
-    labels = Checkpoint(find_communities(groups).drop("size"))
+    labels = Checkpoint(_named(find_communities(groups)).drop("size"))
     credits = materialize(lookup(memberships(groups), labels, ["member"]))
     ties = Checkpoint(community_ties(credits), network_strength=F.sum("strength"))
     rosters = (
@@ -75,3 +75,10 @@ def collaboration_suggestions(shows: DataFrame, k: int = 3) -> DataFrame:
     groups = casts(shows)
     suggestions = suggest_partners(groups, find_communities(groups), k)
     return suggestions.select(F.col("member").alias("actor"), "partner", "rank", "score")
+
+
+def _named(labelled: DataFrame) -> DataFrame:
+    """Replace each numeric ``label`` with the smallest ``member`` that has it, and add their ``size``."""
+    labelled = materialize(labelled)
+    names = labelled.groupBy("label").agg(F.min("member").alias("name"), F.count("*").alias("size"))
+    return lookup(labelled, Checkpoint(names), ["label"]).select("member", F.col("name").alias("label"), "size")

@@ -9,7 +9,7 @@ from reelmill.queries.shared_sql import CATALOG
 
 def actor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per actor: distinct titles, movie credits, TV credits and different genres played."""
-    return actors.actor_stats(read_shows(spark, data_dir))
+    return actors.actor_stats(read_shows(spark, data_dir, spread=True))
 
 
 ACTOR_STATS_SQL = f"""
@@ -24,7 +24,7 @@ GROUP BY actor
 
 def actor_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's first, last and busiest release year, active years and longest break."""
-    return actors.actor_careers(read_shows(spark, data_dir))
+    return actors.actor_careers(read_shows(spark, data_dir, spread=True))
 
 
 ACTOR_CAREERS_SQL = f"""
@@ -57,7 +57,7 @@ GROUP BY ALL ORDER BY nb_collaborations DESC, actor_1, actor_2 LIMIT 10
 
 def actor_pairs_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten actor pairs who work together most, all rows with one id being one title."""
-    return collaborations.top_actor_pairs_by_id(read_shows(spark, data_dir))
+    return collaborations.top_actor_pairs_by_id(read_shows(spark, data_dir, spread=True))
 
 
 ACTOR_PAIRS_JOIN_SQL = f"""
@@ -91,7 +91,7 @@ QUALIFY rank <= 3
 
 def similar_titles_by_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of titles that share at least three actors and half of their joint cast."""
-    return collaborations.similar_titles(read_shows(spark, data_dir))
+    return collaborations.similar_titles(read_shows(spark, data_dir, spread=True))
 
 
 SIMILAR_TITLES_BY_CAST_SQL = f"""

@@ -92,7 +92,7 @@ SELECT 'movies', id::TEXT, count(*), count(DISTINCT m) FROM movies m GROUP BY id
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries with the three highest title counts, for movies and for TV shows."""
-    return countries.top_countries(filter_types(spark, data_dir))
+    return countries.top_countries(read_shows(spark, data_dir))
 
 
 TOP_COUNTRIES_SQL = """
@@ -105,7 +105,7 @@ QUALIFY rank <= 3
 
 def top_actors_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actors with the three highest title counts in each producing country."""
-    return countries.top_actors_per_country(filter_types(spark, data_dir))
+    return countries.top_actors_per_country(read_shows(spark, data_dir, spread=True))
 
 
 TOP_ACTORS_PER_COUNTRY_SQL = f"""
@@ -121,7 +121,7 @@ QUALIFY rank <= 3
 
 def country_coproductions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of countries that produce titles together, with how often and how closely."""
-    return countries.coproductions(filter_types(spark, data_dir))
+    return countries.coproductions(read_shows(spark, data_dir))
 
 
 COUNTRY_COPRODUCTIONS_SQL = f"""
@@ -139,7 +139,7 @@ FROM pairs JOIN totals a ON a.name = country_1 JOIN totals b ON b.name = country
 
 def approx_actors_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many different actors work in each country, and in the whole catalog."""
-    return countries.approximate_actors_per_country(filter_types(spark, data_dir))
+    return countries.approximate_actors_per_country(read_shows(spark, data_dir, spread=True))
 
 
 def avg_annual_releases(spark: SparkSession, data_dir: str) -> DataFrame:

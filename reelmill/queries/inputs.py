@@ -13,9 +13,9 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_catalog(read_table(spark, data_dir, "titles"))
 
 
-def read_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_shows(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
     """The movies and TV shows of the cleaned catalog."""
-    return filter_types(read_catalog(spark, data_dir))
+    return filter_types(clean_catalog(read_table(spark, data_dir, "titles", spread=spread)))
 
 
 def restore_deliveries(spark: SparkSession, data_dir: str, archive: str) -> str:

@@ -55,10 +55,10 @@ def duration_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title's main category beside the one learned from its cast and other fields."""
-    predictions = categories.predict_categories(read_shows(spark, data_dir))
+    predictions = categories.predict_categories(read_shows(spark, data_dir, spread=True))
     return predictions.rows.select("show_id", "held_out", "actual", "predicted")
 
 
 def category_prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the learned category is right on held-out titles, beside the baseline, per type."""
-    return categories.accuracy_by_type(categories.predict_categories(read_shows(spark, data_dir)))
+    return categories.accuracy_by_type(categories.predict_categories(read_shows(spark, data_dir, spread=True)))

@@ -28,7 +28,8 @@ GROUP BY year ORDER BY nb_films DESC, year LIMIT 5
 
 def parse_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's genre text as a typed list of records."""
-    return genres.parse_genres(read_table(spark, data_dir, "movies")).select("id", "original_title", "genres_parsed")
+    parsed = genres.parse_genres(read_table(spark, data_dir, "movies", spread=True))
+    return parsed.select("id", "original_title", "genres_parsed")
 
 
 PARSE_GENRES_SQL = f"WITH {PARSED_MOVIES} SELECT id, original_title, entries AS genres_parsed FROM parsed"
@@ -84,7 +85,7 @@ TOP_GENRE_PER_DECADE_SQL = f"WITH {PARSED_MOVIES}, dated AS (SELECT decade, name
 
 def sql_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top genre of each decade by SQL over named views, with years looked up by movie id."""
-    movie_views.register_movie_views(read_table(spark, data_dir, "movies"))
+    movie_views.register_movie_views(read_table(spark, data_dir, "movies", spread=True))
     return movie_views.decade_winners_by_id(spark)
 
 
@@ -113,7 +114,7 @@ FROM shares later LEFT JOIN shares earlier ON earlier.genre = later.genre AND ea
 
 def genre_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which combinations of genres tend to bring another genre with them."""
-    return genres.genre_rules(read_table(spark, data_dir, "movies"))
+    return genres.genre_rules(read_table(spark, data_dir, "movies", spread=True))
 
 
 GENRE_RULES_SQL = f"""

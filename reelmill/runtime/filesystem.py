@@ -20,4 +20,5 @@ class HadoopPath:
         return [status.getPath().getName() for status in self._filesystem.listStatus(self._path)]
 
     def delete(self) -> None:
+        """Remove a folder with its content. Only for scratch folders that this run has made."""
         self._filesystem.delete(self._path, True)

@@ -14,13 +14,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from reelmill.runtime.filesystem import HadoopPath
-from reelmill.runtime.settings import is_single_machine
+from reelmill.runtime.settings import BROADCAST_BYTES, is_single_machine
 
 _WORD_BYTES = 8
 
+# Makes this process's scratch folder its own, whoever else shares the checkpoint folder.
+_RUN_ID = uuid.uuid4().hex[:12]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, in a folder of this application's own."""
+    """An unused path under ``spark.checkpoint.dir``."""
+    return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folder that this run made. Results that still read from it become unusable."""
+    HadoopPath(spark, _run_folder(spark)).delete()
+
+
+def _run_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -28,7 +40,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="reelmill-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/reelmill-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/reelmill-{context.applicationId}-{_RUN_ID}"
 
 
 @dataclass
@@ -39,6 +51,9 @@ class Measured:
     rows: int
     size_bytes: int
 
+    def fits_broadcast(self) -> bool:
+        return self.size_bytes <= BROADCAST_BYTES.of(self.frame.sparkSession)
+
 
 def measure(frame: DataFrame) -> Measured:
     """Count a table that is cheap to read again. Use a ``Checkpoint`` for one that is not."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.ranking import first_per_group
 from reelmill.runtime.filesystem import HadoopPath
+from reelmill.runtime.scratch import measure
 
 _WRITE_FOLDER = re.compile(r"(?P<number>[0-9]{9})-(?P<kind>full|delta)-(?P<tag>\w+)-[0-9a-f]{8}")
 
@@ -42,17 +43,23 @@ class StoredTable:
         self.folder = folder
         self.schema = schema
 
-    def read(self) -> DataFrame:
-        """The current rows. Before the first write there are none, provided the schema is declared."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows. Before the first write there are none, provided the schema is declared.
+
+        With ``keys``, only the rows that match one of its rows. A small batch of keys is broadcast,
+        so fetching its rows shuffles nothing of a large table.
+        """
         writes = list(self._current_writes())
-        if writes:
-            return self._combine(writes)
-        if self.schema is None:
-            raise FileNotFoundError(f"Nothing has been stored in {self.folder}")
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        if not writes:
+            if self.schema is None:
+                raise FileNotFoundError(f"Nothing has been stored in {self.folder}")
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        if keys is not None and measure(keys).fits_broadcast():
+            keys = F.broadcast(keys)
+        return self._combine(writes, keys)
 
     def read_last_write(self) -> DataFrame:
-        return self._load([next(self._current_writes())])
+        return self._load([next(self._current_writes())], None)
 
     def last_tag(self) -> str | None:
         """The tag of the last completed write; None if there is none."""
@@ -95,12 +102,13 @@ class StoredTable:
                 if write.is_full:
                     return
 
-    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
-        return self._load(writes)
+    def _combine(self, writes: Sequence[_Write], keys: DataFrame | None) -> DataFrame:
+        return self._load(writes, keys)
 
-    def _load(self, writes: Sequence[_Write]) -> DataFrame:
+    def _load(self, writes: Sequence[_Write], keys: DataFrame | None) -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*[write.folder for write in writes])
+        rows = reader.parquet(*[write.folder for write in writes])
+        return rows if keys is None else rows.join(keys, keys.columns, "semi").select(rows.columns)
 
 
 class KeyedTable(StoredTable):
@@ -119,13 +127,11 @@ class KeyedTable(StoredTable):
             self.compact()
         self.append(frame, tag)
 
-    def _combine(self, writes: Sequence[_Write]) -> DataFrame:
-        if len(writes) == 1:
-            return self._load(writes)
-        *upserts, oldest = writes
-        numbered = (self._load([write]).withColumn("_write", F.lit(write.number)) for write in upserts)
-        changes = reduce(DataFrame.union, numbered)
-        newest = first_per_group(changes, [self.key], [F.desc("_write")]).drop("_write")
+    def _combine(self, writes: Sequence[_Write], keys: DataFrame | None) -> DataFrame:
+        *upserts, oldest = (self._load([write], keys) for write in writes)
+        if not upserts:
+            return oldest
+        changes = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts)))
+        newest = first_per_group(changes, [self.key], ["_age"]).drop("_age")
         # Both sides are plain scans, so adaptive execution splits a key that the oldest write repeats heavily.
-        unchanged = self._load([oldest]).join(changes.select(self.key), self.key, "anti")
-        return newest.unionByName(unchanged)
+        return newest.unionByName(oldest.join(changes.select(self.key), self.key, "anti"))

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.runtime.concurrency import use_all_cores
 from reelmill.runtime.scratch import scratch_folder
 
 TITLE_COLUMNS = (
@@ -43,9 +44,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+    """One of the tables in ``SCHEMAS``, read with its declared schema.
+
+    ``spread`` puts even a small table on all cores, which pays if each row causes much work.
+    """
+    table = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return use_all_cores(table) if spread else table
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:

@@ -55,7 +55,7 @@ def track_live_categories(changes: DataFrame, output_dir: str) -> StreamJob:
     counts = StoredTable(spark, f"{output_dir}/live_categories", "type string, category string, nb_titles bigint")
 
     def store(batch: DataFrame, tag: str) -> None:
-        with cached(effective_changes(batch, titles.read())) as effective:
+        with cached(effective_changes(batch, titles.read(batch.select("show_id").distinct()))) as effective:
             # The counts go first: a retry needs the titles as they were to find the same differences.
             counts.replace(_recount(counts.read(), effective), tag)
             titles.upsert(effective.drop("replaced"), tag)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reelmill.runtime import settings
+from reelmill.runtime.scratch import clear_scratch
 from tests.awkward_tables import write_awkward_tables
 from tests.support import session_settings
 
@@ -30,6 +31,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("OFF")
     yield session
+    clear_scratch(session)
     session.stop()
 
 

@@ -173,6 +173,13 @@ def test_held_out_labels_do_not_influence_predictions(spark, awkward_dir):
     assert predictions(rows) == predictions(random.Random(1).sample(relabelled, len(rows)))
 
 
+def test_copies_of_one_example_do_not_outvote_distinct_ones(spark):
+    dramas = [movie(90, show_id="s1", country=f"Land {number}", listed_in="Dramas") for number in range(3)]
+    rows = [*dramas, *[movie(90, show_id="s2", listed_in="Docs")] * 50, movie(90, show_id="s5")]
+    predictions = categories.predict_categories(clean_catalog(frame(spark, "titles", rows)))
+    assert predictions.rows.where("held_out").first().predicted == "Dramas"
+
+
 def test_a_type_unseen_in_training_still_gets_a_label(spark):
     rows = [{"show_id": "s1", "type": "Movie", "listed_in": "Dramas, Docs"}, {"show_id": "s5", "type": "TV Show"}]
     predictions = categories.predict_categories(clean_catalog(frame(spark, "titles", rows)))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from reelmill.queries import all_queries
+from reelmill.sources import tables
 from tests.support import physical_plan
 
 QUERIES = all_queries()
@@ -27,7 +28,9 @@ BUDGETS = {
 
 
 @pytest.mark.parametrize("name", BUDGETS)
-def test_one_pruned_scan_and_no_join_or_python(spark, data_dir, capsys, name):
+def test_one_pruned_scan_and_no_join_or_python(spark, data_dir, capsys, monkeypatch, name):
+    # A large table is never spread, and it is the plan for a large table that matters here.
+    monkeypatch.setattr(tables, "use_all_cores", lambda scan: scan)
     plan = physical_plan(QUERIES[name](spark, data_dir), capsys)
     columns, most_shuffles = BUDGETS[name]
     (scanned,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
@@ -45,3 +48,10 @@ def test_the_type_filter_reaches_the_scan_and_ranks_are_cut_before_the_shuffle(s
 @pytest.mark.parametrize("name", ["parse_genres", "genre_frequency", "top_genre_per_decade", "sql_views"])
 def test_genre_text_is_parsed_once(spark, data_dir, capsys, name):
     assert physical_plan(QUERIES[name](spark, data_dir), capsys).count("from_json") == 1
+
+
+def test_only_a_scan_with_too_few_partitions_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(1000, numPartitions=cores)
+    assert tables.use_all_cores(wide) is wide
+    assert tables.use_all_cores(spark.range(1000, numPartitions=1)).rdd.getNumPartitions() == cores

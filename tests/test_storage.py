@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.runtime.scratch import Checkpoint, measure, scratch_folder
+from reelmill.runtime.scratch import Checkpoint, clear_scratch, materialize, measure, scratch_folder
 from reelmill.sinks import tables
 from reelmill.sinks.tables import KeyedTable, StoredTable
 from tests.support import bag, frame, physical_plan, session_settings
@@ -22,7 +22,7 @@ def stand_in_session(master, settings):
 
 def test_scratch_lies_in_the_folder_that_the_cluster_names():
     session = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert scratch_folder(session, "table").startswith("hdfs:///shared/reelmill-app/table-")
+    assert scratch_folder(session, "table").startswith("hdfs:///shared/reelmill-app-")
 
 
 def test_a_local_temporary_folder_is_used_only_in_local_mode():
@@ -31,6 +31,16 @@ def test_a_local_temporary_folder_is_used_only_in_local_mode():
         scratch_folder(stand_in_session("yarn", {}), "table")
 
 
+def test_clearing_scratch_spares_what_others_keep_in_the_checkpoint_folder(spark, tmp_path):
+    (tmp_path / "reelmill-another-run").mkdir()
+    with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}):
+        with session_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            materialize(spark.range(3))
+            assert len(list(tmp_path.iterdir())) == 2
+            clear_scratch(spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["reelmill-another-run"]
+
+
 def test_a_checkpoint_measures_nested_text_and_cuts_lineage(spark):
     rows = spark.range(10).select("id", F.array(F.struct(F.repeat(F.lit("é"), 500).alias("text"))).alias("nested"))
     stored = Checkpoint(rows, largest=F.max("id"))
