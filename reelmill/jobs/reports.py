@@ -1,21 +1,17 @@
 """The two report jobs: from a folder of CSV files to a folder of stored results."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans import actors, cleaning, clusters, collaborations, countries, genres, growth, movie_views, movies
 from reelmill.runtime.scratch import materialize
 from reelmill.sinks.results import ResultFolder
-from reelmill.sources.csv_files import fingerprint, read_header, read_records
+from reelmill.sources.csv_files import fingerprint, read_columns
 from reelmill.sources.tables import MOVIE_COLUMNS, TITLE_COLUMNS
 
 log = logging.getLogger(__name__)
 
-# Header names that exports use for our columns.
-_HEADER_ALIASES = {"cast": "cast_list"}
-
 
 def run_catalog_report(
     spark: SparkSession, input_dir: str, output_dir: str, *, by_header: bool = False
@@ -27,7 +23,8 @@ def run_catalog_report(
     """
     results = ResultFolder(spark, output_dir, f"{fingerprint(spark, input_dir)}_{by_header:d}")
     catalog = results.store(
-        "clean_catalog", lambda: cleaning.clean_catalog(_read_text(spark, input_dir, TITLE_COLUMNS, by_header))
+        "clean_catalog",
+        lambda: cleaning.clean_catalog(read_columns(spark, input_dir, TITLE_COLUMNS, by_header=by_header)),
     )
     log.info("Schema of the cleaned catalog:\n%s", catalog.schema.treeString())
     shows = cleaning.filter_types(catalog)
@@ -50,7 +47,7 @@ def run_movie_report(
     position, or with ``by_header`` by name. Returns the stored results by name.
     """
     results = ResultFolder(spark, output_dir, f"{fingerprint(spark, input_dir)}_{by_header:d}")
-    records = materialize(_read_text(spark, input_dir, MOVIE_COLUMNS, by_header))
+    records = materialize(read_columns(spark, input_dir, MOVIE_COLUMNS, by_header=by_header))
     log.info("Schema of the movies:\n%s", records.schema.treeString())
     movie_views.register_movie_views(records)
     return results.store_all(
@@ -62,8 +59,3 @@ def run_movie_report(
             "duplicate_titles": lambda: movies.duplicate_titles(records),
         }
     )
-
-
-def _read_text(spark: SparkSession, input_dir: str, columns: Sequence[str], by_header: bool) -> DataFrame:
-    layout = [_HEADER_ALIASES.get(name, name) for name in read_header(spark, input_dir)] if by_header else columns
-    return read_records(spark, input_dir, layout).select(*columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmill.plans.changes import VERSION, effective_changes, is_removal
 from reelmill.plans.triplets import VALUES, with_ratio
 from reelmill.runtime.concurrency import run_concurrently
-from reelmill.sinks.tables import KeyedTable, StoredTable
+from reelmill.sinks.tables import StoredTable
 from reelmill.sources.tables import SCHEMAS, TITLE_COLUMNS
 
 
@@ -22,8 +22,8 @@ class StoredCatalog:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = f"{SCHEMAS['titles']}, change_id bigint, changed_at timestamp_ntz, removed boolean"
-        self.table = KeyedTable(spark, f"{folder}/catalog", schema, "show_id")
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", SCHEMAS["title_feed"], "change_id")
+        self.table = StoredTable(spark, f"{folder}/catalog", schema, key="show_id")
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", SCHEMAS["title_feed"], key="change_id")
 
     def start_from(self, titles: DataFrame) -> None:
         """Store the starting catalog, unless there is one already."""
@@ -55,9 +55,9 @@ class StoredTotals:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/totals", SCHEMAS["triplets_a"], "id")
+        self.table = StoredTable(spark, f"{folder}/totals", SCHEMAS["triplets_a"], key="id")
         self.ledger = StoredTable(spark, f"{folder}/ledger", SCHEMAS["triplet_feed"])
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", SCHEMAS["triplet_feed"], "entry_id")
+        self.quarantine = StoredTable(spark, f"{folder}/quarantine", SCHEMAS["triplet_feed"], key="entry_id")
 
     def start_from(self, triplets: DataFrame) -> None:
         """Store the starting table, whose ids are unique, unless there is one already."""

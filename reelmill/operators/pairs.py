@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelmill.operators.groups import memberships
 from reelmill.operators.joins import lookup, shuffle_join, tiled_join
 from reelmill.operators.ranking import top_per_group
-from reelmill.runtime.scratch import Checkpoint, materialize
+from reelmill.runtime.scratch import Checkpoint, Measured, materialize
 from reelmill.runtime.settings import TILE_ROWS
 
 # The search for top pairs starts among this many members and widens until nobody else can compete.
@@ -65,17 +65,13 @@ def _search_top_pairs(credits: DataFrame, k: int, slack: int) -> DataFrame:
     No member occurs in a group more often than its ``peak``, which bounds every pair of a member.
     """
     bound = F.sum(F.col("weight") * F.col("occurrences") * F.col("peak"))
-    bounds = credits.groupBy("member").agg(bound.alias("bound"))
+    bounds = credits.groupBy("member").agg(bound.alias("bound"), (F.count("*") == 1).alias("in_one_group"))
     order = [F.desc("count"), "member_1", "member_2"]
 
     contenders = Checkpoint(bounds.orderBy(F.desc("bound"), "member").limit(_FIRST_CONTENDERS), low=F.min("bound"))
     outside_bound = contenders.metrics["low"] if contenders.rows == _FIRST_CONTENDERS else 0
     while True:
-        inside = (
-            lookup(credits, contenders, ["member"], "semi")
-            .groupBy("group", "weight", "member")
-            .agg(F.sum("occurrences").alias("occurrences"))
-        )
+        inside = _contending_credits(credits, contenders, k)
         best = Checkpoint(pair_counts(inside, contenders.rows).orderBy(*order).limit(k), low=F.min("count"))
         harmless_bound = best.metrics["low"] + slack - 1 if best.rows == k else 0
         if outside_bound <= harmless_bound:
@@ -84,6 +80,23 @@ def _search_top_pairs(credits: DataFrame, k: int, slack: int) -> DataFrame:
         contenders = Checkpoint(bounds.where(F.col("bound") > outside_bound))
 
 
+def _contending_credits(credits: DataFrame, contenders: Measured, k: int) -> DataFrame:
+    """One row per group and contender.
+
+    Many contenders usually mean that a long list ties. Among the members seen in no other group,
+    a pair only gains by swapping in an earlier one, so just the first ``k + 1`` of them can rank.
+    """
+    inside = (
+        lookup(credits, contenders, ["member"])
+        .groupBy("group", "weight", "member", "in_one_group")
+        .agg(F.sum("occurrences").alias("occurrences"))
+    )
+    if contenders.rows <= _FIRST_CONTENDERS:
+        return inside
+    first = top_per_group(inside.where("in_one_group"), ["group"], [F.desc("occurrences"), "member"], k + 1)
+    return inside.where(~F.col("in_one_group")).union(first.drop("rank"))
+
+
 def recurring_pairs(groups: DataFrame) -> DataFrame:
     """``member_1 < member_2`` who share at least two groups: their ``nb_groups`` and total ``count``.
 

@@ -1,4 +1,4 @@
-"""Column type inference for many CSV files at once, each file on its own."""
+"""Type inference for text: a column gets the first type that fits all its values, else ``string``."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,16 @@ _LONG_FILE_BYTES = 8 * 1024 * 1024
 _RECORDS_PER_RUN = 1000
 
 
+def infer_types(frame: DataFrame) -> list[str]:
+    """The type of each column of a table of text, from one pass."""
+    masks = [F.bit_and(_fitting_types(frame[position])) for position in range(len(frame.columns))]
+    return list(frame.agg(*map(_narrowest_type, masks)).first())
+
+
 def infer_column_types(files: DataFrame, text: str) -> DataFrame:
     """For each file and header field: ``column_no``, ``column_name``, ``inferred_type``, ``nb_values``.
 
-    ``text`` holds a whole CSV file, and the other columns identify it. A column gets the first
-    type that fits all its values, and ``string`` if none does or it has no values.
+    ``text`` holds a whole CSV file, and the other columns identify it. Each file is judged alone.
     """
     file = [name for name in files.columns if name != text]
     is_long = F.octet_length(text) > _LONG_FILE_BYTES
@@ -38,7 +43,7 @@ def infer_column_types(files: DataFrame, text: str) -> DataFrame:
         (F.col("at") + 1).alias("column_no"),
         in_header,
         F.when(in_header, cell).alias("name"),
-        F.when(~in_header & cell.isNotNull(), _fitting_types(cell)).alias("fits"),
+        F.when(~in_header, _fitting_types(cell)).alias("fits"),
     ).count()
     return (
         kinds.groupBy(*file, "column_no")
@@ -67,7 +72,7 @@ def _fitting_types(cell: Column) -> Column:
         F.when(matches(cell, "-?[0-9]+"), whole_number)
         .when(matches(cell, r"-?[0-9]+\.[0-9]+"), _mask("double"))
         .when(iso_date(cell).isNotNull(), _mask("date"))
-        .otherwise(0)
+        .when(cell.isNotNull(), 0)
     )
 
 

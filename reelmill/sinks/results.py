@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 
 def read_result(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The latest complete version of a result that a batch job has stored."""
+    """The current rows of a result that a batch or streaming job has stored."""
     return StoredTable(spark, f"{output_dir}/{name}").read()
 
 

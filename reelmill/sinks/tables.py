@@ -12,14 +12,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmill.operators.ranking import first_per_group
 from reelmill.runtime.filesystem import HadoopPath
 from reelmill.runtime.scratch import measure
 
-_WRITE_FOLDER = re.compile(r"(?P<number>[0-9]{9})-(?P<kind>full|delta)-(?P<tag>\w+)-[0-9a-f]{8}")
+_WRITE_FOLDER = re.compile(r"(?P<number>[0-9]{9})-(?P<kind>full|append|upsert_(?P<key>\w+))-(?P<tag>\w+)-[0-9a-f]{8}")
 
-# A keyed table is rewritten after this many upserts, which bounds the merging that a read has to do.
+# A table is rewritten after this many upserts, which bounds the merging that a read has to do.
 _MAX_UPSERTS = 32
 
 
@@ -27,21 +28,25 @@ _MAX_UPSERTS = 32
 class _Write:
     folder: str
     number: int
-    is_full: bool
+    kind: str
+    key: str | None
     tag: str
 
 
 class StoredTable:
-    """A table that is replaced or appended to. Its rows are the last full write and those after it.
+    """A table whose rows are its last full write, and either the appends or the upserts after it.
 
     A write may carry a ``tag``, such as the number of a micro-batch. If it repeats the tag of the
-    write before it, it is a retry and stores nothing.
+    write before it, it is a retry and stores nothing. Only a writer of upserts needs the ``key``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str | None = None, key: str | None = None
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.key = key
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows. Before the first write there are none, provided the schema is declared.
@@ -56,7 +61,9 @@ class StoredTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         if keys is not None and measure(keys).fits_broadcast():
             keys = F.broadcast(keys)
-        return self._combine(writes, keys)
+        if writes[0].key and len(writes) > 1:
+            return _merge([self._load([write], keys) for write in writes], writes[0].key)
+        return self._load(writes, keys)
 
     def read_last_write(self) -> DataFrame:
         return self._load([next(self._current_writes())], None)
@@ -69,12 +76,20 @@ class StoredTable:
         self._write(frame, "full", tag)
 
     def append(self, frame: DataFrame, tag: str | None = None) -> None:
-        self._write(frame, "delta", tag)
+        self._write(frame, "append", tag)
+
+    def upsert(self, frame: DataFrame, tag: str | None = None) -> None:
+        """Store rows that replace all older ones with their key. Keys must be distinct and not null."""
+        if self.key is None:
+            raise ValueError(f"The table in {self.folder} was opened without a key")
+        if sum(write.kind != "full" for write in self._current_writes()) >= _MAX_UPSERTS:
+            self.compact()
+        self._write(frame, f"upsert_{self.key}", tag)
 
     def compact(self) -> None:
         """Store the current rows as one full write."""
         last = next(self._current_writes(), None)
-        if last and not last.is_full:
+        if last and last.kind != "full":
             self._save(self.read(), last.number + 1, "full", last.tag)
 
     def _write(self, frame: DataFrame, kind: str, tag: str | None) -> None:
@@ -88,7 +103,7 @@ class StoredTable:
     def _save(self, frame: DataFrame, number: int, kind: str, tag: str) -> None:
         name = f"{number:09d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}"
         if not _WRITE_FOLDER.fullmatch(name):
-            raise ValueError(f"A tag may hold only letters, digits and underscores, unlike {tag!r}")
+            raise ValueError(f"Tags and keys may hold only letters, digits and underscores: {name}")
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.folder}/{name}")
 
@@ -97,41 +112,20 @@ class StoredTable:
         for name in sorted(HadoopPath(self.spark, self.folder).child_names(), reverse=True):
             parts, folder = _WRITE_FOLDER.fullmatch(name), f"{self.folder}/{name}"
             if parts and HadoopPath(self.spark, f"{folder}/_SUCCESS").exists():
-                write = _Write(folder, int(parts["number"]), parts["kind"] == "full", parts["tag"])
-                yield write
-                if write.is_full:
+                yield _Write(folder, int(parts["number"]), parts["kind"], parts["key"], parts["tag"])
+                if parts["kind"] == "full":
                     return
 
-    def _combine(self, writes: Sequence[_Write], keys: DataFrame | None) -> DataFrame:
-        return self._load(writes, keys)
-
     def _load(self, writes: Sequence[_Write], keys: DataFrame | None) -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         rows = reader.parquet(*[write.folder for write in writes])
         return rows if keys is None else rows.join(keys, keys.columns, "semi").select(rows.columns)
 
 
-class KeyedTable(StoredTable):
-    """A stored table in which a newer row replaces all older rows with the same ``key``.
-
-    An upsert writes only the rows that change, and reading merges them into the rest.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str) -> None:
-        super().__init__(spark, folder, schema)
-        self.key = key
-
-    def upsert(self, frame: DataFrame, tag: str | None = None) -> None:
-        """Insert or replace rows, whose keys must be distinct and not null."""
-        if sum(not write.is_full for write in self._current_writes()) >= _MAX_UPSERTS:
-            self.compact()
-        self.append(frame, tag)
-
-    def _combine(self, writes: Sequence[_Write], keys: DataFrame | None) -> DataFrame:
-        *upserts, oldest = (self._load([write], keys) for write in writes)
-        if not upserts:
-            return oldest
-        changes = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts)))
-        newest = first_per_group(changes, [self.key], ["_age"]).drop("_age")
-        # Both sides are plain scans, so adaptive execution splits a key that the oldest write repeats heavily.
-        return newest.unionByName(oldest.join(changes.select(self.key), self.key, "anti"))
+def _merge(newest_first: Sequence[DataFrame], key: str) -> DataFrame:
+    """For each key, its rows in the newest table that has any."""
+    *upserts, oldest = newest_first
+    changes = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts)))
+    newest = first_per_group(changes, [key], ["_age"]).drop("_age")
+    # Both sides are plain scans, so adaptive execution splits a key that the oldest write repeats heavily.
+    return newest.unionByName(oldest.join(changes.select(key), key, "anti"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reelmill.operators.profiling import infer_types
 from reelmill.runtime.settings import WHOLE_FILE_BYTES
 from reelmill.sources.long_csv import join_lines
 
@@ -16,6 +17,9 @@ _FILE_OPTIONS = {**_RECORD_OPTIONS, "header": True, "multiLine": True, "recursiv
 # CRLF line, which starts with CR, is skipped as a comment, and the CR that ends a record is cut off.
 _VERBATIM_OPTIONS = {**_FILE_OPTIONS, "lineSep": "\n", "comment": "\r"}
 
+# Header names that exports use for our columns.
+_HEADER_ALIASES = {"cast": "cast_list"}
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """All records of a file or folder, with the ``file`` that each came from.
@@ -24,12 +28,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     and surplus fields are dropped. Only without one are the names taken from the header and the
     types inferred, which reads the files an extra time.
     """
-    if schema is None:
-        inferred = spark.read.options(**_FILE_OPTIONS).csv(path, inferSchema=True)
-        return inferred.withColumn("file", F.col("_metadata.file_path"))
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = read_records(spark, path, fields.names)
-    return records.select(*[records[field.name].try_cast(field.dataType) for field in fields], "file")
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = read_header(spark, path) if declared is None else declared.names
+    records = read_records(spark, path, names)
+    fields = [records[position] for position in range(len(names))]
+    types = infer_types(records.select(fields)) if declared is None else [field.dataType for field in declared]
+    return records.select(*[field.try_cast(kind) for field, kind in zip(fields, types, strict=True)], "file")
+
+
+def read_columns(spark: SparkSession, path: str, columns: Sequence[str], *, by_header: bool = False) -> DataFrame:
+    """Just ``columns``, as text: the first fields of each record, or with ``by_header`` those of these names."""
+    layout = [_HEADER_ALIASES.get(name, name) for name in read_header(spark, path)] if by_header else columns
+    return read_records(spark, path, layout).select(*columns)
 
 
 def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from reelmill.plans.cleaning import clean_catalog, filter_types
 from reelmill.plans.countries import count_countries, rank_countries
 from reelmill.plans.validation import MISSING_ID, WRONG_FIELD_COUNT, accepted, rejected, validate_titles
 from reelmill.runtime.concurrency import run_concurrently
-from reelmill.sinks.tables import KeyedTable, StoredTable
+from reelmill.sinks.tables import StoredTable
 from reelmill.sources.deliveries import with_delivery
 from reelmill.sources.tables import TITLE_COLUMNS
 from reelmill.streaming.dedup import first_arrivals
@@ -45,7 +45,7 @@ def track_actor_stats(titles: DataFrame, output_dir: str, known_titles: DataFram
     new_values = first_arrivals(facts.select("actor", "is_title", "value"), "actor", "is_title", "value")
     credits = facts.where("is_title").drop("value")
     stats = total_actor_facts(new_values.unionByName(credits, allowMissingColumns=True))
-    table = KeyedTable(titles.sparkSession, f"{output_dir}/actor_stats", stats.schema.toDDL(), "actor")
+    table = StoredTable(titles.sparkSession, f"{output_dir}/actor_stats", stats.schema, key="actor")
     return StreamJob(stats, "update", output_dir, table.upsert, table.read)
 
 
@@ -62,7 +62,7 @@ def ingest_catalog_files(records: DataFrame, output_dir: str) -> StreamJob:
         "files": _file_accounts,
     }
     tables = {
-        name: StoredTable(spark, f"{output_dir}/{name}", select(validated).schema.toDDL())
+        name: StoredTable(spark, f"{output_dir}/{name}", select(validated).schema)
         for name, select in outputs.items()
     }
 

@@ -8,7 +8,7 @@ from reelmill.operators.clustering import ClusterModel
 from reelmill.plans.changes import VERSION, effective_changes, is_removal
 from reelmill.plans.cleaning import MOVIE, TV_SHOW, clean_catalog, names_in
 from reelmill.plans.clusters import FEATURES, Z_FEATURES, fit_catalog_clusters, with_features
-from reelmill.sinks.tables import KeyedTable, StoredTable
+from reelmill.sinks.tables import StoredTable
 from reelmill.streaming.dedup import first_arrivals
 from reelmill.streaming.job import StreamJob, cached
 
@@ -38,7 +38,7 @@ def track_daily_changes(changes: DataFrame, output_dir: str, late_after_hours: i
             F.count("show_id").alias("nb_titles"),
         )
     )
-    table = KeyedTable(changes.sparkSession, f"{output_dir}/daily_changes", days.schema.toDDL(), "day")
+    table = StoredTable(changes.sparkSession, f"{output_dir}/daily_changes", days.schema, key="day")
     return StreamJob(days, "update", output_dir, table.upsert, table.read)
 
 
@@ -51,7 +51,7 @@ def track_live_categories(changes: DataFrame, output_dir: str) -> StreamJob:
     spark = changes.sparkSession
     is_live = ~is_removal() & F.col("type").isin(MOVIE, TV_SHOW)
     states = changes.select("show_id", *VERSION, "type", F.when(is_live, names_in("listed_in")).alias("categories"))
-    titles = KeyedTable(spark, f"{output_dir}/titles", states.schema.toDDL(), "show_id")
+    titles = StoredTable(spark, f"{output_dir}/titles", states.schema, key="show_id")
     counts = StoredTable(spark, f"{output_dir}/live_categories", "type string, category string, nb_titles bigint")
 
     def store(batch: DataFrame, tag: str) -> None:
@@ -78,7 +78,7 @@ def score_changes(titles: DataFrame, changes: DataFrame, output_dir: str) -> Str
     scores = model.assign(first_arrivals(features, "change_id")).select(
         "change_id", "show_id", *Z_FEATURES, "cluster", model.centre(F.col("cluster")).alias("centre")
     )
-    table = StoredTable(changes.sparkSession, f"{output_dir}/scores", scores.schema.toDDL())
+    table = StoredTable(changes.sparkSession, f"{output_dir}/scores", scores.schema)
     return StreamJob(scores, "append", output_dir, table.append, table.read)
 
 

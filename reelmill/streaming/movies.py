@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.plans.genres import count_decade_genres, decade_winners, with_decade
-from reelmill.sinks.tables import KeyedTable, StoredTable
+from reelmill.sinks.tables import StoredTable
 from reelmill.streaming.dedup import first_arrivals
 from reelmill.streaming.job import StreamJob
 
@@ -12,7 +12,7 @@ from reelmill.streaming.job import StreamJob
 def track_decade_winners(movies: DataFrame, output_dir: str) -> StreamJob:
     """Keep each decade's leading genre current."""
     counts = count_decade_genres(with_decade(movies).withColumn("copies", F.lit(1)))
-    winners = StoredTable(movies.sparkSession, f"{output_dir}/decade_winners", counts.schema.toDDL())
+    winners = StoredTable(movies.sparkSession, f"{output_dir}/decade_winners", counts.schema)
 
     def store(batch: DataFrame, tag: str) -> None:
         winners.replace(decade_winners(batch), tag)
@@ -28,5 +28,5 @@ def flag_duplicate_titles(movies: DataFrame, output_dir: str) -> StreamJob:
         .agg(F.count("*").alias("nb_ids"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
         .where(F.col("nb_ids") > 1)
     )
-    table = KeyedTable(movies.sparkSession, f"{output_dir}/duplicate_titles", flagged.schema.toDDL(), "original_title")
+    table = StoredTable(movies.sparkSession, f"{output_dir}/duplicate_titles", flagged.schema, key="original_title")
     return StreamJob(flagged, "update", output_dir, table.upsert, table.read)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.jobs.upserts import StoredTotals
 from reelmill.plans.triplets import VALUES, with_ratio
-from reelmill.sinks.tables import KeyedTable
+from reelmill.sinks.tables import StoredTable
 from reelmill.streaming.dedup import first_arrivals
 from reelmill.streaming.job import StreamJob
 
@@ -22,7 +22,7 @@ def track_totals(entries: DataFrame, output_dir: str) -> StreamJob:
         )
     )
     totals = with_ratio(sums).select("id", *VALUES, "ratio", "nb_entries", "last_sent_at")
-    table = KeyedTable(entries.sparkSession, f"{output_dir}/totals", totals.schema.toDDL(), "id")
+    table = StoredTable(entries.sparkSession, f"{output_dir}/totals", totals.schema, key="id")
     return StreamJob(totals, "update", output_dir, table.upsert, table.read)
 
 

@@ -46,6 +46,13 @@ def test_a_cast_of_sixty_thousand_is_never_paired_up(spark):
     assert bag(last_extra) == bag(("extra59999", crowd[place], place + 1, 1, 59_999) for place in range(3))
 
 
+def test_copies_of_a_very_long_cast_tie_without_being_paired_up(spark):
+    crowd = [f"extra{number:05}" for number in range(60_000)]
+    shows = shows_with_casts(spark, [crowd, crowd, crowd[-2:]])
+    expected = [(*crowd[-2:], 3), *[(crowd[0], other, 2) for other in crowd[1:10]]]
+    assert collaborations.top_actor_pairs(shows).collect() == expected
+
+
 def test_approximate_pairs_stay_within_their_error(spark):
     casts = decoy_casts()
     true_counts = pair_counts(set(cast or []) - {""} for cast in casts)

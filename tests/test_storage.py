@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reelmill.runtime.scratch import Checkpoint, clear_scratch, materialize, measure, scratch_folder
 from reelmill.sinks import tables
-from reelmill.sinks.tables import KeyedTable, StoredTable
+from reelmill.sinks.tables import StoredTable
 from tests.support import bag, frame, physical_plan, session_settings
 
 SCHEMA = "key string, value int"
@@ -73,17 +73,18 @@ def test_a_failed_write_is_never_read_and_nothing_is_deleted(spark, tmp_path):
 
 def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "_MAX_UPSERTS", 2)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, "key")
+    table = StoredTable(spark, str(tmp_path), SCHEMA, key="key")
     table.replace(frame(spark, SCHEMA, [("a", 0), ("a", 0), ("kept", 0), ("kept", 0), (None, 0)]))
     for number, key in enumerate("abacb", 1):
         for _attempt in range(2):
             table.upsert(frame(spark, SCHEMA, [(key, number)]), f"batch{number}")
-    assert bag(table.read()) == bag([("a", 3), ("b", 5), ("c", 4), ("kept", 0), ("kept", 0), (None, 0)])
+    reader = StoredTable(spark, str(tmp_path))
+    assert bag(reader.read()) == bag([("a", 3), ("b", 5), ("c", 4), ("kept", 0), ("kept", 0), (None, 0)])
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
 def test_merging_upserts_splits_a_heavily_repeated_key(spark, tmp_path, capsys):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, "key")
+    table = StoredTable(spark, str(tmp_path), SCHEMA, key="key")
     table.replace(spark.range(60_000).selectExpr("if(id % 3 = 0, string(id), 'hot') AS key", "int(id) AS value"))
     table.upsert(frame(spark, SCHEMA, [("3", 0)]))
     as_if_large = {
