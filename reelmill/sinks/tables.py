@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import first_per_group
 from reelmill.runtime.filesystem import HadoopPath
 from reelmill.runtime.scratch import measure
@@ -123,9 +124,8 @@ class StoredTable:
 
 
 def _merge(newest_first: Sequence[DataFrame], key: str) -> DataFrame:
-    """For each key, its rows in the newest table that has any."""
+    """For each key, its rows in the newest table that has any. Only the oldest may repeat a key."""
     *upserts, oldest = newest_first
     changes = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts)))
     newest = first_per_group(changes, [key], ["_age"]).drop("_age")
-    # Both sides are plain scans, so adaptive execution splits a key that the oldest write repeats heavily.
-    return newest.unionByName(oldest.join(changes.select(key), key, "anti"))
+    return newest.unionByName(lookup(oldest, measure(changes.select(key).distinct()), [key], "anti"))

@@ -5,14 +5,7 @@ from reelmill.operators.joins import lookup, tiled_join
 from reelmill.operators.ranking import number_rows, top_per_group, top_scores_per_group
 from reelmill.runtime.scratch import measure
 from reelmill.runtime.settings import TILE_ROWS
-from tests.support import bag, frame, physical_plan, session_settings
-
-KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
-
-
-def largest_task_share(result):
-    sizes = [row["count"] for row in result.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+from tests.support import KEEP_PARTITIONS, bag, frame, largest_task_share, physical_plan, session_settings
 
 
 @pytest.mark.usefixtures("either_limits")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from reelmill.runtime.scratch import Checkpoint, clear_scratch, materialize, measure, scratch_folder
 from reelmill.sinks import tables
 from reelmill.sinks.tables import StoredTable
-from tests.support import bag, frame, physical_plan, session_settings
+from tests.support import KEEP_PARTITIONS, bag, frame, largest_task_share, session_settings
 
 SCHEMA = "key string, value int"
 
@@ -83,16 +83,12 @@ def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, m
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
-def test_merging_upserts_splits_a_heavily_repeated_key(spark, tmp_path, capsys):
+@pytest.mark.usefixtures("large_table_limits")
+def test_merging_upserts_spreads_a_heavily_repeated_key(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA, key="key")
-    table.replace(spark.range(60_000).selectExpr("if(id % 3 = 0, string(id), 'hot') AS key", "int(id) AS value"))
+    numbers = spark.range(6000, numPartitions=8)
+    table.replace(numbers.selectExpr("if(id % 3 = 0, string(id), 'hot') AS key", "int(id) AS value"))
     table.upsert(frame(spark, SCHEMA, [("3", 0)]))
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, as_if_large):
-        merged = table.read()
-        assert len(merged.collect()) == 60_000
-    assert "skew=true" in physical_plan(merged, capsys)
+    with session_settings(spark, {**KEEP_PARTITIONS, "spark.sql.files.minPartitionNum": 8}):
+        assert table.read().count() == 6000
+        assert largest_task_share(table.read()) < 0.2
