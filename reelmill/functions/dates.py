@@ -10,13 +10,13 @@ from reelmill.functions.text import as_text, matches
 _MONTHS = "january,february,march,april,may,june,july,august,september,october,november,december"
 
 
-def written_date(text: Column | str) -> Column:
-    """A date written like ``May 3, 2011``, with the month in any case and outer spaces ignored.
+def written_date(text: Column | str, *, trim: bool = True) -> Column:
+    """A date written like ``May 3, 2011``, with the month in any case. ``trim`` allows outer spaces.
 
     The date is put together from its parts. ``to_date`` goes through a timestamp, which makes it
     depend on the session's time zone and parser policy.
     """
-    text = F.trim(as_text(text))
+    text = F.trim(as_text(text)) if trim else as_text(text)
     month_name = F.translate(F.substring_index(text, " ", 1), string.ascii_uppercase, string.ascii_lowercase)
     month = F.find_in_set(month_name, F.lit(_MONTHS))
     day = F.trim(F.substring(text, -8, 2))

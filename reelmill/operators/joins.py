@@ -41,7 +41,8 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     The frequencies are estimates. They decide which way a row is joined, never whether it is.
     """
-    key_hash = F.xxhash64(*keys)
+    # An int and a bigint hash differently, and the condition must also hold in the other table.
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType.simpleString()) for key in keys])
     sketches = (
         rows.select(key_hash.alias("key_hash"), F.pmod(F.spark_partition_id(), _SKETCH_MERGERS).alias("merger"))
         .groupBy("merger")

@@ -22,9 +22,9 @@ def parse_duration(titles: DataFrame) -> DataFrame:
     )
 
 
-def parse_date_added(titles: DataFrame) -> DataFrame:
-    """Make ``date_added`` a date, null where it cannot be read."""
-    return titles.withColumn("date_added", written_date("date_added"))
+def parse_date_added(titles: DataFrame, *, trim: bool = True) -> DataFrame:
+    """Make ``date_added`` a date, null where it cannot be read or, without ``trim``, has outer spaces."""
+    return titles.withColumn("date_added", written_date("date_added", trim=trim))
 
 
 def split_categories(titles: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from reelmill.operators.profiling import infer_types
 from reelmill.runtime.settings import WHOLE_FILE_BYTES
+from reelmill.sources.arrivals import arriving_files
 from reelmill.sources.long_csv import join_lines
 
-_RECORD_OPTIONS = {"escape": '"', "columnNameOfCorruptRecord": "malformed_record"}
+# Only a quote escapes anything. By default a backslash and a NUL would too, and be lost.
+_RECORD_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "columnNameOfCorruptRecord": "malformed_record"}
 _FILE_OPTIONS = {**_RECORD_OPTIONS, "header": True, "multiLine": True, "recursiveFileLookup": True}
 
 # Left to detect line ends, the reader rewrites a quoted CRLF as LF. So lines end at LF alone: a blank
@@ -66,7 +68,7 @@ def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
 
 def stream_records(spark: SparkSession, folder: str, columns: Sequence[str], files_per_batch: int) -> DataFrame:
     """``read_records``, less ``record_order``, for files as they arrive in ``folder``. Each is read whole."""
-    reader = spark.readStream.options(**_VERBATIM_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    reader = arriving_files(spark, files_per_batch).options(**_VERBATIM_OPTIONS)
     parsed = reader.schema(_text_schema(columns)).csv(folder)
     return parsed.select(*_without_line_end(parsed, columns), "malformed_record", *_file_columns())
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.runtime.concurrency import use_all_cores
 from reelmill.runtime.scratch import scratch_folder
+from reelmill.sources.arrivals import arriving_files
 
 TITLE_COLUMNS = (
     "show_id",
@@ -55,7 +56,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the schema of table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return arriving_files(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tests.support import bag, csv_text, frame, session_settings
 
 COLUMNS = ["a", "b", "c"]
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.maxPartitionNum": 8}
-PIECES = ["x", "é", " ", "\t", ",", '"', '""', "\\", '\\"', "#", "'", "\n", "\r\n", "\n\n", "null"]
+PIECES = ["x", "é", " ", "\t", ",", '"', '""', "\\", '\\"', "#", "'", "\n", "\r\n", "\n\n", "\0", "null"]
 
 
 def random_records(draw, count):

@@ -79,6 +79,11 @@ def test_written_date_accepts_one_format(spark):
     assert_gives(spark, dates.written_date, {**readable, **unreadable, "February 29, 2012": date(2012, 2, 29)})
 
 
+def test_written_date_can_refuse_outer_spaces(spark):
+    cases = {"May 3, 2011": date(2011, 5, 3), " May 3, 2011": None}
+    assert_gives(spark, lambda column: dates.written_date(column, trim=False), cases)
+
+
 def test_written_date_keeps_a_day_that_the_session_time_zone_skipped(spark):
     with session_settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
         assert_gives(spark, dates.written_date, {"December 30, 2011": date(2011, 12, 30)})

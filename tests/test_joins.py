@@ -17,6 +17,12 @@ def test_lookup_equals_a_plain_join(spark, how):
     assert bag(lookup(rows, measure(table), ["key"], how)) == bag(rows.join(table, "key", how))
 
 
+@pytest.mark.usefixtures("large_table_limits")
+def test_lookup_matches_a_hot_key_across_number_types(spark):
+    rows, table = frame(spark, "id int", [(7,)] * 20), frame(spark, "id bigint", [(7,), (2**40,)])
+    assert lookup(rows, measure(table), ["id"]).count() == 20
+
+
 @pytest.mark.usefixtures("large_table_limits")
 def test_lookup_spreads_exact_copies_of_a_hot_row(spark):
     rows = spark.range(8000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS id")

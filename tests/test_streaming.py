@@ -1,5 +1,6 @@
 """Streaming jobs that are stopped in mid-batch, resumed, and then given further input."""
 
+import os
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -94,6 +95,16 @@ def test_resumed_scoring_keeps_its_saved_model(spark, awkward_dir, tmp_path):
     assert len(list((output_dir / "model").iterdir())) == 1
 
 
+def test_a_file_that_arrives_with_an_old_time_stamp_still_counts(spark, awkward_dir, tmp_path):
+    inbox, output_dir = Inbox(spark, awkward_dir, "titles", tmp_path / "inbox"), str(tmp_path / "output")
+    inbox.receive(0, 1)
+    track_top_countries(inbox.stream(), output_dir).catch_up()
+    inbox.receive(2)
+    os.utime(inbox.folder / "part2.parquet", (1000, 1000))
+    ranking = track_top_countries(inbox.stream(), output_dir).catch_up()
+    assert_same_rows(ranking.toArrow(), run_sql(awkward_dir, streams.STREAM_TOP_COUNTRIES_SQL))
+
+
 def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(spark, awkward_dir, tmp_path):
     before = spark.conf.getAll
     query = track_totals(replay_table(spark, awkward_dir, "triplet_feed"), str(tmp_path)).start(availableNow=True)
