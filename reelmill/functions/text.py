@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 LIST_SEPARATOR = ", "
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, in which a dot does not select a field."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def as_text(column: Column | str) -> Column:
     """The column as a string, also where CSV inference has made it a number or a date."""
     return (F.col(column) if isinstance(column, str) else column).cast("string")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.csv import split_fields, split_records
 from reelmill.functions.dates import iso_date
-from reelmill.functions.text import matches
+from reelmill.functions.text import column_named, matches
 
 # The types that a column can be given, narrowest first. Each has one bit in a mask of fitting types.
 _TYPES = ("int", "bigint", "double", "date")
@@ -17,7 +17,7 @@ _RECORDS_PER_RUN = 1000
 
 def infer_types(frame: DataFrame) -> list[str]:
     """The type of each column of a table of text, from one pass."""
-    masks = [F.bit_and(_fitting_types(frame[position])) for position in range(len(frame.columns))]
+    masks = [F.bit_and(_fitting_types(column_named(name))) for name in frame.columns]
     return list(frame.agg(*map(_narrowest_type, masks)).first())
 
 

@@ -26,7 +26,7 @@ class Setting:
 
 
 # The largest measured table that a lookup sends to every executor.
-BROADCAST_BYTES = Setting("spark.reelmill.broadcastBytes", 32 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.reelmill.broadcastBytes", 32 * 1024**2)
 
 # A join key with at least this many rows is kept out of the shuffle.
 HOT_KEY_ROWS = Setting("spark.reelmill.hotKeyRows", 250_000)
@@ -37,5 +37,6 @@ TILE_ROWS = Setting("spark.reelmill.tileRows", 1024)
 # An iterative job hands what is left to one task once it has shrunk to this many rows.
 SINGLE_TASK_ROWS = Setting("spark.reelmill.singleTaskRows", 200_000)
 
-# The longest CSV file that one task reads whole. A longer one is split, at the cost of a shuffle.
-WHOLE_FILE_BYTES = Setting("spark.reelmill.wholeFileBytes", 512 * 1024 * 1024)
+# The longest CSV file that one task reads whole. Splitting a longer one takes some ten times the
+# CPU time, so it pays only for a file that would hold up a whole cluster.
+WHOLE_FILE_BYTES = Setting("spark.reelmill.wholeFileBytes", 8 * 1024**3)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from reelmill.functions.text import column_named
 from reelmill.operators.profiling import infer_types
 from reelmill.runtime.settings import WHOLE_FILE_BYTES
 from reelmill.sources.arrivals import arriving_files
@@ -33,7 +34,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     names = read_header(spark, path) if declared is None else declared.names
     records = read_records(spark, path, names)
-    fields = [records[position] for position in range(len(names))]
+    fields = [column_named(name) for name in names]
     types = infer_types(records.select(fields)) if declared is None else [field.dataType for field in declared]
     return records.select(*[field.try_cast(kind) for field, kind in zip(fields, types, strict=True)], "file")
 
@@ -55,7 +56,7 @@ def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     is_long = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)
     block = F.col("_metadata.file_block_start").alias("block")
     origin = [*_file_columns(), F.struct(block, F.monotonically_increasing_id().alias("serial")).alias("record_order")]
-    records = parsed.where(~is_long).select(*_without_line_end(parsed, columns), "malformed_record", *origin)
+    records = parsed.where(~is_long).select(*_without_line_end(columns), "malformed_record", *origin)
     if parsed.where(is_long).isEmpty():
         return records
 
@@ -70,7 +71,7 @@ def stream_records(spark: SparkSession, folder: str, columns: Sequence[str], fil
     """``read_records``, less ``record_order``, for files as they arrive in ``folder``. Each is read whole."""
     reader = arriving_files(spark, files_per_batch).options(**_VERBATIM_OPTIONS)
     parsed = reader.schema(_text_schema(columns)).csv(folder)
-    return parsed.select(*_without_line_end(parsed, columns), "malformed_record", *_file_columns())
+    return parsed.select(*_without_line_end(columns), "malformed_record", *_file_columns())
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -93,9 +94,9 @@ def _file_columns() -> list[Column]:
     return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified_at")]
 
 
-def _without_line_end(parsed: DataFrame, columns: Sequence[str]) -> Iterator[Column]:
+def _without_line_end(columns: Sequence[str]) -> Iterator[Column]:
     """The fields, less the CR that a CRLF line end leaves on a record's last one."""
-    fields = [parsed[position] for position in range(len(columns))]
+    fields = [column_named(name) for name in columns]
     for position, field in enumerate(fields):
         ends_line = field.endswith("\r") & F.coalesce(*fields[position + 1 :], F.lit(None)).isNull()
         shortened = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))

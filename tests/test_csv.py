@@ -63,8 +63,8 @@ def test_broken_quoting_stays_within_its_file(spark, tmp_path):
 
 
 def test_types_are_inferred_only_without_a_declared_schema(spark, tmp_path):
-    (tmp_path / "table.csv").write_text("id,day,note\n1,2020-01-31,x\n")
-    assert read_csv(spark, str(tmp_path)).dtypes[:3] == [("id", "int"), ("day", "date"), ("note", "string")]
+    (tmp_path / "table.csv").write_text("id,day,note.en\n1,2020-01-31,x\n")
+    assert read_csv(spark, str(tmp_path)).dtypes[:3] == [("id", "int"), ("day", "date"), ("note.en", "string")]
     declared = read_csv(spark, str(tmp_path), "n bigint, d string, bad int, absent string")
     assert declared.columns == ["n", "d", "bad", "absent", "file"]
     assert declared.first()[:4] == (1, "2020-01-31", None, None)
