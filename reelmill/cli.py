@@ -16,8 +16,17 @@ from reelmill.sources.csv_files import read_csv, stream_records
 from reelmill.sources.tables import MOVIE_COLUMNS, SCHEMAS, TITLE_COLUMNS, stream_table
 from reelmill.streaming import catalog, changes, movies, totals
 
-_REPORTS = {"catalog-report": reports.run_catalog_report, "movie-report": reports.run_movie_report}
-_LOADS = {"catalog-load": loads.run_catalog_load, "movie-load": loads.run_movie_load}
+# Each batch job and the switches that it takes.
+_BATCH_JOBS = {
+    "catalog-report": (reports.run_catalog_report, ["by_header"]),
+    "movie-report": (reports.run_movie_report, ["by_header", "paged_ids"]),
+    "catalog-load": (loads.run_catalog_load, []),
+    "movie-load": (loads.run_movie_load, []),
+}
+_SWITCHES = {
+    "by_header": "find the columns by name, not by position",
+    "paged_ids": "store the ids of duplicate titles in pages of bounded size",
+}
 
 # Each streaming job, the table whose rows or files arrive, and the table that it starts from, if any.
 _STREAMS = {
@@ -56,12 +65,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    for name, job in (_REPORTS | _LOADS).items():
-        batch = command(name, _run_report if name in _REPORTS else _run_load, job)
+    for name, (job, switches) in _BATCH_JOBS.items():
+        batch = command(name, _run_batch_job, job)
         batch.add_argument("input_dir", help="folder of CSV files")
         batch.add_argument("output_dir")
-        if name in _REPORTS:
-            batch.add_argument("--by-header", action="store_true", help="find the columns by name, not by position")
+        for switch in switches:
+            batch.add_argument(f"--{switch.replace('_', '-')}", action="store_true", help=_SWITCHES[switch])
 
     stream = command("stream", _run_stream)
     stream.add_argument("job", choices=_STREAMS)
@@ -89,12 +98,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _run_report(args: argparse.Namespace) -> None:
-    _show_all(_REPORTS[args.command](_session(), args.input_dir, args.output_dir, by_header=args.by_header))
-
-
-def _run_load(args: argparse.Namespace) -> None:
-    _show_all(_LOADS[args.command](_session(), args.input_dir, args.output_dir))
+def _run_batch_job(args: argparse.Namespace) -> None:
+    job, switches = _BATCH_JOBS[args.command]
+    results = job(_session(), args.input_dir, args.output_dir, **{switch: vars(args)[switch] for switch in switches})
+    for name, result in results.items():
+        print(name)
+        result.show()
 
 
 def _run_stream(args: argparse.Namespace) -> None:
@@ -145,12 +154,6 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
-def _show_all(results: dict[str, DataFrame]) -> None:
-    for name, result in results.items():
-        print(name)
-        result.show()
-
-
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

@@ -39,14 +39,16 @@ def run_catalog_report(
 
 
 def run_movie_report(
-    spark: SparkSession, input_dir: str, output_dir: str, *, by_header: bool = False
+    spark: SparkSession, input_dir: str, output_dir: str, *, by_header: bool = False, paged_ids: bool = False
 ) -> dict[str, DataFrame]:
     """Store genre counts, multi-genre movies, top years, decade winners and duplicate titles.
 
     The records stay available to SQL under the names of ``register_movie_views``. Fields go by
-    position, or with ``by_header`` by name. Returns the stored results by name.
+    position, or with ``by_header`` by name. ``paged_ids`` stores the duplicates in pages, for input
+    in which one title has more ids than a row can hold. Returns the stored results by name.
     """
-    results = ResultFolder(spark, output_dir, f"{fingerprint(spark, input_dir)}_{by_header:d}")
+    results = ResultFolder(spark, output_dir, f"{fingerprint(spark, input_dir)}_{by_header:d}{paged_ids:d}")
+    duplicates = movies.duplicate_title_pages if paged_ids else movies.duplicate_titles
     records = materialize(read_columns(spark, input_dir, MOVIE_COLUMNS, by_header=by_header))
     log.info("Schema of the movies:\n%s", records.schema.treeString())
     movie_views.register_movie_views(records)
@@ -56,6 +58,6 @@ def run_movie_report(
             "multi_genre_marker": lambda: genres.multi_genre_movies_by_marker(records),
             "top_years": lambda: movies.top_years(records),
             "sql_views": lambda: movie_views.decade_winners_by_id(spark),
-            "duplicate_titles": lambda: movies.duplicate_titles(records),
+            "duplicate_titles": lambda: duplicates(records),
         }
     )

@@ -73,6 +73,9 @@ def test_movie_report_is_refreshed_only_by_changed_input(spark, landing, output)
     years = spark.sql("SELECT year FROM movies JOIN movies_with_year USING (id)")
     assert bag(years) == bag([("1999",), ("2004",)])
 
+    paged = run_movie_report(spark, str(landing), str(output), paged_ids=True)
+    assert paged["duplicate_titles"].collect() == [("Kite", 2, 0, ["1", "2"], [1, 1])]
+
 
 def test_catalog_load_keeps_the_last_good_record_and_quarantines_the_bad(spark, landing, output):
     def titled(title):
