@@ -70,7 +70,10 @@ def approximate_actors_per_country(shows: DataFrame) -> DataFrame:
         .select("actors", F.explode(scopes).alias("country"))
         .select("country", F.posexplode_outer("actors").alias("billing", "actor"))
     )
-    return credits.groupBy("country").agg(
+    # This row counts as neither title nor actor, and makes the total appear even for an empty catalog.
+    empty_total = shows.sparkSession.range(1, numPartitions=1).select(F.lit(None), F.lit(-1), F.lit(None))
+    by_country = credits.union(empty_total).groupBy("country")
+    return by_country.agg(
         F.count_if(F.zeroifnull("billing") == 0).alias("nb_titles"),
         F.hll_sketch_estimate(F.hll_sketch_agg("actor", _SKETCH_PRECISION)).alias("approx_actors"),
     )

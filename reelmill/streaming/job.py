@@ -20,6 +20,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark's defaults of 200 state partitions and one listing task per file swamp a single machine.
+_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -42,12 +45,13 @@ class StreamJob:
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .foreachBatch(lambda batch, number: self.store(batch, f"batch{number}"))
         )
-        with _state_settings(self.stream.sparkSession):
+        with _stream_settings(self.stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived so far, stop, and return the current result."""
-        self.start(availableNow=True).awaitTermination()
+        with _stream_settings(self.stream.sparkSession):
+            self.start(availableNow=True).awaitTermination()
         return self.read()
 
 
@@ -61,12 +65,11 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only that long."""
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Our defaults, for the length of the block. A query copies the session's settings when it starts."""
     settings = dict(_STATE_SETTINGS)
     if is_single_machine(spark):
-        # State partitions are never coalesced, and Spark's default of 200 swamps a few cores.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        settings |= dict.fromkeys(_TASK_COUNTS, str(spark.sparkContext.defaultParallelism))
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -5,6 +5,7 @@ import pytest
 
 from reelmill.operators.graph.suggestions import suggest_partners
 from reelmill.plans import collaborations, network
+from reelmill.runtime import scratch
 from tests.networks import chain_casts, distances, links, odd_casts, troupe_casts
 from tests.support import bag, frame, shows_with_casts
 
@@ -64,6 +65,20 @@ def test_communities_recover_planted_troupes(spark):
     assert sum(count for _, count in best) >= 0.95 * planted.total()
 
 
+def test_iterations_survive_losing_all_cached_blocks_and_shuffle_files(spark, monkeypatch):
+    environment, write = spark._jvm.org.apache.spark.SparkEnv.get(), scratch._write
+
+    def write_after_losing_the_executor(*arguments):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in list(spark._jsc.getPersistentRDDs()):
+            environment.blockManager().removeRdd(cached)
+        return write(*arguments)
+
+    monkeypatch.setattr(scratch, "_write", write_after_losing_the_executor)
+    scores = network.actor_influence(shows_with_casts(spark, chain_casts(2))).orderBy("actor").collect()
+    assert [row.score for row in scores] == pytest.approx([57 / 74, 108 / 74, 57 / 74], rel=0.01)
+
+
 def test_community_profiles_describe_two_bridged_triangles(spark):
     casts = [*map(list, ["abc", "ab", "bc", "xyz", "xy", "yz", "cx"]), ["Loner"], None]
     profiles = sorted(network.community_profiles(shows_with_casts(spark, casts)).collect())

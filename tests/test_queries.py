@@ -17,7 +17,7 @@ ORDERED = {
     "top_years",
     "yearly_trend",
 }
-ROWS_FROM_EMPTY_TABLES = {"avg_annual_releases": 1, "catalog_quality_report": 8}
+ROWS_FROM_EMPTY_TABLES = {"approx_actors_per_country": 1, "avg_annual_releases": 1, "catalog_quality_report": 8}
 
 
 def assert_matches_sql(spark, folder, name):
