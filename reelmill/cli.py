@@ -46,6 +46,7 @@ _CSV_COLUMNS = {"title_files": TITLE_COLUMNS, "movie_files": MOVIE_COLUMNS}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and remove its intermediate tables afterwards."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("reelmill").setLevel(logging.INFO)
     args = _parser().parse_args(argv)

@@ -71,6 +71,7 @@ class StoredTotals:
         run_concurrently(self.table.spark, writes)
 
     def read(self) -> DataFrame:
+        """The current totals, with their ratio."""
         return with_ratio(self.table.read())
 
     def _add(self, entries: DataFrame) -> None:

@@ -60,6 +60,7 @@ class ClusterModel:
 
     @classmethod
     def from_frame(cls, frame: DataFrame) -> "ClusterModel":
+        """The model that ``to_frame`` stored."""
         saved = frame.first()
         return cls(Standardizer(saved.features, saved.means, saved.deviations), saved.centres)
 

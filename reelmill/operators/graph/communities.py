@@ -102,15 +102,14 @@ def _winners(tallies: DataFrame) -> DataFrame:
 
 def _mergers(tallies: DataFrame) -> DataFrame:
     """The labels that give way to a ``larger`` one. Voting alone can leave a community split in halves."""
-    both_ways = F.array(
-        F.struct(F.col("label"), F.col("winner").alias("larger")),
-        F.struct(F.col("winner").alias("label"), F.col("label").alias("larger")),
-    )
-    ends = tallies.select(F.inline(both_ways), "support")
-    between = ends.groupBy("label", "larger").agg(F.sum("support").alias("ties"))
+    # Every tie counts for its member's label and for its group's, which are mostly the same.
+    ends = tallies.select("label", "winner", "support").union(tallies.select("winner", "label", "support"))
+    between = ends.toDF("label", "other", "ties").groupBy("label", "other").agg(F.sum("ties").alias("ties"))
     volumes = Checkpoint(between.groupBy("label").agg(F.sum("ties").alias("volume")))
-    sized = lookup(between.where(F.col("ties") >= _MIN_MERGE_TIES), volumes, ["label"])
-    close = sized.where(F.col("ties") >= _MIN_MERGE_SHARE * F.col("volume")).toDF("own", "label", "ties", "own_volume")
-    is_larger = F.struct("volume", "label") > F.struct("own_volume", "own")
-    best = first_per_group(lookup(close, volumes, ["label"]).where(is_larger), ["own"], [F.desc("ties"), "label"])
-    return best.select(F.col("own").alias("label"), F.col("label").alias("larger"))
+
+    ties = F.col("ties")
+    close = lookup(between.where(ties >= _MIN_MERGE_TIES), volumes, ["label"])
+    close = close.where(ties >= _MIN_MERGE_SHARE * F.col("volume"))
+    is_larger = F.struct("other_volume", "other") > F.struct("volume", "label")
+    offers = lookup(close, volumes.renamed("other", "other_volume"), ["other"]).where(is_larger)
+    return first_per_group(offers, ["label"], [F.desc(ties), "other"]).select("label", F.col("other").alias("larger"))

@@ -49,9 +49,10 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 
 
 def _contract(links: DataFrame, renaming: Checkpoint) -> DataFrame:
-    half = lookup(links.toDF("a", "node"), renaming, ["node"]).select("a", "label")
-    whole = lookup(half.toDF("node", "other"), renaming, ["node"]).where(F.col("label") != F.col("other"))
-    return whole.select(F.least("label", "other").alias("a"), F.greatest("label", "other").alias("b")).distinct()
+    for end in ("a", "b"):
+        links = lookup(links, renaming.renamed(end, f"new_{end}"), [end])
+    crossing = links.where(F.col("new_a") != F.col("new_b"))
+    return crossing.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
 
 
 def _label_remainder(links: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import lookup
-from reelmill.runtime.scratch import Checkpoint, Measured
+from reelmill.runtime.scratch import Checkpoint
 
 
 def association_rules(frame: DataFrame, items: Column, min_support: float, min_confidence: float) -> DataFrame:
@@ -24,9 +24,11 @@ def association_rules(frame: DataFrame, items: Column, min_support: float, min_c
     frequent = Checkpoint(model.freqItemsets.select(F.sort_array("items").alias("items"), "freq"))
 
     rules = frequent.frame.select(F.col("freq").alias("count"), "items", F.explode("items").alias("consequent"))
-    rules = rules.withColumn("antecedent", F.array_except("items", F.array("consequent")))
-    rules = _with_count_of(rules, F.col("antecedent"), frequent, "antecedent_count")
-    rules = _with_count_of(rules, F.array("consequent"), frequent, "consequent_count")
+    rules = rules.withColumn("single", F.array("consequent"))
+    rules = rules.withColumn("antecedent", F.array_except("items", "single"))
+    # Every subset of a frequent set is frequent itself, so both counts are always found.
+    rules = lookup(rules, frequent.renamed("antecedent", "antecedent_count"), ["antecedent"])
+    rules = lookup(rules, frequent.renamed("single", "consequent_count"), ["single"])
 
     needed = Fraction(str(min_confidence))
     confidence = F.col("count") / F.col("antecedent_count")
@@ -37,8 +39,3 @@ def association_rules(frame: DataFrame, items: Column, min_support: float, min_c
         confidence.alias("confidence"),
         F.try_divide(confidence * nb_sets, F.col("consequent_count")).alias("lift"),
     )
-
-
-def _with_count_of(rules: DataFrame, subset: Column, frequent: Measured, name: str) -> DataFrame:
-    """Every subset of a frequent set is frequent itself, so its count is always found."""
-    return lookup(rules.withColumn("items", subset), frequent, ["items"]).withColumnRenamed("freq", name)

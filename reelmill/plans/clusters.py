@@ -33,6 +33,7 @@ def standardize_features(catalog: DataFrame) -> DataFrame:
 
 
 def fit_catalog_clusters(catalog: DataFrame, k: int = NB_CLUSTERS, seed: int = SEED) -> ClusterModel:
+    """The scaling and the ``k`` centres of all catalog rows, for assigning these or later titles."""
     return fit_clusters(distinct_points(with_features(catalog), FEATURES), FEATURES, [k], seed)[k]
 
 

@@ -27,6 +27,7 @@ def count_countries(shows: DataFrame) -> DataFrame:
 
 
 def rank_countries(counts: DataFrame, k: int = 3) -> DataFrame:
+    """The rows of ``count_countries`` with the ``k`` highest counts of their type."""
     return top_per_group(counts, ["type"], [F.desc("nb_titles")], k, keep_ties=True)
 
 
@@ -48,8 +49,7 @@ def coproductions(shows: DataFrame) -> DataFrame:
     totals = Checkpoint(alliances.groupBy("member").agg(F.sum("weight").alias("total")))
     pairs = pair_counts(alliances.withColumn("occurrences", F.lit(1)), totals.rows)
     for side in ("1", "2"):
-        pairs = lookup(pairs.withColumn("member", F.col(f"member_{side}")), totals, ["member"])
-        pairs = pairs.withColumnRenamed("total", f"total_{side}")
+        pairs = lookup(pairs, totals.renamed(f"member_{side}", f"total_{side}"), [f"member_{side}"])
     together = F.col("count")
     return pairs.select(
         F.col("member_1").alias("country_1"),

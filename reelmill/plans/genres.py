@@ -20,6 +20,7 @@ def genre_entries() -> Column:
 
 
 def parse_genres(movies: DataFrame) -> DataFrame:
+    """Add ``genres_parsed``: the genre text as a typed list."""
     return movies.withColumn("genres_parsed", genre_entries())
 
 

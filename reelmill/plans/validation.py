@@ -19,6 +19,7 @@ BAD_GENRES = "bad_genres"
 
 
 def validate_titles(records: DataFrame) -> DataFrame:
+    """A title needs all its fields and an id. Dirty values are left for cleaning to deal with."""
     is_malformed = F.col("malformed_record").isNotNull()
     reason = F.when(is_malformed, WRONG_FIELD_COUNT).when(F.col("show_id").isNull(), MISSING_ID)
     return records.withColumn("reason", reason)
@@ -35,6 +36,7 @@ def validate_movies(records: DataFrame) -> DataFrame:
 
 
 def accepted(validated: DataFrame) -> DataFrame:
+    """The records that break no rule."""
     return validated.where(F.col("reason").isNull())
 
 

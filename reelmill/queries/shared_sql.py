@@ -4,10 +4,12 @@ from reelmill.sources.tables import MOVIE_COLUMNS, TITLE_COLUMNS
 
 
 def names_in(column: str) -> str:
+    """An expression for the distinct, non-empty items of a delimited column."""
     return f"list_distinct(list_filter(string_split({column}, ', '), lambda item: item <> ''))"
 
 
 def title_key(column: str) -> str:
+    """An expression for a title without its case, spacing and Unicode form."""
     return rf"trim(regexp_replace(lower(nfc_normalize({column})), '[ \t\n\v\f\r]+', ' ', 'g'), ' ')"
 
 

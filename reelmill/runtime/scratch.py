@@ -54,6 +54,10 @@ class Measured:
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= BROADCAST_BYTES.of(self.frame.sparkSession)
 
+    def renamed(self, *columns: str) -> "Measured":
+        """The same table under other column names, for looking it up in a second role."""
+        return Measured(self.frame.toDF(*columns), self.rows, self.size_bytes)
+
 
 def measure(frame: DataFrame) -> Measured:
     """Count a table that is cheap to read again. Use a ``Checkpoint`` for one that is not."""

@@ -67,6 +67,7 @@ class StoredTable:
         return self._load(writes, keys)
 
     def read_last_write(self) -> DataFrame:
+        """Only the rows of the last completed write."""
         return self._load([next(self._current_writes())], None)
 
     def last_tag(self) -> str | None:
@@ -74,9 +75,11 @@ class StoredTable:
         return next((write.tag for write in self._current_writes()), None)
 
     def replace(self, frame: DataFrame, tag: str | None = None) -> None:
+        """Make ``frame`` the whole table. The earlier writes stay on disk, and are no longer read."""
         self._write(frame, "full", tag)
 
     def append(self, frame: DataFrame, tag: str | None = None) -> None:
+        """Add rows to the table."""
         self._write(frame, "append", tag)
 
     def upsert(self, frame: DataFrame, tag: str | None = None) -> None:
