@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import first_per_group
 from reelmill.runtime.filesystem import HadoopPath
-from reelmill.runtime.scratch import measure
+from reelmill.runtime.scratch import Measured, measure
 
 _WRITE_FOLDER = re.compile(r"(?P<number>[0-9]{9})-(?P<kind>full|append|upsert_(?P<key>\w+))-(?P<tag>\w+)-[0-9a-f]{8}")
 
@@ -52,7 +52,7 @@ class StoredTable:
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows. Before the first write there are none, provided the schema is declared.
 
-        With ``keys``, only the rows that match one of its rows. A small batch of keys is broadcast,
+        With ``keys``, only the rows that match one of its distinct rows. A small batch is broadcast,
         so fetching its rows shuffles nothing of a large table.
         """
         writes = list(self._current_writes())
@@ -60,11 +60,10 @@ class StoredTable:
             if self.schema is None:
                 raise FileNotFoundError(f"Nothing has been stored in {self.folder}")
             return self.spark.createDataFrame([], self.schema).limit(0)
-        if keys is not None and measure(keys).fits_broadcast():
-            keys = F.broadcast(keys)
+        wanted = None if keys is None else measure(keys)
         if writes[0].key and len(writes) > 1:
-            return _merge([self._load([write], keys) for write in writes], writes[0].key)
-        return self._load(writes, keys)
+            return _merge([self._load([write], wanted) for write in writes], writes[0].key)
+        return self._load(writes, wanted)
 
     def read_last_write(self) -> DataFrame:
         """Only the rows of the last completed write."""
@@ -120,10 +119,10 @@ class StoredTable:
                 if parts["kind"] == "full":
                     return
 
-    def _load(self, writes: Sequence[_Write], keys: DataFrame | None) -> DataFrame:
+    def _load(self, writes: Sequence[_Write], keys: Measured | None) -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         rows = reader.parquet(*[write.folder for write in writes])
-        return rows if keys is None else rows.join(keys, keys.columns, "semi").select(rows.columns)
+        return rows if keys is None else lookup(rows, keys, keys.frame.columns, "semi").select(rows.columns)
 
 
 def _merge(newest_first: Sequence[DataFrame], key: str) -> DataFrame:
