@@ -1,74 +1,69 @@
 """Connected components by repeated contraction."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.groups import memberships
 from reelmill.operators.joins import lookup
-from reelmill.runtime.scratch import Checkpoint, materialize
-from reelmill.runtime.settings import SINGLE_TASK_ROWS
+from reelmill.runtime.scratch import Checkpoint, Measured
 
 
 def connected_components(groups: DataFrame) -> DataFrame:
     """Every ``member`` with the number that is its component's ``label``.
 
-    The nodes are the groups, and a member links all their groups to one of them. Each step renames
-    every node to its smallest neighbour, itself included, and keeps only the links between
-    different names. The names are then resolved from the last step backwards.
+    The nodes are the groups, and a member links all their groups to the first of them.
+    """
+    credits = memberships(groups).select("member", "group")
+    homes = Checkpoint(credits.groupBy("member").agg(F.min("group").alias("label")))
+    links = lookup(credits, homes, ["member"]).select("label", "group")
+    return relabel(homes.frame, label_components(links))
+
+
+def label_components(links: DataFrame) -> Checkpoint:
+    """The ``node`` and ``label`` of every node that ``links``, two columns of longs, ties to another.
+
+    The label is one of the component's nodes. Each step renames every node to the first of its
+    neighbours, itself included, and keeps only the links between different names. The names are
+    then resolved from the last step backwards. The steps grow with the logarithm of the nodes.
     """
-    # Hashing one long permutes the longs. In that order even a long chain shrinks geometrically.
-    credits = memberships(groups).select("member", F.xxhash64("group").alias("own_node"))
-    homes = Checkpoint(credits.groupBy("member").agg(F.min("own_node").alias("label")))
-    away = lookup(credits, homes, ["member"]).where(F.col("own_node") != F.col("label"))
-    links = materialize(away.select(F.col("label").alias("a"), F.col("own_node").alias("b")))
-
-    renamings = [homes]
-    while True:
-        renamings.append(Checkpoint(_smallest_neighbours(links)))
-        remaining = Checkpoint(_contract(links, renamings[-1]))
-        links = remaining.frame
-        if remaining.rows <= SINGLE_TASK_ROWS.of(groups.sparkSession):
-            break
-
-    resolved = _label_remainder(links)
+    remaining = Checkpoint(links.toDF("a", "b").where(F.col("a") != F.col("b")))
+    renamings = []
+    while remaining.rows:
+        renamings.append(Checkpoint(_first_neighbours(remaining.frame, step=len(renamings))))
+        remaining = remaining.succeed(_contract(remaining.frame, renamings[-1]))
+    if not renamings:
+        return remaining.succeed(remaining.frame.toDF("node", "label"))
+    remaining.discard()
+
+    resolved = renamings.pop()
     for renaming in reversed(renamings):
-        later = Checkpoint(resolved.toDF("label", "final"))
-        renamed = lookup(renaming.frame.toDF("node", "label"), later, ["label"], "left")
-        resolved = renamed.select("node", F.coalesce("final", "label"))
-    return resolved.toDF("member", "label")
+        resolved = resolved.succeed(relabel(renaming.frame, resolved))
+        renaming.discard()
+    return resolved
 
 
-def _smallest_neighbours(links: DataFrame) -> DataFrame:
-    """``a`` is the smaller end of every link."""
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), "a")
-    return offers.groupBy("node").agg(F.min("a").alias("label"))
+def relabel(rows: DataFrame, components: Measured) -> DataFrame:
+    """Replace each row's ``label`` by that of its component, if it is a node of ``components``."""
+    joined = lookup(rows, components.renamed("label", "new_label"), ["label"], "left")
+    return joined.withColumn("label", F.coalesce("new_label", "label")).select(*rows.columns)
 
 
-def _contract(links: DataFrame, renaming: Checkpoint) -> DataFrame:
-    for end in ("a", "b"):
-        links = lookup(links, renaming.renamed(end, f"new_{end}"), [end])
-    crossing = links.where(F.col("new_a") != F.col("new_b"))
-    return crossing.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
+def _first_neighbours(links: DataFrame, step: int) -> DataFrame:
+    """The first step goes by number, which settles a star around its smallest node at once.
+
+    Every later step draws a new order, in which even a long chain shrinks geometrically.
+    """
 
+    def place(node: str) -> Column:
+        return F.xxhash64(F.lit(step), node) if step else F.col(node)
 
-def _label_remainder(links: DataFrame) -> DataFrame:
-    """``node`` and ``label`` for the few links that contraction has left, in one task."""
+    first_end = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", place("offer")).alias("label"))
 
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if not parts:
-            return
-        ends, nodes = pd.factorize(pd.concat(parts).to_numpy().ravel())
-        a, b = ends[0::2], ends[1::2]
-        roots = np.arange(len(nodes))
-        while (roots[a] != roots[b]).any():
-            np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-        yield pd.DataFrame({"a": nodes, "b": nodes[roots]})
 
-    return links.coalesce(1).mapInPandas(label, links.schema).toDF("node", "label")
+def _contract(links: DataFrame, renaming: Measured) -> DataFrame:
+    for end in ("a", "b"):
+        links = lookup(links, renaming.renamed(end, f"new_{end}"), [end])
+    crossing = links.where(F.col("new_a") != F.col("new_b"))
+    return crossing.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()

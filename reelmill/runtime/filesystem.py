@@ -19,6 +19,10 @@ class HadoopPath:
             return []
         return [status.getPath().getName() for status in self._filesystem.listStatus(self._path)]
 
+    def move_to(self, target: "HadoopPath") -> None:
+        if not self._filesystem.rename(self._path, target._path):
+            raise OSError(f"Could not rename {self._path} to {target._path}.")
+
     def delete(self) -> None:
         """Remove a folder with its content. Only for scratch folders that this run has made."""
         self._filesystem.delete(self._path, True)

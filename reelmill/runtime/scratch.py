@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from reelmill.runtime.filesystem import HadoopPath
 from reelmill.runtime.settings import BROADCAST_BYTES, is_single_machine
@@ -79,6 +79,12 @@ class Checkpoint(Measured):
         self.metrics: dict[str, Any] = observation.get
         super().__init__(written, self.metrics.pop("rows"), self.metrics.pop("size_bytes"))
 
+    def succeed(self, frame: DataFrame, **aggregates: Column) -> "Checkpoint":
+        """Write the next state of a loop, which may read this one, and then discard this one."""
+        successor = Checkpoint(frame, **aggregates)
+        self.discard()
+        return successor
+
     def discard(self) -> None:
         """Free the folder that this checkpoint wrote. ``frame`` is unreadable afterwards."""
         HadoopPath(self.frame.sparkSession, self._folder).delete()
@@ -103,7 +109,7 @@ def _size_metrics(frame: DataFrame) -> list[Column]:
 def _value_bytes(value: Column, kind: DataType) -> Column:
     """The room that a value takes in a row: one word, plus its content if that varies."""
     word = F.lit(_WORD_BYTES).cast("long")
-    if isinstance(kind, StringType):
+    if isinstance(kind, StringType | BinaryType):
         return word + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(kind, StructType):
         return sum((_value_bytes(value[field.name], field.dataType) for field in kind), word)
