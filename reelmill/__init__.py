@@ -13,4 +13,11 @@ The packages build on one another, from the bottom up:
 ``queries``    every analysis and job, ready to run on a folder of Parquet tables
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the library's code with them, so executors need no copy of it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,6 +6,8 @@ the table really is before anything decides to broadcast it.
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,6 +23,9 @@ _WORD_BYTES = 8
 # Makes this process's scratch folder its own, whoever else shares the checkpoint folder.
 _RUN_ID = uuid.uuid4().hex[:12]
 
+# The tables written so far inside the innermost call of ``checkpoint_only``.
+_interim_folders: ContextVar[list[str]] = ContextVar("interim_folders")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``."""
@@ -95,7 +100,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _write(frame, scratch_folder(frame.sparkSession, "table"))
 
 
+def checkpoint_only(build: Callable[[], DataFrame], **aggregates: Column) -> Checkpoint:
+    """Checkpoint the table that ``build`` returns, and free every other table that it wrote on the way."""
+    folders: list[str] = []
+    token = _interim_folders.set(folders)
+    try:
+        frame = build()
+    finally:
+        _interim_folders.reset(token)
+    result = Checkpoint(frame, **aggregates)
+    for folder in folders:
+        HadoopPath(frame.sparkSession, folder).delete()
+    return result
+
+
 def _write(frame: DataFrame, folder: str) -> DataFrame:
+    _interim_folders.get([]).append(folder)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 

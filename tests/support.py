@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmill.plans.cleaning import clean_catalog, filter_types
+from reelmill.runtime.filesystem import HadoopPath
+from reelmill.runtime.scratch import scratch_folder
 from reelmill.sources.tables import SCHEMAS, table_path
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -98,6 +100,11 @@ def largest_task_share(result):
     return max(sizes) / sum(sizes)
 
 
+def scratch_tables(spark):
+    """The names of the intermediate tables that exist just now."""
+    return set(HadoopPath(spark, scratch_folder(spark, "unused").rpartition("/")[0]).child_names())
+
+
 def physical_plan(result, capsys):
     result.explain()
     return capsys.readouterr().out
