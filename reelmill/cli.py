@@ -20,8 +20,8 @@ from reelmill.streaming import catalog, changes, movies, totals
 _BATCH_JOBS = {
     "catalog-report": (reports.run_catalog_report, ["by_header"]),
     "movie-report": (reports.run_movie_report, ["by_header", "paged_ids"]),
-    "catalog-load": (loads.run_catalog_load, []),
-    "movie-load": (loads.run_movie_load, []),
+    "catalog-load": (loads.run_catalog_load, ["by_header"]),
+    "movie-load": (loads.run_movie_load, ["by_header"]),
 }
 _SWITCHES = {
     "by_header": "find the columns by name, not by position",
@@ -79,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("output_dir")
     stream.add_argument("--start-from", help="Parquet table that the upsert and scoring jobs start from")
     stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--by-header", action="store_true", help=f"in CSV files, {_SWITCHES['by_header']}")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute', and not just catch up")
 
     query = command("query", _run_query)
@@ -114,7 +115,8 @@ def _run_stream(args: argparse.Namespace) -> None:
         raise SystemExit(f"{args.job} {'needs' if starting else 'takes no'} --start-from")
     spark = _session()
     if arriving in _CSV_COLUMNS:
-        stream = stream_records(spark, args.input_dir, _CSV_COLUMNS[arriving], args.files_per_batch)
+        columns = _CSV_COLUMNS[arriving]
+        stream = stream_records(spark, args.input_dir, columns, args.files_per_batch, by_header=args.by_header)
     else:
         stream = stream_table(spark, args.input_dir, arriving, args.files_per_batch)
     start = [spark.read.schema(SCHEMAS[starting]).parquet(args.start_from)] if starting else []

@@ -1,32 +1,43 @@
-"""CSV text that is held in a column."""
+"""The CSV grammar: RFC 4180 with LF or CRLF line ends. Only a field's first character can open quotes.
+
+Spark's own reader rewrites or drops some carriage returns, fails on very wide records, and cannot split a file
+whose fields hold line breaks. So files, streams and text in a column are all read with these expressions.
+"""
+
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import matches
 
-# RFC 4180 with LF or CRLF line ends. The quantifiers are possessive, so long texts need no stack.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_OPEN_FIELD = '"(?:[^"]++|"")*+'
-_COMMA_AND_FIELD = f',({_OPEN_FIELD}"|[^,]*+)'
-_UNFINISHED_RECORD = f'(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}'
+# All quantifiers are possessive, so long texts need no stack.
+_OPEN_QUOTES = '"(?:[^"]++|"")*+'
+_QUOTED_START = f'(?:{_OPEN_QUOTES}"?+)?+'
 
 
 def split_records(text: Column) -> Column:
-    """The records of a CSV text. Quoted line breaks stay inside, and blank lines are skipped."""
-    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    """The records of a comma-separated text. Quoted line breaks stay inside, and blank lines are skipped."""
+    field = _QUOTED_START + r"(?:[^,\r\n]++|\r(?!\n|\z))*+"
+    return F.array_remove(F.regexp_extract_all(text, F.lit(f"{field}(?:,{field})*+"), 0), "")
 
 
-def split_fields(record: Column) -> Column:
-    """The fields of one record, unquoted and untrimmed, with null for an empty field."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD), 1), _unquoted)
+def split_fields(record: Column, separator: str = ",") -> Column:
+    """The fields of one record as written, quotes included. See ``field_value``."""
+    mark = re.escape(separator)
+    return F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(f"{mark}({_QUOTED_START}[^{mark}]*+)"), 1)
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a record that starts with this line goes on. Only a field's first character can open quotes."""
-    return matches(line, _UNFINISHED_RECORD)
+def field_value(field: Column) -> Column:
+    """A field without its quotes and untrimmed; null if it is empty. Broken quoting is kept as written."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def ends_inside_quotes(line: Column, separator: str = ",", *, starts_inside: bool = False) -> Column:
+    """Whether the record goes on after this line."""
+    mark = re.escape(separator)
+    unfinished = f'(?:(?:{_OPEN_QUOTES}"|(?!"))[^{mark}]*+{mark})*+{_OPEN_QUOTES}'
+    text = F.concat(F.lit('"'), line) if starts_inside else line
+    return F.when(line.contains('"'), matches(text, unfinished)).otherwise(starts_inside)

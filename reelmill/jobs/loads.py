@@ -1,4 +1,7 @@
-"""The two load jobs: from delivered CSV files to typed tables, with bad records in quarantine."""
+"""The two load jobs: from delivered CSV files to typed tables, with bad records in quarantine.
+
+Fields go by position, or with ``by_header`` by name, for files that have further columns or another order.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,25 +31,31 @@ _CATALOG_COLUMNS = (
 )
 
 
-def run_catalog_load(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
+def run_catalog_load(
+    spark: SparkSession, input_dir: str, output_dir: str, *, by_header: bool = False
+) -> dict[str, DataFrame]:
     """Store the typed ``catalog``, with each title's last good record, and the ``quarantine``.
 
     Files that are not named as deliveries are ordered by the time they were last modified.
     """
-    results = ResultFolder(spark, output_dir, fingerprint(spark, input_dir))
-    records = materialize(validate_titles(with_delivery(read_records(spark, input_dir, TITLE_COLUMNS))))
+    results = ResultFolder(spark, output_dir, f"{fingerprint(spark, input_dir)}_{by_header:d}")
+    delivered = with_delivery(read_records(spark, input_dir, TITLE_COLUMNS, by_header=by_header))
+    records = materialize(validate_titles(delivered))
     return results.store_all(
         {"catalog": lambda: _latest_titles(accepted(records)), "quarantine": lambda: rejected(records, TITLE_COLUMNS)}
     )
 
 
-def run_movie_load(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
+def run_movie_load(
+    spark: SparkSession, input_dir: str, output_dir: str, *, by_header: bool = False
+) -> dict[str, DataFrame]:
     """Store the distinct ``movies``, their ``genres``, the links ``movie_genres`` and the ``quarantine``.
 
     A genre is known by its name, and gets the smallest id that any good record gives it.
     """
-    results = ResultFolder(spark, output_dir, fingerprint(spark, input_dir))
-    records = materialize(validate_movies(with_delivery(read_records(spark, input_dir, MOVIE_COLUMNS))))
+    results = ResultFolder(spark, output_dir, f"{fingerprint(spark, input_dir)}_{by_header:d}")
+    delivered = with_delivery(read_records(spark, input_dir, MOVIE_COLUMNS, by_header=by_header))
+    records = materialize(validate_movies(delivered))
     movies = accepted(records).withColumn("movie_id", F.col("id").try_cast("bigint"))
     entries = movies.select("movie_id", F.inline("genres_parsed").alias("genre_id", "genre")).dropna(subset="genre")
     stored = results.store_all(

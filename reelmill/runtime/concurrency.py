@@ -1,4 +1,4 @@
-"""Keeping cores busy when single jobs or inputs are too small to do so."""
+"""How work is dealt to cores: concurrent jobs, and the partitions of a scan."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -24,3 +24,12 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a file scan that has fewer partitions than there are cores. A large one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def pin_partitions(scan: DataFrame) -> DataFrame:
+    """The same scan, cut into the same blocks for every job that reads it. Nothing is read or stored.
+
+    Spark otherwise cuts files anew for each job, by the number of cores that it has at that moment.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)

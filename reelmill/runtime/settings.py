@@ -34,9 +34,5 @@ HOT_KEY_ROWS = Setting("spark.reelmill.hotKeyRows", 250_000)
 # Rows from each side in one tile of a many-to-many join.
 TILE_ROWS = Setting("spark.reelmill.tileRows", 1024)
 
-# An iterative job hands what is left to one task once it has shrunk to this many rows.
+# The search for an exact quantile sorts the candidates once there are no more than this many.
 SINGLE_TASK_ROWS = Setting("spark.reelmill.singleTaskRows", 200_000)
-
-# The longest CSV file that one task reads whole. Splitting a longer one takes some ten times the
-# CPU time, so it pays only for a file that would hold up a whole cluster.
-WHOLE_FILE_BYTES = Setting("spark.reelmill.wholeFileBytes", 8 * 1024**3)

@@ -1,82 +1,115 @@
-"""Folders of CSV files with headers, in RFC 4180 form with LF or CRLF line ends."""
+"""Folders of CSV files with headers. Batches and streams share one reader, which splits files of any size."""
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
-from reelmill.functions.text import column_named
+from reelmill.functions.csv import field_value, split_fields
+from reelmill.operators.joins import lookup
 from reelmill.operators.profiling import infer_types
-from reelmill.runtime.settings import WHOLE_FILE_BYTES
+from reelmill.runtime.scratch import Checkpoint
 from reelmill.sources.arrivals import arriving_files
-from reelmill.sources.long_csv import join_lines
-
-# Only a quote escapes anything. By default a backslash and a NUL would too, and be lost.
-_RECORD_OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "columnNameOfCorruptRecord": "malformed_record"}
-_FILE_OPTIONS = {**_RECORD_OPTIONS, "header": True, "multiLine": True, "recursiveFileLookup": True}
-
-# Left to detect line ends, the reader rewrites a quoted CRLF as LF. So lines end at LF alone: a blank
-# CRLF line, which starts with CR, is skipped as a comment, and the CR that ends a record is cut off.
-_VERBATIM_OPTIONS = {**_FILE_OPTIONS, "lineSep": "\n", "comment": "\r"}
+from reelmill.sources.csv_lines import RecordTexts
 
 # Header names that exports use for our columns.
-_HEADER_ALIASES = {"cast": "cast_list"}
+_HEADER_ALIASES = {"cast_list": "cast"}
 
+_MAX_INFERRED_COLUMNS = 20_000
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """All records of a file or folder, with the ``file`` that each came from.
 
-    A declared schema applies by position: missing fields and values of the wrong type are null,
-    and surplus fields are dropped. Only without one are the names taken from the header and the
-    types inferred, which reads the files an extra time.
+@dataclass(frozen=True)
+class CsvOptions:
+    """How files are written. ``encoding`` is UTF-8, ISO-8859-1 or US-ASCII.
+
+    Without ``multi_line`` every line is a record, so a quote that is never closed spoils only that line.
     """
-    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    names = read_header(spark, path) if declared is None else declared.names
-    records = read_records(spark, path, names)
-    fields = [column_named(name) for name in names]
-    types = infer_types(records.select(fields)) if declared is None else [field.dataType for field in declared]
-    return records.select(*[field.try_cast(kind) for field, kind in zip(fields, types, strict=True)], "file")
 
+    separator: str = ","
+    encoding: str = "UTF-8"
+    multi_line: bool = True
 
-def read_columns(spark: SparkSession, path: str, columns: Sequence[str], *, by_header: bool = False) -> DataFrame:
-    """Just ``columns``, as text: the first fields of each record, or with ``by_header`` those of these names."""
-    layout = [_HEADER_ALIASES.get(name, name) for name in read_header(spark, path)] if by_header else columns
-    return read_records(spark, path, layout).select(*columns)
+    def __post_init__(self) -> None:
+        if len(self.separator) != 1 or self.separator in '"\r\n':
+            raise ValueError("The separator is one character, and neither a quote nor a line end.")
+        if self.encoding.upper() not in ("UTF-8", "ISO-8859-1", "US-ASCII"):
+            raise ValueError(f"Files in {self.encoding} cannot be read.")
+
+
+RFC_4180 = CsvOptions()
+
+
+@dataclass(frozen=True)
+class CsvStream:
+    """The ``lines`` of arriving files, and the function that turns a batch of them into ``records``."""
 
+    lines: DataFrame
+    records: Callable[[DataFrame], DataFrame]
 
-def read_records(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The records as text ``columns`` by position, with what it takes to validate and order them.
 
-    ``malformed_record`` holds the text of a record with too few or too many fields, and is null
-    for all others. ``file`` and ``modified_at`` describe the file, and ``record_order`` grows
-    from each of its records to the next.
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, options: CsvOptions = RFC_4180
+) -> DataFrame:
+    """All records of a file or folder, with the ``file`` that each came from (``_file`` if that name is taken).
+
+    A declared schema applies by position: missing fields and values of the wrong type are null,
+    and surplus fields are dropped. Only without one does each file's header name its columns, and
+    the types are inferred, which reads the files again. A name that a header repeats gets a number.
     """
-    parsed = spark.read.options(**_VERBATIM_OPTIONS).schema(_text_schema(columns)).csv(path)
-    is_long = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)
-    block = F.col("_metadata.file_block_start").alias("block")
-    origin = [*_file_columns(), F.struct(block, F.monotonically_increasing_id().alias("serial")).alias("record_order")]
-    records = parsed.where(~is_long).select(*_without_line_end(columns), "malformed_record", *origin)
-    if parsed.where(is_long).isEmpty():
-        return records
+    parsed = _Parsed(_lines(spark.read, path, options), options)
+    if schema is None:
+        columns = parsed.all_columns()
+        names = [(name or "_c") + (f"_{number}" if number > 1 else "") for name, number in columns]
+        records = parsed.by_header([_place_in_header(name, number) for name, number in columns])
+        types = infer_types(records.select(_values(names))) if names else []
+    else:
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        names, types = declared.names, [field.dataType for field in declared]
+        records = parsed.by_position(len(names))
+    origin = "file"
+    while origin in map(str.lower, names):
+        origin = f"_{origin}"
+    typed = [value.try_cast(kind) for value, kind in zip(_values(names), types, strict=True)]
+    return records.select(*typed, "file").toDF(*names, origin)
+
+
+def read_columns(
+    spark: SparkSession, path: str, columns: Sequence[str], *, by_header: bool = False, options: CsvOptions = RFC_4180
+) -> DataFrame:
+    """Just ``columns``, as text: the first fields of each record, or with ``by_header`` those of these names."""
+    records = _arranged(_lines(spark.read, path, options), columns, by_header, options)
+    return records.select(_values(columns)).toDF(*columns)
 
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(is_long)
-    texts = join_lines(lines.select(F.col("value").alias("text"), *origin))
-    fields = F.from_csv(F.regexp_replace("text", r"\r\z", ""), _text_schema(columns).toDDL(), _RECORD_OPTIONS)
-    split = texts.withColumn("fields", fields).select("fields.*", "file", "modified_at", "record_order")
-    return records.unionByName(split)
 
+def read_records(
+    spark: SparkSession, path: str, columns: Sequence[str], *, by_header: bool = False, options: CsvOptions = RFC_4180
+) -> DataFrame:
+    """``read_columns`` with what it takes to validate and order the records.
 
-def stream_records(spark: SparkSession, folder: str, columns: Sequence[str], files_per_batch: int) -> DataFrame:
-    """``read_records``, less ``record_order``, for files as they arrive in ``folder``. Each is read whole."""
-    reader = arriving_files(spark, files_per_batch).options(**_VERBATIM_OPTIONS)
-    parsed = reader.schema(_text_schema(columns)).csv(folder)
-    return parsed.select(*_without_line_end(columns), "malformed_record", *_file_columns())
+    ``malformed_record`` holds the text of a record with too few or too many fields, or whose header
+    lacks one of the columns, and is null for all others. ``file`` and ``modified_at`` describe the
+    file, and ``record_order`` grows from each of its records to the next.
+    """
+    return _records(_lines(spark.read, path, options), columns, by_header, options)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of files that share one header."""
-    return spark.read.options(**_FILE_OPTIONS).csv(path).columns
+def stream_records(
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str],
+    files_per_batch: int,
+    *,
+    by_header: bool = False,
+    options: CsvOptions = RFC_4180,
+) -> CsvStream:
+    """``read_records`` for files as they arrive in ``folder``. A file is never split between batches."""
+    lines = _lines(arriving_files(spark, files_per_batch), folder, options)
+    return CsvStream(lines, partial(_records, columns=columns, by_header=by_header, options=options))
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
@@ -86,18 +119,81 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return files.agg(F.hex(F.zeroifnull(digest))).first()[0]
 
 
-def _text_schema(columns: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*columns, "malformed_record")])
-
-
-def _file_columns() -> list[Column]:
-    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified_at")]
-
-
-def _without_line_end(columns: Sequence[str]) -> Iterator[Column]:
-    """The fields, less the CR that a CRLF line end leaves on a record's last one."""
-    fields = [column_named(name) for name in columns]
-    for position, field in enumerate(fields):
-        ends_line = field.endswith("\r") & F.coalesce(*fields[position + 1 :], F.lit(None)).isNull()
-        shortened = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
-        yield F.when(ends_line, shortened).otherwise(field).alias(columns[position])
+class _Parsed:
+    """Records whose ``fields`` are one array, so that no header name can clash with another column."""
+
+    def __init__(self, lines: DataFrame, options: CsvOptions) -> None:
+        texts = RecordTexts(lines, options.separator, options.multi_line)
+        fields = split_fields(F.col("text"), options.separator)
+        self._records = texts.bodies().withColumn("fields", fields)
+        self._headers = texts.headers().select("file", F.transform(fields, field_value).alias("header"))
+
+    def all_columns(self) -> list[tuple[str | None, int]]:
+        """Every name in any header, with its number among that header's equal names, in order of position."""
+        headers = self._headers.select("header").distinct()
+        cells = headers.select(F.xxhash64(F.to_json("header")).alias("layout"), F.posexplode("header"))
+        cells = cells.orderBy("pos", "col").take(_MAX_INFERRED_COLUMNS + 1)
+        if len(cells) > _MAX_INFERRED_COLUMNS:
+            raise ValueError("The files' headers are too many or too wide to infer a schema from. Declare one.")
+        seen, columns = Counter(), {}
+        for layout, _, name in cells:
+            seen[layout, name] += 1
+            columns[name, seen[layout, name]] = None
+        return list(columns)
+
+    def by_position(self, width: int) -> DataFrame:
+        """The records, and whether each ``is_complete`` with exactly ``width`` fields."""
+        return self._records.withColumn("is_complete", F.array_size("fields") == width)
+
+    def by_header(self, places: Sequence[Column]) -> DataFrame:
+        """The records with just the fields at the ``places`` that their file's ``header`` gives."""
+        layout = F.array(*places).cast("array<int>").alias("places"), F.array_size("header").alias("width")
+        records = lookup(self._records, Checkpoint(self._headers.select("file", *layout)), ["file"])
+        return records.withColumns(
+            {
+                "is_complete": (F.array_size("fields") == F.col("width")) & F.forall("places", F.isnotnull),
+                "fields": F.array(*[F.get("fields", F.col("places")[index]) for index in range(len(places))]),
+            }
+        )
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, path: str, options: CsvOptions) -> DataFrame:
+    text = F.col("value")
+    if options.encoding.upper() == "ISO-8859-1":
+        text = F.decode(text.cast("binary"), options.encoding)
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        (F.col("_metadata.file_block_length") < F.col("_metadata.file_size")).alias("is_cut"),
+        F.make_valid_utf8(text).alias("text"),
+    )
+
+
+def _arranged(lines: DataFrame, columns: Sequence[str], by_header: bool, options: CsvOptions) -> DataFrame:
+    parsed = _Parsed(lines, options)
+    if not by_header:
+        return parsed.by_position(len(columns))
+    return parsed.by_header(
+        [F.coalesce(_place_in_header(name), _place_in_header(_HEADER_ALIASES.get(name, name))) for name in columns]
+    )
+
+
+def _records(lines: DataFrame, columns: Sequence[str], by_header: bool, options: CsvOptions) -> DataFrame:
+    return _arranged(lines, columns, by_header, options).select(
+        *[value.alias(name) for value, name in zip(_values(columns), columns, strict=True)],
+        F.when(~F.col("is_complete"), F.col("text")).alias("malformed_record"),
+        "file",
+        "modified_at",
+        F.struct("block", "serial").alias("record_order"),
+    )
+
+
+def _place_in_header(name: str | None, number: int = 1) -> Column:
+    """The index of the ``number``-th field of ``header`` that has this name; null if there is none."""
+    places = F.transform("header", lambda cell, place: F.when(cell.eqNullSafe(name), place))
+    return F.get(F.array_compact(places), number - 1)
+
+
+def _values(columns: Sequence[str]) -> list[Column]:
+    return [field_value(F.get("fields", index)).alias(f"value_{index}") for index in range(len(columns))]

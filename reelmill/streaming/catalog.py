@@ -5,17 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.plans.actors import actor_facts, commonest_genres, total_actor_facts
+from reelmill.plans.actors import actor_facts, total_actor_facts
 from reelmill.plans.cleaning import clean_catalog, filter_types
 from reelmill.plans.countries import count_countries, rank_countries
 from reelmill.plans.validation import MISSING_ID, WRONG_FIELD_COUNT, accepted, rejected, validate_titles
 from reelmill.runtime.concurrency import run_concurrently
 from reelmill.sinks.tables import StoredTable
+from reelmill.sources.csv_files import CsvStream
 from reelmill.sources.deliveries import with_delivery
 from reelmill.sources.tables import TITLE_COLUMNS
 from reelmill.streaming.dedup import first_arrivals
 from reelmill.streaming.job import StreamJob, cached
 
+_ACCOUNTS = "file string, file_id long, nb_records long, nb_loaded long, nb_malformed long, nb_missing_id long"
+
 
 def track_top_countries(titles: DataFrame, output_dir: str, k: int = 3) -> StreamJob:
     """Keep the ranking of countries per type current. It is replaced whole, so fallen leaders vanish."""
@@ -28,20 +31,13 @@ def track_top_countries(titles: DataFrame, output_dir: str, k: int = 3) -> Strea
     return StreamJob(count_countries(filter_types(titles)), "complete", output_dir, store, ranking.read)
 
 
-def track_actor_stats(titles: DataFrame, output_dir: str, known_titles: DataFrame | None = None) -> StreamJob:
+def track_actor_stats(titles: DataFrame, output_dir: str) -> StreamJob:
     """Keep each actor's counts current, writing only the actors that a batch mentions.
 
     The state has a small entry for each actor's title or genre, and never a set per actor, so a
-    busy actor's history is spread over all tasks. Genres that are common in the optional table
-    ``known_titles`` take a bit each and no entry. They are fixed on the first run, and change
-    only the size of the state.
+    busy actor's history is spread over all tasks.
     """
-    common = StoredTable(titles.sparkSession, f"{output_dir}/common_genres", "genres array<string>")
-    if common.last_tag() is None:
-        known = titles.sparkSession.createDataFrame([], titles.schema) if known_titles is None else known_titles
-        common.replace(commonest_genres(clean_catalog(known)))
-
-    facts = actor_facts(filter_types(clean_catalog(titles)), common.read().first().genres)
+    facts = actor_facts(filter_types(clean_catalog(titles)), common_genres=[])
     new_values = first_arrivals(facts.select("actor", "is_title", "value"), "actor", "is_title", "value")
     credits = facts.where("is_title").drop("value")
     stats = total_actor_facts(new_values.unionByName(credits, allowMissingColumns=True))
@@ -49,28 +45,25 @@ def track_actor_stats(titles: DataFrame, output_dir: str, known_titles: DataFram
     return StreamJob(stats, "update", output_dir, table.upsert, table.read)
 
 
-def ingest_catalog_files(records: DataFrame, output_dir: str) -> StreamJob:
+def ingest_catalog_files(files: CsvStream, output_dir: str) -> StreamJob:
     """Append good records to ``titles`` and the others to ``quarantine``, and account for each file.
 
-    ``records`` comes from ``stream_records``. The job's result is the table ``files``.
+    The job's result is the table ``files``.
     """
-    spark = records.sparkSession
-    validated = validate_titles(with_delivery(records))
-    outputs = {
-        "titles": lambda batch: accepted(batch).select("file_id", *TITLE_COLUMNS),
-        "quarantine": lambda batch: rejected(batch, TITLE_COLUMNS),
-        "files": _file_accounts,
-    }
-    tables = {
-        name: StoredTable(spark, f"{output_dir}/{name}", select(validated).schema)
-        for name, select in outputs.items()
-    }
-
-    def store(batch: DataFrame, tag: str) -> None:
-        with cached(batch):
-            run_concurrently(spark, {name: partial(tables[name].append, outputs[name](batch), tag) for name in outputs})
-
-    return StreamJob(validated, "append", output_dir, store, tables["files"].read)
+    spark = files.lines.sparkSession
+    titles, quarantine = (StoredTable(spark, f"{output_dir}/{name}") for name in ("titles", "quarantine"))
+    accounts = StoredTable(spark, f"{output_dir}/files", _ACCOUNTS)
+
+    def store(lines: DataFrame, tag: str) -> None:
+        with cached(validate_titles(with_delivery(files.records(lines)))) as batch:
+            writes = {
+                "titles": partial(titles.append, accepted(batch).select("file_id", *TITLE_COLUMNS), tag),
+                "quarantine": partial(quarantine.append, rejected(batch, TITLE_COLUMNS), tag),
+                "files": partial(accounts.append, _file_accounts(batch), tag),
+            }
+            run_concurrently(spark, writes)
+
+    return StreamJob(files.lines, "append", output_dir, store, accounts.read)
 
 
 def _file_accounts(validated: DataFrame) -> DataFrame:

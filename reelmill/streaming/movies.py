@@ -5,19 +5,23 @@ from pyspark.sql import functions as F
 
 from reelmill.plans.genres import count_decade_genres, decade_winners, with_decade
 from reelmill.sinks.tables import StoredTable
+from reelmill.sources.csv_files import CsvStream
 from reelmill.streaming.dedup import first_arrivals
 from reelmill.streaming.job import StreamJob
 
 
-def track_decade_winners(movies: DataFrame, output_dir: str) -> StreamJob:
-    """Keep each decade's leading genre current."""
-    counts = count_decade_genres(with_decade(movies).withColumn("copies", F.lit(1)))
-    winners = StoredTable(movies.sparkSession, f"{output_dir}/decade_winners", counts.schema)
+def track_decade_winners(files: CsvStream, output_dir: str) -> StreamJob:
+    """Keep each decade's leading genre current, from stored counts to which every batch is added once."""
+    spark, schema = files.lines.sparkSession, "decade int, genre string, nb_films bigint"
+    counts, winners = (StoredTable(spark, f"{output_dir}/decade_{name}", schema) for name in ("counts", "winners"))
 
-    def store(batch: DataFrame, tag: str) -> None:
-        winners.replace(decade_winners(batch), tag)
+    def store(lines: DataFrame, tag: str) -> None:
+        arrived = count_decade_genres(with_decade(files.records(lines)).withColumn("copies", F.lit(1)))
+        totals = arrived.unionByName(counts.read()).groupBy("decade", "genre").agg(F.sum("nb_films").alias("nb_films"))
+        counts.replace(totals, tag)
+        winners.replace(decade_winners(counts.read()), tag)
 
-    return StreamJob(counts, "complete", output_dir, store, winners.read)
+    return StreamJob(files.lines, "append", output_dir, store, winners.read)
 
 
 def flag_duplicate_titles(movies: DataFrame, output_dir: str) -> StreamJob:

@@ -14,7 +14,6 @@ LARGE_TABLE_LIMITS = {
     settings.HOT_KEY_ROWS.key: 8,
     settings.TILE_ROWS.key: 4,
     settings.SINGLE_TASK_ROWS.key: 0,
-    settings.WHOLE_FILE_BYTES.key: 20,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 
@@ -38,6 +37,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -6,13 +6,13 @@ from datetime import datetime
 import pytest
 
 from reelmill.operators.profiling import infer_column_types
-from reelmill.sources.csv_files import fingerprint, read_csv, read_records
+from reelmill.sources.csv_files import CsvOptions, fingerprint, read_columns, read_csv, read_records, stream_records
 from reelmill.sources.deliveries import unpack_deliveries, with_delivery
-from tests.support import bag, csv_text, frame, session_settings
+from tests.support import bag, csv_text, frame, largest_task_share, physical_plan, session_settings
 
 COLUMNS = ["a", "b", "c"]
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": 200, "spark.sql.files.maxPartitionNum": 8}
-PIECES = ["x", "é", " ", "\t", ",", '"', '""', "\\", '\\"', "#", "'", "\n", "\r\n", "\n\n", "\0", "null"]
+PIECES = ["x", "é", " ", "\t", ",", '"', '""', "\\", '\\"', "#", "'", "\n", "\r\n", "\n\n", "\r", "\0", "null"]
 
 
 def random_records(draw, count):
@@ -23,7 +23,8 @@ def random_records(draw, count):
 
 
 @pytest.mark.usefixtures("either_limits")
-def test_written_records_come_back_exactly_and_in_order(spark, tmp_path):
+@pytest.mark.parametrize("blocks", [{}, SMALL_BLOCKS], ids=["whole files", "small blocks"])
+def test_written_records_come_back_exactly_and_in_order(spark, tmp_path, blocks):
     draw, expected = random.Random(1), []
     for number in range(24):
         records, line_end = random_records(draw, 60), draw.choice(["\n", "\r\n"])
@@ -32,9 +33,8 @@ def test_written_records_come_back_exactly_and_in_order(spark, tmp_path):
         for fields in filter(None, records):
             expected.append((*[field or None for field in [*fields, "", ""][:3]], len(fields) != 3))
 
-    with session_settings(spark, SMALL_BLOCKS):
-        records = read_records(spark, str(tmp_path), COLUMNS)
-    records = records.orderBy("file", "record_order").collect()
+    with session_settings(spark, blocks):
+        records = read_records(spark, str(tmp_path), COLUMNS).orderBy("file", "record_order").collect()
     assert [(*row[:3], row.malformed_record is not None) for row in records] == expected
 
 
@@ -62,6 +62,62 @@ def test_broken_quoting_stays_within_its_file(spark, tmp_path):
     assert bag(records.where(records.file.endswith("good.csv")).select(*COLUMNS)) == bag([("7", "8", "9")])
 
 
+def test_carriage_returns_and_very_wide_records_come_back_in_batches_and_streams(spark, tmp_path):
+    text = 'a,b,c\n1,t,"x\r"\n2,"Kite\r",\r\n3,"\r",\n\r4,a,b\n5,wide,' + "z," * 21_000 + "\n"
+    (tmp_path / "odd.csv").write_bytes(text.encode())
+    expected = [("1", "t", "x\r"), ("2", "Kite\r", None), ("3", "\r", None), ("\r4", "a", "b"), ("5", "wide", "z")]
+    assert bag(read_columns(spark, str(tmp_path), COLUMNS)) == bag(expected)
+
+    files, streamed = stream_records(spark, str(tmp_path), COLUMNS, files_per_batch=1), []
+    writer = files.lines.writeStream.foreachBatch(lambda lines, _: streamed.extend(files.records(lines).collect()))
+    with session_settings(spark, SMALL_BLOCKS):
+        writer.trigger(availableNow=True).start().awaitTermination()
+    assert bag(row[:3] for row in streamed) == bag(expected)
+
+
+def test_one_long_file_is_read_by_several_tasks_without_a_shuffle(spark, tmp_path, capsys):
+    (tmp_path / "long.csv").write_text("a,b,c\n" + f'1,"two, quoted",{"3" * 200}\n' * 80_000)
+    records = read_columns(spark, str(tmp_path), COLUMNS)
+    assert "hashpartitioning" not in physical_plan(records, capsys)
+    assert largest_task_share(records) < 0.6
+    assert records.groupBy("b").count().collect() == [("two, quoted", 80_000)]
+
+
+@pytest.mark.usefixtures("either_limits")
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    tall_name = '"' + "line\n" * 100 + '"'
+    (tmp_path / "plain.csv").write_text("a,b,c\n1,2,3\n1,2\n")
+    (tmp_path / "turned.csv").write_text("\n" * 500 + f"c,{tall_name},b,a\n" + "6,x,5,4\n" * 99)
+    (tmp_path / "narrow.csv").write_text("b,a\n8,7\n")
+    with session_settings(spark, SMALL_BLOCKS):
+        records = bag(read_records(spark, str(tmp_path), COLUMNS, by_header=True).select(*COLUMNS, "malformed_record"))
+    others = [("1", "2", "3", None), ("1", "2", None, "1,2"), ("7", "8", None, "8,7")]
+    assert records == bag([("4", "5", "6", None)] * 99 + others)
+
+
+def test_records_stay_whole_if_spark_would_cut_the_file_differently_by_the_time_they_are_read(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("a,b,c\n" + '1,"two\nlines",3\n' * 300)
+    with session_settings(spark, SMALL_BLOCKS):
+        records = read_columns(spark, str(tmp_path), COLUMNS)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 333}):
+        assert bag(records) == {("1", "two\nlines", "3"): 300}
+
+
+def test_any_header_name_will_do(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("modified_at,file,fields,,text,text\n1,2,3,4,5,6\n")
+    (tmp_path / "two.csv").write_text("file,modified_at\n7,8\n")
+    records = read_csv(spark, str(tmp_path))
+    assert records.columns == ["file", "modified_at", "fields", "_c", "text", "text_2", "_file"]
+    assert bag(records.drop("_file")) == bag([(2, 1, 3, 4, 5, 6), (7, 8, None, None, None, None)])
+
+
+def test_separator_encoding_and_single_line_records(spark, tmp_path):
+    (tmp_path / "latin.csv").write_bytes('a|b\n"é|è"|1,5\n"open|x\nnext|2\n'.encode("latin-1"))
+    options = CsvOptions(separator="|", encoding="ISO-8859-1", multi_line=False)
+    records = read_csv(spark, str(tmp_path), options=options).drop("file")
+    assert bag(records) == bag([("é|è", "1,5"), ('"open|x', None), ("next", "2")])
+
+
 def test_types_are_inferred_only_without_a_declared_schema(spark, tmp_path):
     (tmp_path / "table.csv").write_text("id,day,note.en\n1,2020-01-31,x\n")
     assert read_csv(spark, str(tmp_path)).dtypes[:3] == [("id", "int"), ("day", "date"), ("note.en", "string")]
