@@ -2,27 +2,32 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from reelmill.functions.text import as_text
 
+_END_MARK = "_end_of_text"
+
 
 def parse_records(text: Column | str, record_type: str) -> Column:
     """A JSON list, single or double quoted, as an array of ``record_type``.
 
-    A lone object is a list of one, and malformed text is null. ``from_json`` stops after the
-    first value and would accept junk behind it, so the text is read inside an envelope whose
-    last field is only reached if nothing is left over.
+    A lone object is a list of one, and anything but exactly one JSON value is null. ``from_json``
+    stops after the first value and would accept junk behind it. So the text is read as the first
+    of two lists, of which the second holds a mark that no text can contain: its own hash.
     """
     text = as_text(text)
-    opening = F.when(text.rlike(r"\A\s*\{"), '{"one":').otherwise('{"many":')
+    is_lone, mark = text.rlike(r"\A\s*\{"), F.xxhash64(text).cast("string")
+    listed = F.when(is_lone, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     envelope = F.from_json(
-        F.concat(opening, text, F.lit(',"whole":true}')),
-        f"one {record_type}, many array<{record_type}>, whole boolean",
+        F.concat(F.lit("["), listed, F.lit(f',[{{"{_END_MARK}":"'), mark, F.lit('"}]]')),
+        ArrayType(ArrayType(DataType.fromDDL(record_type).add(_END_MARK, "string"))),
     )
 
-    def unwrap(parsed: Column) -> Column:
-        records = F.when(parsed["one"].isNotNull(), F.array(parsed["one"])).otherwise(parsed["many"])
-        return F.when(parsed["whole"], records)
+    def unwrap(lists: Column) -> Column:
+        records = F.get(lists, 0)
+        is_whole = (F.get(F.get(lists, 1), 0)[_END_MARK] == mark) & (~is_lone | (F.array_size(records) == 1))
+        return F.when(is_whole, F.transform(records, lambda record: record.dropFields(_END_MARK)))
 
     # Passing the envelope through a lambda parses it once, however often its fields are used.
     return F.transform(F.array(envelope), unwrap)[0]

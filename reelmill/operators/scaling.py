@@ -1,12 +1,15 @@
 """Rescaling by table-wide statistics, which are computed once and applied as constants."""
 
-from collections.abc import Sequence
+import math
+import sys
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LONG_MAX = 2**63 - 1
+_HUGE_UNIT = 2.0**600
 
 
 def minmax_normalize(frame: DataFrame, column: str) -> DataFrame:
@@ -31,28 +34,48 @@ class Standardizer:
     @classmethod
     def fit(cls, frame: DataFrame, features: Sequence[str]) -> "Standardizer":
         """Fit to the rows of a table, in one pass."""
-        means, deviations = frame.agg(F.array(*map(F.avg, features)), F.array(*map(F.stddev, features))).first()
-        return cls(list(features), _zero_if_missing(means), _zero_if_missing(deviations))
+
+        def moments(values: list[Column]) -> tuple[list, list]:
+            return frame.agg(F.array(*map(F.avg, values)), F.array(*map(F.stddev, values))).first()
+
+        return cls._from_moments(features, moments)
 
     @classmethod
     def fit_weighted(cls, frame: DataFrame, features: Sequence[str], weight: str) -> "Standardizer":
         """Fit to a table in which each row stands for ``weight`` equal rows."""
-        total = F.sum(weight)
-        averages = [F.sum(F.col(weight) * F.col(name)) / total for name in features]
-        means = _zero_if_missing(frame.agg(*averages).first())
-        spreads = [
-            F.when(
-                F.min(name) < F.max(name),
-                F.sqrt(F.try_divide(F.sum(F.col(weight) * (F.col(name) - mean) ** 2), total - 1)),
-            )
-            for name, mean in zip(features, means, strict=True)
-        ]
-        return cls(list(features), means, _zero_if_missing(frame.agg(*spreads).first()))
+
+        def moments(values: list[Column]) -> tuple[list, list]:
+            total = F.sum(weight)
+            means = _zero_if_missing(frame.agg(*[F.sum(F.col(weight) * value) / total for value in values]).first())
+            spreads = [
+                F.when(
+                    F.min(value) < F.max(value),
+                    F.sqrt(F.try_divide(F.sum(F.col(weight) * (value - mean) ** 2), total - 1)),
+                )
+                for value, mean in zip(values, means, strict=True)
+            ]
+            return means, frame.agg(*spreads).first()
+
+        return cls._from_moments(features, moments)
+
+    @classmethod
+    def _from_moments(cls, features: Sequence[str], moments: Callable) -> "Standardizer":
+        """A feature whose squares overflow is measured again in a far larger unit."""
+
+        def measure_in(units: list[float]) -> list[list[float]]:
+            found = moments([_finite(name) / unit for name, unit in zip(features, units, strict=True)])
+            return [[value * unit for value, unit in zip(_zero_if_missing(row), units, strict=True)] for row in found]
+
+        means, deviations = measure_in([1.0] * len(features))
+        units = [1.0 if math.isfinite(sum(pair)) else _HUGE_UNIT for pair in zip(means, deviations, strict=True)]
+        if _HUGE_UNIT in units:
+            means, deviations = measure_in(units)
+        return cls(list(features), means, deviations)
 
     def z_scores(self) -> dict[str, Column]:
         """A ``z_<feature>`` expression for each feature. A constant feature scores 0."""
         return {
-            f"z_{name}": (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+            f"z_{name}": (_finite(name) - mean) / deviation if deviation else F.lit(0.0)
             for name, mean, deviation in zip(self.features, self.means, self.deviations, strict=True)
         }
 
@@ -61,5 +84,10 @@ class Standardizer:
         return [mean + z * deviation for z, mean, deviation in zip(point, self.means, self.deviations, strict=True)]
 
 
+def _finite(name: str) -> Column:
+    """A number too long for a double, which reads as infinity, counts as the largest one."""
+    return F.when(F.col(name) == math.inf, sys.float_info.max).otherwise(F.col(name))
+
+
 def _zero_if_missing(values: Sequence[float | None]) -> list[float]:
     return [value or 0.0 for value in values]

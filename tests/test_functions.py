@@ -114,6 +114,11 @@ def test_parse_records(spark):
             "[{'id': 1, 'name': 'a'}",
             "{'id': 1, 'name': 'a'",
             "{'id': 1}, {'id': 2}",
+            "[{'id': 1, 'name': 'Drama'}], 'x': 1",
+            "{'id': 1}, 'name': 'Drama'",
+            "[{'id': 1}], [{'id': 2}]",
+            "[{'id': 1}], [{'_end_of_text': '1'}]]",
+            "{'id': 1}], [{'id': 2}",
             "junk",
             "",
             None,

@@ -11,7 +11,7 @@ from reelmill.queries import catalog as catalog_queries
 from reelmill.queries import models as queries
 from reelmill.queries.shared_sql import CATALOG
 from reelmill.queries.streams import stream_cluster_scoring
-from tests.support import bag, frame, read_rows, run_sql
+from tests.support import bag, frame, read_rows, run_sql, write_tables
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
@@ -42,6 +42,14 @@ def movie(minutes, year="2000", cast_size=0, **others):
     return {"type": "Movie", "duration": f"{minutes} min", "release_year": str(year), "cast_list": cast_list, **others}
 
 
+@pytest.mark.parametrize("digits", [200, 400])
+def test_an_absurdly_long_year_leaves_all_z_scores_finite(spark, tmp_path, digits):
+    folder = write_tables(tmp_path, titles=[movie(80), movie(90), movie(90), movie(100, "9" * digits)])
+    scores = queries.standardize_features(spark, folder).collect()
+    assert sorted(row.z_release_year for row in scores) == pytest.approx([-0.5, -0.5, -0.5, 1.5])
+    assert len({row.cluster for row in queries.cluster_contents(spark, folder).collect()}) == 3
+
+
 def test_clusters_are_a_good_k_means_solution(spark, folder):
     features, rows = Features(folder), queries.cluster_contents(spark, folder).collect()
     assert bag((row.show_id, *row[3:6]) for row in rows) == bag(zip(features.show_ids, *features.raw.T, strict=True))
