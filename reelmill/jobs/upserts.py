@@ -51,7 +51,8 @@ class StoredTotals:
     """A numeric table to which entries are added, each exactly once.
 
     New entries are written to a ledger first and added to the totals second, under the same tag.
-    After a stop between the two the tags differ, and the next call finishes the work.
+    After a stop between the two the tags differ, and the next call finishes the work. The ledger
+    is compacted in the order of its ids, and a batch reads only the range of its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -76,8 +77,11 @@ class StoredTotals:
 
     def _add(self, entries: DataFrame) -> None:
         self._post_ledger()
+        if self.ledger.is_fragmented():
+            self.ledger.compact("entry_id")
         identified = entries.where(F.col("id").isNotNull()).distinct()
-        counted = self.ledger.read(entries.select("entry_id").distinct())
+        in_batch_range = F.col("entry_id").between(*entries.agg(F.min("entry_id"), F.max("entry_id")).first())
+        counted = self.ledger.read(entries.select("entry_id").distinct()).where(in_batch_range)
         self.ledger.append(identified.join(counted, "entry_id", "anti"))
         self._post_ledger()
 

@@ -21,8 +21,8 @@ from reelmill.runtime.scratch import Measured, measure
 
 _WRITE_FOLDER = re.compile(r"(?P<number>[0-9]{9})-(?P<kind>full|append|upsert_(?P<key>\w+))-(?P<tag>\w+)-[0-9a-f]{8}")
 
-# A table is rewritten after this many upserts, which bounds the merging that a read has to do.
-_MAX_UPSERTS = 32
+# A table is due to be rewritten after this many partial writes, which bounds the folders that a read opens.
+_MAX_PARTIAL_WRITES = 32
 
 
 @dataclass(frozen=True)
@@ -85,15 +85,19 @@ class StoredTable:
         """Store rows that replace all older ones with their key. Keys must be distinct and not null."""
         if self.key is None:
             raise ValueError(f"The table in {self.folder} was opened without a key")
-        if sum(write.kind != "full" for write in self._current_writes()) >= _MAX_UPSERTS:
+        if self.is_fragmented():
             self.compact()
         self._write(frame, f"upsert_{self.key}", tag)
 
-    def compact(self) -> None:
-        """Store the current rows as one full write."""
+    def is_fragmented(self) -> bool:
+        """Whether so many writes have followed the last full one that the table should be compacted."""
+        return sum(write.kind != "full" for write in self._current_writes()) >= _MAX_PARTIAL_WRITES
+
+    def compact(self, *order: str) -> None:
+        """Store the current rows as one full write. In ``order``, a later read of a range skips most of it."""
         last = next(self._current_writes(), None)
         if last and last.kind != "full":
-            self._save(self.read(), last.number + 1, "full", last.tag)
+            self._save(self.read().orderBy(*order) if order else self.read(), last.number + 1, "full", last.tag)
 
     def _write(self, frame: DataFrame, kind: str, tag: str | None) -> None:
         last = next(self._current_writes(), None)

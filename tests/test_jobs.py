@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from reelmill.jobs.loads import run_catalog_load, run_movie_load
 from reelmill.jobs.reports import run_catalog_report, run_movie_report
 from reelmill.jobs.upserts import StoredCatalog, StoredTotals
 from reelmill.queries.streams import CATALOG_UPSERT_SQL, TRIPLET_TOTALS_UPSERT_SQL
+from reelmill.sinks import tables
 from reelmill.sinks.results import read_result
 from reelmill.sources.tables import MOVIE_COLUMNS, TITLE_COLUMNS, read_table
 from tests.stops import stopped_at
@@ -97,6 +99,7 @@ def test_catalog_load_keeps_the_last_good_record_and_quarantines_the_bad(spark,
 def test_movie_load_stores_three_tables_and_a_quarantine(spark, landing, output):
     good = [*MOVIES, MOVIES[0], ("003", "Bare", "", ""), ("4", "Lone", "", "{'id': 5, 'name': 'Drama'}")]
     bad = [("5", "Short"), ("6.0", "Float", "", "[]"), ("7", "Cut", "", "[{'id': 1, 'name': 'Drama'}")]
+    bad.append(("8", "Junk", "", f"[{DRAMA}], 'x': 1"))
     (landing / "all.csv").write_text(csv_text([MOVIE_COLUMNS, *good, *bad]))
     with stopped_at("movie_genres"):
         run_movie_load(spark, str(landing), str(output))
@@ -106,10 +109,18 @@ def test_movie_load_stores_three_tables_and_a_quarantine(spark, landing, output)
     assert sorted(row.movie_id for row in stored["movies"].collect()) == [1, 2, 3, 4]
     assert bag(stored["genres"]) == bag([("Drama", 5), ("Spy", None)])
     assert bag(stored["movie_genres"]) == bag([(1, "Drama", 5), (1, "Spy", None), (2, "Drama", 5), (4, "Drama", 5)])
-    reasons = [("5", "wrong_field_count"), ("6.0", "bad_id"), ("7", "bad_genres")]
+    reasons = [("5", "wrong_field_count"), ("6.0", "bad_id"), ("7", "bad_genres"), ("8", "bad_genres")]
     assert bag(stored["quarantine"].select("id", "reason")) == bag(reasons)
 
 
+def test_a_load_by_header_takes_exports_with_further_columns_in_any_order(spark, landing, output):
+    (landing / "wide.csv").write_text(csv_text([("budget", *MOVIE_COLUMNS), ("9", *MOVIES[0])]))
+    (landing / "turned.csv").write_text(csv_text([MOVIE_COLUMNS[::-1], MOVIES[1][::-1]]))
+    stored = run_movie_load(spark, str(landing), str(output), by_header=True)
+    assert bag(stored["movies"]) == bag([(1, "Kite", "1999-01-02"), (2, "Kite", "2004")])
+    assert stored["quarantine"].collect() == []
+
+
 def shuffled_batches(spark, folder, name):
     rows = read_rows(folder, name)
     random.Random(2).shuffle(rows)
@@ -146,3 +157,12 @@ def test_entries_count_once_wherever_a_batch_stopped(spark, awkward_dir, output,
     assert_same_rows(totals.read().toArrow(), run_sql(awkward_dir, TRIPLET_TOTALS_UPSERT_SQL))
     unidentified = run_sql(awkward_dir, "SELECT DISTINCT * FROM triplet_feed WHERE id IS NULL")
     assert_same_rows(totals.quarantine.read().toArrow(), unidentified)
+
+
+def test_the_ledger_stays_in_few_folders_however_many_batches_come(spark, output, monkeypatch):
+    monkeypatch.setattr(tables, "_MAX_PARTIAL_WRITES", 2)
+    totals = StoredTotals(spark, str(output))
+    for number in range(6):
+        totals.apply(frame(spark, "triplet_feed", [(entry, None, 1, 10, 1) for entry in (0, number)]))
+        assert len({Path(file).parent for file in totals.ledger.read().inputFiles()}) <= 3
+    assert totals.read().collect() == [(1, 60, 6, 10.0)]

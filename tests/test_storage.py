@@ -4,10 +4,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelmill.runtime.scratch import Checkpoint, clear_scratch, materialize, measure, scratch_folder
+from reelmill.runtime.scratch import Checkpoint, checkpoint_only, clear_scratch, materialize, measure, scratch_folder
 from reelmill.sinks import tables
 from reelmill.sinks.tables import StoredTable
-from tests.support import KEEP_PARTITIONS, bag, frame, largest_task_share, session_settings
+from tests.support import KEEP_PARTITIONS, bag, frame, largest_task_share, scratch_tables, session_settings
 
 SCHEMA = "key string, value int"
 
@@ -50,6 +50,14 @@ def test_a_checkpoint_measures_nested_text_and_cuts_lineage(spark):
     assert sorted(stored.frame.collect()) == rows.collect()
 
 
+def test_only_the_last_table_of_a_computation_is_kept(spark):
+    earlier = materialize(spark.range(3))
+    before = scratch_tables(spark)
+    result = checkpoint_only(lambda: materialize(checkpoint_only(lambda: materialize(earlier)).frame))
+    assert len(scratch_tables(spark) ^ before) == 1
+    assert bag(result.frame) == bag(earlier)
+
+
 def test_a_retried_write_counts_once(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), SCHEMA)
     assert table.read().collect() == []
@@ -72,7 +80,7 @@ def test_a_failed_write_is_never_read_and_nothing_is_deleted(spark, tmp_path):
 
 
 def test_upserts_replace_all_rows_of_a_key_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_MAX_UPSERTS", 2)
+    monkeypatch.setattr(tables, "_MAX_PARTIAL_WRITES", 2)
     table = StoredTable(spark, str(tmp_path), SCHEMA, key="key")
     table.replace(frame(spark, SCHEMA, [("a", 0), ("a", 0), ("kept", 0), ("kept", 0), (None, 0)]))
     for number, key in enumerate("abacb", 1):
