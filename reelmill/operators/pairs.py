@@ -2,15 +2,18 @@
 
 A group of m members has m(m-1)/2 pairs, so the operators here first rule out the members that
 cannot matter and pair only the rest, in tiles. All counts are exact.
+
+*Twins* are members with the same groups and the same occurrences in each. They differ only in name,
+so a few can stand for all. Long lists that overlap consist of a handful of such classes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.groups import memberships
 from reelmill.operators.joins import lookup, shuffle_join, tiled_join
 from reelmill.operators.ranking import top_per_group
-from reelmill.runtime.scratch import Checkpoint, Measured, materialize
+from reelmill.runtime.scratch import Checkpoint, Measured, materialize, measure
 from reelmill.runtime.settings import TILE_ROWS
 
 # The search for top pairs starts among this many members and widens until nobody else can compete.
@@ -65,53 +68,48 @@ def _search_top_pairs(credits: DataFrame, k: int, slack: int) -> DataFrame:
     No member occurs in a group more often than its ``peak``, which bounds every pair of a member.
     """
     bound = F.sum(F.col("weight") * F.col("occurrences") * F.col("peak"))
-    bounds = credits.groupBy("member").agg(bound.alias("bound"), (F.count("*") == 1).alias("in_one_group"))
+    bounds = credits.groupBy("member").agg(bound.alias("bound"), _twin_class("group", "occurrences"))
     order = [F.desc("count"), "member_1", "member_2"]
 
-    contenders = Checkpoint(bounds.orderBy(F.desc("bound"), "member").limit(_FIRST_CONTENDERS), low=F.min("bound"))
+    busiest = bounds.drop("twin_class").orderBy(F.desc("bound"), "member")
+    contenders = Checkpoint(busiest.limit(_FIRST_CONTENDERS), low=F.min("bound"))
     outside_bound = contenders.metrics["low"] if contenders.rows == _FIRST_CONTENDERS else 0
     while True:
-        inside = _contending_credits(credits, contenders, k)
+        inside = _contending_credits(credits, contenders)
         best = Checkpoint(pair_counts(inside, contenders.rows).orderBy(*order).limit(k), low=F.min("count"))
         harmless_bound = best.metrics["low"] + slack - 1 if best.rows == k else 0
         if outside_bound <= harmless_bound:
             return best.frame.orderBy(*order)
         outside_bound = max(harmless_bound, outside_bound // 4)
-        contenders = Checkpoint(bounds.where(F.col("bound") > outside_bound))
+        best.discard()
+        # A pair only gains by swapping in an earlier twin, so just the first k + 1 of a class can rank.
+        wider = top_per_group(bounds.where(F.col("bound") > outside_bound), ["twin_class"], ["member"], k + 1)
+        contenders = contenders.succeed(wider.select("member"))
 
 
-def _contending_credits(credits: DataFrame, contenders: Measured, k: int) -> DataFrame:
-    """One row per group and contender.
+def _twin_class(*columns: str) -> Column:
+    """An aggregate, ``twin_class``, that hashes the values in a member's rows to 126 bits, whatever their order.
 
-    Many contenders usually mean that a long list ties. Among the members seen in no other group,
-    a pair only gains by swapping in an earlier one, so just the first ``k + 1`` of them can rank.
+    The hashes are summed in slices of 21 bits, which trillions of rows cannot overflow.
     """
-    inside = (
-        lookup(credits, contenders, ["member"])
-        .groupBy("group", "weight", "member", "in_one_group")
-        .agg(F.sum("occurrences").alias("occurrences"))
-    )
-    if contenders.rows <= _FIRST_CONTENDERS:
-        return inside
-    first = top_per_group(inside.where("in_one_group"), ["group"], [F.desc("occurrences"), "member"], k + 1)
-    return inside.where(~F.col("in_one_group")).union(first.drop("rank"))
+    hashes = [F.xxhash64(F.lit(seed), *columns) for seed in range(2)]
+    sums = [F.sum(F.shiftright(value, shift).bitwiseAND(2**21 - 1)) for value in hashes for shift in (0, 21, 42)]
+    return F.array(*sums).alias("twin_class")
+
+
+def _contending_credits(credits: DataFrame, contenders: Measured) -> DataFrame:
+    """One row per group and contender."""
+    inside = lookup(credits, contenders, ["member"])
+    return inside.groupBy("group", "weight", "member").agg(F.sum("occurrences").alias("occurrences"))
 
 
-def recurring_pairs(groups: DataFrame) -> DataFrame:
+def _recurring_pairs(credits: DataFrame, largest: DataFrame) -> DataFrame:
     """``member_1 < member_2`` who share at least two groups: their ``nb_groups`` and total ``count``.
 
-    Such a pair shares a group that is the largest of neither member. So nobody is paired inside
-    their own largest group, which leaves out one-time members and very long lists, and one probe
-    per pair checks the only shared group that can have been missed. Members must be distinct
-    within a group.
+    Only the members in ``largest`` are paired, which gives the ``largest`` group of each. Such a pair shares a
+    group that is the largest of neither. So nobody is paired inside their own largest group, and one
+    probe per pair checks the only shared group that can have been missed.
     """
-    credits = memberships(groups)
-    largest = (
-        credits.groupBy("member")
-        .agg(F.count("*").alias("nb_groups"), F.max(F.struct("size", "group", "weight")).alias("largest"))
-        .where(F.col("nb_groups") > 1)
-        .drop("nb_groups")
-    )
     smaller = lookup(credits, Checkpoint(largest), ["member"]).where(F.col("group") != F.col("largest.group"))
     smaller = materialize(smaller.select("group", "weight", "member", "largest"))
 
@@ -149,28 +147,52 @@ def recurring_pairs(groups: DataFrame) -> DataFrame:
 def top_partners(groups: DataFrame, k: int) -> DataFrame:
     """Each ``member``'s ``k`` most frequent partners, with ``rank``, ``count`` and ``nb_partners``.
 
-    Ties go to the smaller name. A partner met in a single group can therefore only rank if it is
-    one of that group's first ``k`` names, and all others are ``recurring_pairs``. The number of
-    partners is the number of meetings less the repeated ones.
+    Members must be distinct within a group. The work is done once for each class of twins, under its first name.
+    Ties go to the smaller name, so only the first ``k + 1`` names of a group, or of a class that is met
+    repeatedly, can rank. The number of partners is the number of meetings less the repeated ones.
     """
+    credits = memberships(groups.withColumn("names", F.slice("members", 1, k + 1)))
+    # A class is part of a group, so its names fit a row.
+    classes = materialize(
+        credits.groupBy("member")
+        .agg(
+            _twin_class("group"),
+            F.count("*").alias("nb_groups"),
+            F.sum("weight").alias("count"),
+            F.max(F.struct("size", "group", "weight")).alias("largest"),
+        )
+        .groupBy("twin_class", "nb_groups", "count", "largest")
+        .agg(F.min("member").alias("member"), F.sort_array(F.collect_list("member")).alias("twins"))
+    )
+    returning = classes.where(F.col("nb_groups") > 1)
+    recurring = _recurring_pairs(credits, returning.select("member", "largest"))
     both_ways = F.array(
-        F.struct(F.col("member_1").alias("member"), F.col("member_2").alias("partner")),
-        F.struct(F.col("member_2").alias("member"), F.col("member_1").alias("partner")),
+        F.struct(F.col("member_1").alias("member"), F.col("member_2").alias("met")),
+        F.struct(F.col("member_2").alias("member"), F.col("member_1").alias("met")),
     )
-    recurring = materialize(recurring_pairs(groups)).select(F.inline(both_ways), "nb_groups", "count")
-
-    credits = memberships(groups.withColumn("first_names", F.slice("members", 1, k + 1)))
-    first_others = F.slice(F.array_remove("first_names", F.col("member")), 1, k)
-    candidates = (
-        credits.select("member", F.explode(first_others).alias("partner"), F.col("weight").alias("count"))
-        .unionByName(recurring.drop("nb_groups"))
-        .groupBy("member", "partner")
-        .agg(F.max("count").alias("count"))
+    repeats = materialize(recurring).select(F.inline(both_ways), "nb_groups", "count")
+    repeats = repeats.union(returning.select("member", "member", "nb_groups", "count"))
+    rosters = returning.select("member", F.slice("twins", 1, k + 1), F.array_size("twins")).toDF("met", "names", "size")
+
+    # Each row adds some meetings to a class, or takes repeated ones away, and offers the first names met.
+    in_groups = lookup(credits, measure(classes.select("member")), ["member"])
+    meetings = materialize(
+        in_groups.select("member", "names", F.col("weight").alias("count"), F.col("size").alias("change")).union(
+            lookup(repeats, measure(rosters), ["met"]).select(
+                "member", "names", "count", F.col("size") * (1 - F.col("nb_groups"))
+            )
+        )
     )
-    nb_partners = (
-        credits.select("member", (F.col("size") - 1).alias("change"))
-        .union(recurring.select("member", 1 - F.col("nb_groups")))
-        .groupBy("member")
-        .agg(F.sum("change").alias("nb_partners"))
+    offers = meetings.select("member", F.explode("names").alias("partner"), "count")
+    offers = offers.groupBy("member", "partner").agg(F.max("count").alias("count"))
+    best = top_per_group(offers, ["member"], [F.desc("count"), "partner"], k + 1)
+    best = best.groupBy("member").agg(F.sort_array(F.collect_list(F.struct("rank", "partner", "count"))).alias("best"))
+    totals = meetings.groupBy("member").agg((F.sum("change") - 1).alias("nb_partners"))
+
+    by_class = shuffle_join(shuffle_join(best, totals, ["member"]), classes.select("member", "twins"), ["member"])
+    others = F.slice(F.filter("best", lambda offer: offer["partner"] != F.col("member")), 1, k)
+    return (
+        by_class.select(F.explode("twins").alias("member"), "best", "nb_partners")
+        .select("member", "nb_partners", F.posexplode(others).alias("place", "offer"))
+        .select("member", "offer.partner", (F.col("place") + 1).alias("rank"), "offer.count", "nb_partners")
     )
-    return shuffle_join(top_per_group(candidates, ["member"], [F.desc("count"), "partner"], k), nb_partners, ["member"])

@@ -53,6 +53,18 @@ def test_copies_of_a_very_long_cast_tie_without_being_paired_up(spark):
     assert collaborations.top_actor_pairs(shows).collect() == expected
 
 
+def test_very_long_casts_that_differ_in_one_name_are_never_paired_up(spark):
+    crowd = [f"extra{number:05}" for number in range(60_000)]
+    shows = shows_with_casts(spark, [[*crowd, "Ann"], [*crowd, "Bo"]])
+    expected = [(crowd[0], other, 2) for other in crowd[1:11]]
+    assert collaborations.top_actor_pairs(shows).collect() == expected
+    assert collaborations.top_actor_pairs_by_id(shows).collect() == expected
+
+    partners = collaborations.top_partners(shows, k=2).where("actor IN ('Ann', 'extra00001')")
+    of_extra = [(crowd[1], crowd[0], 1, 2, 60_001), (crowd[1], crowd[2], 2, 2, 60_001)]
+    assert bag(partners) == bag([("Ann", crowd[0], 1, 1, 60_000), ("Ann", crowd[1], 2, 1, 60_000), *of_extra])
+
+
 def test_approximate_pairs_stay_within_their_error(spark):
     casts = decoy_casts()
     true_counts = pair_counts(set(cast or []) - {""} for cast in casts)
