@@ -3,46 +3,53 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.operators.graph.incidence import cached_incidence
+from reelmill.operators.graph.incidence import Incidence, cached_incidence
 from reelmill.operators.groups import memberships
 from reelmill.operators.joins import lookup, shuffle_join
-from reelmill.operators.ranking import first_per_group
+from reelmill.operators.ranking import first_per_group, number_rows
 from reelmill.runtime.scratch import Checkpoint, materialize
 
-# A community joins a larger one if at least this many of its ties, and this share of them, lead there.
-_MIN_MERGE_TIES = 3
-_MIN_MERGE_SHARE = 0.1
+# A full tie is worth this many votes. Whole numbers add up alike in any order.
+_TIE = 100
+
+# A member's ties are full up to this many times the groups of the average returning member, and then thin out.
+_BUSY_FACTOR = 3
 
-# A label is one long: a group's number of regulars, up to this limit, above this many bits of a hash.
-_MAX_RANKED_REGULARS = 127
-_LABEL_HASH_BITS = 56
+# The votes by which another label must beat a group's present one.
+_INERTIA = 25
 
+# A community joins a larger one if at least this many of its votes, and this share of them, lead there.
+_MIN_MERGE_VOTES = 3 * _TIE
+_MIN_MERGE_SHARE = 0.1
 
-def find_communities(
-    groups: DataFrame, *, star_factor: float = 10.0, settled_share: float = 0.05, max_sweeps: int = 20
-) -> DataFrame:
+
+def find_communities(groups: DataFrame) -> DataFrame:
     """Every ``member`` with the number that is its community's ``label``.
 
-    In each sweep, members take the commonest label of their groups, groups take that of their
-    members, and closely tied labels merge, until at most ``settled_share`` of the groups change.
+    In each sweep, members take the label with the most votes among their groups, groups take that among
+    their members, and closely tied labels merge. The sweeps go on until one changes nothing.
+
+    That always comes. Only one side moves at a time, and a move either adds to the votes on agreeing ties or,
+    at equal votes, lowers a label. A merger takes none of those votes away and leaves fewer labels.
 
-    Only regulars pass labels on. One-time members would echo their own group, and stars, who have
-    ``star_factor`` times the groups of the average returning member, would flood unrelated
-    communities. At the end everyone joins the label with the most support among their groups.
+    A one-time member would only echo their group, so they vote just once, at the end. A star shares a fixed
+    number of votes among all their groups, and so cannot flood unrelated communities.
     """
     credits = memberships(groups).select("group", F.xxhash64("member").alias("member"))
     returning = Checkpoint(credits.groupBy("member").count().where(F.col("count") > 1), mean=F.avg("count"))
-    is_regular = F.col("count") <= star_factor * F.lit(returning.metrics["mean"])
-    ties = materialize(lookup(credits, returning, ["member"]).where(is_regular).select("group", "member"))
+    fullness = F.least(_BUSY_FACTOR * F.lit(returning.metrics["mean"]) / F.col("count"), F.lit(1))
+    ties = lookup(credits, returning, ["member"]).select("group", "member", F.ceil(_TIE * fullness).alias("votes"))
+    ties = materialize(ties)
 
-    own_labels = materialize(_own_labels(groups, ties))
-    settled = _propagate(ties, own_labels.where(F.col("support") > 0), settled_share, max_sweeps)
-    labels = settled.unionByName(own_labels.where(F.col("support") == 0))
+    labels = Checkpoint(_own_labels(groups, ties))
+    with cached_incidence(ties) as incidence:
+        while labels.metrics.get("changed") != 0:
+            labels = _sweep(incidence, labels)
 
     votes = (
-        memberships(shuffle_join(groups, labels, ["group"]))
+        memberships(shuffle_join(groups, labels.frame, ["group"]))
         .groupBy("member", "label")
-        .agg(F.sum(F.col("weight") * F.col("support")).alias("votes"))
+        .agg(F.sum(F.col("weight") * F.col("votes")).alias("votes"))
     )
     return first_per_group(votes, ["member"], [F.desc("votes"), "label"]).select("member", "label")
 
@@ -63,53 +70,51 @@ def community_ties(credits: DataFrame) -> DataFrame:
 
 
 def _own_labels(groups: DataFrame, ties: DataFrame) -> DataFrame:
-    """A label for each group that depends on its content alone. More regulars sort first and win ties."""
-    regulars = ties.groupBy("group").agg(F.count("*").alias("support"))
-    hashed = groups.select("group", F.shiftrightunsigned(F.xxhash64("members"), 64 - _LABEL_HASH_BITS).alias("hash"))
-    support = F.zeroifnull("support")
-    label = F.shiftleft(-F.least(support, F.lit(_MAX_RANKED_REGULARS)), _LABEL_HASH_BITS) + F.col("hash")
-    counted = shuffle_join(hashed, regulars, ["group"], "left")
-    return counted.select("group", label.alias("label"), support.alias("support"))
-
+    """A label for each group that depends on content alone. The best tied groups come first and win draws."""
+    strengths = ties.groupBy("group").agg(F.sum("votes").alias("strength"))
+    known = shuffle_join(groups.select("group", F.xxhash64("members").alias("hash")), strengths, ["group"], "left")
+    return number_rows(known, [], [F.desc("strength"), "hash"]).select("group", F.col("position").alias("label"))
+
+
+def _sweep(incidence: Incidence, labels: Checkpoint) -> Checkpoint:
+    """Each group's next ``label`` with its ``votes``, and how many ``changed``. ``labels`` is discarded."""
+    present = labels.frame.select("group", "label")
+    # A member may be in a third of all groups, so their votes are summed and cut to the best before each shuffle.
+    heard = incidence.with_group_values(present).groupBy("member", "label").agg(F.sum("votes").alias("votes"))
+    of_members = first_per_group(heard, ["member"], [F.desc("votes"), "label"]).drop("votes")
+
+    own_vote = present.withColumns({"votes": F.lit(0), "inertia": F.lit(_INERTIA)})
+    cast = incidence.with_member_values(of_members).select("group", "label", "votes", F.lit(0).alias("inertia"))
+    best_first = Window.partitionBy("group").orderBy(F.desc(F.col("votes") + F.col("inertia")), "label")
+    tallies = Checkpoint(
+        cast.unionByName(own_vote)
+        .repartition("group")
+        .groupBy("group", "label")
+        .agg(F.sum("votes").alias("votes"), F.max("inertia").alias("inertia"))
+        .withColumn("winner", F.first("label").over(best_first))
+        .withColumn("before", F.max_by("label", "inertia").over(Window.partitionBy("group")))
+    )
 
-def _propagate(ties: DataFrame, labels: DataFrame, settled_share: float, max_sweeps: int) -> DataFrame:
-    with cached_incidence(ties) as incidence:
-        for _ in range(max_sweeps):
-            of_members = _winners(_tally(incidence.with_group_values(labels), "member"))
-            tallies = materialize(_tally(incidence.with_member_values(of_members), "group"))
-            merged = lookup(_winners(tallies), Checkpoint(_mergers(tallies)), ["label"], "left")
-            of_groups = merged.select("group", F.coalesce("larger", "label").alias("label"), "support")
-
-            before = labels.select("group", F.col("label").alias("before"))
-            nb_changed = F.count_if(F.col("label") != F.col("before"))
-            sweep = Checkpoint(shuffle_join(of_groups, before, ["group"]), changed=nb_changed)
-            labels = sweep.frame.drop("before")
-            if sweep.metrics["changed"] <= settled_share * sweep.rows:
-                break
+    # Every tie counts for its member's label and for its group's, which are mostly the same.
+    ends = tallies.frame.select("label", "winner", "votes").union(tallies.frame.select("winner", "label", "votes"))
+    volumes = Checkpoint(ends.groupBy("label").agg(F.sum("votes").alias("volume")))
+    mergers = volumes.succeed(_mergers(ends.toDF("label", "other", "votes"), volumes))
+    winners = lookup(tallies.frame.where(F.col("label") == F.col("winner")), mergers, ["label"], "left")
+    labels = labels.succeed(
+        winners.select("group", F.coalesce("larger", "label").alias("label"), "votes", "before"),
+        changed=F.count_if(F.col("label") != F.col("before")),
+    )
+    tallies.discard()
+    mergers.discard()
     return labels
 
 
-def _tally(votes: DataFrame, voter: str) -> DataFrame:
-    """Each voter's ``support`` for each label, and the ``winner``. No star votes, so no voter is hot."""
-    support = votes.repartition(voter).groupBy(voter, "label").agg(F.count("*").alias("support"))
-    best_first = Window.partitionBy(voter).orderBy(F.desc("support"), "label")
-    return support.withColumn("winner", F.first("label").over(best_first))
-
-
-def _winners(tallies: DataFrame) -> DataFrame:
-    return tallies.where(F.col("label") == F.col("winner")).drop("winner")
-
-
-def _mergers(tallies: DataFrame) -> DataFrame:
+def _mergers(ends: DataFrame, volumes: Checkpoint) -> DataFrame:
     """The labels that give way to a ``larger`` one. Voting alone can leave a community split in halves."""
-    # Every tie counts for its member's label and for its group's, which are mostly the same.
-    ends = tallies.select("label", "winner", "support").union(tallies.select("winner", "label", "support"))
-    between = ends.toDF("label", "other", "ties").groupBy("label", "other").agg(F.sum("ties").alias("ties"))
-    volumes = Checkpoint(between.groupBy("label").agg(F.sum("ties").alias("volume")))
-
-    ties = F.col("ties")
-    close = lookup(between.where(ties >= _MIN_MERGE_TIES), volumes, ["label"])
-    close = close.where(ties >= _MIN_MERGE_SHARE * F.col("volume"))
+    votes = F.col("votes")
+    between = ends.where(F.col("label") != F.col("other")).groupBy("label", "other").agg(F.sum(votes).alias("votes"))
+    close = lookup(between.where(votes >= _MIN_MERGE_VOTES), volumes, ["label"])
+    close = close.where(votes >= _MIN_MERGE_SHARE * F.col("volume"))
     is_larger = F.struct("other_volume", "other") > F.struct("volume", "label")
     offers = lookup(close, volumes.renamed("other", "other_volume"), ["other"]).where(is_larger)
-    return first_per_group(offers, ["label"], [F.desc(ties), "other"]).select("label", F.col("other").alias("larger"))
+    return first_per_group(offers, ["label"], [F.desc(votes), "other"]).select("label", F.col("other").alias("larger"))

@@ -1,79 +1,56 @@
-"""Breadth-first search, to any depth."""
+"""Distances from a set of members, to any depth."""
 
-from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.operators.graph.incidence import cached_incidence
+from reelmill.operators.graph.paths import SOURCE, shortest_paths
 from reelmill.operators.groups import memberships
 from reelmill.operators.joins import lookup, shuffle_join
-from reelmill.runtime.scratch import Checkpoint, Measured, materialize
-from reelmill.runtime.settings import SINGLE_TASK_ROWS
+from reelmill.runtime.scratch import Checkpoint, Measured
 
-# Finished layers are written together once there are this many, which keeps the plan small.
-_MAX_LAYERS = 32
+# Nearly all of a collaboration network lies within this many links. What lies beyond is long thin tails.
+_SEARCHED_LEVELS = 16
 
 
 def distances_from(groups: DataFrame, sources: DataFrame) -> DataFrame:
     """Every ``member``'s ``distance`` in links from the nearest of ``sources``; null if cut off.
 
-    ``sources`` holds distinct members. A group is dropped as soon as the search has entered it,
-    so each step reads less than the one before and needs no list of visited members.
+    ``sources`` holds distinct members. A breadth-first search takes the first levels, and shuffles and
+    writes only its frontier. It would need a step for every link of a tail, so the rest is left to
+    ``shortest_paths``, which shortens tails geometrically.
     """
-    frontier, rest = Checkpoint(sources.select("member")), None
-    unentered = groups.select("group", "members")
-    layers = [_at_distance(frontier.frame, 0)]
-    for distance in count(1):
-        entered = Checkpoint(lookup(memberships(unentered), frontier, ["member"], "semi").select("group").distinct())
-        if not entered.rows:
-            layers.append(_at_distance(memberships(unentered).select("member").distinct(), None))
-            break
-        met = memberships(lookup(unentered, entered, ["group"], "semi")).select("member").distinct()
-        frontier = Checkpoint(shuffle_join(met, frontier.frame, ["member"], "anti"))
-        layers.append(_at_distance(frontier.frame, distance))
-
-        superseded = rest
-        rest = Checkpoint(lookup(unentered, entered, ["group"], "anti"), size=F.zeroifnull(F.sum(F.size("members"))))
-        unentered = rest.frame
-        if superseded:
-            superseded.discard()
-        if rest.metrics["size"] <= SINGLE_TASK_ROWS.of(groups.sparkSession):
-            layers.append(_search_remainder(unentered, frontier, distance))
-            break
-        if len(layers) == _MAX_LAYERS:
-            layers = [materialize(reduce(DataFrame.union, layers))]
-    return reduce(DataFrame.union, layers)
-
-
-def _at_distance(members: DataFrame, distance: int | None) -> DataFrame:
-    return members.select("member", F.lit(distance).cast("int").alias("distance"))
-
-
-def _search_remainder(unentered: DataFrame, frontier: Measured, frontier_distance: int) -> DataFrame:
-    """Finish the search in one task, which spares a long thin tail a Spark job for every link."""
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        groups_of, members_of, start = defaultdict(list), defaultdict(list), set()
-        for batch in batches:
-            start.update(batch["member"][batch["in_frontier"]])
-            for group, member in zip(batch["group"], batch["member"], strict=True):
-                groups_of[member].append(group)
-                members_of[group].append(member)
-        found = dict.fromkeys(groups_of.keys() - start)
-        layer, distance = start, frontier_distance
-        while layer:
-            entered = {group for member in layer for group in groups_of.pop(member)}
-            layer = {member for group in entered for member in members_of.pop(group, ()) if member in groups_of}
-            distance += 1
-            found.update(dict.fromkeys(layer, distance))
-        if found:
-            yield pd.DataFrame({"member": list(found), "distance": pd.array(list(found.values()), dtype="Int32")})
-
-    credits = memberships(unentered)
-    starts = lookup(credits, frontier, ["member"], "semi").withColumn("in_frontier", F.lit(True))
-    flagged = materialize(credits.withColumn("in_frontier", F.lit(False)).unionByName(starts))
-    return flagged.coalesce(1).mapInPandas(search, _at_distance(flagged, None).schema)
+    credits = memberships(groups).select("group", "member")
+    layers = [Checkpoint(sources.select("member", F.lit(0).alias("distance")))]
+    with cached_incidence(credits) as incidence:
+        while layers[-1].rows and len(layers) <= _SEARCHED_LEVELS:
+            entered = incidence.with_member_values(layers[-1].frame).select("group").distinct()
+            met = incidence.with_group_values(entered).select("member").distinct()
+            # Whoever shares a group with the frontier is at most one level behind it.
+            new = shuffle_join(met, _union(layers[-2:]), ["member"], "anti")
+            layers.append(Checkpoint(new.withColumn("distance", F.lit(len(layers)))))
+
+    near = _union(layers)
+    others = shuffle_join(credits.select("member").distinct(), near, ["member"], "anti")
+    if layers[-1].rows:
+        others = _beyond(credits, Checkpoint(others), layers[-1], len(layers) - 1)
+    return near.unionByName(others, allowMissingColumns=True)
+
+
+def _union(layers: list[Checkpoint]) -> DataFrame:
+    return reduce(DataFrame.union, (layer.frame for layer in layers))
+
+
+def _beyond(credits: DataFrame, others: Measured, frontier: Measured, frontier_distance: int) -> DataFrame:
+    """The distances of the ``others``, in a graph of them and their groups whose source is the whole frontier."""
+
+    def node(column: str) -> Column:
+        return F.concat(F.lit(f"{column} "), F.col(column).cast("string"))
+
+    from_source = lookup(credits, frontier, ["member"], "semi").select(F.lit(SOURCE), node("group"), F.lit(1))
+    onward = lookup(credits, others, ["member"]).select(node("member"), node("group"), F.lit(1))
+    steps = shortest_paths(from_source.union(onward))
+    found = shuffle_join(others.frame.withColumn("node", node("member")), steps, ["node"], "left")
+    return found.select("member", (frontier_distance + F.col("distance") / 2).cast("int").alias("distance"))

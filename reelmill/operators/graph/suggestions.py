@@ -1,5 +1,6 @@
 """Link prediction with a degree-corrected block model (Karrer and Newman, 2011)."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ _BLOCK = 32
 _WIDENING = 16
 
 
-def suggest_partners(groups: DataFrame, communities: DataFrame, k: int) -> DataFrame:
+def suggest_partners(groups: DataFrame, communities: Measured, k: int) -> DataFrame:
     """Each ``member``'s ``k`` likeliest partners among all they never met, with ``score`` and ``rank``.
 
     In the model, a member's next partner comes from their own community as often as that
@@ -28,7 +29,7 @@ def suggest_partners(groups: DataFrame, communities: DataFrame, k: int) -> DataF
     All members of a pool thus rank it alike, and the best suggestions are exactly the first
     strangers in two rankings. No pairs of members, or of their partners, are ever listed.
     """
-    credits = materialize(lookup(memberships(groups), Checkpoint(communities.select("member", "label")), ["member"]))
+    credits = materialize(lookup(memberships(groups), communities, ["member"]))
     activities = credits.groupBy("member", "label").agg(F.sum("weight").alias("activity"))
     members = Checkpoint(activities, total=F.sum("activity"), most=F.max("activity"))
     cohesion = (F.col("inside") + 1) / (F.col("strength") + 2)
@@ -40,65 +41,75 @@ def suggest_partners(groups: DataFrame, communities: DataFrame, k: int) -> DataF
         )
     )
 
-    in_community = lookup(_first_strangers(credits, members.frame, "label", k), rates, ["label"])
+    busiest_first = [F.desc("activity"), "member"]
+    ranked = number_rows(members.frame.withColumn("pool", F.col("label")), ["pool"], busiest_first)
+
+    def community_leaders(depth: int) -> DataFrame:
+        return ranked.where(F.col("position") < depth)
+
+    def network_leaders(depth: int) -> DataFrame:
+        leaders = members.frame.orderBy(*busiest_first).limit(depth)
+        return number_rows(leaders.withColumn("pool", F.lit("")), ["pool"], busiest_first)
+
+    in_community = _first_strangers(credits.withColumn("pool", F.col("label")), ranked, community_leaders, k)
+    found = lookup(in_community, rates, ["label"])
     # The network is searched only for those whose last suggestion its busiest member could rival.
     last_score = F.get("strangers", k - 1)["activity"] * (F.col("community_rate") + F.col("network_rate"))
-    rivalled = in_community.where(F.zeroifnull(last_score) <= F.lit(members.metrics["most"]) * F.col("network_rate"))
-    seekers = Checkpoint(rivalled.select("member"))
-    in_network = lookup(_first_strangers(credits, members.frame, None, k, seekers), rates, ["label"])
+    rivalled = found.where(F.zeroifnull(last_score) <= F.lit(members.metrics["most"]) * F.col("network_rate"))
+    seekers = Checkpoint(rivalled.select("member", "label"))
+    if seekers.rows:
+        in_one_pool = seekers.frame.withColumns({"pool": F.lit(""), "group_size": F.lit(members.rows)})
+        in_network = _first_strangers(credits.withColumn("pool", F.lit("")), in_one_pool, network_leaders, k)
+        found = found.unionByName(lookup(in_network, rates, ["label"]))
 
     is_peer = F.col("stranger.label") == F.col("label")
     score = F.col("stranger.activity") * (F.when(is_peer, F.col("community_rate")).otherwise(0) + F.col("network_rate"))
-    scored = (
-        in_community.unionByName(in_network)
-        .withColumn("stranger", F.explode("strangers"))
-        .select("member", F.col("stranger.member").alias("partner"), score.alias("score"))
+    scored = found.withColumn("stranger", F.explode("strangers")).select(
+        "member", F.col("stranger.member").alias("partner"), score.alias("score")
     )
     # A member has at most 2k rows, so one shuffle serves both the removal of repeats and the ranking.
     return top_per_group(scored.repartition("member").distinct(), ["member"], [F.desc("score"), "partner"], k)
 
 
 def _first_strangers(
-    credits: DataFrame, members: DataFrame, pool_by: str | None, k: int, seekers: Measured | None = None
+    credits: DataFrame, seekers: DataFrame, leaders_to: Callable[[int], DataFrame], k: int
 ) -> DataFrame:
-    """For each seeker, the ``k`` most active ``strangers`` in their pool: those they share no group with.
+    """For each seeker, the ``k`` most active ``strangers`` in their ``pool``: those they share no group with.
 
-    Without ``pool_by`` all members form one pool, and without ``seekers`` all of them search.
+    ``group_size`` is the size of a seeker's pool, and ``leaders_to`` gives every pool's first members to some depth.
     """
-    pool = F.col(pool_by) if pool_by else F.lit("")
-    credits = credits.select("group", "member", pool.alias("pool"))
-    ranking = number_rows(members.withColumn("pool", pool), ["pool"], [F.desc("activity"), "member"])
     depth, found = _BLOCK, []
     while True:
         done = (F.size("strangers") == k) | (F.col("group_size") <= depth)
-        attempt = materialize(_search_to_depth(credits, ranking, seekers, depth, k))
-        found.append(attempt.where(done).drop("group_size"))
-        seekers, depth = measure(attempt.where(~done).select("member")), depth * _WIDENING
-        if not seekers.rows:
+        leaders = leaders_to(depth).withColumn("block", F.floor(F.col("position") / _BLOCK))
+        entry = F.struct("position", "member", "label", "activity")
+        rosters = Checkpoint(leaders.groupBy("pool", "block").agg(F.sort_array(F.collect_list(entry)).alias("roster")))
+        attempt = rosters.succeed(_search_rosters(credits, seekers, rosters, depth, k), unserved=F.count_if(~done))
+        found.append(attempt.frame.where(done).select("member", "label", "strangers"))
+        if not attempt.metrics["unserved"]:
             return reduce(DataFrame.union, found)
+        seekers, depth = attempt.frame.where(~done), depth * _WIDENING
+        their_credits = lookup(credits, measure(seekers.select("member")), ["member"])
+        their_groups = Checkpoint(their_credits.select("group").distinct())
+        credits = their_groups.succeed(lookup(credits, their_groups, ["group"])).frame
 
 
-def _search_to_depth(credits: DataFrame, ranking: DataFrame, seekers: Measured | None, depth: int, k: int) -> DataFrame:
+def _search_rosters(credits: DataFrame, seekers: DataFrame, rosters: Measured, depth: int, k: int) -> DataFrame:
     """Up to ``k`` ``strangers`` for each seeker, from the first ``depth`` places of their pool."""
-
-    def of_seekers(rows: DataFrame) -> DataFrame:
-        return rows if seekers is None else lookup(rows, seekers, ["member"], "semi")
-
-    leaders = ranking.where(F.col("position") < depth).withColumn("block", F.floor(F.col("position") / _BLOCK))
-    places = leaders.select("member", "block", F.expr(f"shiftleft(1L, int(position % {_BLOCK}))").alias("bit"))
+    seeker = ["member", "label", "pool", "group_size"]
+    credits = credits.select("group", "member", "pool")
+    entries = rosters.frame.select("block", F.posexplode("roster.member").alias("place", "member"))
+    places = entries.select("member", "block", F.expr("shiftleft(1L, place)").alias("bit"))
     present = lookup(credits, measure(places), ["member"])
     present = present.groupBy("group", "pool", "block").agg(F.bit_or("bit").alias("bits"))
-    known = shuffle_join(of_seekers(credits), present, ["group", "pool"])
+    known = shuffle_join(credits, present, ["group", "pool"])
     known = known.groupBy("member", "block").agg(F.bit_or("bits").alias("known"))
 
     last_block = F.floor((F.least("group_size", F.lit(depth)) - 1) / _BLOCK)
-    searches = of_seekers(ranking).withColumn("block", F.explode(F.sequence(F.lit(0), last_block)))
-    searches = materialize(shuffle_join(searches, known, ["member", "block"], "left").fillna({"known": 0}))
-    entry = F.struct("position", "member", "label", "activity")
-    rosters = leaders.groupBy("pool", "block").agg(F.sort_array(F.collect_list(entry)).alias("roster"))
+    searches = seekers.select(*seeker, F.explode(F.sequence(F.lit(0), last_block)).alias("block"))
+    searches = shuffle_join(searches, known, ["member", "block"], "left").fillna({"known": 0})
     unknown = F.slice(F.filter("roster", lambda _, place: F.getbit("known", place) == 0), 1, k)
-    by_block = lookup(searches, Checkpoint(rosters), ["pool", "block"]).withColumn("strangers", unknown)
-    seeker = ["member", "label", "group_size"]
+    by_block = lookup(searches, rosters, ["pool", "block"]).withColumn("strangers", unknown)
     if depth == _BLOCK:
         return by_block.select(*seeker, "strangers")
     of_all_blocks = by_block.select(*seeker, F.explode_outer("strangers").alias("stranger"))

@@ -11,7 +11,7 @@ from reelmill.operators.graph.suggestions import suggest_partners
 from reelmill.operators.groups import memberships
 from reelmill.operators.joins import lookup, shuffle_join
 from reelmill.plans.collaborations import casts
-from reelmill.runtime.scratch import Checkpoint, materialize
+from reelmill.runtime.scratch import Checkpoint, checkpoint_only, materialize
 
 
 def actor_components(shows: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def community_profiles(shows: DataFrame) -> DataFrame:
 def collaboration_suggestions(shows: DataFrame, k: int = 3) -> DataFrame:
     """For each actor, the ``k`` likeliest partners among all they have not worked with yet."""
     groups = casts(shows)
-    suggestions = suggest_partners(groups, find_communities(groups), k)
+    suggestions = suggest_partners(groups, checkpoint_only(lambda: find_communities(groups)), k)
     return suggestions.select(F.col("member").alias("actor"), "partner", "rank", "score")
 
 

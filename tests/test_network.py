@@ -1,13 +1,24 @@
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 
+from reelmill.operators.graph import communities as propagation
 from reelmill.operators.graph.suggestions import suggest_partners
 from reelmill.plans import collaborations, network
 from reelmill.runtime import scratch
+from reelmill.runtime.settings import HOT_KEY_ROWS
 from tests.networks import chain_casts, distances, links, odd_casts, troupe_casts
-from tests.support import bag, frame, shows_with_casts
+from tests.support import (
+    KEEP_PARTITIONS,
+    bag,
+    frame,
+    largest_task_share,
+    scratch_tables,
+    session_settings,
+    shows_with_casts,
+)
 
 
 @pytest.mark.usefixtures("either_limits")
@@ -35,6 +46,14 @@ def test_separation_has_no_depth_limit(spark):
     assert_separation_equals_brute_force(spark, chain_casts(3000), "c1")
 
 
+def test_separation_along_thick_branching_and_looping_tails(spark):
+    draw = random.Random(4)
+    tail = [[f"c{place + step}" for step in {0, 1, draw.randint(1, 4)}] for place in range(150)]
+    far_troupe = [[f"far{number}" for number in draw.sample(range(20), 5)] for _ in range(15)]
+    casts = [*[["Hub", "c0"]] * 9, *[["Hub"]] * 9, *tail, ["c70", "c130"], ["c100", *far_troupe[0]], *far_troupe]
+    assert_separation_equals_brute_force(spark, casts + odd_casts(), "Hub")
+
+
 def test_separation_from_a_hub_without_partners(spark):
     assert_separation_equals_brute_force(spark, [["Solo"], ["Solo"], ["Ann", "Bo"]], "Solo")
 
@@ -65,6 +84,30 @@ def test_communities_recover_planted_troupes(spark):
     assert sum(count for _, count in best) >= 0.95 * planted.total()
 
 
+def test_communities_settle_for_good_with_a_star_spread_over_tasks_and_no_tables_piling_up(spark, monkeypatch):
+    sweep, nb_tables = propagation._sweep, []
+
+    def watched_sweep(incidence, labels):
+        labels = sweep(incidence, labels)
+        nb_tables.append(len(scratch_tables(spark)))
+        if not labels.metrics["changed"]:
+            members = incidence.by_group.select("member").distinct()
+            assert largest_task_share(incidence.with_member_values(members)) < 0.18
+            settled = bag(labels.frame.select("group", "label"))
+            labels = sweep(incidence, labels)
+            assert bag(labels.frame.select("group", "label")) == settled
+            nb_tables.append("settled")
+        return labels
+
+    monkeypatch.setattr(propagation, "_sweep", watched_sweep)
+    fans = [["Star", f"fan{number}"] for number in range(900)]
+    with session_settings(spark, {**KEEP_PARTITIONS, HOT_KEY_ROWS.key: 500}):
+        rows = network.actor_communities(shows_with_casts(spark, troupe_casts(30, 12) + fans)).collect()
+    assert nb_tables[-1] == "settled"
+    assert len(set(nb_tables[:-1])) == 1
+    assert max(row.community_size for row in rows) < 100
+
+
 def test_iterations_survive_losing_all_cached_blocks_and_shuffle_files(spark, monkeypatch):
     environment, write = spark._jvm.org.apache.spark.SparkEnv.get(), scratch._write
 
@@ -107,7 +150,7 @@ def test_suggestions_are_the_best_of_all_strangers_under_the_model(spark):
         expected += [(actor, other, pytest.approx(scores[other]), rank) for rank, other in enumerate(best, 1)]
 
     communities = frame(spark, "member string, label string", label.items())
-    found = suggest_partners(collaborations.casts(shows_with_casts(spark, casts)), communities, 3)
+    found = suggest_partners(collaborations.casts(shows_with_casts(spark, casts)), scratch.measure(communities), 3)
     assert sorted(found.collect()) == sorted(expected)
 
 
