@@ -8,7 +8,7 @@ from reelmill.functions.text import comparison_key
 from reelmill.operators.duplicates import PAGE_SIZE, duplicate_lists, duplicate_pages
 from reelmill.operators.joins import lookup
 from reelmill.plans.cleaning import MOVIE, filter_types
-from reelmill.runtime.scratch import Checkpoint
+from reelmill.runtime.scratch import Checkpoint, materialize
 
 
 def extract_year(movies: DataFrame) -> DataFrame:
@@ -66,7 +66,10 @@ def match_catalog(titles: DataFrame, movies: DataFrame) -> DataFrame:
     wanted = filter_types(titles, [MOVIE]).select(
         "show_id", "title", comparison_key("title").alias("title_key"), exact_year("release_year").alias("year")
     )
-    return lookup(wanted, Checkpoint(_releases(movies)), ["title_key", "year"], "left").select(
+    releases = Checkpoint(_releases(movies))
+    # A lookup without a broadcast reads its rows several times, and their keys are costly.
+    wanted = wanted if releases.fits_broadcast() else materialize(wanted)
+    return lookup(wanted, releases, ["title_key", "year"], "left").select(
         "show_id", "title", F.zeroifnull("nb_ids").alias("nb_matches"), F.col("first_id").alias("movie_id")
     )
 
