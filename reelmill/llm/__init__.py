@@ -13,10 +13,3 @@
 ``exact_search``     exact top-k search, pruned by segment statistics
 ``queries``          each of these, ready to run on a folder of Parquet tables
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so executors need no copy of it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

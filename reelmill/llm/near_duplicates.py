@@ -27,7 +27,7 @@ from reelmill.llm.order_minhash import OrderMinHash, word_sequences
 from reelmill.operators.graph.components import label_components, relabel
 from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import first_per_group
-from reelmill.runtime.scratch import Checkpoint, materialize
+from reelmill.runtime.scratch import Checkpoint, checkpoint_only, materialize
 from reelmill.runtime.settings import Setting
 
 # The words in one band, give or take the luck of hashing.
@@ -92,7 +92,11 @@ def _duplicates(texts: DataFrame, similarity: float, sketch: OrderMinHash) -> Ch
     """``node``, ``nb_rows``, ``class_id`` and ``class_size`` of the ids whose class has more than one row."""
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1.")
-    texts = texts.where(F.isnotnull("node"))
+    identified, repeated_ids = texts.dropna(subset="node"), F.count_if(F.col("nb_rows") > 1)
+    return checkpoint_only(lambda: _classify(identified, similarity, sketch), repeated_ids=repeated_ids)
+
+
+def _classify(texts: DataFrame, similarity: float, sketch: OrderMinHash) -> DataFrame:
     sketched = materialize(texts.select("node", sketch.describe("text").alias("about")).select("node", "about.*"))
     ids = Checkpoint(sketched.groupBy("node").agg(F.count("*").alias("nb_rows")), most_rows=F.max("nb_rows"))
     if (ids.metrics["most_rows"] or 0) > 1:
@@ -112,8 +116,7 @@ def _duplicates(texts: DataFrame, similarity: float, sketch: OrderMinHash) -> Ch
 
     labelled = materialize(relabel(relabel(ids.frame.withColumn("label", F.col("node")), early), late))
     classes = labelled.groupBy("label").agg(F.min("node").alias("class_id"), F.sum("nb_rows").alias("class_size"))
-    duplicates = lookup(labelled, Checkpoint(classes.where(F.col("class_size") > 1)), ["label"]).drop("label")
-    return Checkpoint(duplicates, repeated_ids=F.count_if(F.col("nb_rows") > 1))
+    return lookup(labelled, Checkpoint(classes.where(F.col("class_size") > 1)), ["label"]).drop("label")
 
 
 def _shared_values(rows: DataFrame, column: str) -> Checkpoint:

@@ -46,7 +46,7 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def learn_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+def learn_quality(spark: SparkSession, data_dir: str) -> QualityModel:
     """Fit the classifier to the labelled documents that are not held out. Contradictory labels are ignored."""
     labels = Checkpoint(
         read_corpus_table(spark, data_dir, "labels")
@@ -54,13 +54,14 @@ def learn_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Qualit
         .groupBy("doc_id")
         .agg(F.when(F.min("quality") == F.max("quality"), F.min("quality")).alias("quality"))
     )
-    return fit_quality_model(lookup(docs.select("doc_id", "text"), labels, ["doc_id"]))
+    texts = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fit_quality_model(lookup(texts, labels, ["doc_id"]))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score and predicted label."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    score = learn_quality(spark, docs, data_dir).score(spark, "text")
+    score = learn_quality(spark, data_dir).score(spark, "text")
     scored = docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -95,8 +96,8 @@ FROM cleaned
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's class of exact and near copies."""
-    return duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+    """Every document's class of exact and near copies, named by the smallest id in it."""
+    return duplicate_classes(read_corpus_table(spark, data_dir, "documents")).select("doc_id", "class_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
