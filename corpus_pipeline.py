@@ -5,6 +5,8 @@ input tables. All but the last return the columns that they were given. Each tre
 repeated rows as the operator that it calls describes, and gives an empty table for an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,12 @@ from reelmill.llm.packing import plan_batches
 from reelmill.llm.quality import keep_good_documents
 from reelmill.llm.queries import SOURCE_WEIGHTS, learn_quality, read_corpus_table
 from reelmill.llm.tokens import BytePairTokenizer
-from reelmill.runtime.scratch import materialize
+from reelmill.runtime.scratch import checkpoint_only
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on those with ``labels``, rejects. Without labels all stay."""
-    return keep_good_documents(docs, learn_quality(spark, docs, sf_dir))
+    return keep_good_documents(docs, learn_quality(spark, sf_dir))
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +60,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written under ``spark.checkpoint.dir`` and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``.
+
+    Each result is written as Parquet under ``spark.checkpoint.dir``, read back, and freed once the next is complete.
+    """
+    docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = checkpoint_only(partial(stage, spark, docs, sf_dir))
+        if previous:
+            previous.discard()
+        docs, previous = result.frame, result
     return docs
