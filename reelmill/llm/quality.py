@@ -7,12 +7,13 @@ fitted by dual coordinate descent (Hsieh et al., 2008). Nothing but the text ent
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm import arrays
@@ -92,12 +93,13 @@ def fit_quality_model(
         )
     )
     ratios = _log_count_ratios(features, min_texts)
-    sample = _bounded_sample(features, sample_rows, sample_features)
-    lists = sample["features"].combine_chunks()
-    rows = [item.values.to_numpy() for item in lists]
-    rows = [ids[ratios[ids] != 0] for ids in rows]
-    vectors = [(ids, _scaled_indicators(ratios, ids, np.zeros_like(ids))) for ids in rows]
-    weights, bias = dual_coordinate_descent(vectors, 2.0 * sample["label"].to_numpy() - 1, NB_FEATURES, cost)
+    vectors, signs = [], []
+    for example in _bounded_sample(features, sample_rows, sample_features):
+        ids = np.array(example.features, np.int32)
+        ids = ids[ratios[ids] != 0]
+        vectors.append((ids, _scaled_indicators(ratios, ids, np.zeros_like(ids)).astype(np.float32)))
+        signs.append(2.0 * example.label - 1)
+    weights, bias = dual_coordinate_descent(vectors, np.array(signs), NB_FEATURES, cost)
     return QualityModel(ratios, weights.astype(np.float32), bias)
 
 
@@ -185,12 +187,12 @@ def _log_count_ratios(features: DataFrame, min_texts: int) -> np.ndarray:
     return ratios
 
 
-def _bounded_sample(features: DataFrame, max_rows: int, max_features: int) -> pa.Table:
+def _bounded_sample(features: DataFrame, max_rows: int, max_features: int) -> Iterator[Row]:
     """The examples with the lowest draws. Sizes are fetched first, so that no more than fits is read."""
     order = ["draw", "label"]
     sizes = features.select(*order, F.array_size("features").alias("size")).distinct().orderBy(order).take(max_rows)
     totals = accumulate(row.size for row in sizes)
     draws = [row.draw for row, total in zip(sizes, totals, strict=True) if total <= max_features]
     is_drawn = F.col("draw") <= draws[-1] if draws else F.lit(False)
-    sample = features.where(is_drawn).dropDuplicates(order).toArrow()
-    return sample.sort_by([(name, "ascending") for name in order]).slice(0, len(draws))
+    sample = features.where(is_drawn).dropDuplicates(order).orderBy(order)
+    return islice(sample.toLocalIterator(prefetchPartitions=True), len(draws))
