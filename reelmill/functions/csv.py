@@ -1,7 +1,7 @@
 """The CSV grammar: RFC 4180 with LF or CRLF line ends. Only a field's first character can open quotes.
 
 Spark's own reader rewrites or drops some carriage returns, fails on very wide records, and cannot split a file
-whose fields hold line breaks. So files, streams and text in a column are all read with these expressions.
+whose fields hold line breaks. So files, streams and text in a column are all read with these patterns.
 """
 
 import re
@@ -9,8 +9,6 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelmill.functions.text import matches
-
 # All quantifiers are possessive, so long texts need no stack.
 _OPEN_QUOTES = '"(?:[^"]++|"")*+'
 _QUOTED_START = f'(?:{_OPEN_QUOTES}"?+)?+'
@@ -35,9 +33,9 @@ def field_value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
 
 
-def ends_inside_quotes(line: Column, separator: str = ",", *, starts_inside: bool = False) -> Column:
-    """Whether the record goes on after this line."""
-    mark = re.escape(separator)
-    unfinished = f'(?:(?:{_OPEN_QUOTES}"|(?!"))[^{mark}]*+{mark})*+{_OPEN_QUOTES}'
-    text = F.concat(F.lit('"'), line) if starts_inside else line
-    return F.when(line.contains('"'), matches(text, unfinished)).otherwise(starts_inside)
+def unfinished_line(separator: str, *, starts_inside: bool) -> str:
+    """An RE2 pattern for the lines after which a record goes on, given whether they start inside quotes."""
+    mark, inner = f"\\x{ord(separator):02x}", '(?:[^"]|"")*'
+    rest_of_field = f'(?:[^"{mark}][^{mark}]*)?{mark}'
+    from_outside = f'(?:(?:"{inner}")?{rest_of_field})*"{inner}'
+    return f'^{inner}(?:"{rest_of_field}{from_outside})?$' if starts_inside else f"^{from_outside}$"

@@ -1,5 +1,7 @@
 """Lists of records held as JSON-like text."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -14,13 +16,13 @@ def parse_records(text: Column | str, record_type: str) -> Column:
 
     A lone object is a list of one, and anything but exactly one JSON value is null. ``from_json``
     stops after the first value and would accept junk behind it. So the text is read as the first
-    of two lists, of which the second holds a mark that no text can contain: its own hash.
+    of two lists, of which the second holds a random mark that no text can foresee.
     """
     text = as_text(text)
-    is_lone, mark = text.rlike(r"\A\s*\{"), F.xxhash64(text).cast("string")
+    is_lone, mark = text.rlike(r"\A\s*\{"), secrets.token_hex(8)
     listed = F.when(is_lone, F.concat(F.lit("["), text, F.lit("]"))).otherwise(text)
     envelope = F.from_json(
-        F.concat(F.lit("["), listed, F.lit(f',[{{"{_END_MARK}":"'), mark, F.lit('"}]]')),
+        F.concat(F.lit("["), listed, F.lit(f',[{{"{_END_MARK}":"{mark}"}}]]')),
         ArrayType(ArrayType(DataType.fromDDL(record_type).add(_END_MARK, "string"))),
     )
 

@@ -8,7 +8,7 @@ from reelmill.queries import actors, catalog, movies
 from reelmill.queries.inputs import restore_deliveries
 from reelmill.queries.shared_sql import MOVIE_RECORDS, TITLE_RECORDS, names_in
 from reelmill.runtime.scratch import scratch_folder
-from reelmill.sources.csv_files import stream_records
+from reelmill.sources.csv_files import CsvStream, stream_records
 from reelmill.sources.tables import MOVIE_COLUMNS, TITLE_COLUMNS, read_table, replay_batch_size, replay_table
 from reelmill.streaming.catalog import ingest_catalog_files, track_actor_stats, track_top_countries
 from reelmill.streaming.changes import follow_catalog_changes, score_changes, track_daily_changes, track_live_categories
@@ -144,7 +144,7 @@ FROM (SELECT * FROM triplets_a UNION ALL SELECT id, value1, value2 FROM {_COUNTE
 """
 
 
-def _replay_deliveries(spark: SparkSession, data_dir: str, archive: str, columns: Sequence[str]) -> DataFrame:
+def _replay_deliveries(spark: SparkSession, data_dir: str, archive: str, columns: Sequence[str]) -> CsvStream:
     files_per_batch = replay_batch_size(read_table(spark, data_dir, archive).count())
     return stream_records(spark, restore_deliveries(spark, data_dir, archive), columns, files_per_batch)
 

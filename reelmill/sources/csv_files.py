@@ -35,8 +35,8 @@ class CsvOptions:
     multi_line: bool = True
 
     def __post_init__(self) -> None:
-        if len(self.separator) != 1 or self.separator in '"\r\n':
-            raise ValueError("The separator is one character, and neither a quote nor a line end.")
+        if len(self.separator) != 1 or not self.separator.isascii() or self.separator in '"\r\n':
+            raise ValueError("The separator is one ASCII character, and neither a quote nor a line end.")
         if self.encoding.upper() not in ("UTF-8", "ISO-8859-1", "US-ASCII"):
             raise ValueError(f"Files in {self.encoding} cannot be read.")
 

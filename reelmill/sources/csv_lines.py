@@ -6,23 +6,28 @@ these summaries tells every block how it starts. The second pass joins lines whe
 pieces of a record that crosses from one block into the next are brought together afterwards.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from reelmill.functions.csv import ends_inside_quotes
+from reelmill.functions.csv import unfinished_line
 from reelmill.operators.joins import shuffle_join
 from reelmill.runtime.concurrency import pin_partitions
 from reelmill.runtime.scratch import Checkpoint, Measured
 
+# For each block, the values that all its lines share, and its lines in one or more runs.
+_Blocks = Iterator[tuple[dict, Iterator[pa.RecordBatch]]]
+
 _BLOCK = ["file", "block"]
 _BLANK_LINES = ["", "\r"]
+_MATCHES_NO_LINE = "\n"
 _RECORDS = "file string, modified_at timestamp, block long, serial long, text string, is_header boolean, joint long"
 
 # What a block does if it starts outside quotes, and if it starts inside.
@@ -44,11 +49,10 @@ class RecordTexts:
     """
 
     def __init__(self, lines: DataFrame, separator: str, multi_line: bool) -> None:
-        def continues(starts_inside: bool) -> Column:
-            return F.lit(multi_line) & ends_inside_quotes(F.col("text"), separator, starts_inside=starts_inside)
-
-        lines = pin_partitions(lines).withColumns({"opens": continues(False), "stays_open": continues(True)})
-        summaries = lines.where("is_cut").mapInArrow(_summarize_blocks, from_arrow_schema(_SUMMARIES))
+        unfinished = [unfinished_line(separator, starts_inside=inside) for inside in (False, True)]
+        self._patterns = unfinished if multi_line else [_MATCHES_NO_LINE] * 2
+        lines = pin_partitions(lines)
+        summaries = self._map_blocks(lines.where("is_cut"), _summarize_blocks, from_arrow_schema(_SUMMARIES))
         self._starts = Checkpoint(_block_starts(summaries), crossings=F.count_if("goes_on"))
         self._lines = _join_in_order(lines, self._starts).fillna(False, ["starts_inside", "goes_on", "after_header"])
 
@@ -61,14 +65,18 @@ class RecordTexts:
         return self._records(self._lines).where(~F.col("is_header") & (F.col("text") != ""))
 
     def _records(self, lines: DataFrame) -> DataFrame:
-        records = lines.mapInArrow(_join_lines, _RECORDS).where(F.isnull("joint"))
+        records = self._map_blocks(lines, _join_lines, _RECORDS).where(F.isnull("joint"))
         if self._starts.metrics["crossings"]:
             records = records.unionByName(self._crossing_records())
         text = F.col("text")
         return records.withColumn("text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
 
+    def _map_blocks(self, lines: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+        patterns = self._patterns
+        return lines.mapInArrow(lambda batches: function(_blocks(batches, patterns)), schema)
+
     def _crossing_records(self) -> DataFrame:
-        pieces = self._lines.where(F.col("starts_inside") | F.col("goes_on")).mapInArrow(_join_lines, _RECORDS)
+        pieces = self._map_blocks(self._lines.where(F.col("starts_inside") | F.col("goes_on")), _join_lines, _RECORDS)
         return (
             pieces.where(F.isnotnull("joint"))
             .groupBy("file", "modified_at", "joint")
@@ -115,11 +123,14 @@ def _block_starts(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
-    """For each block, the values that all its lines share, and its lines in one or more runs."""
+def _blocks(batches: Iterable[pa.RecordBatch], patterns: list[str]) -> _Blocks:
+    """Lines also learn whether each ``opens`` quotes if it starts outside, and ``stays_open`` if it starts inside."""
 
     def runs() -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
+            texts = batch["text"].cast(pa.large_binary())
+            for name, pattern in zip(("opens", "stays_open"), patterns, strict=True):
+                batch = batch.append_column(name, pc.match_substring_regex(texts, pattern))
             changes = pc.or_(*[pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _BLOCK])
             yield from (batch[start:end] for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]))
 
@@ -146,8 +157,8 @@ def _has_text(texts: pa.Array) -> np.ndarray:
     return ~np.asarray(pc.is_in(texts, pa.array(_BLANK_LINES, texts.type)))
 
 
-def _summarize_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, runs in _blocks(batches):
+def _summarize_blocks(blocks: _Blocks) -> Iterator[pa.RecordBatch]:
+    for block, runs in blocks:
         has_text, inside, ends_a_record = False, [False, True], [False, False]
         for run in runs:
             has_text |= bool(_has_text(run["text"]).any())
@@ -181,8 +192,8 @@ def _joined_texts(runs: Iterable[pa.RecordBatch], inside: bool) -> Iterator[tupl
         yield joined(lines, np.array([len(lines)])), False
 
 
-def _join_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block, runs in _blocks(batches):
+def _join_lines(blocks: _Blocks) -> Iterator[pa.RecordBatch]:
+    for block, runs in blocks:
         starts_inside, after_header, nb_records = block["starts_inside"].as_py(), block["after_header"].as_py(), 0
         for texts, finished in _joined_texts(runs, starts_inside):
             is_header, joints = np.zeros(len(texts), bool), np.full(len(texts), -1)
