@@ -52,10 +52,11 @@ def number_rows(frame: DataFrame, group: Sequence[str], order: Sequence[Column |
     group runs across many tasks, and only the length of each task's share is exchanged. Group
     keys must not be null.
     """
+    # Rows that tie in everything else are told apart by where they were read, so that even they can be split.
     ordered = materialize(
-        frame.orderBy(*group, *order).withColumns(
-            {"_share": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
+        frame.withColumn("_share", F.spark_partition_id())
+        .orderBy(*group, *order, "_share")
+        .withColumns({"_share": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     whole_group = Window.partitionBy(*group)
     rows_before = F.sum("length").over(whole_group.orderBy("_share")) - F.col("length")

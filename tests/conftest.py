@@ -27,6 +27,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.stage.maxConsecutiveAttempts", "50")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
