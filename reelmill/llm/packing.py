@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.llm.columns import as_column, count_at_most
+from reelmill.llm.copies import unfold_copies
 from reelmill.operators.joins import tiled_join
 from reelmill.operators.ranking import first_per_group, number_rows
 from reelmill.runtime.scratch import materialize
@@ -30,18 +31,16 @@ def plan_batches(
     that bucket as fit ``token_budget`` with their padding. Only a bucket's last batch can hold fewer.
 
     A document with no tokens, or a null count, keeps one row of length 0 that is in no bucket or batch.
-    Repeated rows and null ids are packed like any others. Other columns are not read.
+    Repeated rows are numbered in ``copy`` and shuffled apart. A null id is an id. Other columns are not read.
     """
     if not 0 < max_length <= token_budget or nb_buckets < 1:
         raise ValueError("There must be a bucket, and the token budget must hold a sequence of max_length.")
     counts = docs.select(as_column(doc_id).alias("doc_id"), as_column(nb_tokens).cast("long").alias("total"))
+    counts = unfold_copies(materialize(counts.groupBy("doc_id", "total").agg(F.count("*").alias("copies"))))
     last_token = F.greatest(F.col("total") - 1, F.lit(0))
     length = F.least(F.greatest(F.col("total") - F.col("token_start"), F.lit(0)), F.lit(max_length))
-    sequences = materialize(
-        counts.withColumn("token_start", F.explode(F.sequence(F.lit(0), last_token, F.lit(max_length)))).select(
-            "doc_id", "token_start", length.cast("int").alias("length")
-        )
-    )
+    starts = counts.withColumn("token_start", F.explode(F.sequence(F.lit(0), last_token, F.lit(max_length))))
+    sequences = starts.select("doc_id", "token_start", length.cast("int").alias("length"), "copy")
     filled = sequences.where(F.col("length") > 0)
 
     # The histogram has at most max_length rows, whatever the size of the corpus.
@@ -58,7 +57,7 @@ def plan_batches(
         return F.get(F.lit(values), "bucket")
 
     bucketed = filled.withColumn("bucket", count_at_most(F.lit(boundaries), F.col("length") - 1))
-    shuffled = [F.xxhash64(F.lit(seed), "doc_id", "token_start"), *sequences.columns]
+    shuffled = [F.xxhash64(F.lit(seed), *sequences.columns), *sequences.columns]
     placed = number_rows(bucketed, ["bucket"], shuffled).select(
         *bucketed.columns,
         of_bucket(boundaries).alias("padded_length"),

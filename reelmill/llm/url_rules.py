@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm.columns import as_column, lower_ascii, url_host, url_path, whole_row
+from reelmill.llm.copies import unfold_copies
 from reelmill.llm.prefix_sweep import with_enclosing_prefixes
 from reelmill.operators.joins import lookup
 from reelmill.runtime.scratch import Checkpoint
@@ -61,7 +62,7 @@ def judge_urls(
         .agg(F.max(F.try_element_at("stack", F.lit(-1))).alias("winner"))
     )
     verdict = F.coalesce("winner.verdict", F.lit(default)).alias("verdict")
-    return _unfold_copies(decided).select("page_id", "host", "path", "winner.rule", verdict)
+    return unfold_copies(decided).select("page_id", "host", "path", "winner.rule", verdict)
 
 
 def keep_allowed_pages(
@@ -85,10 +86,3 @@ def _canonical(rules: DataFrame) -> DataFrame:
     precedence = F.struct(F.length(name), F.length(host), "verdict", name.alias("rule"))
     usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
     return usable.select(_host_key(host).alias("host_key"), path.alias("path"), precedence.alias("precedence"))
-
-
-def _unfold_copies(rows: DataFrame, run: int = 65_536) -> DataFrame:
-    """Each row ``copies`` times, in runs, so that billions of copies need no array of that size."""
-    runs = rows.withColumn("done", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(run))))
-    in_run = F.least(F.col("copies") - F.col("done"), F.lit(run))
-    return runs.withColumn("copy", F.explode(F.sequence(F.lit(1), in_run)))

@@ -58,6 +58,14 @@ def test_every_token_is_placed_once_in_full_batches_within_the_budget(spark):
     assert bag(plan_batches(docs.repartition(3), "tokens", **SMALL)) == bag(plan)
 
 
+@pytest.mark.usefixtures("large_table_limits")
+def test_the_copies_of_a_document_are_shuffled_apart(spark):
+    docs = table(spark, "doc_id long, tokens long", [(number, 50) for number in range(400)] + [(0, 50)] * 19)
+    copies = plan_batches(docs, "tokens", **SMALL).where("doc_id = 0").collect()
+    assert sorted(row["copy"] for row in copies) == list(range(20))
+    assert len({row.batch_id for row in copies}) > 15
+
+
 def test_filled_batches_hold_the_tokens_and_padding(spark):
     rows = [(1, list(range(1, 121))), (2, [5, 6]), (2, [5, 6]), (None, [9]), (3, []), (4, None)]
     docs = table(spark, "doc_id long, ids array<int>", rows)
