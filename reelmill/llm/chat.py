@@ -93,8 +93,8 @@ def format_conversations(
         F.struct(
             F.isnull("turn").alias("unnumbered"),
             "turn",
-            F.coalesce("role", F.lit("")).alias("role"),
-            F.coalesce("text", F.lit("")).alias("text"),
+            F.coalesce(F.make_valid_utf8("role"), F.lit("")).alias("role"),
+            F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"),
         ).alias("turn"),
     )
     size = F.sum(F.octet_length("turn.role") + F.octet_length("turn.text") + len("".join(template.markers)))

@@ -1,4 +1,5 @@
 from collections import Counter
+from threading import Event, Thread
 
 from pyspark.sql import functions as F
 
@@ -6,6 +7,7 @@ import corpus_pipeline
 from reelmill.llm.queries import read_corpus_table
 from reelmill.runtime.scratch import materialize
 from tests.llm.support import Writer, with_clashing_columns, write_corpus
+from tests.support import bag
 
 FOOTER = "All rights reserved."
 
@@ -41,5 +43,23 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in packed) == Counter(row.doc_id for row in mixed)
 
 
+def test_losing_all_shuffle_files_again_and_again_changes_nothing(spark, data_dir):
+    expected = bag(corpus_pipeline.run(spark, data_dir))
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+
+    def lose_the_executor():
+        for _ in range(25):
+            if not finished.wait(0.7):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = Thread(target=lose_the_executor)
+    saboteur.start()
+    try:
+        assert bag(corpus_pipeline.run(spark, data_dir)) == expected
+    finally:
+        finished.set()
+        saboteur.join()
+
+
 def test_no_documents_give_no_batches(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path)).collect() == []

@@ -3,8 +3,9 @@ import math
 import pytest
 
 from reelmill.llm import queries
+from reelmill.llm.__main__ import QUERIES, main
 from tests.llm.support import run_sql, write_corpus
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, bag
 
 STATED_IN_SQL = {
     queries.texts_without_boilerplate: queries.TEXTS_WITHOUT_BOILERPLATE_SQL,
@@ -12,13 +13,6 @@ STATED_IN_SQL = {
     queries.archived_pages: queries.ARCHIVED_PAGES_SQL,
     queries.top_inner_products: queries.TOP_INNER_PRODUCTS_SQL,
 }
-OTHERS = [
-    queries.quality_scores,
-    queries.near_duplicate_classes,
-    queries.source_mix,
-    queries.length_bucket_batches,
-    queries.approximate_neighbours,
-]
 
 
 @pytest.fixture
@@ -44,6 +38,11 @@ def test_matches_sql_on_odd_tables_treated_as_large(spark, odd_dir, query):
     assert_same_rows(query(spark, odd_dir).toArrow(), run_sql(odd_dir, STATED_IN_SQL[query]))
 
 
-@pytest.mark.parametrize("query", [*STATED_IN_SQL, *OTHERS])
+@pytest.mark.parametrize("query", QUERIES.values())
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_the_command_line_stores_a_result(spark, data_dir, tmp_path):
+    main(["source_mix", data_dir, "--output", str(tmp_path / "mix")])
+    assert bag(spark.read.parquet(str(tmp_path / "mix"))) == bag(queries.source_mix(spark, data_dir))
