@@ -5,6 +5,7 @@ input tables. All but the last return the columns that they were given. Each tre
 repeated rows as the operator that it calls describes, and gives an empty table for an empty one.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from reelmill.llm.packing import plan_batches
 from reelmill.llm.quality import keep_good_documents
 from reelmill.llm.queries import SOURCE_WEIGHTS, learn_quality, read_corpus_table
 from reelmill.llm.tokens import BytePairTokenizer
-from reelmill.runtime.scratch import checkpoint_only
+from reelmill.runtime.scratch import checkpoint_only, clear_scratch
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +72,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = result.frame, result
     return docs
+
+
+def main() -> None:
+    """Store the plan of the batches, and remove the intermediate tables afterwards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    try:
+        run(spark, args.data_dir).write.parquet(args.output)
+    finally:
+        clear_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
