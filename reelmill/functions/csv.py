@@ -21,7 +21,12 @@ def split_records(text: Column) -> Column:
 
 
 def split_fields(record: Column, separator: str = ",") -> Column:
-    """The fields of one record as written, quotes included. See ``field_value``."""
+    """The fields of one record, unquoted and untrimmed, with null for an empty field."""
+    return F.transform(raw_fields(record, separator), field_value)
+
+
+def raw_fields(record: Column, separator: str = ",") -> Column:
+    """The fields of one record as written, for a reader that needs the ``field_value`` of only some."""
     mark = re.escape(separator)
     return F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(f"{mark}({_QUOTED_START}[^{mark}]*+)"), 1)
 

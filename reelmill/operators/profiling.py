@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.csv import field_value, split_fields, split_records
+from reelmill.functions.csv import field_value, raw_fields, split_records
 from reelmill.functions.dates import iso_date
 from reelmill.functions.text import column_named, matches
 
@@ -35,7 +35,7 @@ def infer_column_types(files: DataFrame, text: str) -> DataFrame:
     cells = records.select(
         *file,
         (F.col("record_no") == 0).alias("in_header"),
-        F.posexplode(split_fields(F.col("record"))).alias("at", "field"),
+        F.posexplode(raw_fields(F.col("record"))).alias("at", "field"),
     ).withColumn("cell", field_value(F.col("field")))
     in_header, cell = F.col("in_header"), F.col("cell")
     kinds = cells.groupBy(

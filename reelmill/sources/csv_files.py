@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from reelmill.functions.csv import field_value, split_fields
+from reelmill.functions.csv import field_value, raw_fields, split_fields
 from reelmill.operators.joins import lookup
 from reelmill.operators.profiling import infer_types
 from reelmill.runtime.scratch import Checkpoint
@@ -124,9 +124,8 @@ class _Parsed:
 
     def __init__(self, lines: DataFrame, options: CsvOptions) -> None:
         texts = RecordTexts(lines, options.separator, options.multi_line)
-        fields = split_fields(F.col("text"), options.separator)
-        self._records = texts.bodies().withColumn("fields", fields)
-        self._headers = texts.headers().select("file", F.transform(fields, field_value).alias("header"))
+        self._records = texts.bodies().withColumn("fields", raw_fields(F.col("text"), options.separator))
+        self._headers = texts.headers().select("file", split_fields(F.col("text"), options.separator).alias("header"))
 
     def all_columns(self) -> list[tuple[str | None, int]]:
         """Every name in any header, with its number among that header's equal names, in order of position."""
