@@ -8,10 +8,11 @@ no similar pair in a bucket is missed, however large it is. Still, pairs never b
 2. Each text is compared within the *pool* of the one text that leads most of its buckets. This joins a group
    of near copies in linear time.
 3. Buckets that still hold several classes are pooled by their largest class and searched exhaustively,
-   except for the pairs within that class.
+   except for the pairs within that class. A large pool first sheds the texts that have too much wording of
+   their own to be similar to any other in it.
 
-A pool is cut into *bands* of bounded size, and a task gets one *tile*: a band, or two to compare. Step 3 is
-quadratic in the bands of texts that share sketches without being similar, so remove boilerplate first.
+A pool is cut into *bands* of bounded size, and a task gets one *tile*: a band, or two to compare. Step 3 stays
+quadratic in the bands of texts that are largely one passage without being similar, so remove boilerplate first.
 """
 
 import numpy as np
@@ -27,7 +28,7 @@ from reelmill.llm.order_minhash import OrderMinHash, word_sequences
 from reelmill.operators.graph.components import label_components, relabel
 from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import first_per_group
-from reelmill.runtime.scratch import Checkpoint, checkpoint_only, materialize
+from reelmill.runtime.scratch import Checkpoint, Measured, checkpoint_only, materialize
 from reelmill.runtime.settings import Setting
 
 # The words in one band, give or take the luck of hashing.
@@ -38,6 +39,10 @@ DEFAULT_SKETCH = OrderMinHash()
 # A short text counts as this many words, which also bounds the number of texts in a band.
 _MIN_LOAD = 250
 
+# Counting a pool's trigrams costs about as much as sending each of its texts to this many tiles.
+_BANDS_WORTH_SIFTING = 4
+_GRAM_WORDS = 3
+
 _TILE = ("pool", "low_band", "high_band")
 
 
@@ -112,7 +117,8 @@ def _classify(texts: DataFrame, similarity: float, sketch: OrderMinHash) -> Data
     entries = entries.withColumn("label", F.col("node"))
 
     early = label_components(copy_links.union(_align(texts, _seats_by_leader(entries), similarity)))
-    late = label_components(_align(texts, _seats_in_mixed_buckets(relabel(entries, early)), similarity))
+    members = _without_loners(texts, ids, _pool_mixed_buckets(relabel(entries, early)), similarity)
+    late = label_components(_align(texts, _seats_for_all_meetings(members), similarity))
 
     labelled = materialize(relabel(relabel(ids.frame.withColumn("label", F.col("node")), early), late))
     classes = labelled.groupBy("label").agg(F.min("node").alias("class_id"), F.sum("nb_rows").alias("class_size"))
@@ -137,12 +143,11 @@ def _seats_by_leader(entries: DataFrame) -> DataFrame:
     return seats.withColumns({"label": F.col("node"), "meets_from": F.col("band"), "meets_to": F.col("band")})
 
 
-def _seats_in_mixed_buckets(entries: DataFrame) -> DataFrame:
-    """Seat the texts of the buckets that hold several classes, so that any two of different classes meet.
+def _pool_mixed_buckets(entries: DataFrame) -> DataFrame:
+    """``pool``, ``node``, ``label`` and ``nb_words`` of the texts in the buckets that hold several classes.
 
     A pool is named after the largest class of its buckets, or among equals the one with the shortest text. So the
     buckets that stem from one group of copies or one passage mostly share a pool, and a text travels there once.
-    In a pool of several bands that class gets the last bands to itself, and these do not meet each other.
     """
     classes = entries.groupBy("bucket", "label").agg(F.count("*").alias("size"), F.min("nb_words").alias("shortest"))
     largest = F.min(F.struct(-F.col("size"), "shortest", "label"))["label"]
@@ -151,7 +156,51 @@ def _seats_in_mixed_buckets(entries: DataFrame) -> DataFrame:
         .agg(largest.alias("pool"), F.count("*").alias("nb_classes"))
         .where(F.col("nb_classes") > 1)
     )
-    members = materialize(lookup(entries, mixed, ["bucket"]).select("pool", "node", "label", "nb_words").distinct())
+    return materialize(lookup(entries, mixed, ["bucket"]).select("pool", "node", "label", "nb_words").distinct())
+
+
+def _without_loners(texts: DataFrame, ids: Measured, members: DataFrame, similarity: float) -> DataFrame:
+    """Take out of large pools, in linear time, texts that provably have no similar text there.
+
+    An edit spoils at most three trigrams. So a text in which more than three for each allowed edit occur in no
+    other text of the pool is similar to none of them. A longer partner is allowed a few more edits, but
+    spoils no more, since each of its extra words is an insertion, which spoils only two.
+    """
+
+    def trigrams(some_texts: pa.Array) -> pa.Array:
+        words = word_sequences(some_texts)
+        grams, offsets = arrays.ngram_hashes(words.values.to_numpy(), words.offsets.to_numpy(), _GRAM_WORDS)
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), grams.view(np.int64))
+
+    bands = members.groupBy("pool").agg(_nb_bands(members, F.col("label") != F.col("pool")).alias("nb_bands"))
+    large = Checkpoint(bands.where(F.col("nb_bands") > _BANDS_WORTH_SIFTING))
+    spoiled_share = _GRAM_WORDS * (1 - similarity) + 1e-9
+    if not large.rows or spoiled_share >= 1:
+        return members
+    routes = Checkpoint(lookup(members, large, ["pool"]).groupBy("node").agg(F.collect_set("pool").alias("pools")))
+    grams = F.arrow_udf(lambda batch: arrays.map_text_slices(trigrams, batch), "array<long>")("text")
+    own_grams = Checkpoint(
+        lookup(texts, routes, ["node"])
+        .select("node", "pools", grams.alias("grams"))
+        .withColumn("pool", F.explode("pools"))
+        .withColumn("gram", F.explode("grams"))
+        .groupBy("pool", "gram")
+        .agg(F.min("node").alias("node"), F.max("node").alias("last"), F.count("*").alias("count"))
+        .where(F.col("node") == F.col("last"))
+        .groupBy("pool", "node")
+        .agg(F.sum("count").alias("nb_own"))
+    )
+    counted = lookup(lookup(members, own_grams, ["pool", "node"], "left"), ids, ["node"])
+    # The count of a repeated id may stem from several texts, and so proves nothing.
+    is_loner = (F.zeroifnull("nb_own") > spoiled_share * F.col("nb_words")) & (F.col("nb_rows") == 1)
+    return materialize(counted.where(~is_loner).select(members.columns))
+
+
+def _seats_for_all_meetings(members: DataFrame) -> DataFrame:
+    """Seat the texts of each pool so that any two of different classes meet.
+
+    In a pool of several bands, the class that names it gets the last bands to itself, and these do not meet.
+    """
     in_core = F.col("label") == F.col("pool")
     pools = Checkpoint(
         members.groupBy("pool")
@@ -160,12 +209,13 @@ def _seats_in_mixed_buckets(entries: DataFrame) -> DataFrame:
             _nb_bands(members, in_core).alias("core_bands"),
             _nb_bands(members, ~in_core).alias("other_bands"),
         )
-        .where(F.col("nb_bands") > 1)
+        .where((F.col("nb_bands") > 1) | (F.col("other_bands") == 0))
     )
     core_bands, other_bands = F.col("core_bands"), F.col("other_bands")
     band = F.when(in_core, other_bands + _band_among(core_bands)).otherwise(_band_among(other_bands))
     meets_to = F.when(in_core, other_bands).otherwise(other_bands + core_bands) - 1
-    return lookup(members, pools, ["pool"], "left").withColumns(
+    contested = lookup(members, pools, ["pool"], "left").where(~other_bands.eqNullSafe(0))
+    return contested.withColumns(
         {"band": F.zeroifnull(band), "meets_from": F.lit(0), "meets_to": F.zeroifnull(meets_to)}
     )
 

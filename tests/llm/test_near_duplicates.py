@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelmill.llm import near_duplicates
 from reelmill.llm.alignment import within_edits
 from reelmill.llm.near_duplicates import BAND_WORDS, drop_near_duplicates, duplicate_classes
 from reelmill.llm.order_minhash import OrderMinHash, word_sequences
@@ -89,6 +90,26 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, crowded_texts, limits)
         assert bag(duplicate_classes(table(spark, TEXTS, enumerate(texts)))) == bag(expected)
 
 
+def test_texts_that_only_share_a_passage_are_sifted_out_before_any_meet(spark, monkeypatch):
+    writer, seat, pool_sizes = Writer(5), near_duplicates._seats_for_all_meetings, []
+    passage = writer.words(40)
+    words = [passage + [writer.word() for _ in range(60)] for _ in range(2000)]
+    # Both are as far from an earlier text as the threshold allows. The first shares only the passage's k-mers with it.
+    words.append([writer.word() if place >= 40 and place % 3 == 0 else word for place, word in enumerate(words[900])])
+    words.append(words[1500] + [writer.word() for _ in range(25)])
+
+    def counting(members):
+        pool_sizes.extend(row["count"] for row in members.groupBy("pool").count().collect())
+        return seat(members)
+
+    monkeypatch.setattr(near_duplicates, "_seats_for_all_meetings", counting)
+    with session_settings(spark, {BAND_WORDS.key: 2500}):
+        classes = duplicate_classes(table(spark, TEXTS, enumerate(map(" ".join, words))))
+    assert bag(classes.where("doc_id != class_id")) == bag([(2000, 900, 2), (2001, 1500, 2)])
+    # A band holds ten texts. Pools of up to four bands, beside the class that names them, are not worth sifting.
+    assert max(pool_sizes) <= 42
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     writer = Writer(3)
     fifty, other_fifty, book = writer.words(50), writer.words(50), writer.words(200_000)
