@@ -179,11 +179,12 @@ def _without_loners(texts: DataFrame, ids: Measured, members: DataFrame, similar
         return members
     routes = Checkpoint(lookup(members, large, ["pool"]).groupBy("node").agg(F.collect_set("pool").alias("pools")))
     grams = F.arrow_udf(lambda batch: arrays.map_text_slices(trigrams, batch), "array<long>")("text")
+    # From a plain explode Spark infers a filter, and would hash the trigrams of all texts to apply it.
     own_grams = Checkpoint(
         lookup(texts, routes, ["node"])
         .select("node", "pools", grams.alias("grams"))
         .withColumn("pool", F.explode("pools"))
-        .withColumn("gram", F.explode("grams"))
+        .withColumn("gram", F.explode_outer("grams"))
         .groupBy("pool", "gram")
         .agg(F.min("node").alias("node"), F.max("node").alias("last"), F.count("*").alias("count"))
         .where(F.col("node") == F.col("last"))
