@@ -24,3 +24,13 @@ def distinct_groups(frame: DataFrame, members: Column) -> DataFrame:
 def memberships(groups: DataFrame) -> DataFrame:
     """One row per group and member, with the group's other columns."""
     return groups.withColumn("member", F.explode("members")).drop("members")
+
+
+def unordered_hash(*columns: str) -> Column:
+    """An aggregate that hashes the values in some rows to 126 bits, whatever the order of the rows.
+
+    The hashes are summed in slices of 21 bits, which trillions of rows cannot overflow.
+    """
+    hashes = [F.xxhash64(F.lit(seed), *columns) for seed in range(2)]
+    sums = [F.sum(F.shiftright(value, shift).bitwiseAND(2**21 - 1)) for value in hashes for shift in (0, 21, 42)]
+    return F.array(*sums)

@@ -7,10 +7,10 @@ cannot matter and pair only the rest, in tiles. All counts are exact.
 so a few can stand for all. Long lists that overlap consist of a handful of such classes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.groups import memberships
+from reelmill.operators.groups import memberships, unordered_hash
 from reelmill.operators.joins import lookup, shuffle_join, tiled_join
 from reelmill.operators.ranking import top_per_group
 from reelmill.runtime.scratch import Checkpoint, Measured, materialize, measure
@@ -68,7 +68,8 @@ def _search_top_pairs(credits: DataFrame, k: int, slack: int) -> DataFrame:
     No member occurs in a group more often than its ``peak``, which bounds every pair of a member.
     """
     bound = F.sum(F.col("weight") * F.col("occurrences") * F.col("peak"))
-    bounds = credits.groupBy("member").agg(bound.alias("bound"), _twin_class("group", "occurrences"))
+    twin_class = unordered_hash("group", "occurrences")
+    bounds = credits.groupBy("member").agg(bound.alias("bound"), twin_class.alias("twin_class"))
     order = [F.desc("count"), "member_1", "member_2"]
 
     busiest = bounds.drop("twin_class").orderBy(F.desc("bound"), "member")
@@ -87,16 +88,6 @@ def _search_top_pairs(credits: DataFrame, k: int, slack: int) -> DataFrame:
         contenders = contenders.succeed(wider.select("member"))
 
 
-def _twin_class(*columns: str) -> Column:
-    """An aggregate, ``twin_class``, that hashes the values in a member's rows to 126 bits, whatever their order.
-
-    The hashes are summed in slices of 21 bits, which trillions of rows cannot overflow.
-    """
-    hashes = [F.xxhash64(F.lit(seed), *columns) for seed in range(2)]
-    sums = [F.sum(F.shiftright(value, shift).bitwiseAND(2**21 - 1)) for value in hashes for shift in (0, 21, 42)]
-    return F.array(*sums).alias("twin_class")
-
-
 def _contending_credits(credits: DataFrame, contenders: Measured) -> DataFrame:
     """One row per group and contender."""
     inside = lookup(credits, contenders, ["member"])
@@ -156,7 +147,7 @@ def top_partners(groups: DataFrame, k: int) -> DataFrame:
     classes = materialize(
         credits.groupBy("member")
         .agg(
-            _twin_class("group"),
+            unordered_hash("group").alias("twin_class"),
             F.count("*").alias("nb_groups"),
             F.sum("weight").alias("count"),
             F.max(F.struct("size", "group", "weight")).alias("largest"),

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmill.operators.groups import unordered_hash
 from reelmill.operators.joins import lookup, shuffle_join, tiled_join
 from reelmill.runtime.scratch import Checkpoint, materialize
 
@@ -14,12 +15,43 @@ def similar_sets(frame: DataFrame, key: str, item: str, min_shared: int, min_sim
 
     Two sets that overlap this much must share one of the rarest items of each. Only those items
     are joined on, so an item that occurs everywhere brings no candidates, yet counts in the
-    overlap. Sets stay rows throughout and may be of any size.
+    overlap. Equal sets are compared as one. Sets stay rows throughout and may be of any size.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must lie above 0 and at most at 1, not {min_similarity}")
     threshold = Fraction(str(min_similarity))
     entries = materialize(frame.select(F.col(key).alias("key"), F.col(item).alias("item")).dropna().distinct())
+    twins = _equal_sets(entries, min_shared)
+    leading = lookup(entries, twins, ["key"], "left").where(F.coalesce("leader", "key") == F.col("key"))
+    between = _similar_distinct_sets(leading.select("key", "item"), min_shared, threshold)
+    within = twins.frame.where(F.col("key") == F.col("leader")).select("leader", "leader", "size", F.lit(1.0))
+
+    pairs = between.union(within).withColumn("is_within", F.col("one") == F.col("other"))
+    if twins.rows:
+        pairs = _with_twins(_with_twins(pairs, "one", twins.frame), "other", twins.frame)
+    return pairs.where(~F.col("is_within") | (F.col("one") < F.col("other"))).select(
+        F.least("one", "other").alias("key_1"), F.greatest("one", "other").alias("key_2"), "nb_shared", "similarity"
+    )
+
+
+def _equal_sets(entries: DataFrame, min_size: int) -> Checkpoint:
+    """``key`` and ``size`` of the sets that have an equal, and their ``leader``: the smallest key among equals."""
+    sets = entries.groupBy("key").agg(F.count("*").alias("size"), unordered_hash("item").alias("hash"))
+    sets = materialize(sets.where(F.col("size") >= min_size))
+    classes = sets.groupBy("hash").agg(F.min("key").alias("leader"), F.count("*").alias("nb_sets"))
+    shared = Checkpoint(classes.where(F.col("nb_sets") > 1))
+    return shared.succeed(lookup(sets, shared, ["hash"]).select("key", "size", "leader"))
+
+
+def _with_twins(pairs: DataFrame, side: str, twins: DataFrame) -> DataFrame:
+    """The pairs, and a copy of each for every set that the one on its ``side`` leads."""
+    pairs = materialize(pairs)
+    followers = twins.where(F.col("key") != F.col("leader")).select(F.col("leader").alias(side), "key")
+    return pairs.unionByName(tiled_join(pairs, followers, side).drop(side).withColumnRenamed("key", side))
+
+
+def _similar_distinct_sets(entries: DataFrame, min_shared: int, threshold: Fraction) -> DataFrame:
+    """``one`` and ``other`` key of each similar pair, with ``nb_shared`` and ``similarity``."""
     frequencies = entries.groupBy("item").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
     entries = materialize(lookup(entries, Checkpoint(frequencies), ["item"], "left").fillna({"frequency": 1}))
     shareable = entries.where(F.col("frequency") > 1)
@@ -32,10 +64,7 @@ def similar_sets(frame: DataFrame, key: str, item: str, min_shared: int, min_sim
     in_either = F.col("smaller_size") + F.col("larger_size") - shared
     similar = (shared >= min_shared) & (shared * threshold.denominator >= in_either * threshold.numerator)
     return overlaps.where(similar).select(
-        F.least("smaller", "larger").alias("key_1"),
-        F.greatest("smaller", "larger").alias("key_2"),
-        shared,
-        (shared / in_either).alias("similarity"),
+        F.col("smaller").alias("one"), F.col("larger").alias("other"), shared, (shared / in_either).alias("similarity")
     )
 
 

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from reelmill.operators import similarity
 from reelmill.operators.similarity import similar_sets
 from reelmill.plans import collaborations
 from reelmill.queries import actors as queries
@@ -109,6 +110,26 @@ def test_similar_sets_equal_brute_force(spark, min_shared, min_similarity):
     )
 
 
+@pytest.mark.usefixtures("either_limits")
+def test_equal_sets_are_compared_as_one_and_still_paired_in_full(spark, monkeypatch):
+    kinds, count_shared, compared = [range(10), range(2, 12), range(20, 25), range(2)], similarity._count_shared, []
+    sets = {key: set(kinds[key % 4]) for key in range(60)} | {60: set(range(9))}
+    expected = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sets, 2)
+    ]
+
+    def counting(candidates, entries):
+        compared.append(candidates.count())
+        return count_shared(candidates, entries)
+
+    monkeypatch.setattr(similarity, "_count_shared", counting)
+    entries = frame(spark, "key int, item int", [(key, item) for key, items in sets.items() for item in items])
+    found = similar_sets(entries, "key", "item", 3, 0.5)
+    assert bag(found) == bag(row for row in expected if row[2] >= 3 and row[3] >= 0.5)
+    assert compared == [3]
+
+
 def test_actors_in_every_title_bring_no_candidates(spark):
     """Pairing up the 40,000 titles of the two stars would take many minutes."""
     casts = [["Star", "Diva", f"a{number}", f"b{number}"] for number in range(40_000)] + [["Star", "Diva", "a0"]]
