@@ -15,6 +15,9 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 _PLAN_COLUMNS = ("size", "source_size", "target", "copies")
 
+# A draw that brings a source this close to its target, as a share of the target, is accepted.
+_CLOSE_ENOUGH = 0.01
+
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Weighting:
     """The given weight for each listed source, and ``default`` for any other."""
@@ -43,6 +46,7 @@ def plan_mix(
     total: float | None = None,
     max_repeats: float = 3.0,
     seed: int = 0,
+    max_draws: int = 32,
 ) -> DataFrame:
     """Every row with its ``size``, its source's ``source_size`` and ``target``, and its number of ``copies``.
 
@@ -51,28 +55,36 @@ def plan_mix(
     sources by weight. At a rate of ``target / source_size`` a document gets ``floor(rate)`` copies, and
     one more with the probability of the fraction, drawn from a hash of its id and ``seed``.
 
+    Chance can leave a source of few documents far from its target. So a source that misses it by over 1% is
+    drawn again with the next seed, and the closest stands if all ``max_draws`` miss. This shifts the odds of
+    a document that is a large part of its source; with ``max_draws=1`` all documents are drawn independently.
+
     A null size is 0, and null is a source like any other. A source without tokens or without a positive
     weight gets no copies. Rows with equal ids, null included, draw alike. The four columns replace
     any of the same name.
     """
+    if max_draws < 1:
+        raise ValueError("max_draws must be at least 1.")
+    # A struct equals its like even when it holds a null.
+    key = F.struct("source").alias("key")
     sized = docs.select(
         whole_row(),
         as_column(source).alias("source"),
         F.greatest(as_column(size).cast("long"), F.lit(0)).alias("size"),
-        uniform_draw(seed, doc_id).alias("draw"),
+        F.xxhash64(doc_id).alias("id_hash"),
     )
-    totals = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    sizes = materialize(sized.drop("row"))
+    totals = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     sources = materialize(weighting(totals).withColumn("weight", F.greatest("weight", F.lit(0.0))))
 
     ceiling = float(max_repeats) * F.col("source_size")
     target = F.least(_fill_level(sources, ceiling, total) * F.col("weight"), ceiling)
     rate = F.least(F.zeroifnull(F.try_divide(target, "source_size")), F.lit(float(max_repeats)))
-    # A struct equals its like even when it holds a null.
-    key = F.struct("source").alias("key")
     rates = Checkpoint(sources.select(key, "source_size", target.alias("target"), rate.alias("rate")))
+    by_source = lookup(sizes.select("*", key), rates, ["key"]).groupBy(*rates.frame.columns)
+    rates = rates.succeed(by_source.agg(_accepted_draw(seed, max_draws).alias("draw")))
 
-    copies = F.floor("rate") + (F.col("draw") < F.col("rate") - F.floor("rate")).cast("long")
-    planned = lookup(sized.select("*", key), rates, ["key"]).withColumn("copies", copies)
+    planned = lookup(sized.select("*", key), rates, ["key"]).withColumn("copies", _copies(seed, F.col("draw")))
     row = F.col("row")
     for name in _PLAN_COLUMNS:
         row = row.withField(name, F.col(name))
@@ -84,6 +96,19 @@ def emit_copies(plan: DataFrame) -> DataFrame:
     return plan.where(F.col("copies") > 0).withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
 
 
+def _copies(seed: int, draw: Column) -> Column:
+    """The whole part of a document's ``rate``, and one more copy with the probability of the rest."""
+    whole = F.floor("rate")
+    return whole + (uniform_draw(seed, "id_hash", draw) < F.col("rate") - whole).cast("long")
+
+
+def _accepted_draw(seed: int, max_draws: int) -> Column:
+    """An aggregate over a source: the number of its first draw that is close enough, or else of its closest."""
+    taken = [F.sum(_copies(seed, F.lit(draw)) * F.col("size")) for draw in range(max_draws)]
+    misses = F.array(*[F.greatest(F.abs(size - F.col("target")), _CLOSE_ENOUGH * F.col("target")) for size in taken])
+    return (F.array_position(misses, F.array_min(misses)) - 1).cast("int")
+
+
 def _fill_level(sources: DataFrame, ceiling: Column, total: float | None) -> float:
     """The tokens per unit of weight at which the capped targets add up to ``total``, or all are capped.
 

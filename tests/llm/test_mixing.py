@@ -52,3 +52,19 @@ def test_copies_bring_each_source_near_its_target_and_depend_only_on_the_seed(sp
         return bag(plan_mix(frame, "words", cyclic_weights([1, 2, 3]), seed=seed).select("doc_id", "copies"))
 
     assert copies(docs.repartition(5), 0) == copies(docs, 0) != copies(docs, 1)
+
+
+def test_small_sources_are_drawn_again_while_large_ones_keep_their_first_draw(spark):
+    rows = [(number, f"s{number % 12}", 5 + (number * 37 % 41) ** 2) for number in range(480)]
+    large = spark.range(1000, 301_000).select("id", F.lit("large"), F.lit(1))
+    docs = table(spark, SIZES, rows).union(large)
+
+    def misses(**options):
+        plan = plan_mix(docs, "words", named_weights({"large": 40}, default=1), **options)
+        taken = F.sum(F.col("copies") * F.col("size"))
+        return dict(plan.groupBy("source").agg(F.abs(taken / F.max("target") - 1)).collect())
+
+    once, again = misses(max_draws=1), misses()
+    assert max(again.values()) < 0.05 and max(once.values()) > 0.2
+    assert all(again[source] <= once[source] for source in once)
+    assert again["large"] == once["large"] < 0.01
