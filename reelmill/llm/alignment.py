@@ -1,5 +1,7 @@
 """Deciding whether word sequences lie within a number of edits, and grouping those that do."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from reelmill.llm import arrays
@@ -7,7 +9,10 @@ from reelmill.llm.order_minhash import label_occurrences
 
 _WINDOW = 32
 _WORDS_AT_ONCE = 1 << 18
+_SEQUENCES_AT_ONCE = 256
 _BAG_SLOTS = 1 << 20
+_COARSE_SLOTS_PER_WORD = 4
+_EXACT_IN_FLOAT32 = 1 << 24
 _UNREACHED = -(1 << 40)
 
 
@@ -21,7 +26,8 @@ def within_edits(own: np.ndarray, others: list[np.ndarray], limits: np.ndarray)
 
     A banded alignment by diagonals (Ukkonen, 1985), for all pairs at once. ``reach`` is how far into ``own`` an
     alignment with so many edits gets on each diagonal. The band holds only the diagonals that these edits
-    can reach and from which the remaining ones can get to the end. Words must not be negative.
+    can reach and from which the remaining ones can get to the end. Many copies are settled before that by the
+    narrowest band, that of the first and the last diagonal. Words must not be negative.
     """
     lengths = np.array([len(other) for other in others])
     # Two different fillers stop every run of matches at the end of either sequence.
@@ -30,8 +36,8 @@ def within_edits(own: np.ndarray, others: list[np.ndarray], limits: np.ndarray)
     right = np.concatenate([part for other in others for part in (other, filler)])
     starts, goals = arrays.offsets_of(lengths + _WINDOW)[:-1], lengths - len(own)
 
-    is_within = np.zeros(len(others), bool)
-    pairs = np.flatnonzero(np.abs(goals) <= limits)
+    is_within = np.array([_edits_with_one_gap(own, other) for other in others]) <= limits
+    pairs = np.flatnonzero(~is_within & (np.abs(goals) <= limits))
     reach, low, high, edits = np.zeros((len(pairs), 1), np.int64), 0, 0, 0
     while len(pairs):
         diagonals = np.arange(low, high + 1)
@@ -66,15 +72,13 @@ def spanning_links(
     lengths = np.diff(offsets)
     limits = allowed_edits(lengths, similarity)
     needed = lengths - limits
-    window_ends = np.searchsorted(needed, lengths, side="right")
     sequences = np.split(words, offsets[1:-1])
     bags = np.split((label_occurrences(words, offsets) % np.uint64(_BAG_SLOTS)).astype(np.int32), offsets[1:-1])
     in_own_bag = np.zeros(_BAG_SLOTS, np.uint8)
 
     classes = labels.copy()
-    for own in np.flatnonzero(lengths):
-        window = slice(own + 1, window_ends[own])
-        candidates = own + 1 + np.flatnonzero((classes[window] != classes[own]) & (sides[window] != sides[own]))
+    for own, partners in _plausible_partners(bags, lengths, needed):
+        candidates = partners[(classes[partners] != classes[own]) & (sides[partners] != sides[own])]
         for part in arrays.slices(lengths[candidates], _WORDS_AT_ONCE):
             others = candidates[part]
             # Words that share a slot can only raise the count, so no similar pair is lost.
@@ -90,6 +94,41 @@ def spanning_links(
     return sorted({(int(new), int(old)) for new, old in zip(classes, labels, strict=True) if new != old})
 
 
+def _plausible_partners(
+    bags: list[np.ndarray], lengths: np.ndarray, needed: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each sequence with the later ones that may share their ``needed`` number of words with it.
+
+    The bags are folded into a few slots per word, so that one matrix product bounds the overlaps of a whole block
+    of sequences. Folding can only raise an overlap.
+    """
+    window_ends = np.searchsorted(needed, lengths, side="right")
+    first = np.count_nonzero(lengths == 0)
+    while first < len(lengths):
+        last = min(window_ends[first], first + min(_SEQUENCES_AT_ONCE, _WORDS_AT_ONCE // lengths[first] + 1))
+        window = slice(first + 1, window_ends[last - 1])
+        if len(others := np.arange(window.start, window.stop)):
+            nb_slots = min(_COARSE_SLOTS_PER_WORD * int(lengths[last - 1]), _BAG_SLOTS)
+            held = np.minimum(_slot_counts(bags[first:last], nb_slots), 1)
+            parts = arrays.slices(lengths[window], _WORDS_AT_ONCE)
+            shared = np.hstack([held @ _slot_counts(bags[window][part], nb_slots).T for part in parts])
+            for own, is_enough in enumerate(shared >= np.minimum(needed[window], _EXACT_IN_FLOAT32), first):
+                yield own, others[is_enough & (others > own)]
+        first = last
+
+
+def _slot_counts(bags: list[np.ndarray], nb_slots: int) -> np.ndarray:
+    return np.array([np.bincount(bag % nb_slots, minlength=nb_slots) for bag in bags], np.float32)
+
+
+def _edits_with_one_gap(left: np.ndarray, right: np.ndarray) -> int:
+    """The cost of the best alignment that has replacements and at most one gap. The distance is no larger."""
+    length = min(len(left), len(right))
+    before_gap, after_gap = left[:length] != right[:length], left[len(left) - length :] != right[len(right) - length :]
+    saved = np.cumsum(after_gap.view(np.int8) - before_gap.view(np.int8)).max(initial=0)
+    return abs(len(left) - len(right)) + np.count_nonzero(after_gap) - saved
+
+
 def _follow_matches(
     reach: np.ndarray, is_open: np.ndarray, left: np.ndarray, right: np.ndarray, shifts: np.ndarray
 ) -> None:
