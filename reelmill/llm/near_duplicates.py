@@ -104,11 +104,12 @@ def _duplicates(texts: DataFrame, similarity: float, sketch: OrderMinHash) -> Ch
 def _classify(texts: DataFrame, similarity: float, sketch: OrderMinHash) -> DataFrame:
     sketched = materialize(texts.select("node", sketch.describe("text").alias("about")).select("node", "about.*"))
     ids = Checkpoint(sketched.groupBy("node").agg(F.count("*").alias("nb_rows")), most_rows=F.max("nb_rows"))
-    if (ids.metrics["most_rows"] or 0) > 1:
-        texts = texts.distinct()
 
     copies = _shared_values(sketched, "digest")
     sketched = lookup(sketched, copies, ["digest"], "left")
+    if not copies.fits_broadcast():
+        # Each of the reads below would shuffle the sketches again.
+        sketched = materialize(sketched.drop("digest"))
     copy_links = sketched.select("leader", "node")
     distinct = sketched.where(F.coalesce("leader", "node") == F.col("node"))
 
@@ -116,6 +117,10 @@ def _classify(texts: DataFrame, similarity: float, sketch: OrderMinHash) -> Data
     entries = materialize(lookup(entries, _shared_values(entries, "bucket"), ["bucket"]))
     entries = entries.withColumn("label", F.col("node"))
 
+    # The corpus is joined just this once. Every later step fetches its texts from among the candidates.
+    texts = lookup(texts, Checkpoint(entries.select("node").distinct()), ["node"], "semi")
+    texts = materialize(texts.distinct() if (ids.metrics["most_rows"] or 0) > 1 else texts)
+
     early = label_components(copy_links.union(_align(texts, _seats_by_leader(entries), similarity)))
     members = _without_loners(texts, ids, _pool_mixed_buckets(relabel(entries, early)), similarity)
     late = label_components(_align(texts, _seats_for_all_meetings(members), similarity))

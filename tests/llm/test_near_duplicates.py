@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from reelmill.llm import near_duplicates
-from reelmill.llm.alignment import within_edits
+from reelmill.llm.alignment import spanning_links, within_edits
 from reelmill.llm.near_duplicates import BAND_WORDS, drop_near_duplicates, duplicate_classes
 from reelmill.llm.order_minhash import OrderMinHash, word_sequences
 from tests.conftest import LARGE_TABLE_LIMITS
@@ -69,6 +69,16 @@ def test_the_banded_alignment_agrees_with_the_full_table(own, others):
     assert list(found) == [edit_distance(own, other) <= limit for (other, _), limit in zip(others, limits, strict=True)]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text("abc", min_size=1, max_size=16), min_size=1, max_size=25))
+def test_screening_by_length_and_bag_loses_no_link(letters):
+    texts, numbers = sorted(map(" ".join, letters), key=len), np.arange(len(letters))
+    sequences = word_sequences(pa.array(texts))
+    links = spanning_links(sequences.values.to_numpy(), sequences.offsets.to_numpy(), numbers, numbers, 0.8)
+    assert links == sorted((own, number) for number, own, _ in brute_force_classes(texts) if own != number)
+
+
+@settings(deadline=None)
 @given(st.lists(st.text("aBé😀\0 \n\t", max_size=12), max_size=6))
 def test_words_hash_alike_only_if_they_are_alike(texts):
     hashes, words = word_sequences(pa.array(texts, pa.string())).to_pylist(), [text.lower().split() for text in texts]
@@ -110,6 +120,21 @@ def test_texts_that_only_share_a_passage_are_sifted_out_before_any_meet(spark, m
     assert max(pool_sizes) <= 42
 
 
+def test_only_texts_that_share_a_sketch_are_fetched_for_alignment(spark, monkeypatch):
+    writer, align, fetched = Writer(6), near_duplicates._align, []
+    words = [writer.words(60) for _ in range(50)]
+    words += [writer.edited(words[7], 2), words[8]]
+
+    def noting(texts, seats, similarity):
+        fetched.append(sorted(row.node for row in texts.collect()))
+        return align(texts, seats, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_align", noting)
+    classes = duplicate_classes(table(spark, TEXTS, enumerate(map(" ".join, words))))
+    assert bag(classes.where("doc_id != class_id")) == bag([(50, 7, 2), (51, 8, 2)])
+    assert fetched == [[7, 50], [7, 50]]
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     writer = Writer(3)
     fifty, other_fifty, book = writer.words(50), writer.words(50), writer.words(200_000)
