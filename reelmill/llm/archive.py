@@ -1,16 +1,20 @@
 """A content-addressed store for WARC records, from which every record comes back byte for byte."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.llm.warc import header_field, read_warc_files
+from reelmill.llm.warc import has_stated_digest, header_field, list_warc_files, parse_warc_files
 from reelmill.operators.joins import lookup, shuffle_join, tiled_join
+from reelmill.runtime.filesystem import HadoopPath
 from reelmill.runtime.scratch import Checkpoint
 
-_HEADERS = "file string, offset long, header binary, address string, damage string"
-_PAYLOADS = "address string, payload binary"
+_SCHEMAS = {
+    "headers": "file string, offset long, header binary, address string, damage string",
+    "payloads": "address string, payload binary",
+}
 
 
 @dataclass(frozen=True)
@@ -19,40 +23,54 @@ class Archive:
 
     ``payloads`` holds each distinct payload once, under its SHA-256 as its ``address``. ``headers`` holds the exact
     header bytes of every record, the address of its payload, and the ``file`` and ``offset`` that it came from.
+    Each ingest adds a folder to both, under a name that readers skip until it is complete.
     """
 
     spark: SparkSession
     folder: str
 
     def ingest(self, warc_folder: str) -> None:
-        """Fill a new archive from WARC files.
+        """Add the records of the WARC files that are new to the archive, and those of their payloads that are.
+
+        A file is known by its path. Its headers are published last, so an ingest that was stopped can
+        simply be repeated. Only one ingest may run at a time.
 
         Addresses are computed from the bytes, never taken from a header. The copy to keep is chosen among
         the headers, so a payload that a third of the records repeat is never gathered in one task.
         """
-        records = read_warc_files(self.spark, warc_folder).withColumn("address", _address_of_payload())
-        self._store("headers", records.select("file", "offset", "header", "address", "damage"))
+        batch = uuid.uuid4().hex
+        files = list_warc_files(self.spark, warc_folder)
+        records = parse_warc_files(self._new_to("headers", files, files.select("file")))
+        records = records.withColumn("address", _address_of_payload())
+        headers = self._stage("headers", batch, records.select("file", "offset", "header", "address", "damage"))
+        headers = headers.where(F.isnull("damage"))
 
         place = F.struct("file", "offset")
         repeated = Checkpoint(
-            self.headers()
-            .groupBy("address")
+            headers.groupBy("address")
             .agg(F.min(place).alias("first"), F.count("*").alias("nb_records"))
             .where(F.col("nb_records") > 1)
         )
         copies = lookup(records.where(F.isnull("damage")), repeated, ["address"], "left")
-        self._store("payloads", copies.where(F.coalesce("first", place) == place).select("address", "payload"))
+        payloads = copies.where(F.coalesce("first", place) == place).select("address", "payload")
+        self._stage("payloads", batch, self._new_to("payloads", payloads, headers.select("address")))
+        for name in ("payloads", "headers"):
+            self._path(f"{name}/_{batch}").move_to(self._path(f"{name}/{batch}"))
 
     def headers(self) -> DataFrame:
         """``file``, ``offset``, ``header`` and ``address`` of every record."""
-        return self._table("headers", _HEADERS).where(F.isnull("damage")).drop("damage")
+        return self._table("headers").where(F.isnull("damage")).drop("damage")
 
     def payloads(self) -> DataFrame:
-        return self._table("payloads", _PAYLOADS)
+        return self._table("payloads")
 
     def damaged_files(self) -> DataFrame:
         """Each ``file`` that could be read only up to an ``offset``, with its ``damage``."""
-        return self._table("headers", _HEADERS).where(F.isnotnull("damage")).select("file", "offset", "damage")
+        return self._table("headers").where(F.isnotnull("damage")).select("file", "offset", "damage")
+
+    def false_digests(self) -> DataFrame:
+        """``file``, ``offset`` and ``header`` of the records that arrived with another payload than they state."""
+        return self.records().where(~has_stated_digest()).drop("payload")
 
     def records(self) -> DataFrame:
         """The original records: ``file``, ``offset``, ``header`` and ``payload``.
@@ -91,11 +109,25 @@ class Archive:
         verified = F.when(_address_of_payload() == F.col("address"), F.col("payload")).otherwise(complaint)
         return tiled_join(headers, self.payloads(), "address").withColumn("payload", verified).drop("address")
 
-    def _store(self, name: str, table: DataFrame) -> None:
-        table.write.parquet(f"{self.folder}/{name}", compression="zstd")
-
-    def _table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+    def _new_to(self, name: str, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """The ``rows`` whose key the named table lacks. ``keys`` lists their keys, and is cheaper to read."""
+        if not self._path(name).exists():
+            return rows
+        stored = self._table(name).select(keys.columns).distinct()
+        known = Checkpoint(shuffle_join(keys.distinct(), stored, keys.columns, "semi"))
+        return lookup(rows, known, keys.columns, "anti")
+
+    def _stage(self, name: str, batch: str, rows: DataFrame) -> DataFrame:
+        """Write rows where readers of the named table do not see them yet, and read them back."""
+        folder = f"{self.folder}/{name}/_{batch}/rows"
+        rows.write.parquet(folder, compression="zstd")
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(folder)
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.folder}/{name}", recursiveFileLookup=True)
+
+    def _path(self, name: str) -> HadoopPath:
+        return HadoopPath(self.spark, f"{self.folder}/{name}")
 
 
 def _address_of_payload() -> Column:

@@ -14,7 +14,7 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.llm import arrays
@@ -59,7 +59,10 @@ class BinaryCoder:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The ``id``, ``vector`` and ``code`` of all ``rows``, stored in the scratch folder, and their ``coder``."""
+    """The ``id``, ``vector`` and ``code`` of all ``rows``, and their ``coder``.
+
+    A new index lies in the scratch folder. ``save`` it to search it in later jobs.
+    """
 
     rows: DataFrame
     coder: BinaryCoder
@@ -89,6 +92,18 @@ class VectorIndex:
         coder = BinaryCoder.fit(as_matrix(sample, width), bits, seed)
         return cls(materialize(usable.withColumn("code", coder.code("vector"))), coder)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """The index that ``save`` wrote."""
+        coder = spark.read.parquet(f"{folder}/coder").first()
+        return cls(spark.read.parquet(f"{folder}/rows"), BinaryCoder(np.array(coder.centre), np.array(coder.rotation)))
+
+    def save(self, folder: str) -> None:
+        """Write two Parquet tables into a new folder. The coder comes last, so half an index cannot be loaded."""
+        self.rows.write.parquet(f"{folder}/rows")
+        coder = pa.table({"centre": [self.coder.centre.tolist()], "rotation": [self.coder.rotation.tolist()]})
+        self.rows.sparkSession.createDataFrame(coder).write.parquet(f"{folder}/coder")
+
     def nearest(
         self,
         queries: DataFrame,

@@ -45,6 +45,16 @@ class QualityModel:
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """The model that ``save`` wrote."""
+        (stored,) = spark.read.parquet(folder).toArrow().to_struct_array()
+        return cls(stored["ratios"].values.to_numpy(), stored["weights"].values.to_numpy(), stored["bias"].as_py())
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model as one Parquet row into a new folder, so that later crawls are judged alike."""
+        spark.createDataFrame(pa.table({name: [value] for name, value in vars(self).items()})).write.parquet(folder)
+
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """From 0 to 1, and 0.5 or more on the good side. A null text scores as an empty one.
 

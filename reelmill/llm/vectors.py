@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from reelmill.llm import arrays
 from reelmill.llm.columns import as_column
+from reelmill.operators.joins import hot_key_test
 from reelmill.operators.ranking import first_per_group, top_per_group
-from reelmill.runtime.settings import Setting
+from reelmill.runtime.settings import HOT_KEY_ROWS, Setting
 
 # The most vector components in a shard, and in a block of queries, give or take the luck of hashing.
 TILE_COMPONENTS = Setting("spark.reelmill.llm.tileComponents", 2_000_000)
@@ -93,15 +94,16 @@ def search_in_tiles(queries: DataFrame, rows: DataFrame, search: ShardSearch, k:
     tile_rows = max(1, TILE_COMPONENTS.of(rows.sparkSession) // width)
     counts = {"block": nb_queries // tile_rows + 1, "shard": max(_MIN_SHARDS, nb_rows // tile_rows + 1)}
 
-    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+    def in_tiles(side: DataFrame, draw: Column, own: str, other: str) -> DataFrame:
         everywhere = F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
-        return side.select("*", F.pmod(F.hash("id"), counts[own]).alias(own), everywhere.alias(other))
+        return side.select("*", F.pmod(draw, counts[own]).alias(own), everywhere.alias(other))
 
     def search_tile(query_table: pa.Table, row_table: pa.Table) -> pa.Table:
         return _best_pairs(Block.of(query_table, width), Block.of(row_table, width), search, score_type)
 
-    blocks = in_tiles(first_per_group(queries, ["id"], ["vector"]), "block", "shard").groupBy("shard", "block")
-    shards = in_tiles(rows, "shard", "block").groupBy("shard", "block")
+    asked = first_per_group(queries, ["id"], ["vector"])
+    blocks = in_tiles(asked, F.hash("id"), "block", "shard").groupBy("shard", "block")
+    shards = in_tiles(rows, _shard_draw(rows, nb_rows), "shard", "block").groupBy("shard", "block")
     found = blocks.cogroup(shards).applyInArrow(search_tile, f"query_id long, vec_id long, score {score_type}")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", "rank", "vec_id", "score")
@@ -129,6 +131,14 @@ def pair_products(left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, ri
     return np.concatenate([(a * b).sum(axis=1) for a, b in gathered_pairs(left, right, left_rows, right_rows)])
 
 
+def _shard_draw(rows: DataFrame, nb_rows: int) -> Column:
+    """A hash of the id. The rows of a hot id, which may be equal in everything, go by where they were read."""
+    is_hot = hot_key_test(rows, ["id"]) if nb_rows >= HOT_KEY_ROWS.of(rows.sparkSession) else None
+    if is_hot is None:
+        return F.hash("id")
+    return F.when(is_hot, F.hash("id", "vector", F.spark_partition_id())).otherwise(F.hash("id"))
+
+
 def _best_pairs(queries: Block, shard: Block, search: ShardSearch, score_type: str) -> pa.Table:
     score = pa.int64() if score_type == "long" else pa.float64()
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": score})

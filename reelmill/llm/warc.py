@@ -33,6 +33,10 @@ _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})[ \t]*\r?$", re.
 _HOLDS_HTTP = re.compile(rb"^content-type:[ \t]*application/http", re.IGNORECASE | re.MULTILINE)
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 
+# The digits in which Spark writes a number to base 32, and those of RFC 4648, which crawlers use.
+_RADIX_32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE32_DIGITS = "abcdefghijklmnopqrstuvwxyz234567"
+
 _BATCH_BYTES = 8 << 20
 _STORED_RECORDS = pa.schema(
     {"file": pa.string(), "offset": pa.int64(), "header": pa.binary(), "payload": pa.binary(), "damage": pa.string()}
@@ -101,6 +105,20 @@ def header_field(name: str, header: Column | str = "header") -> Column:
     return F.nullif(F.trim(F.regexp_extract(fields, rf"(?i)\n{re.escape(name)}:[ \t]*([^\r\n]*)", 1)), F.lit(""))
 
 
+def has_stated_digest() -> Column:
+    """Whether ``payload`` has the MD5, SHA-1 or SHA-256, in hex or base 32, that ``header`` states.
+
+    Null where none of these is stated, and for a revisit or a segment, whose digest is of bytes held elsewhere.
+    """
+    stated = F.lower(header_field("WARC-Payload-Digest"))
+    algorithm = F.replace(F.substring_index(stated, ":", 1), F.lit("-"))
+    value = F.btrim(F.substring_index(stated, ":", -1), F.lit("= "))
+    digests = {"md5": F.md5("payload"), "sha1": F.sha1("payload"), "sha256": F.sha2("payload", 256)}
+    actual = F.coalesce(*[F.when(algorithm == name, digest) for name, digest in digests.items()])
+    is_whole = ~header_field("WARC-Type").eqNullSafe("revisit") & F.isnull(header_field("WARC-Segment-Number"))
+    return F.when(is_whole, F.exists(F.array(actual), lambda digest: value.isin(digest, _base32(digest))))
+
+
 def record_bytes() -> Column:
     """The whole record, as it stands in an uncompressed file."""
     return F.concat("header", "payload", F.lit(_BLANK_LINE))
@@ -126,7 +144,18 @@ def write_warc_files(records: DataFrame, folder: str, *, records_per_file: int =
 
 
 def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all ``.warc`` and ``.warc.gz`` files, with their ``file`` and uncompressed ``offset``.
+    """The records of all WARC files in a folder, as ``parse_warc_files`` gives them."""
+    return parse_warc_files(list_warc_files(spark, folder))
+
+
+def list_warc_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``.warc`` and ``.warc.gz`` ``file`` at any depth, and its ``content``, which is read only if used."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
+    return files.select(F.col("path").alias("file"), "content")
+
+
+def parse_warc_files(files: DataFrame) -> DataFrame:
+    """The records of listed files, with their ``file`` and uncompressed ``offset``.
 
     A task holds one file, of up to 2 GB, and unpacks it record by record. Where a file is cut off or
     corrupt, its last row has no header and says why in ``damage``, which is null in all other rows.
@@ -135,7 +164,7 @@ def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"], strict=True):
+            for path, content in zip(batch["file"], batch["content"], strict=True):
                 for row in _records_of_file(path.as_py(), content.as_py()):
                     rows.append(row)
                     size += len(row.get("header", b"")) + len(row.get("payload", b""))
@@ -144,8 +173,15 @@ def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _STORED_RECORDS)
 
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return files.select("path", "content").mapInArrow(parse, from_arrow_schema(_STORED_RECORDS))
+    return files.mapInArrow(parse, from_arrow_schema(_STORED_RECORDS))
+
+
+def _base32(hex_digits: Column) -> Column:
+    """In lower case and without padding. Ten hex digits make eight of base 32."""
+    groups = F.regexp_extract_all(hex_digits, F.lit(".{1,10}"), 0)
+    digits = F.array_join(F.transform(groups, lambda group: F.lpad(F.conv(F.rpad(group, 10, "0"), 16, 32), 8, "0")), "")
+    nb_digits = F.ceil(F.length(hex_digits) * 4 / 5).cast("int")
+    return F.translate(F.left(digits, nb_digits), _RADIX_32_DIGITS, _BASE32_DIGITS)
 
 
 def _head(first_line: str, fields: dict[str, Column]) -> Column:

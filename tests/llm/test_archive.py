@@ -1,3 +1,4 @@
+import base64
 import gzip
 import hashlib
 import zlib
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmill.llm import warc
 from reelmill.llm.archive import Archive
+from reelmill.runtime.filesystem import HadoopPath
 from tests.llm.support import table, with_clashing_columns
 from tests.support import bag
 
@@ -62,6 +64,39 @@ def test_files_come_back_byte_for_byte_and_each_payload_is_stored_once(spark, tm
     assert bag(resolved) == {("<d>", BINARY): 10, ("<e>", b""): 10}
 
 
+def test_a_later_crawl_adds_only_what_is_new_even_after_a_stop(spark, tmp_path, monkeypatch):
+    archive = archive_of(spark, tmp_path, {"first crawl.warc": b"".join(FOREIGN)})
+    later = [capture(b"f", BINARY), capture(b"g", b"new"), capture(b"h", b"new")]
+    (tmp_path / "in/later.warc").write_bytes(b"".join(later))
+
+    moves = iter([HadoopPath.move_to])
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(HadoopPath, "move_to", lambda *paths: next(moves)(*paths))
+        archive.ingest(str(tmp_path / "in"))
+    assert archive.headers().count() == len(FOREIGN)
+
+    archive.ingest(str(tmp_path / "in"))
+    assert bag(archive.records().select(warc.record_bytes())) == bag((content,) for content in FOREIGN + later)
+    assert archive.payloads().count() == 5
+
+
+def test_records_that_state_another_payload_are_reported(spark, tmp_path):
+    def stating(record_id, digest, payload=BINARY, kind=b"response"):
+        return capture(record_id, payload, kind, b"WARC-Payload-Digest: %s\r\n" % digest)
+
+    digests = [
+        b"%s:%s" % (label, spell(hashlib.new(name, BINARY).digest()))
+        for label, name in ((b"md5", "md5"), (b"sha1", "sha1"), (b"SHA-256", "sha256"))
+        for spell in (base64.b16encode, base64.b32encode)
+    ]
+    # These payloads are altered on purpose.
+    altered = [stating(b"altered", digest, BINARY[1:]) for digest in digests]
+    unverifiable = [stating(b"revisit", digests[0], b"", b"revisit"), stating(b"unknown", b"other:00"), *FOREIGN]
+    records = [stating(b"sound", digest) for digest in digests] + altered + unverifiable
+    reported = archive_of(spark, tmp_path, {"a.warc": b"".join(records)}).false_digests()
+    assert bag(reported.select(warc.header_field("WARC-Record-ID"))) == {("<altered>",): len(digests)}
+
+
 def test_a_damaged_file_keeps_its_good_records_and_is_reported(spark, tmp_path):
     # These files are corrupted on purpose.
     files = {

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from reelmill.llm.quality import dual_coordinate_descent, fit_quality_model, keep_good_documents
+from reelmill.llm.quality import QualityModel, dual_coordinate_descent, fit_quality_model, keep_good_documents
 from reelmill.llm.queries import quality_scores
 from tests.llm.support import Writer, table, with_clashing_columns, write_corpus
 from tests.support import bag, read_rows
@@ -46,6 +46,13 @@ def test_unseen_texts_are_told_apart_even_from_a_small_sample(spark):
     assert whole > max(spoiled, 0.5)
 
 
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path):
+    model = fit_quality_model(table(spark, EXAMPLES, examples(5, 50)))
+    model.save(spark, str(tmp_path / "model"))
+    texts = [text for text, _ in examples(6, 10)] + [None]
+    assert scores(spark, QualityModel.load(spark, str(tmp_path / "model")), texts) == scores(spark, model, texts)
+
+
 @pytest.mark.parametrize(("rows", "side"), [([], 0), ([("fine", 1)], 1), ([("poor", 0)] * 3, -1)])
 def test_without_two_classes_all_texts_fall_on_one_side(spark, rows, side):
     model = fit_quality_model(table(spark, EXAMPLES, rows))

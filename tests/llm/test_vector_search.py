@@ -7,7 +7,8 @@ from reelmill.llm import exact_search
 from reelmill.llm.exact_search import SegmentSearch, exact_top_k, quantize, segment_pyramid
 from reelmill.llm.multi_index import BinaryCoder, SubstringTables, VectorIndex
 from reelmill.llm.queries import approximate_neighbours
-from reelmill.llm.vectors import TILE_COMPONENTS, Block
+from reelmill.llm.vectors import TILE_COMPONENTS, Block, search_in_tiles
+from reelmill.runtime.settings import HOT_KEY_ROWS
 from tests.llm.support import table, with_clashing_columns
 from tests.support import bag, read_rows, session_settings
 
@@ -133,3 +134,26 @@ def test_with_few_rows_all_are_found_and_unusable_ones_take_no_part(spark):
     found = VectorIndex.build(frame).nearest(frame.where("vec_id IN (0, 6, 902)"), 9)
     assert bag(found) == bag([(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 3, 1.0), (0, 4, 5, 0.0), (0, 5, 4, -1.0)])
     assert {row.vec_id for row in VectorIndex.build(frame).nearest(frame.limit(1), 9, radius=0).collect()} == {2, 3}
+
+
+def test_an_id_that_holds_a_third_of_the_rows_is_spread_over_the_shards(spark):
+    ids = spark.range(1800, numPartitions=24).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    rows = ids.selectExpr("id", "array(pmod(id, 1000), 1L) AS vector")
+
+    def search(shard):
+        if np.count_nonzero(shard.ids == -1) > 300:
+            raise ValueError("One shard holds most rows of the hot id.")
+        return SegmentSearch(shard, 4, "inner_product").search
+
+    with session_settings(spark, {HOT_KEY_ROWS.key: 100}):
+        found = search_in_tiles(rows.where("id = 1"), rows, search, 4, "long")
+        assert bag(found) == bag(brute_force([(1, [1, 1])], rows.collect(), 4, inner_product))
+
+
+def test_a_saved_index_finds_the_same_neighbours(spark, tmp_path):
+    rows = table(spark, DOUBLES, list(enumerate(clustered(200, 16, seed=9).tolist())))
+    index, queries = VectorIndex.build(rows), rows.where("vec_id < 5")
+    index.save(str(tmp_path / "index"))
+    loaded = VectorIndex.load(spark, str(tmp_path / "index"))
+    assert np.array_equal(loaded.coder.rotation, index.coder.rotation)
+    assert bag(loaded.nearest(queries, 3)) == bag(index.nearest(queries, 3))
