@@ -1,13 +1,20 @@
 """Communities by label propagation (Raghavan, Albert and Kumara, 2007), and how tight they are."""
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.graph.incidence import Incidence, cached_incidence
-from reelmill.operators.groups import memberships
-from reelmill.operators.joins import lookup, shuffle_join
+from reelmill.operators.graph.blocks import GroupBlock, MemberBlock, Network, cached_network
+from reelmill.operators.joins import lookup
+from reelmill.operators.parcels import Inbox, Output, at_blocks, deal, pair_totals, run_starts, to_parcels, totals
 from reelmill.operators.ranking import first_per_group, number_rows
-from reelmill.runtime.scratch import Checkpoint, materialize
+from reelmill.runtime.scratch import Checkpoint, Measured, materialize
+
+NO_LABEL = -1
 
 # A full tie is worth this many votes. Whole numbers add up alike in any order.
 _TIE = 100
@@ -23,8 +30,21 @@ _MIN_MERGE_VOTES = 3 * _TIE
 _MIN_MERGE_SHARE = 0.1
 
 
+@dataclass(frozen=True)
+class _Electorate(Network):
+    """A network with the parcels of ``votes`` that a tie of each slot is worth."""
+
+    votes: DataFrame
+
+
 def find_communities(groups: DataFrame) -> DataFrame:
-    """Every ``member`` with the number that is its community's ``label``.
+    """Every ``member`` with the number that is its community's ``label``."""
+    with cached_network(groups) as network:
+        return labelled_members(network, community_labels(network)).select("member", "label")
+
+
+def community_labels(network: Network) -> DataFrame:
+    """The parcels of each member block's ``labels``.
 
     In each sweep, members take the label with the most votes among their groups, groups take that among
     their members, and closely tied labels merge. The sweeps go on until one changes nothing.
@@ -35,85 +55,199 @@ def find_communities(groups: DataFrame) -> DataFrame:
     A one-time member would only echo their group, so they vote just once, at the end. A star shares a fixed
     number of votes among all their groups, and so cannot flood unrelated communities.
     """
-    credits = memberships(groups).select("group", F.xxhash64("member").alias("member"))
-    returning = Checkpoint(credits.groupBy("member").count().where(F.col("count") > 1), mean=F.avg("count"))
-    fullness = F.least(_BUSY_FACTOR * F.lit(returning.metrics["mean"]) / F.col("count"), F.lit(1))
-    ties = lookup(credits, returning, ["member"]).select("group", "member", F.ceil(_TIE * fullness).alias("votes"))
-    ties = materialize(ties)
-
-    labels = Checkpoint(_own_labels(groups, ties))
-    with cached_incidence(ties) as incidence:
-        while labels.metrics.get("changed") != 0:
-            labels = _sweep(incidence, labels)
-
-    votes = (
-        memberships(shuffle_join(groups, labels.frame, ["group"]))
-        .groupBy("member", "label")
-        .agg(F.sum(F.col("weight") * F.col("votes")).alias("votes"))
+    nb_returning, nb_ties = network.member_totals(
+        lambda block: (np.sum(block.nb_groups > 1), block.nb_groups[block.nb_groups > 1].sum())
     )
-    return first_per_group(votes, ["member"], [F.desc("votes"), "label"]).select("member", "label")
-
-
-def community_ties(credits: DataFrame) -> DataFrame:
-    """Per ``label`` of labelled memberships: its members' total ``strength`` and the part ``inside``."""
-    present, weight = F.col("count"), F.col("weight")
-    return (
-        credits.groupBy("group", "size", "weight", "label")
-        .count()
-        .groupBy("label")
-        .agg(
-            F.sum(weight * present).alias("presence"),
-            F.sum(weight * present * (F.col("size") - 1)).alias("strength"),
-            F.sum(weight * present * (present - 1)).alias("inside"),
-        )
+
+    def send_votes(block: MemberBlock, _: Inbox) -> Output:
+        fullness = np.minimum(_BUSY_FACTOR * (nb_ties / max(nb_returning, 1)) / block.nb_groups, 1)
+        return block.send("votes", (np.ceil(_TIE * fullness) * (block.nb_groups > 1)).astype(np.int16)[block.members])
+
+    electorate = _Electorate(**vars(network), votes=materialize(network.members.apply(send_votes)))
+    labels = Checkpoint(_own_labels(electorate))
+    while labels.metrics.get("changed") != 0:
+        labels = _sweep(electorate, labels)
+
+    def offer(block: GroupBlock, inbox: Inbox) -> Output:
+        present, votes = _in_order(*inbox["present"])
+        ballots = pair_totals(block.slots, present[block.groups], (block.weights * votes)[block.groups])
+        return block.send_lists("heard", *ballots)
+
+    heard = network.groups.apply(offer, to_parcels(labels.frame.select("block", "group", "label", "votes"), "present"))
+    return materialize(
+        network.members.apply(lambda block, inbox: [block.keep("labels", _choose(block, *inbox["heard"]))], heard)
     )
 
 
-def _own_labels(groups: DataFrame, ties: DataFrame) -> DataFrame:
+def given_labels(network: Network, communities: DataFrame) -> DataFrame:
+    """``community_labels`` from a table of ``member`` and ``label``. Those missing from it have ``NO_LABEL``."""
+    numbers = Checkpoint(communities.select("label").distinct().withColumn("number", F.monotonically_increasing_id()))
+    rows = lookup(communities.dropna(subset="member"), numbers, ["label"]).select("member", "number")
+
+    def place(block: MemberBlock, inbox: Inbox) -> Output:
+        (names,) = inbox["names"]
+        members, labels = inbox["given"] or (names[:0], np.zeros(0, int))
+        yield block.keep("labels", np.append(labels, NO_LABEL)[pc.index_in(names, members).fill_null(-1).to_numpy()])
+
+    return materialize(network.members.apply(place, network.to_members(rows, "given"), network.names))
+
+
+def labelled_members(network: Network, labels: DataFrame) -> DataFrame:
+    """Each labelled ``member``'s ``label``, the weight of their groups as ``activity``, ``block`` and ``index``."""
+
+    def rows(block: MemberBlock, inbox: Inbox) -> Output:
+        (own,) = inbox["labels"]
+        index = np.flatnonzero(own != NO_LABEL)
+        figures = {"label": own[index], "activity": block.presence[index], "block": np.full(len(index), block.number)}
+        yield {"member": inbox["names"][0].take(index), **figures, "index": index}
+
+    return network.member_rows(rows, labels, columns="label long, activity long, block int, index int")
+
+
+def community_ties(network: Network, labels: DataFrame) -> DataFrame:
+    """Per ``label``: its members' total ``presence`` and ``strength``, and the part of that ``inside``."""
+    count, columns = network.members.count, ("label", "presence", "strength", "inside")
+
+    def by_label(keys: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
+        distinct, places = np.unique(keys, return_inverse=True)
+        return [distinct, *[totals(places, figure, len(distinct)) for figure in figures]]
+
+    def of_groups(block: GroupBlock, inbox: Inbox) -> Output:
+        own = inbox["labels"][0][block.slots]
+        known = own != NO_LABEL
+        groups, own, present = pair_totals(block.groups[known], own[known], np.ones(known.sum(), int))
+        presence = block.weights[groups] * present
+        sums = by_label(own, presence, presence * (block.sizes[groups] - 1), presence * (present - 1))
+        return deal("sums", sums[0] % count, block.number, *sums)
+
+    def summed(_: int, inbox: Inbox) -> Output:
+        yield dict(zip(columns, by_label(*inbox["sums"]), strict=True))
+
+    told = network.members.apply(lambda block, inbox: block.send("labels", inbox["labels"][0][block.members]), labels)
+    sums = network.groups.apply(of_groups, told).repartitionById(count, "block")
+    return at_blocks(sums, summed, ", ".join(f"{name} long" for name in columns))
+
+
+def _own_labels(network: _Electorate) -> DataFrame:
     """A label for each group that depends on content alone. The best tied groups come first and win draws."""
-    strengths = ties.groupBy("group").agg(F.sum("votes").alias("strength"))
-    known = shuffle_join(groups.select("group", F.xxhash64("members").alias("hash")), strengths, ["group"], "left")
-    return number_rows(known, [], [F.desc("strength"), "hash"]).select("group", F.col("position").alias("label"))
 
+    def strengths(block: GroupBlock, inbox: Inbox) -> Output:
+        strength = block.to_groups(inbox["votes"][0].astype(int))
+        yield {**_addresses(block.number, len(strength)), "strength": strength, "hash": block.hashes}
 
-def _sweep(incidence: Incidence, labels: Checkpoint) -> Checkpoint:
-    """Each group's next ``label`` with its ``votes``, and how many ``changed``. ``labels`` is discarded."""
-    present = labels.frame.select("group", "label")
-    # A member may be in a third of all groups, so their votes are summed and cut to the best before each shuffle.
-    heard = incidence.with_group_values(present).groupBy("member", "label").agg(F.sum("votes").alias("votes"))
-    of_members = first_per_group(heard, ["member"], [F.desc("votes"), "label"]).drop("votes")
+    known = network.groups.apply(strengths, network.votes, schema="block int, group int, strength long, hash long")
+    numbered = number_rows(known, [], [F.desc("strength"), "hash"])
+    return numbered.select("block", "group", F.col("position").alias("label"))
 
-    own_vote = present.withColumns({"votes": F.lit(0), "inertia": F.lit(_INERTIA)})
-    cast = incidence.with_member_values(of_members).select("group", "label", "votes", F.lit(0).alias("inertia"))
-    best_first = Window.partitionBy("group").orderBy(F.desc(F.col("votes") + F.col("inertia")), "label")
+
+def _sweep(network: _Electorate, labels: Checkpoint) -> Checkpoint:
+    """The next ``label`` and ``votes`` of each ``group`` in a ``block``, and how many ``changed``.
+
+    ``labels`` is discarded.
+    """
+    count = network.groups.count
+    present = to_parcels(labels.frame.select("block", "group", "label"), "present")
+    heard = network.groups.apply(_offer_labels, present, network.votes)
+    chosen = network.members.apply(_answer_offers, heard)
+    tallied = network.groups.apply(partial(_tally, count=count), chosen, present, network.votes)
+    schema = "block int, group int, label long, other long, votes long, step long"
     tallies = Checkpoint(
-        cast.unionByName(own_vote)
-        .repartition("group")
-        .groupBy("group", "label")
-        .agg(F.sum("votes").alias("votes"), F.max("inertia").alias("inertia"))
-        .withColumn("winner", F.first("label").over(best_first))
-        .withColumn("before", F.max_by("label", "inertia").over(Window.partitionBy("group")))
+        at_blocks(tallied.repartitionById(count, "block"), _sum_ends, schema),
+        nb_volumes=F.count_if(F.col("label") == F.col("other")),
     )
 
-    # Every tie counts for its member's label and for its group's, which are mostly the same.
-    ends = tallies.frame.select("label", "winner", "votes").union(tallies.frame.select("winner", "label", "votes"))
-    volumes = Checkpoint(ends.groupBy("label").agg(F.sum("votes").alias("volume")))
-    mergers = volumes.succeed(_mergers(ends.toDF("label", "other", "votes"), volumes))
-    winners = lookup(tallies.frame.where(F.col("label") == F.col("winner")), mergers, ["label"], "left")
+    ends, nb_volumes = tallies.frame.select("label", "other", "votes"), tallies.metrics["nb_volumes"]
+    volumes = ends.where(F.col("label") == F.col("other")).select("label", F.col("votes").alias("volume"))
+    between = ends.where(F.col("label") != F.col("other"))
+    between = between.union(between.select("other", "label", "votes"))
+    volume_bytes = tallies.size_bytes * nb_volumes // max(tallies.rows, 1)
+    mergers = Checkpoint(_mergers(between, Measured(volumes, nb_volumes, volume_bytes)))
+    winners = lookup(tallies.frame.where(F.isnull("other")), mergers, ["label"], "left")
+    label = F.coalesce("larger", "label")
+    has_changed = label != F.col("label") - F.col("step")
     labels = labels.succeed(
-        winners.select("group", F.coalesce("larger", "label").alias("label"), "votes", "before"),
-        changed=F.count_if(F.col("label") != F.col("before")),
+        winners.select("block", "group", label.alias("label"), "votes", has_changed.alias("has_changed")),
+        changed=F.count_if("has_changed"),
     )
     tallies.discard()
     mergers.discard()
     return labels
 
 
-def _mergers(ends: DataFrame, volumes: Checkpoint) -> DataFrame:
+def _addresses(number: int, nb_groups: int) -> dict:
+    return {"block": np.full(nb_groups, number), "group": np.arange(nb_groups)}
+
+
+def _in_order(groups: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    order = np.argsort(groups)
+    return [column[order] for column in columns]
+
+
+def _winners(voters: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """For each of the sorted ``voters``, the first of their rows with the most votes."""
+    best = np.flatnonzero(votes == totals(voters, votes, voters.max(initial=0) + 1, np.maximum)[voters])
+    return best[run_starts(voters[best])]
+
+
+def _choose(block: MemberBlock, counts: np.ndarray, labels: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """Each member's label with the most votes, given ``counts`` labels per slot; 0 if they heard none."""
+    members, labels, votes = pair_totals(np.repeat(block.members, counts), labels, votes)
+    best = _winners(members, votes)
+    return totals(members[best], labels[best], len(block.presence))
+
+
+def _offer_labels(block: GroupBlock, inbox: Inbox) -> Output:
+    """All ties of a member are worth the same, so it is enough to count them."""
+    (present,), votes = _in_order(*inbox["present"]), inbox["votes"][0][block.slots]
+    ties = np.flatnonzero(votes)
+    return block.send_lists("heard", *pair_totals(block.slots[ties], present[block.groups[ties]], np.ones_like(ties)))
+
+
+def _answer_offers(block: MemberBlock, inbox: Inbox) -> Output:
+    """A choice goes back as its difference from the slot's largest offer, which is mostly zero."""
+    counts, labels, votes = inbox["heard"]
+    offered = totals(np.repeat(np.arange(len(counts)), counts), labels, len(counts), np.maximum)
+    return block.send("chosen", _choose(block, counts, labels, votes)[block.members] ^ offered)
+
+
+def _tally(block: GroupBlock, inbox: Inbox, count: int) -> Output:
+    """Each group's winner, and the votes between two labels. A label paired with itself stands for its volume."""
+    (present,), votes = _in_order(*inbox["present"]), inbox["votes"][0][block.slots]
+    chosen = (inbox["chosen"][0] ^ block.to_slots(present, np.maximum))[block.slots]
+    ties = np.flatnonzero(votes)
+    groups, labels, votes = pair_totals(
+        np.append(block.groups[ties], np.arange(len(present))),
+        np.append(chosen[ties], present),
+        np.append(votes[ties], np.zeros_like(present)),
+    )
+    best = _winners(groups, votes + _INERTIA * (labels == present[groups]))
+    yield block.keep("winners", labels[best], votes[best], labels[best] - present)
+
+    # Every tie counts for its member's label and for its group's, which are mostly the same.
+    winners = labels[best][groups]
+    crossing = labels != winners
+    ends = pair_totals(
+        np.concatenate([labels, winners, np.minimum(labels, winners)[crossing]]),
+        np.concatenate([np.zeros(2 * len(labels), int), np.abs(labels - winners)[crossing]]),
+        np.concatenate([votes, votes, votes[crossing]]),
+    )
+    yield from deal("ends", ends[0] % count, block.number, *ends)
+
+
+def _sum_ends(number: int, inbox: Inbox) -> Output:
+    """The winners as rows, and the votes between a ``label`` and an ``other`` that are enough for a merger."""
+    labels, votes, steps = inbox["winners"]
+    yield {**_addresses(number, len(labels)), "label": labels, "votes": votes, "step": steps}
+    if "ends" in inbox:
+        labels, gaps, votes = pair_totals(*inbox["ends"])
+        enough = votes >= _MIN_MERGE_VOTES
+        yield {"label": labels[enough], "other": (labels + gaps)[enough], "votes": votes[enough]}
+
+
+def _mergers(between: DataFrame, volumes: Measured) -> DataFrame:
     """The labels that give way to a ``larger`` one. Voting alone can leave a community split in halves."""
     votes = F.col("votes")
-    between = ends.where(F.col("label") != F.col("other")).groupBy("label", "other").agg(F.sum(votes).alias("votes"))
-    close = lookup(between.where(votes >= _MIN_MERGE_VOTES), volumes, ["label"])
+    close = lookup(between, volumes, ["label"])
     close = close.where(votes >= _MIN_MERGE_SHARE * F.col("volume"))
     is_larger = F.struct("other_volume", "other") > F.struct("volume", "label")
     offers = lookup(close, volumes.renamed("other", "other_volume"), ["other"]).where(is_larger)

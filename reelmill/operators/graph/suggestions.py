@@ -3,12 +3,16 @@
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from reelmill.operators.graph.communities import community_ties
+from reelmill.operators.graph.blocks import GroupBlock, MemberBlock, Network, cached_network
+from reelmill.operators.graph.communities import NO_LABEL, community_ties, given_labels, labelled_members
 from reelmill.operators.groups import memberships
 from reelmill.operators.joins import lookup, shuffle_join
+from reelmill.operators.parcels import Inbox, Output, to_parcels, totals
 from reelmill.operators.ranking import number_rows, top_per_group
 from reelmill.runtime.scratch import Checkpoint, Measured, materialize, measure
 
@@ -20,6 +24,12 @@ _WIDENING = 16
 
 
 def suggest_partners(groups: DataFrame, communities: Measured, k: int) -> DataFrame:
+    """``likeliest_strangers`` for a groups table, and a table of each ``member``'s community ``label``."""
+    with cached_network(groups) as network:
+        return likeliest_strangers(network, given_labels(network, communities.frame), k)
+
+
+def likeliest_strangers(network: Network, labels: DataFrame, k: int) -> DataFrame:
     """Each ``member``'s ``k`` likeliest partners among all they never met, with ``score`` and ``rank``.
 
     In the model, a member's next partner comes from their own community as often as that
@@ -29,46 +39,154 @@ def suggest_partners(groups: DataFrame, communities: Measured, k: int) -> DataFr
     All members of a pool thus rank it alike, and the best suggestions are exactly the first
     strangers in two rankings. No pairs of members, or of their partners, are ever listed.
     """
-    credits = materialize(lookup(memberships(groups), communities, ["member"]))
-    activities = credits.groupBy("member", "label").agg(F.sum("weight").alias("activity"))
-    members = Checkpoint(activities, total=F.sum("activity"), most=F.max("activity"))
+    members = Checkpoint(labelled_members(network, labels), total=F.sum("activity"), most=F.max("activity"))
     cohesion = (F.col("inside") + 1) / (F.col("strength") + 2)
-    rates = Checkpoint(
-        community_ties(credits).select(
-            "label",
-            (cohesion / F.col("presence")).alias("community_rate"),
-            ((1 - cohesion) / F.lit(members.metrics["total"])).alias("network_rate"),
-        )
+    rates = community_ties(network, labels).select(
+        "label",
+        (cohesion / F.col("presence")).alias("community_rate"),
+        ((1 - cohesion) / F.lit(members.metrics["total"])).alias("network_rate"),
+    )
+
+    # The network matters only to those whose last suggestion its busiest member could rival.
+    last_score = F.get("peers", k - 1)["activity"] * (F.col("community_rate") + F.col("network_rate"))
+    is_rivalled = F.zeroifnull(last_score) <= F.lit(members.metrics["most"]) * F.col("network_rate")
+    attempt, star_roster = _search_first_places(network, labels, members, rates, k)
+    stars = F.when(is_rivalled, _unknown("stars", "known_stars", k)).otherwise(F.array())
+    lacks_peers = (F.size("peers") < k) & F.col("is_full")
+    lacks_stars = is_rivalled & (_BLOCK - F.bit_count("known_stars") < k) & F.lit(members.rows > _BLOCK)
+    found = materialize(attempt).withColumn("stars", star_roster).withColumn("stars", stars)
+
+    rest = Checkpoint(found.where(lacks_peers | lacks_stars), peers=F.count_if(lacks_peers))
+    if rest.metrics["peers"]:
+        deeper = _search_communities(network, members, rest.frame.where(lacks_peers), k)
+        rest = rest.succeed(_replaced(rest.frame, "peers", deeper))
+    if not rest.frame.where(lacks_stars).isEmpty():
+        deeper = _search_network(network, members, rest.frame.where(lacks_stars), k)
+        rest = rest.succeed(_replaced(rest.frame, "stars", deeper))
+
+    def offer(stranger: Column) -> Column:
+        rate = F.when(stranger["label"] == F.col("label"), F.col("community_rate")).otherwise(0) + F.col("network_rate")
+        return F.struct((-stranger["activity"] * rate).alias("minus_score"), stranger["member"].alias("partner"))
+
+    best = F.slice(F.sort_array(F.array_distinct(F.transform(F.concat("peers", "stars"), offer))), 1, k)
+    return (
+        found.where(~(lacks_peers | lacks_stars))
+        .unionByName(rest.frame)
+        .select("member", F.posexplode_outer(best).alias("place", "offer"))
+        .where(F.isnotnull("place"))
+        .select("member", "offer.partner", -F.col("offer.minus_score"), F.col("place") + 1)
+        .toDF("member", "partner", "score", "rank")
     )
 
-    busiest_first = [F.desc("activity"), "member"]
-    ranked = number_rows(members.frame.withColumn("pool", F.col("label")), ["pool"], busiest_first)
-
-    def community_leaders(depth: int) -> DataFrame:
-        return ranked.where(F.col("position") < depth)
-
-    def network_leaders(depth: int) -> DataFrame:
-        leaders = members.frame.orderBy(*busiest_first).limit(depth)
-        return number_rows(leaders.withColumn("pool", F.lit("")), ["pool"], busiest_first)
-
-    in_community = _first_strangers(credits.withColumn("pool", F.col("label")), ranked, community_leaders, k)
-    found = lookup(in_community, rates, ["label"])
-    # The network is searched only for those whose last suggestion its busiest member could rival.
-    last_score = F.get("strangers", k - 1)["activity"] * (F.col("community_rate") + F.col("network_rate"))
-    rivalled = found.where(F.zeroifnull(last_score) <= F.lit(members.metrics["most"]) * F.col("network_rate"))
-    seekers = Checkpoint(rivalled.select("member", "label"))
-    if seekers.rows:
-        in_one_pool = seekers.frame.withColumns({"pool": F.lit(""), "group_size": F.lit(members.rows)})
-        in_network = _first_strangers(credits.withColumn("pool", F.lit("")), in_one_pool, network_leaders, k)
-        found = found.unionByName(lookup(in_network, rates, ["label"]))
-
-    is_peer = F.col("stranger.label") == F.col("label")
-    score = F.col("stranger.activity") * (F.when(is_peer, F.col("community_rate")).otherwise(0) + F.col("network_rate"))
-    scored = found.withColumn("stranger", F.explode("strangers")).select(
-        "member", F.col("stranger.member").alias("partner"), score.alias("score")
+
+def _busiest_first() -> list[Column]:
+    return [F.desc("activity"), F.asc("member")]
+
+
+def _unknown(roster: Column | str, known: str, k: int) -> Column:
+    """The first ``k`` entries of a roster whose bit is not set in ``known``."""
+    return F.slice(F.filter(roster, lambda _, place: F.getbit(known, place) == 0), 1, k)
+
+
+def _entries(roster: Column | str, label: Column | None = None) -> Column:
+    """The ``member``, ``label`` and ``activity`` of a roster's entries, which may all have one ``label``."""
+
+    def entry(one: Column) -> Column:
+        own = one["label"] if label is None else label
+        return F.struct(one["member"].alias("member"), own.alias("label"), one["activity"].alias("activity"))
+
+    return F.transform(roster, entry)
+
+
+def _search_first_places(
+    network: Network, labels: DataFrame, members: Measured, rates: DataFrame, k: int
+) -> tuple[DataFrame, Column]:
+    """Everyone's search in the first places of both rankings, which serves nearly all, and the network's roster.
+
+    A member gets their ``rates``, up to ``k`` unknown ``peers``, whether the roster of those ``is_full``,
+    and the bits of their ``known_stars``.
+    """
+    leaders = top_per_group(members.frame, ["label"], _busiest_first(), _BLOCK)
+    roster = F.sort_array(F.collect_list(F.struct("rank", "member", "activity", "block", "index"))).alias("roster")
+    rosters = Checkpoint(shuffle_join(leaders.groupBy("label").agg(roster), rates, ["label"]))
+    leaders = rosters.frame.select(F.inline("roster"))
+    stars = materialize(members.frame.orderBy(*_busiest_first()).limit(_BLOCK).withColumn("pool", F.lit("")))
+    stars = top_per_group(stars, ["pool"], _busiest_first(), _BLOCK)
+    places = leaders.select("block", "index", "rank").union(stars.select("block", "index", F.col("rank") + _BLOCK))
+    announced = network.members.apply(_announce_places, labels, to_parcels(places, "places"))
+    met = network.groups.apply(_meet_leaders, announced)
+    known = network.member_rows(_known_rows, met, labels, columns="label long, known long, known_stars long")
+
+    named = F.arrays_zip(F.col("roster.member").alias("member"), F.col("roster.activity").alias("activity"))
+    rosters = Measured(rosters.frame.withColumn("roster", named), rosters.rows, rosters.size_bytes)
+    attempt = lookup(materialize(known), rosters, ["label"]).select(
+        "member",
+        *rates.columns,
+        "known_stars",
+        _entries(_unknown("roster", "known", k), F.col("label")).alias("peers"),
+        (F.size("roster") == _BLOCK).alias("is_full"),
     )
-    # A member has at most 2k rows, so one shuffle serves both the removal of repeats and the ranking.
-    return top_per_group(scored.repartition("member").distinct(), ["member"], [F.desc("score"), "partner"], k)
+    entries = stars.orderBy("rank").select("member", "label", "activity")
+    star_roster = F.array(*[F.struct(*map(F.lit, entry)) for entry in entries.take(_BLOCK)])
+    return attempt, star_roster.cast(ArrayType(entries.schema))
+
+
+def _announce_places(block: MemberBlock, inbox: Inbox) -> Output:
+    """Each member's label, and their ranks in their community and in the network; 0 beyond the first places."""
+    ranks = np.zeros((2, len(block.presence)), np.int8)
+    if "places" in inbox:
+        index, places = inbox["places"]
+        ranks[(places - 1) // _BLOCK, index] = (places - 1) % _BLOCK + 1
+    return block.send("places", inbox["labels"][0][block.members], *ranks[:, block.members])
+
+
+def _meet_leaders(block: GroupBlock, inbox: Inbox) -> Output:
+    labels, *ranks = (values[block.slots] for values in inbox["places"])
+    labels = np.unique(labels, return_inverse=True)[1]
+    peers_in_group = np.unique(block.groups * len(labels) + labels, return_inverse=True)[1]
+
+    def met(circles: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        present = totals(circles, (1 << rank.astype(int)) >> 1, len(circles), np.bitwise_or)
+        return totals(block.slots, present[circles], block.cuts[-1], np.bitwise_or)
+
+    return block.send("met", met(peers_in_group, ranks[0]), met(block.groups, ranks[1]))
+
+
+def _known_rows(block: MemberBlock, inbox: Inbox) -> Output:
+    columns = *inbox["names"], *inbox["labels"], *[block.to_members(bits, np.bitwise_or) for bits in inbox["met"]]
+    labelled = np.flatnonzero(columns[1] != NO_LABEL)
+    yield dict(zip(("member", "label", "known", "known_stars"), (one.take(labelled) for one in columns), strict=True))
+
+
+def _credits_around(network: Network, seekers: DataFrame) -> DataFrame:
+    """All memberships of the groups that hold a seeker."""
+    their_groups = Checkpoint(network.with_member_values(seekers.select("member")).select("group").distinct())
+    return memberships(lookup(network.table, their_groups, ["group"])).select("group", "member")
+
+
+def _search_communities(network: Network, members: Measured, seekers: DataFrame, k: int) -> DataFrame:
+    peers = lookup(members.frame.drop("block", "index"), Checkpoint(seekers.select("label").distinct()), ["label"])
+    ranked = Checkpoint(number_rows(peers.withColumn("pool", F.col("label")), ["pool"], _busiest_first()))
+    pools = measure(ranked.frame.select("member", "pool"))
+    credits = materialize(lookup(_credits_around(network, seekers), pools, ["member"]))
+    seekers = lookup(ranked.frame, measure(seekers.select("member")), ["member"])
+    return _first_strangers(credits, seekers, lambda depth: ranked.frame.where(F.col("position") < depth), k)
+
+
+def _search_network(network: Network, members: Measured, seekers: DataFrame, k: int) -> DataFrame:
+    def leaders_to(depth: int) -> DataFrame:
+        leaders = members.frame.drop("block", "index").orderBy(*_busiest_first()).limit(depth)
+        return number_rows(leaders.withColumn("pool", F.lit("")), ["pool"], _busiest_first())
+
+    credits = materialize(_credits_around(network, seekers)).withColumn("pool", F.lit(""))
+    seekers = seekers.select("member", "label", F.lit("").alias("pool"), F.lit(members.rows).alias("group_size"))
+    return _first_strangers(credits, seekers, leaders_to, k)
+
+
+def _replaced(found: DataFrame, column: str, deeper: DataFrame) -> DataFrame:
+    """``found`` with the strangers of a deeper search in ``column``, for those who had one."""
+    joined = shuffle_join(found, deeper.select("member", "strangers"), ["member"], "left")
+    return joined.withColumn(column, F.coalesce(_entries("strangers"), column)).drop("strangers")
 
 
 def _first_strangers(
@@ -78,7 +196,7 @@ def _first_strangers(
 
     ``group_size`` is the size of a seeker's pool, and ``leaders_to`` gives every pool's first members to some depth.
     """
-    depth, found = _BLOCK, []
+    depth, found = _BLOCK * _WIDENING, []
     while True:
         done = (F.size("strangers") == k) | (F.col("group_size") <= depth)
         leaders = leaders_to(depth).withColumn("block", F.floor(F.col("position") / _BLOCK))
@@ -102,16 +220,13 @@ def _search_rosters(credits: DataFrame, seekers: DataFrame, rosters: Measured, d
     places = entries.select("member", "block", F.expr("shiftleft(1L, place)").alias("bit"))
     present = lookup(credits, measure(places), ["member"])
     present = present.groupBy("group", "pool", "block").agg(F.bit_or("bit").alias("bits"))
-    known = shuffle_join(credits, present, ["group", "pool"])
+    known = shuffle_join(lookup(credits, measure(seekers.select("member")), ["member"]), present, ["group", "pool"])
     known = known.groupBy("member", "block").agg(F.bit_or("bits").alias("known"))
 
     last_block = F.floor((F.least("group_size", F.lit(depth)) - 1) / _BLOCK)
     searches = seekers.select(*seeker, F.explode(F.sequence(F.lit(0), last_block)).alias("block"))
     searches = shuffle_join(searches, known, ["member", "block"], "left").fillna({"known": 0})
-    unknown = F.slice(F.filter("roster", lambda _, place: F.getbit("known", place) == 0), 1, k)
-    by_block = lookup(searches, rosters, ["pool", "block"]).withColumn("strangers", unknown)
-    if depth == _BLOCK:
-        return by_block.select(*seeker, "strangers")
+    by_block = lookup(searches, rosters, ["pool", "block"]).withColumn("strangers", _unknown("roster", "known", k))
     of_all_blocks = by_block.select(*seeker, F.explode_outer("strangers").alias("stranger"))
     first = top_per_group(of_all_blocks, seeker, [F.asc_nulls_last("stranger.position")], k)
     return first.groupBy(*seeker).agg(F.sort_array(F.collect_list("stranger")).alias("strangers"))

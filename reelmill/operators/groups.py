@@ -8,9 +8,10 @@ per group and ``member``. Both grow with the number of members, never with the n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.runtime.scratch import materialize
+from reelmill.runtime.scratch import compact_tables, materialize
 
 
+@compact_tables()
 def distinct_groups(frame: DataFrame, members: Column) -> DataFrame:
     """The groups table of an array column. Copies of a list are folded into its weight."""
     groups = frame.groupBy(F.sort_array(members).alias("members")).agg(F.count("*").alias("weight"))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.graph.communities import community_ties, find_communities
+from reelmill.operators.graph.blocks import cached_network
+from reelmill.operators.graph.communities import community_labels, community_ties, find_communities, labelled_members
 from reelmill.operators.graph.components import connected_components
 from reelmill.operators.graph.distances import distances_from
 from reelmill.operators.graph.pagerank import pagerank
-from reelmill.operators.graph.suggestions import suggest_partners
+from reelmill.operators.graph.suggestions import likeliest_strangers
 from reelmill.operators.groups import memberships
 from reelmill.operators.joins import lookup, shuffle_join
 from reelmill.plans.collaborations import casts
@@ -45,23 +46,19 @@ def community_profiles(shows: DataFrame) -> DataFrame:
     ``cohesion`` is the share of its members' collaborations that stay inside it. ``modularity``
     is its part of the network's modularity, so the column adds up to that score.
     """
-    groups = casts(shows)
-    labels = Checkpoint(_named(find_communities(groups)).drop("size"))
-    credits = materialize(lookup(memberships(groups), labels, ["member"]))
-    ties = Checkpoint(community_ties(credits), network_strength=F.sum("strength"))
-    rosters = (
-        credits.groupBy("label", "member")
-        .agg(F.sum("weight").alias("nb_rows"))
-        .groupBy("label")
-        .agg(
-            F.count("*").alias("nb_actors"),
-            F.min_by("member", F.struct(-F.col("nb_rows"), "member")).alias("lead_actor"),
-        )
+    with cached_network(casts(shows)) as network:
+        labels = community_labels(network)
+        ties = Checkpoint(community_ties(network, labels), network_strength=F.sum("strength"))
+        members = labelled_members(network, labels)
+    rosters = members.groupBy("label").agg(
+        F.min("member").alias("community"),
+        F.count("*").alias("nb_actors"),
+        F.min(F.struct(-F.col("activity"), "member"))["member"].alias("lead_actor"),
     )
     whole = F.lit(ties.metrics["network_strength"])
     modularity = F.try_divide("inside", whole) - F.try_divide("strength", whole) ** 2
     return shuffle_join(rosters, ties.frame, ["label"]).select(
-        F.col("label").alias("community"),
+        "community",
         "nb_actors",
         F.col("presence").alias("nb_credits"),
         "lead_actor",
@@ -72,8 +69,8 @@ def community_profiles(shows: DataFrame) -> DataFrame:
 
 def collaboration_suggestions(shows: DataFrame, k: int = 3) -> DataFrame:
     """For each actor, the ``k`` likeliest partners among all they have not worked with yet."""
-    groups = casts(shows)
-    suggestions = suggest_partners(groups, checkpoint_only(lambda: find_communities(groups)), k)
+    with cached_network(casts(shows)) as network:
+        suggestions = likeliest_strangers(network, checkpoint_only(lambda: community_labels(network)).frame, k)
     return suggestions.select(F.col("member").alias("actor"), "partner", "rank", "score")
 
 

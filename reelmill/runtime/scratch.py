@@ -6,7 +6,8 @@ the table really is before anything decides to broadcast it.
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
@@ -26,6 +27,8 @@ _RUN_ID = uuid.uuid4().hex[:12]
 # The tables written so far inside the innermost call of ``checkpoint_only``.
 _interim_folders: ContextVar[list[str]] = ContextVar("interim_folders")
 
+_write_options: ContextVar[dict[str, str]] = ContextVar("write_options")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path under ``spark.checkpoint.dir``."""
@@ -114,9 +117,19 @@ def checkpoint_only(build: Callable[[], DataFrame], **aggregates: Column) -> Che
     return result
 
 
+@contextmanager
+def compact_tables() -> Iterator[None]:
+    """Compress the tables written inside the block harder, which suits tables of names."""
+    token = _write_options.set({"compression": "zstd"})
+    try:
+        yield
+    finally:
+        _write_options.reset(token)
+
+
 def _write(frame: DataFrame, folder: str) -> DataFrame:
     _interim_folders.get([]).append(folder)
-    frame.write.parquet(folder)
+    frame.write.options(**_write_options.get({})).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

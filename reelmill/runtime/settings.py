@@ -34,5 +34,8 @@ HOT_KEY_ROWS = Setting("spark.reelmill.hotKeyRows", 250_000)
 # Rows from each side in one tile of a many-to-many join.
 TILE_ROWS = Setting("spark.reelmill.tileRows", 1024)
 
+# The rows, such as memberships of a network, that one task works on as arrays.
+BLOCK_ROWS = Setting("spark.reelmill.blockRows", 1_000_000)
+
 # The search for an exact quantile sorts the candidates once there are no more than this many.
 SINGLE_TASK_ROWS = Setting("spark.reelmill.singleTaskRows", 200_000)
