@@ -1,76 +1,104 @@
 """Weighted PageRank with a guaranteed relative error for every member."""
 
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.graph.incidence import Incidence, cached_incidence
-from reelmill.operators.groups import memberships
-from reelmill.operators.joins import lookup, shuffle_join
-from reelmill.runtime.scratch import Checkpoint, materialize
+from reelmill.operators.graph.blocks import GroupBlock, MemberBlock, Network, cached_network
+from reelmill.operators.parcels import PARCELS, Inbox, Output, Parcel
+from reelmill.runtime.scratch import Checkpoint
+
+# Numbers travel with this many binary digits at first, and gain one in every iteration, as their accuracy does.
+_FIRST_DIGITS = 7
+_ALL_DIGITS = 53
 
 
 def pagerank(groups: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
     """The ``strength`` and ``score`` of every ``member`` that has a partner. Scores average 1.
 
     A link weighs the groups that two members share, and strength is the sum of a member's links.
-    The unknown is each member's ``share``, its score per unit of strength: what a member receives
-    from a group is then the group's total share less its own. Chebyshev acceleration cuts the
-    iterations to about a third, and they stop once every score is proven within ``tolerance``.
+    A member's *share* is their score per unit of strength: what they receive from a group is then the
+    group's total share less their own. The unknowns are those totals, the groups' *pools*. Chebyshev
+    acceleration cuts the iterations to about a third, and they stop once every score is proven within ``tolerance``.
     """
     if not (0 <= damping < 1 and tolerance >= 1e-9):
         raise ValueError("damping must lie in [0, 1), and tolerance must be at least 1e-9")
-    credits = memberships(groups.where(F.col("size") > 1)).withColumnRenamed("member", "name")
-    totals = credits.groupBy("name").agg(
-        F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength"), F.sum("weight").alias("presence")
-    )
-    members = Checkpoint(totals.withColumn("member", F.monotonically_increasing_id()), mean=F.avg("strength"))
-    numbered = materialize(lookup(credits, members, ["name"]).select("group", "member", "weight"))
-
-    guess = (1 - damping) / F.col("strength") + damping / F.lit(members.metrics["mean"])
-    start = members.frame.drop("name").withColumns({"share": guess, "previous": guess})
-    with cached_incidence(numbered) as incidence:
-        shares = _solve(incidence, start, damping, tolerance)
-    return shuffle_join(members.frame, shares, ["member"]).select(
-        F.col("name").alias("member"), "strength", (F.col("share") * F.col("strength")).alias("score")
-    )
-
-
-def _solve(incidence: Incidence, start: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Iterate until the residuals prove the shares accurate.
-
-    The system's inverse has no negative entry. It maps the constant ``1 - damping`` to the true
-    shares and ``(1 - damping) * strength`` to 1. Residuals below ``error`` times the allowance
-    used here thus leave each share within ``error`` of the mean of itself and the smallest share.
+
+    def scores(block: MemberBlock, inbox: Inbox) -> Output:
+        score = _shares(block, inbox, damping) * block.strength
+        yield {"member": inbox["names"][0], "strength": block.strength, "score": score}
+
+    with cached_network(groups.where(F.col("size") > 1)) as network:
+        inflows = network.groups.apply(partial(_send_pools, digits=_ALL_DIGITS), _solve(network, damping, tolerance))
+        return network.member_rows(scores, inflows, columns="strength long, score double")
+
+
+def _solve(network: Network, damping: float, tolerance: float) -> DataFrame:
+    """Iterate until the residuals prove the pools accurate, and with them the shares.
+
+    The system's inverse has no negative entry. It maps the *base*, the pools without any inflow, to the true
+    pools, and ``size * (1 - damping) / (1 + damping)`` to at most ``size``. Residuals below ``error`` times the
+    allowance used here thus leave each pool within ``error`` of the mean of itself and the pool that the smallest
+    share per member would give. What rounding may hide is added to the residuals.
     """
-    share, previous, strength, residual = map(F.col, ("share", "previous", "strength", "residual"))
     # The Jacobi iteration for this system has its eigenvalues between 0 and this radius.
     radius = 2 * damping / (1 + damping)
-    jacobi_step = share + 2 / (2 - radius) * residual / (strength + damping * F.col("presence"))
-
-    state, stored, smallest_share = start, None, 0.0
-    for momentum in _chebyshev_weights(radius / (2 - radius)):
-        allowance = (1 - damping) * (1 + strength * smallest_share) / 2
-        advanced = _with_residuals(incidence, state, damping).withColumns(
-            {"share": previous + momentum * (jacobi_step - previous), "previous": share}
-        )
-        latest = Checkpoint(advanced, error=F.max(F.abs(residual) / allowance), smallest=F.min(share))
+    nb_members, strength = network.member_totals(lambda block: (len(block.strength), block.strength.sum()))
+
+    def send_shares(block: MemberBlock, inbox: Inbox, digits: int) -> Output:
+        return block.send("shares", _rounded(_shares(block, inbox, damping), digits)[block.members])
+
+    def start(block: GroupBlock, inbox: Inbox) -> Output:
+        base = block.to_groups(*inbox["shares"])
+        guess = _rounded(base + damping * block.sizes * (nb_members / strength), _FIRST_DIGITS)
+        yield from (block.keep(kind, guess) for kind in ("pools", "previous"))
+        yield block.keep("base", _rounded(base * (1 - 2.0 ** (1 - _FIRST_DIGITS)), _FIRST_DIGITS))
+
+    def advance(block: GroupBlock, inbox: Inbox, digits: int, momentum: float, smallest: float) -> Output:
+        (pools,), (previous,), (base,) = inbox["pools"], inbox["previous"], inbox["base"]
+        implied = block.to_groups(*inbox["shares"])
+        jacobi_step = pools + 2 / (2 - radius) * (implied - pools)
+        yield block.keep("pools", _rounded(np.maximum(previous + momentum * (jacobi_step - previous), 0), digits))
+        yield block.keep("previous", pools)
+        residual = np.abs(implied - pools) + 3 * 2.0**-digits * implied
+        allowance = (base + smallest * block.sizes * (1 - radius)) / 2
+        yield {"error": [np.max(residual / allowance)], "smallest": [np.min(pools / block.sizes)]}
+
+    first = Checkpoint(network.groups.apply(start, network.members.apply(partial(send_shares, digits=_FIRST_DIGITS))))
+    bases, state = first.frame.where("kind = 'base'"), first.frame.where("kind != 'base'")
+    stored, smallest = None, 0.0
+    for iteration, momentum in enumerate(_chebyshev_weights(radius / (2 - radius))):
+        digits = min(_FIRST_DIGITS + iteration, _ALL_DIGITS)
+        inflows = network.groups.apply(partial(_send_pools, digits=digits), state.where("kind = 'pools'"))
+        shares = network.members.apply(partial(send_shares, digits=digits), inflows)
+        step = partial(advance, digits=digits, momentum=momentum, smallest=smallest)
+        advanced = network.groups.apply(step, shares, state, bases, schema=f"{PARCELS}, error double, smallest double")
+        latest = Checkpoint(advanced, error=F.max("error"), smallest=F.min("smallest"))
         if stored:
             stored.discard()
+        state = latest.frame.where(F.isnotnull("kind")).select(*Parcel._fields)
         if not latest.rows or latest.metrics["error"] <= tolerance / (1 + tolerance):
-            return latest.frame.select("member", previous.alias("share"))
-        state, stored, smallest_share = latest.frame, latest, max(0.0, latest.metrics["smallest"])
-
-
-def _with_residuals(incidence: Incidence, state: DataFrame, damping: float) -> DataFrame:
-    """Add the amount by which each member's score falls short of the PageRank equation."""
-    sent = incidence.with_member_values(state.select("member", "share"))
-    pooled = sent.groupBy("group").agg(F.sum(F.col("weight") * F.col("share")).alias("pooled"))
-    inflow = incidence.with_group_values(pooled).groupBy("member").agg(F.sum("pooled").alias("inflow"))
-    from_partners = F.col("inflow") - F.col("presence") * F.col("share")
-    residual = (1 - damping) + damping * from_partners - F.col("strength") * F.col("share")
-    return shuffle_join(state, inflow, ["member"]).withColumn("residual", residual).drop("inflow")
+            return state.where("kind = 'previous'").withColumn("kind", F.lit("pools"))
+        stored, smallest = latest, latest.metrics["smallest"]
+
+
+def _send_pools(block: GroupBlock, inbox: Inbox, digits: int) -> Output:
+    return block.send("inflow", _rounded(block.to_slots(block.weights * inbox["pools"][0]), digits))
+
+
+def _shares(block: MemberBlock, inbox: Inbox, damping: float) -> np.ndarray:
+    """The shares that meet the PageRank equation, given the pools."""
+    inflow = block.to_members(*inbox["inflow"]) if "inflow" in inbox else 0
+    return (1 - damping + damping * inflow) / (block.strength + damping * block.presence)
+
+
+def _rounded(values: np.ndarray, digits: int) -> np.ndarray:
+    """Values within a share of ``2 ** -digits`` of these, which compress far better."""
+    fractions, exponents = np.frexp(values)
+    return np.ldexp(np.rint(fractions * 2.0**digits), exponents - digits)
 
 
 def _chebyshev_weights(spectral_radius: float) -> Iterator[float]:
