@@ -10,6 +10,7 @@ so a few can stand for all. Long lists that overlap consist of a handful of such
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.operators.graph.partners import frequent_partners
 from reelmill.operators.groups import memberships, unordered_hash
 from reelmill.operators.joins import lookup, shuffle_join, tiled_join
 from reelmill.operators.ranking import top_per_group
@@ -138,7 +139,22 @@ def _recurring_pairs(credits: DataFrame, largest: DataFrame) -> DataFrame:
 def top_partners(groups: DataFrame, k: int) -> DataFrame:
     """Each ``member``'s ``k`` most frequent partners, with ``rank``, ``count`` and ``nb_partners``.
 
-    Members must be distinct within a group. The work is done once for each class of twins, under its first name.
+    Members must be distinct within a group. Groups that fit a tile are paired in full. The members of longer
+    ones, the crowds, are worked out apart, from all the groups that they are in.
+    """
+    is_crowd = F.col("size") > TILE_ROWS.of(groups.sparkSession)
+    ordinary = frequent_partners(groups.where(~is_crowd & (F.col("size") > 1)), k)
+    crowded = Checkpoint(memberships(groups.where(is_crowd)).select("member").distinct())
+    if not crowded.rows:
+        return ordinary
+    their_groups = Checkpoint(lookup(memberships(groups), crowded, ["member"]).select("group").distinct())
+    of_crowds = materialize(_top_partners_by_class(materialize(lookup(groups, their_groups, ["group"])), k))
+    return lookup(materialize(ordinary), crowded, ["member"], "anti").union(lookup(of_crowds, crowded, ["member"]))
+
+
+def _top_partners_by_class(groups: DataFrame, k: int) -> DataFrame:
+    """``top_partners`` for groups of any length. The work is done once per class of twins, under its first name.
+
     Ties go to the smaller name, so only the first ``k + 1`` names of a group, or of a class that is met
     repeatedly, can rank. The number of partners is the number of meetings less the repeated ones.
     """

@@ -73,3 +73,11 @@ def test_influence_agrees_in_small_blocks_at_the_finest_tolerance(spark):
     with session_settings(spark, {BLOCK_ROWS.key: 2}):
         scores = network.actor_influence(shows_with_casts(spark, [["a", "b"], ["b", "c"]]), 0.5, 1e-9).orderBy("actor")
         assert [row.score for row in scores.collect()] == pytest.approx([5 / 6, 4 / 3, 5 / 6], rel=1e-9)
+
+
+def test_top_partners_move_few_bytes(bytes_per_credit):
+    assert bytes_per_credit(collaborations.top_partners) < 120
+
+
+def test_top_partners_are_the_same_in_small_blocks(spark):
+    assert_same_in_small_blocks(spark, collaborations.top_partners)
