@@ -1,46 +1,83 @@
 """Distances from a set of members, to any depth."""
 
-from functools import reduce
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.graph.incidence import cached_incidence
+from reelmill.operators.graph.blocks import GroupBlock, MemberBlock, Network, cached_network
 from reelmill.operators.graph.paths import SOURCE, shortest_paths
-from reelmill.operators.groups import memberships
 from reelmill.operators.joins import lookup, shuffle_join
-from reelmill.runtime.scratch import Checkpoint, Measured
+from reelmill.operators.parcels import PARCELS, Inbox, Output, Parcel
+from reelmill.runtime.scratch import Checkpoint, Measured, materialize, measure
 
 # Nearly all of a collaboration network lies within this many links. What lies beyond is long thin tails.
 _SEARCHED_LEVELS = 16
 
+_UNREACHED = -1
 
-def distances_from(groups: DataFrame, sources: DataFrame) -> DataFrame:
+
+def busiest_member(network: Network) -> DataFrame:
+    """The ``member`` whose groups weigh most, if there is any. Ties go to the smallest name."""
+
+    def busiest(block: MemberBlock, inbox: Inbox) -> Output:
+        most = block.presence.max()
+        yield {"member": pa.array([pc.min(inbox["names"][0].filter(block.presence == most))]), "presence": [most]}
+
+    of_blocks = network.member_rows(busiest, columns="presence long")
+    return of_blocks.orderBy(F.desc("presence"), "member").limit(1).select("member")
+
+
+def distances_from(groups: DataFrame | Network, sources: DataFrame) -> DataFrame:
     """Every ``member``'s ``distance`` in links from the nearest of ``sources``; null if cut off.
 
-    ``sources`` holds distinct members. A breadth-first search takes the first levels, and shuffles and
-    writes only its frontier. It would need a step for every link of a tail, so the rest is left to
+    ``sources`` holds distinct members. A breadth-first search takes the first levels, and shuffles only
+    compressed marks of its frontier. It would need a step for every link of a tail, so the rest is left to
     ``shortest_paths``, which shortens tails geometrically.
     """
-    credits = memberships(groups).select("group", "member")
-    layers = [Checkpoint(sources.select("member", F.lit(0).alias("distance")))]
-    with cached_incidence(credits) as incidence:
-        while layers[-1].rows and len(layers) <= _SEARCHED_LEVELS:
-            entered = incidence.with_member_values(layers[-1].frame).select("group").distinct()
-            met = incidence.with_group_values(entered).select("member").distinct()
-            # Whoever shares a group with the frontier is at most one level behind it.
-            new = shuffle_join(met, _union(layers[-2:]), ["member"], "anti")
-            layers.append(Checkpoint(new.withColumn("distance", F.lit(len(layers)))))
-
-    near = _union(layers)
-    others = shuffle_join(credits.select("member").distinct(), near, ["member"], "anti")
-    if layers[-1].rows:
-        others = _beyond(credits, Checkpoint(others), layers[-1], len(layers) - 1)
-    return near.unionByName(others, allowMissingColumns=True)
-
-
-def _union(layers: list[Checkpoint]) -> DataFrame:
-    return reduce(DataFrame.union, (layer.frame for layer in layers))
+    with cached_network(groups) as network:
+        inputs, stored = [network.to_members(sources.select("member").dropna(), "sources"), network.names], None
+        for level in range(_SEARCHED_LEVELS + 1):
+            reached = network.members.apply(partial(_reach, level=level), *inputs, schema=f"{PARCELS}, nb_new long")
+            stored = (stored.succeed if stored else Checkpoint)(reached, nb_new=F.sum("nb_new"))
+            state = stored.frame.select(*Parcel._fields)
+            levels = state.where("kind = 'levels'")
+            if not stored.metrics["nb_new"]:
+                break
+            inputs = [levels, network.groups.apply(_spread, state.where("kind = 'frontier'"))]
+        found = network.member_rows(_distances, levels, columns="distance int")
+        if stored.metrics["nb_new"]:
+            found = materialize(found)
+            others = measure(found.where(F.isnull("distance")).select("member"))
+            frontier = measure(found.where(F.col("distance") == level))
+            found = found.dropna().union(_beyond(network.by_group, others, frontier, level))
+    return sources.select("member", F.lit(0).alias("distance")).union(found.where(~F.col("distance").eqNullSafe(0)))
+
+
+def _reach(block: MemberBlock, inbox: Inbox, level: int) -> Output:
+    """Give this ``level`` to the members who are met for the first time, and make them the frontier."""
+    if level:
+        (levels,), met = inbox["levels"], block.to_members(*inbox["met"], np.maximum)
+    else:
+        levels = np.full(len(block.presence), _UNREACHED, np.int8)
+        met = "sources" in inbox and np.asarray(pc.is_in(inbox["names"][0], inbox["sources"][0]))
+    new = met & (levels == _UNREACHED)
+    levels[new] = level
+    yield block.keep("levels", levels)
+    yield from block.send("frontier", new[block.members])
+    yield {"nb_new": [new.sum()]}
+
+
+def _spread(block: GroupBlock, inbox: Inbox) -> Output:
+    return block.send("met", block.to_slots(block.to_groups(*inbox["frontier"], np.maximum), np.maximum))
+
+
+def _distances(block: MemberBlock, inbox: Inbox) -> Output:
+    (levels,) = inbox["levels"]
+    yield {"member": inbox["names"][0], "distance": pa.array(levels, mask=levels == _UNREACHED)}
 
 
 def _beyond(credits: DataFrame, others: Measured, frontier: Measured, frontier_distance: int) -> DataFrame:

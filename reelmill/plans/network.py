@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from reelmill.operators.graph.blocks import cached_network
 from reelmill.operators.graph.communities import community_labels, community_ties, find_communities, labelled_members
 from reelmill.operators.graph.components import connected_components
-from reelmill.operators.graph.distances import distances_from
+from reelmill.operators.graph.distances import busiest_member, distances_from
 from reelmill.operators.graph.pagerank import pagerank
 from reelmill.operators.graph.suggestions import likeliest_strangers
-from reelmill.operators.groups import memberships
 from reelmill.operators.joins import lookup, shuffle_join
 from reelmill.plans.collaborations import casts
 from reelmill.runtime.scratch import Checkpoint, checkpoint_only, materialize
@@ -27,12 +26,11 @@ def actor_influence(shows: DataFrame, damping: float = 0.85, tolerance: float =
 
 def actor_separation(shows: DataFrame) -> DataFrame:
     """Each actor's degrees of separation from the ``hub``, the actor in the most rows."""
-    groups = casts(shows)
-    nb_rows = memberships(groups).groupBy("member").agg(F.sum("weight").alias("nb_rows"))
-    hub = Checkpoint(nb_rows.orderBy(F.desc("nb_rows"), "member").limit(1), name=F.min("member"))
-    return distances_from(groups, hub.frame).select(
-        F.col("member").alias("actor"), F.lit(hub.metrics["name"]).cast("string").alias("hub"), "distance"
-    )
+    with cached_network(casts(shows)) as network:
+        hub = Checkpoint(busiest_member(network), name=F.min("member"))
+        return distances_from(network, hub.frame).select(
+            F.col("member").alias("actor"), F.lit(hub.metrics["name"]).cast("string").alias("hub"), "distance"
+        )
 
 
 def actor_communities(shows: DataFrame) -> DataFrame:
