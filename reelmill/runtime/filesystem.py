@@ -13,6 +13,14 @@ class HadoopPath:
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
 
+    def mounted_path(self) -> str | None:
+        """The path as the operating system knows it; None unless it is on a local or mounted disk."""
+        uri = self._filesystem.makeQualified(self._path).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
+    def create_folder(self) -> None:
+        self._filesystem.mkdirs(self._path)
+
     def child_names(self) -> list[str]:
         """Names directly inside this folder; none if it does not exist."""
         if not self.exists():

@@ -5,26 +5,50 @@ They are archived as table rows, one per file. In a landing folder each lies in
 """
 
 import math
+import uuid
+from collections.abc import Iterable
+from functools import partial
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelmill.runtime.concurrency import use_all_cores
+from reelmill.runtime.filesystem import HadoopPath
 
 _DELIVERY_FOLDER = r"/delivery=([^/@]+)@(-?[0-9]+)/"
 
 
 def unpack_deliveries(archive: DataFrame, folder: str) -> None:
     """Restore archived deliveries (``file_id``, ``received_at``, ``csv_text``) to a new landing folder."""
+    nb_files, nb_ids = archive.agg(F.count("*"), F.count_distinct("file_id")).first()
     # Two levels of folders of similar width keep every listing short, and let tasks share the listing.
-    nb_shards = 1 + math.isqrt(2 * archive.count())
+    nb_shards = 1 + math.isqrt(2 * nb_files)
     arrival = F.translate(F.col("received_at").cast("string"), " :", "T_")
     files = use_all_cores(archive).select(
         F.pmod(F.xxhash64("file_id"), F.lit(nb_shards)).alias("shard"),
         F.concat_ws("@", arrival, "file_id").alias("delivery"),
         "csv_text",
     )
-    files.write.partitionBy("shard", "delivery").text(folder)
+    landing = HadoopPath(archive.sparkSession, folder)
+    mounted = landing.mounted_path()
+    # Spark's writer reaches every store, keeps all rows of a repeated id, and refuses a folder that exists.
+    if mounted is None or nb_ids < nb_files or landing.exists():
+        files.write.partitionBy("shard", "delivery").text(folder)
+        return
+    # On a mounted disk, Hadoop may start three processes per file to set permissions, and the driver commits them all.
+    landing.create_folder()
+    files.withColumn("csv_text", F.col("csv_text").cast("binary")).foreachPartition(partial(_write_files, mounted))
+
+
+def _write_files(landing: str, files: Iterable[Row]) -> None:
+    """Write as Spark's text writer does. A file is hidden until complete, and a retried task gives it the same name."""
+    for shard, delivery, content in files:
+        folder = Path(landing, f"shard={shard}", f"delivery={delivery}")
+        folder.mkdir(parents=True, exist_ok=True)
+        unfinished = folder / f".{uuid.uuid4().hex}"
+        unfinished.write_bytes((content or b"") + b"\n")
+        unfinished.replace(folder / "part-00000.txt")
 
 
 def with_delivery(records: DataFrame) -> DataFrame:
