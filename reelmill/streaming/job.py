@@ -20,8 +20,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Spark's defaults of 200 state partitions and one listing task per file swamp a single machine.
-_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -67,9 +67,11 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Our defaults, for the length of the block. A query copies the session's settings when it starts."""
-    settings = dict(_STATE_SETTINGS)
+    cores = str(spark.sparkContext.defaultParallelism)
+    # Spark's one listing task per file of a batch swamps any cluster, and its 200 state partitions a single machine.
+    settings = _STATE_SETTINGS | {_LISTING_TASKS: cores}
     if is_single_machine(spark):
-        settings |= dict.fromkeys(_TASK_COUNTS, str(spark.sparkContext.defaultParallelism))
+        settings[_STATE_PARTITIONS] = cores
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -14,3 +14,17 @@ def test_a_delivery_is_restored_as_one_file_and_nothing_else(spark, tmp_path):
     unpack_deliveries(frame(spark, "title_files", rows), str(tmp_path / "new landing"))
     files = [(file.parent.name, file.read_bytes().decode()) for file in tmp_path.rglob("*") if file.is_file()]
     assert bag(files) == bag((f"delivery=2024-01-31T09_15_00@{key}", text + "\n") for key, text in texts.items())
+
+
+def test_a_stream_on_a_cluster_lists_its_files_with_one_task_per_core(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(job, "is_single_machine", lambda _: False)
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "one.csv").write_text("id\n1\n")
+    seen = []
+
+    def store(batch, _):
+        seen.append(int(batch.sparkSession.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism")))
+
+    lines = stream_records(spark, str(tmp_path / "in"), ["id"], 1).lines
+    job.StreamJob(lines, "append", str(tmp_path / "out"), store, lambda: None).catch_up()
+    assert seen == [spark.sparkContext.defaultParallelism]
