@@ -12,6 +12,10 @@ Result = TypeVar("Result")
 
 _MAX_THREADS = 8
 
+# Small files are gathered into tasks of about this size, as long as every core still gets several.
+_TASK_BYTES = 32 * 1024**2
+_TASKS_PER_CORE = 2
+
 
 def run_concurrently(spark: SparkSession, steps: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     """Run every step in the caller's job group, wait for all, and raise the first failure."""
@@ -29,7 +33,12 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 def pin_partitions(scan: DataFrame) -> DataFrame:
     """The same scan, cut into the same blocks for every job that reads it. Nothing is read or stored.
 
-    Spark otherwise cuts files anew for each job, by the number of cores that it has at that moment.
+    Spark otherwise cuts files anew for each job, by the number of cores that it has at that moment. It also
+    gives a task at most some 32 files however small they are, so partitions are merged by their true size.
     """
     spark = scan.sparkSession
-    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    rows = scan._jdf.rdd()
+    nb_tasks = max(size // _TASK_BYTES, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    pinned = DataFrame(spark._jsparkSession.createDataFrame(rows, scan._jdf.schema()), spark)
+    return pinned.coalesce(nb_tasks) if nb_tasks < rows.getNumPartitions() else pinned

@@ -28,3 +28,12 @@ def test_a_stream_on_a_cluster_lists_its_files_with_one_task_per_core(spark, tmp
     lines = stream_records(spark, str(tmp_path / "in"), ["id"], 1).lines
     job.StreamJob(lines, "append", str(tmp_path / "out"), store, lambda: None).catch_up()
     assert seen == [spark.sparkContext.defaultParallelism]
+
+
+def test_small_files_are_read_by_a_few_tasks_per_core(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(100 * cores):
+        (tmp_path / f"{number}.csv").write_text(f'id,text\n{number},"a\nb"\n')
+    records = read_columns(spark, str(tmp_path), ["id", "text"])
+    assert records.rdd.getNumPartitions() <= 2 * cores
+    assert bag(records) == bag((str(number), "a\nb") for number in range(100 * cores))
