@@ -83,6 +83,10 @@ def test_top_partners_are_the_same_in_small_blocks(spark):
     assert_same_in_small_blocks(spark, collaborations.top_partners)
 
 
+def test_community_profiles_move_few_bytes(bytes_per_credit):
+    assert bytes_per_credit(network.community_profiles) < 120
+
+
 def test_separation_moves_few_bytes(bytes_per_credit):
     assert bytes_per_credit(network.actor_separation) < 55
 
