@@ -11,7 +11,7 @@ from reelmill.operators.graph.pagerank import pagerank
 from reelmill.operators.graph.suggestions import likeliest_strangers
 from reelmill.operators.joins import lookup, shuffle_join
 from reelmill.plans.collaborations import casts
-from reelmill.runtime.scratch import Checkpoint, checkpoint_only, materialize
+from reelmill.runtime.scratch import Checkpoint, checkpoint_only, compact_tables, materialize
 
 
 def actor_components(shows: DataFrame) -> DataFrame:
@@ -72,6 +72,7 @@ def collaboration_suggestions(shows: DataFrame, k: int = 3) -> DataFrame:
     return suggestions.select(F.col("member").alias("actor"), "partner", "rank", "score")
 
 
+@compact_tables()
 def _named(labelled: DataFrame) -> DataFrame:
     """Replace each numeric ``label`` with the smallest ``member`` that has it, and add their ``size``."""
     labelled = materialize(labelled)

@@ -87,6 +87,10 @@ def test_community_profiles_move_few_bytes(bytes_per_credit):
     assert bytes_per_credit(network.community_profiles) < 120
 
 
+def test_communities_move_few_bytes(bytes_per_credit):
+    assert bytes_per_credit(network.actor_communities) < 120
+
+
 def test_separation_moves_few_bytes(bytes_per_credit):
     assert bytes_per_credit(network.actor_separation) < 55
 
