@@ -9,13 +9,18 @@ from reelmill.operators.groups import unordered_hash
 from reelmill.operators.joins import lookup, shuffle_join, tiled_join
 from reelmill.runtime.scratch import Checkpoint, materialize
 
+# The columns of a set's signature, in which each item that other sets have too sets one bit.
+_WORDS = ("low_bits", "high_bits")
+_BITS_PER_WORD = 64
+
 
 def similar_sets(frame: DataFrame, key: str, item: str, min_shared: int, min_similarity: float) -> DataFrame:
     """All ``key_1 < key_2`` whose item sets meet both thresholds, with ``nb_shared`` and ``similarity``.
 
     Two sets that overlap this much must share one of the rarest items of each. Only those items
     are joined on, so an item that occurs everywhere brings no candidates, yet counts in the
-    overlap. Equal sets are compared as one. Sets stay rows throughout and may be of any size.
+    overlap. Bit signatures (Sandes, Teodoro and Melo, 2020) then rule out most candidates where they
+    arise. Equal sets are compared as one. Sets stay rows throughout and may be of any size.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must lie above 0 and at most at 1, not {min_similarity}")
@@ -58,7 +63,7 @@ def _similar_distinct_sets(entries: DataFrame, min_shared: int, threshold: Fract
 
     limits = Checkpoint(_prefix_limits(entries, min_shared, threshold))
     prefixes = materialize(lookup(shareable, limits, ["key"]).where(F.col("frequency") <= F.col("limit_as_larger")))
-    overlaps = _count_shared(_candidates(prefixes, threshold), shareable)
+    overlaps = _count_shared(_candidates(prefixes, min_shared, threshold), shareable)
 
     shared = F.col("nb_shared")
     in_either = F.col("smaller_size") + F.col("larger_size") - shared
@@ -69,15 +74,23 @@ def _similar_distinct_sets(entries: DataFrame, min_shared: int, threshold: Fract
 
 
 def _prefix_limits(entries: DataFrame, min_shared: int, threshold: Fraction) -> DataFrame:
-    """Per set, its size and the item frequency up to which it must meet a partner.
+    """Per set, its size, its signature and the item frequency up to which it must meet a partner.
 
     A set is ordered through the histogram of its items' frequencies, which stays short however
     large the set is. As the smaller of two sets it needs more overlap, so its prefix is shorter.
     """
     whole_set = Window.partitionBy("key")
+    place = F.when(F.col("frequency") > 1, F.pmod(F.xxhash64("item"), _BITS_PER_WORD * len(_WORDS)).cast("int"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % _BITS_PER_WORD)
+    words = [
+        F.bit_or(F.when(F.floor(place / _BITS_PER_WORD) == number, bit).otherwise(0)).alias(word)
+        for number, word in enumerate(_WORDS)
+    ]
     histogram = (
         entries.groupBy("key", "frequency")
-        .count()
+        .agg(F.count("*").alias("count"), *words)
+        .withColumns({word: F.bit_or(word).over(whole_set) for word in _WORDS})
+        .withColumn("nb_shareable", F.sum(F.when(F.col("frequency") > 1, F.col("count"))).over(whole_set))
         .withColumn("size", F.sum("count").over(whole_set))
         .withColumn("from_here_on", F.sum("count").over(whole_set.orderBy(F.desc("frequency"))))
     )
@@ -88,7 +101,7 @@ def _prefix_limits(entries: DataFrame, min_shared: int, threshold: Fraction) ->
 
     return (
         histogram.where(F.col("from_here_on") >= min_shared)
-        .groupBy("key", "size")
+        .groupBy("key", "size", "nb_shareable", *_WORDS)
         .agg(
             limit(threshold).alias("limit_as_larger"),
             limit(2 * threshold / (1 + threshold)).alias("limit_as_smaller"),
@@ -96,21 +109,35 @@ def _prefix_limits(entries: DataFrame, min_shared: int, threshold: Fraction) ->
     )
 
 
-def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets of comparable size whose prefixes share an item."""
-    short_prefixes = prefixes.where(F.col("frequency") <= F.col("limit_as_smaller"))
-    smaller = short_prefixes.select("item", F.col("key").alias("smaller"), F.col("size").alias("smaller_size"))
-    larger = prefixes.select("item", F.col("key").alias("larger"), F.col("size").alias("larger_size"))
+def _candidates(prefixes: DataFrame, min_shared: int, threshold: Fraction) -> DataFrame:
+    """Pairs of sets whose prefixes share an item, and whose signatures leave room for enough overlap."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        facts = [F.col(fact).alias(f"{name}_{fact}") for fact in ("size", "nb_shareable", *_WORDS)]
+        return rows.select("item", F.col("key").alias(name), *facts)
+
+    def room(own: str, other: str) -> Column:
+        """Every bit that the other set lacks stands for at least one item that it lacks."""
+        lacking = [F.col(f"{own}_{word}").bitwiseAND(F.bitwise_not(f"{other}_{word}")) for word in _WORDS]
+        return F.col(f"{own}_nb_shareable") - sum(map(F.bit_count, lacking))
+
+    smaller = side(prefixes.where(F.col("frequency") <= F.col("limit_as_smaller")), "smaller")
+    larger = side(prefixes, "larger")
     smaller_size, larger_size = F.col("smaller_size"), F.col("larger_size")
     in_order = (smaller_size < larger_size) | ((smaller_size == larger_size) & (F.col("smaller") < F.col("larger")))
-    comparable = smaller_size * threshold.denominator >= larger_size * threshold.numerator
-    return tiled_join(smaller, larger, "item").where(in_order & comparable).drop("item").distinct()
+    most = F.least(room("smaller", "larger"), room("larger", "smaller"))
+    may_be_similar = most * threshold.denominator >= (smaller_size + larger_size - most) * threshold.numerator
+    pairs = tiled_join(smaller, larger, "item").where(in_order & (most >= min_shared) & may_be_similar)
+    return pairs.select("smaller", "smaller_size", "larger", "larger_size").distinct()
 
 
 def _count_shared(candidates: DataFrame, entries: DataFrame) -> DataFrame:
-    """Look up each item of the smaller set in the larger one."""
+    """Look up each item of the smaller set in the larger one. Sets that are in no pair are not shuffled."""
+    candidates = materialize(candidates)
+    paired = Checkpoint(candidates.select(F.explode(F.array("smaller", "larger")).alias("key")).distinct())
+    entries = materialize(lookup(entries.select("key", "item"), paired, ["key"], "semi"))
     items_of_smaller = entries.select(F.col("key").alias("smaller"), "item")
     items_of_larger = entries.select(F.col("key").alias("larger"), "item")
-    probes = tiled_join(materialize(candidates), items_of_smaller, "smaller")
+    probes = tiled_join(candidates, items_of_smaller, "smaller")
     hits = shuffle_join(probes, items_of_larger, ["larger", "item"], "semi")
     return hits.groupBy(*candidates.columns).agg(F.count("*").alias("nb_shared"))

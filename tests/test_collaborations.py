@@ -134,3 +134,19 @@ def test_actors_in_every_title_bring_no_candidates(spark):
     """Pairing up the 40,000 titles of the two stars would take many minutes."""
     casts = [["Star", "Diva", f"a{number}", f"b{number}"] for number in range(40_000)] + [["Star", "Diva", "a0"]]
     assert collaborations.similar_titles(shows_with_casts(spark, casts)).collect() == [("s0", "s40000", 3, 0.75)]
+
+
+def test_sets_that_share_just_one_item_are_ruled_out_before_their_items_are_compared(spark, monkeypatch):
+    count_shared, compared = similarity._count_shared, []
+
+    def counting(candidates, entries):
+        compared.append(candidates.count())
+        return count_shared(candidates, entries)
+
+    monkeypatch.setattr(similarity, "_count_shared", counting)
+    rows = [(key, item) for item, pair in enumerate(combinations(range(20), 2)) for key in pair]
+    rows += [(20, item) for item in range(18)]
+    assert similar_sets(frame(spark, "key int, item int", rows), "key", "item", 3, 0.5).collect() == [
+        (0, 20, 18, 18 / 19)
+    ]
+    assert compared == [1]
