@@ -6,9 +6,9 @@ bare arrays without keys. A member has at most one slot per group block, so a st
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property, partial, reduce
 
 import numpy as np
@@ -28,6 +28,9 @@ from reelmill.runtime.settings import BLOCK_ROWS
 # A network is spread over more cores only while each block keeps this share of its full size.
 _MIN_FILL = 0.1
 
+# A parcel without its address.
+_CONTENT = "struct(kind, source, arrays)"
+
 
 @dataclass
 class _Block:
@@ -48,6 +51,18 @@ class _Block:
             lists = [one[bounds[other] : bounds[other + 1]] for one in values]
             yield parcel(kind, other, self.number, counts[self.cuts[other] : self.cuts[other + 1]], *lists)
 
+    def send_sparse(self, kind: str, slots: np.ndarray, *values: np.ndarray) -> Iterator[Parcel]:
+        """``send_lists`` for a few of the slots. A block that shares none of them gets nothing."""
+        bounds = np.searchsorted(slots, self.cuts)
+        for other in np.flatnonzero(np.diff(bounds)):
+            shared, *lists = [one[bounds[other] : bounds[other + 1]] for one in (slots, *values)]
+            yield parcel(kind, other, self.number, np.diff(shared, prepend=self.cuts[other]), *lists)
+
+    def receive_sparse(self, inbox: Inbox, kind: str) -> list[np.ndarray]:
+        """The slots and the values that came by ``send_sparse``."""
+        parts = [(self.cuts[other] + np.cumsum(gaps), *values) for other, (gaps, *values) in inbox.each(kind)]
+        return [np.concatenate(column) for column in zip(*parts, strict=True)]
+
     def keep(self, kind: str, *arrays: np.ndarray) -> Parcel:
         """A parcel for this block's own later use."""
         return parcel(kind, self.number, self.number, *arrays)
@@ -87,6 +102,13 @@ class MemberBlock(_Block):
         return totals(self.members, of_slots, len(self.presence), combine)
 
 
+@dataclass(frozen=True, eq=False)
+class Held:
+    """Parcels that stay cached where their blocks are, as one of the ``rows`` for each block."""
+
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class _Side:
     """The cached blocks of one side, one in each partition."""
@@ -94,20 +116,48 @@ class _Side:
     block_type: type
     blocks: DataFrame
     count: int
+    held: list[Held] = field(default_factory=list)
 
-    def apply(self, function: Callable[..., Output], *inputs: DataFrame, schema: str = PARCELS) -> DataFrame:
-        """Call ``function`` with every block and its ``Inbox``. Only the parcels in ``inputs`` are shuffled."""
+    def apply(self, function: Callable[..., Output], *inputs: DataFrame | Held, schema: str = PARCELS) -> DataFrame:
+        """Call ``function`` with every block and its ``Inbox``. Only the ``inputs`` not yet held are shuffled."""
         block_type, fields = self.block_type, parcels.arrow_schema(schema)
 
         def call(stored: pa.Table, arrived: pa.Table) -> pa.Table:
-            blocks = [block_type(number, *arrays) for number, arrays in Inbox(stored).each("block")]
-            return parcels.as_table((part for block in blocks for part in function(block, Inbox(arrived))), fields)
+            inbox = Inbox(stored, arrived)
+            blocks = [block_type(number, *arrays) for number, arrays in inbox.each("block")]
+            return parcels.as_table((part for block in blocks for part in function(block, inbox)), fields)
 
-        stored = self.blocks.toDF(*Parcel._fields).groupBy("block")
-        if not inputs:
+        stored = self._stored([one for one in inputs if isinstance(one, Held)]).toDF(*Parcel._fields).groupBy("block")
+        sent = [one for one in inputs if not isinstance(one, Held)]
+        if not sent:
             return stored.applyInArrow(lambda rows: call(rows, rows[:0]), schema)
-        arrived = reduce(DataFrame.union, inputs).repartitionById(self.count, "block")
-        return stored.cogroup(arrived.toDF(*Parcel._fields).groupBy("block")).applyInArrow(call, schema)
+        return stored.cogroup(self._delivered(sent).toDF(*Parcel._fields).groupBy("block")).applyInArrow(call, schema)
+
+    def hold(self, *inputs: DataFrame) -> Held:
+        """Shuffle parcels to their blocks once, for any number of calls of ``apply``."""
+        rows = self._delivered(inputs).groupBy("block").agg(F.collect_list(F.expr(_CONTENT)).alias("held"))
+        self.held.append(held := Held(rows.persist()))
+        held.rows.count()
+        return held
+
+    def release(self, *held: Held) -> None:
+        """Free these caches, last to first, since one may have been computed from those before it."""
+        for one in reversed(held):
+            one.rows.unpersist()
+            self.held.remove(one)
+
+    def _delivered(self, inputs: Sequence[DataFrame]) -> DataFrame:
+        return _by_block(reduce(DataFrame.union, inputs), self.count)
+
+    def _stored(self, held: Sequence[Held]) -> DataFrame:
+        """The blocks and their held parcels. A join keeps their partitioning, which a union would lose."""
+        if not held:
+            return self.blocks
+        rows, names = self.blocks, [f"held_{number}" for number in range(len(held))]
+        for name, one in zip(names, held, strict=True):
+            rows = rows.join(one.rows.toDF("block", name).hint("shuffle_hash"), "block", "left")
+        lists = ", ".join(f"coalesce({name}, array())" for name in names)
+        return rows.selectExpr("block", f"inline_outer(concat(array({_CONTENT}), {lists}))").selectExpr(*Parcel._fields)
 
 
 @dataclass(frozen=True)
@@ -153,6 +203,11 @@ class Network:
         return sums[0] or 0, sums[1] or 0
 
 
+def _by_block(rows: DataFrame, count: int) -> DataFrame:
+    """At least two partitions, since Spark shuffles a single one again whenever it expects a join to be large."""
+    return rows.repartitionById(max(count, 2), "block")
+
+
 def _member_block(name: Column, count: int) -> Column:
     return F.pmod(F.xxhash64(name), F.lit(count)).cast("int")
 
@@ -183,7 +238,7 @@ def cached_network(groups: DataFrame | Network) -> Iterator[Network]:
 
     def side(block_type: type, rows: DataFrame, nb_blocks: int) -> _Side:
         blocks = rows.where(is_block).withColumn("block", F.col("source").cast("int"))
-        return _Side(block_type, blocks.repartitionById(nb_blocks, "block").persist(), nb_blocks)
+        return _Side(block_type, _by_block(blocks, nb_blocks).persist(), nb_blocks)
 
     sides = side(GroupBlock, numbered, len(first_groups)), side(MemberBlock, members, count)
     try:
@@ -194,6 +249,7 @@ def cached_network(groups: DataFrame | Network) -> Iterator[Network]:
             yield Network(groups, *sides, members.where(~is_block))
     finally:
         for one in sides:
+            one.release(*one.held)
             one.blocks.unpersist()
 
 

@@ -1,18 +1,22 @@
 """Communities by label propagation (Raghavan, Albert and Kumara, 2007), and how tight they are."""
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.graph.blocks import GroupBlock, MemberBlock, Network, cached_network
+from reelmill.operators import parcels
+from reelmill.operators.graph.blocks import GroupBlock, Held, MemberBlock, Network, cached_network
 from reelmill.operators.joins import lookup
 from reelmill.operators.parcels import Inbox, Output, at_blocks, deal, pair_totals, run_starts, to_parcels, totals
 from reelmill.operators.ranking import first_per_group, number_rows
-from reelmill.runtime.scratch import Checkpoint, Measured, materialize
+from reelmill.runtime.scratch import Checkpoint, materialize
+from reelmill.runtime.settings import BLOCK_ROWS
 
 NO_LABEL = -1
 
@@ -29,12 +33,67 @@ _INERTIA = 25
 _MIN_MERGE_VOTES = 3 * _TIE
 _MIN_MERGE_SHARE = 0.1
 
+# Once this share of the groups has moved since the last poll, a new one is cheaper than sending the differences.
+# It changes no result.
+_MAX_DRIFT = 0.05
+
 
 @dataclass(frozen=True)
 class _Electorate(Network):
     """A network with the parcels of ``votes`` that a tie of each slot is worth."""
 
     votes: DataFrame
+    nb_groups: int
+
+
+@dataclass(frozen=True)
+class _Labels:
+    """The groups' labels, as those of the last poll and the ``moves`` since.
+
+    A *poll* passes the labels in ``table`` over all ties. The blocks hold on to those ``polled`` labels, to what
+    the members ``heard`` and to what the groups ``tallied``, so that later sweeps send only the differences.
+    """
+
+    network: _Electorate
+    table: Checkpoint
+    polled: Held
+    heard: Held
+    tallied: Held
+    moves: Checkpoint | None = None
+
+    @property
+    def metrics(self) -> dict[str, int]:
+        """How many groups ``changed`` in the last sweep, and how many have ``moved`` since the poll."""
+        return self.moves.metrics if self.moves else {}
+
+    @property
+    def frame(self) -> DataFrame:
+        """The ``label`` of each ``group`` in a ``block``."""
+
+        def rows(block: GroupBlock, inbox: Inbox) -> Output:
+            yield {**_addresses(block.number, len(block.sizes)), "label": _labels_of(inbox)[1]}
+
+        return self.network.groups.apply(rows, *self.present(), schema="block int, group int, label long")
+
+    def present(self) -> list[DataFrame | Held]:
+        """The inputs that tell a group block its labels."""
+        if not self.moves:
+            return [self.polled]
+        return [self.polled, to_parcels(self.moves.frame.select("block", "group", "label"), "moves")]
+
+    def answered(self) -> list[DataFrame | Held]:
+        """The inputs that tell a group block its labels, and which of them its members choose."""
+        present = self.present()
+        news = self.network.groups.apply(_offer_moves, *present)
+        return [*present, self.tallied, self.network.members.apply(_answer_moves, self.heard, news)]
+
+    def discard(self) -> None:
+        self.network.groups.release(self.tallied)
+        self.network.members.release(self.heard)
+        self.network.groups.release(self.polled)
+        self.table.discard()
+        if self.moves:
+            self.moves.discard()
 
 
 def find_communities(groups: DataFrame) -> DataFrame:
@@ -63,20 +122,25 @@ def community_labels(network: Network) -> DataFrame:
         fullness = np.minimum(_BUSY_FACTOR * (nb_ties / max(nb_returning, 1)) / block.nb_groups, 1)
         return block.send("votes", (np.ceil(_TIE * fullness) * (block.nb_groups > 1)).astype(np.int16)[block.members])
 
-    electorate = _Electorate(**vars(network), votes=materialize(network.members.apply(send_votes)))
-    labels = Checkpoint(_own_labels(electorate))
+    votes = materialize(network.members.apply(send_votes))
+    electorate = _Electorate(**vars(network), votes=votes, nb_groups=network.table.count())
+    labels = _poll(electorate, _own_labels(electorate))
     while labels.metrics.get("changed") != 0:
         labels = _sweep(electorate, labels)
 
     def offer(block: GroupBlock, inbox: Inbox) -> Output:
-        present, votes = _in_order(*inbox["present"])
+        polled, present = _labels_of(inbox)
+        _, votes, _ = _count(block, inbox, np.ones(len(present), bool), present, _choices_of(block, inbox, polled)[1])
         ballots = pair_totals(block.slots, present[block.groups], (block.weights * votes)[block.groups])
         return block.send_lists("heard", *ballots)
 
-    heard = network.groups.apply(offer, to_parcels(labels.frame.select("block", "group", "label", "votes"), "present"))
-    return materialize(
-        network.members.apply(lambda block, inbox: [block.keep("labels", _choose(block, *inbox["heard"]))], heard)
-    )
+    def settle(block: MemberBlock, inbox: Inbox) -> Output:
+        counts, *ballots = inbox["heard"]
+        yield block.keep("labels", _choose(block, np.repeat(block.members, counts), *ballots))
+
+    settled = materialize(network.members.apply(settle, network.groups.apply(offer, *labels.answered())))
+    labels.discard()
+    return settled
 
 
 def given_labels(network: Network, communities: DataFrame) -> DataFrame:
@@ -104,6 +168,33 @@ def labelled_members(network: Network, labels: DataFrame) -> DataFrame:
     return network.member_rows(rows, labels, columns="label long, activity long, block int, index int")
 
 
+def community_rosters(network: Network, members: DataFrame) -> DataFrame:
+    """Per ``label`` of ``labelled_members``: their number as ``size``, the ``first`` name and the ``busiest``.
+
+    Of equally busy members, the first by name counts. A block sends on at most two names for each label.
+    """
+    count, limit = network.members.count, BLOCK_ROWS.of(members.sparkSession)
+    fields = parcels.arrow_schema(parcels.PARCELS)
+
+    def shortlists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in parcels.gathered(batches, limit):
+            table, first, busiest = _leaders(table)
+            sizes = totals(first, np.diff(first, append=len(table)), len(table))
+            listed = np.union1d(first, busiest)
+            labels, names, activity = (column.combine_chunks() for column in table.take(listed).columns)
+            columns = labels.to_numpy(), names, activity.to_numpy(), sizes[listed]
+            yield from parcels.as_table(deal("listed", columns[0] % count, 0, *columns), fields).to_batches()
+
+    def rosters(_: int, inbox: Inbox) -> Output:
+        table, first, busiest = _leaders(pa.table(inbox["listed"], names=["label", "member", "activity", "size"]))
+        names = {"first": table["member"].take(first), "busiest": table["member"].take(busiest)}
+        yield {"label": table["label"].take(first), "size": np.add.reduceat(table["size"].to_numpy(), first), **names}
+
+    listed = members.select("label", F.col("member").cast("string"), "activity").mapInArrow(shortlists, parcels.PARCELS)
+    schema = "label long, size long, first string, busiest string"
+    return at_blocks(listed.repartitionById(count, "block"), rosters, schema)
+
+
 def community_ties(network: Network, labels: DataFrame) -> DataFrame:
     """Per ``label``: its members' total ``presence`` and ``strength``, and the part of that ``inside``."""
     count, columns = network.members.count, ("label", "presence", "strength", "inside")
@@ -128,6 +219,13 @@ def community_ties(network: Network, labels: DataFrame) -> DataFrame:
     return at_blocks(sums, summed, ", ".join(f"{name} long" for name in columns))
 
 
+def _leaders(members: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The members by label and name, and the places of each label's first member and of its busiest."""
+    members = members.sort_by([("label", "ascending"), ("member", "ascending")])
+    _, first, communities = np.unique(members["label"].to_numpy(), return_index=True, return_inverse=True)
+    return members, first, _winners(communities, members["activity"].to_numpy())
+
+
 def _own_labels(network: _Electorate) -> DataFrame:
     """A label for each group that depends on content alone. The best tied groups come first and win draws."""
 
@@ -140,47 +238,71 @@ def _own_labels(network: _Electorate) -> DataFrame:
     return numbered.select("block", "group", F.col("position").alias("label"))
 
 
-def _sweep(network: _Electorate, labels: Checkpoint) -> Checkpoint:
-    """The next ``label`` and ``votes`` of each ``group`` in a ``block``, and how many ``changed``.
-
-    ``labels`` is discarded.
-    """
-    count = network.groups.count
-    present = to_parcels(labels.frame.select("block", "group", "label"), "present")
-    heard = network.groups.apply(_offer_labels, present, network.votes)
-    chosen = network.members.apply(_answer_offers, heard)
-    tallied = network.groups.apply(partial(_tally, count=count), chosen, present, network.votes)
-    schema = "block int, group int, label long, other long, votes long, step long"
-    tallies = Checkpoint(
-        at_blocks(tallied.repartitionById(count, "block"), _sum_ends, schema),
-        nb_volumes=F.count_if(F.col("label") == F.col("other")),
-    )
-
-    ends, nb_volumes = tallies.frame.select("label", "other", "votes"), tallies.metrics["nb_volumes"]
-    volumes = ends.where(F.col("label") == F.col("other")).select("label", F.col("votes").alias("volume"))
-    between = ends.where(F.col("label") != F.col("other"))
-    between = between.union(between.select("other", "label", "votes"))
-    volume_bytes = tallies.size_bytes * nb_volumes // max(tallies.rows, 1)
-    mergers = Checkpoint(_mergers(between, Measured(volumes, nb_volumes, volume_bytes)))
-    winners = lookup(tallies.frame.where(F.isnull("other")), mergers, ["label"], "left")
+def _poll(network: _Electorate, labels: DataFrame) -> _Labels:
+    """Count all votes on the ``label`` of each ``group`` in a ``block``."""
+    groups, members = network.groups, network.members
+    table = Checkpoint(to_parcels(labels, "polled"))
+    polled = groups.hold(table.frame, network.votes)
+    heard = members.hold(groups.apply(_offer_labels, polled))
+    tallied = groups.apply(partial(_tally, count=groups.count), polled, members.apply(_answer_offers, heard))
+    return _Labels(network, table, polled, heard, groups.hold(tallied))
+
+
+def _sweep(network: _Electorate, labels: _Labels) -> _Labels:
+    """The next labels of the groups. ``labels`` is unusable afterwards."""
+    if labels.metrics.get("moved", 0) > _MAX_DRIFT * network.nb_groups:
+        stale, labels = labels, _poll(network, labels.frame)
+        stale.discard()
+    groups, counts = network.groups, [labels.tallied]
+    if labels.moves:
+        counts.append(groups.apply(partial(_recount, count=groups.count), *labels.answered()))
+    summed = groups.apply(partial(_sum_ends, count=groups.count), *counts)
+    schema = "block int, group int, label long, polled long, present long"
+    tallies = Checkpoint(groups.apply(_offer_mergers, summed, schema=f"{schema}, larger long, votes long"))
+    offers = tallies.frame.where(F.isnotnull("larger"))
+    mergers = Checkpoint(first_per_group(offers, ["label"], [F.desc("votes"), "larger"]).select("label", "larger"))
+
+    # A recount lists only the groups that are astir. A poll or a merger can concern any other, too.
+    winners = tallies.frame.where(F.isnull("larger")).drop("larger", "votes")
+    if mergers.rows or not labels.moves:
+        counted = to_parcels(winners, "astir") if labels.moves else labels.tallied
+        winners = groups.apply(_all_winners, labels.polled, counted, schema=schema)
     label = F.coalesce("larger", "label")
-    has_changed = label != F.col("label") - F.col("step")
-    labels = labels.succeed(
-        winners.select("block", "group", label.alias("label"), "votes", has_changed.alias("has_changed")),
+    flags = (label != F.col("present")).alias("has_changed"), (label != F.col("polled")).alias("has_moved")
+    merged = lookup(winners, mergers, ["label"], "left").select("block", "group", label.alias("label"), *flags)
+    moves = Checkpoint(
+        merged.where(F.col("has_changed") | F.col("has_moved")),
         changed=F.count_if("has_changed"),
+        moved=F.count_if("has_moved"),
     )
-    tallies.discard()
-    mergers.discard()
-    return labels
+    for table in filter(None, (labels.moves, tallies, mergers)):
+        table.discard()
+    return replace(labels, moves=moves)
 
 
 def _addresses(number: int, nb_groups: int) -> dict:
     return {"block": np.full(nb_groups, number), "group": np.arange(nb_groups)}
 
 
-def _in_order(groups: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    order = np.argsort(groups)
-    return [column[order] for column in columns]
+def _patched(values: np.ndarray, changes: list[np.ndarray]) -> np.ndarray:
+    """A copy of ``values`` with the ``changes``, if any: some places, and their new values."""
+    values = values.copy()
+    if changes:
+        values[changes[0]] = changes[1]
+    return values
+
+
+def _labels_of(inbox: Inbox) -> tuple[np.ndarray, np.ndarray]:
+    """Each group's label at the poll, and now."""
+    groups, labels = inbox["polled"]
+    polled = totals(groups, labels, len(groups))
+    return polled, _patched(polled, inbox["moves"])
+
+
+def _choices_of(block: GroupBlock, inbox: Inbox, polled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The label that each slot's member chose at the poll, and chooses now."""
+    chosen = inbox["chosen"][0] ^ block.to_slots(polled, np.maximum)
+    return chosen, _patched(chosen, block.receive_sparse(inbox, "revised"))
 
 
 def _winners(voters: np.ndarray, votes: np.ndarray) -> np.ndarray:
@@ -189,66 +311,140 @@ def _winners(voters: np.ndarray, votes: np.ndarray) -> np.ndarray:
     return best[run_starts(voters[best])]
 
 
-def _choose(block: MemberBlock, counts: np.ndarray, labels: np.ndarray, votes: np.ndarray) -> np.ndarray:
-    """Each member's label with the most votes, given ``counts`` labels per slot; 0 if they heard none."""
-    members, labels, votes = pair_totals(np.repeat(block.members, counts), labels, votes)
+def _choose(block: MemberBlock, members: np.ndarray, labels: np.ndarray, votes: np.ndarray) -> np.ndarray:
+    """Each member's label with the most votes; 0 if they heard none."""
+    members, labels, votes = pair_totals(members, labels, votes)
     best = _winners(members, votes)
     return totals(members[best], labels[best], len(block.presence))
 
 
+def _difference(new: tuple, old: tuple) -> list[np.ndarray]:
+    """What turns the ``pair_totals`` of ``old`` into those of ``new``, without the pairs that stay as they are."""
+    columns = pair_totals(*map(np.append, new, (*old[:2], -old[2])))
+    return [column[columns[2] != 0] for column in columns]
+
+
 def _offer_labels(block: GroupBlock, inbox: Inbox) -> Output:
     """All ties of a member are worth the same, so it is enough to count them."""
-    (present,), votes = _in_order(*inbox["present"]), inbox["votes"][0][block.slots]
-    ties = np.flatnonzero(votes)
-    return block.send_lists("heard", *pair_totals(block.slots[ties], present[block.groups[ties]], np.ones_like(ties)))
+    polled, _ = _labels_of(inbox)
+    ties = np.flatnonzero(inbox["votes"][0][block.slots])
+    return block.send_lists("heard", *pair_totals(block.slots[ties], polled[block.groups[ties]], np.ones_like(ties)))
+
+
+def _offer_moves(block: GroupBlock, inbox: Inbox) -> Output:
+    """The ties that each label has gained or lost since the poll."""
+    polled, present = _labels_of(inbox)
+    ties = np.flatnonzero((polled != present)[block.groups] & (inbox["votes"][0][block.slots] > 0))
+    offers = [(block.slots[ties], labels[block.groups[ties]], np.ones_like(ties)) for labels in (present, polled)]
+    return block.send_sparse("news", *_difference(*offers))
 
 
 def _answer_offers(block: MemberBlock, inbox: Inbox) -> Output:
     """A choice goes back as its difference from the slot's largest offer, which is mostly zero."""
     counts, labels, votes = inbox["heard"]
-    offered = totals(np.repeat(np.arange(len(counts)), counts), labels, len(counts), np.maximum)
-    return block.send("chosen", _choose(block, counts, labels, votes)[block.members] ^ offered)
+    slots = np.repeat(np.arange(len(counts)), counts)
+    offered = totals(slots, labels, len(counts), np.maximum)
+    return block.send("chosen", _choose(block, block.members[slots], labels, votes)[block.members] ^ offered)
 
 
-def _tally(block: GroupBlock, inbox: Inbox, count: int) -> Output:
-    """Each group's winner, and the votes between two labels. A label paired with itself stands for its volume."""
-    (present,), votes = _in_order(*inbox["present"]), inbox["votes"][0][block.slots]
-    chosen = (inbox["chosen"][0] ^ block.to_slots(present, np.maximum))[block.slots]
-    ties = np.flatnonzero(votes)
+def _answer_moves(block: MemberBlock, inbox: Inbox) -> Output:
+    """The choices that are no longer those of the poll."""
+    if "news" not in inbox:
+        return []
+    (counts, *heard), (slots, *news) = inbox["heard"], block.receive_sparse(inbox, "news")
+    heard, news = [np.repeat(block.members, counts), *heard], [block.members[slots], *news]
+    concerned = np.isin(heard[0], news[0])
+    heard = [column[concerned] for column in heard]
+    chosen, revised = _choose(block, *heard), _choose(block, *map(np.append, heard, news))
+    slots = np.flatnonzero((chosen != revised)[block.members])
+    return block.send_sparse("revised", slots, revised[block.members[slots]])
+
+
+def _count(block: GroupBlock, inbox: Inbox, among: np.ndarray, present: np.ndarray, chosen: np.ndarray) -> tuple:
+    """For the groups marked in ``among``: their winners, the votes for those, and the votes between two labels.
+
+    The two labels come as the smaller and the gap to the other. A label paired with itself stands for its volume.
+    """
+    own, votes = np.flatnonzero(among), inbox["votes"][0][block.slots]
+    ties = np.flatnonzero(among[block.groups] & (votes > 0))
     groups, labels, votes = pair_totals(
-        np.append(block.groups[ties], np.arange(len(present))),
-        np.append(chosen[ties], present),
-        np.append(votes[ties], np.zeros_like(present)),
+        np.append(block.groups[ties], own),
+        np.append(chosen[block.slots[ties]], present[own]),
+        np.append(votes[ties], np.zeros_like(own)),
     )
     best = _winners(groups, votes + _INERTIA * (labels == present[groups]))
-    yield block.keep("winners", labels[best], votes[best], labels[best] - present)
 
     # Every tie counts for its member's label and for its group's, which are mostly the same.
-    winners = labels[best][groups]
+    winners = totals(own, labels[best], len(present))[groups]
     crossing = labels != winners
-    ends = pair_totals(
+    ends = (
         np.concatenate([labels, winners, np.minimum(labels, winners)[crossing]]),
         np.concatenate([np.zeros(2 * len(labels), int), np.abs(labels - winners)[crossing]]),
         np.concatenate([votes, votes, votes[crossing]]),
     )
+    return labels[best], votes[best], ends
+
+
+def _tally(block: GroupBlock, inbox: Inbox, count: int) -> Output:
+    """The members' choices at a poll, each group's winner as its difference from the label, and the ``ends``."""
+    polled, _ = _labels_of(inbox)
+    winners, _, ends = _count(block, inbox, np.ones(len(polled), bool), polled, _choices_of(block, inbox, polled)[0])
+    yield block.keep("chosen", *inbox["chosen"])
+    yield block.keep("winners", winners ^ polled)
+    ends = pair_totals(*ends)
     yield from deal("ends", ends[0] % count, block.number, *ends)
 
 
-def _sum_ends(number: int, inbox: Inbox) -> Output:
-    """The winners as rows, and the votes between a ``label`` and an ``other`` that are enough for a merger."""
-    labels, votes, steps = inbox["winners"]
-    yield {**_addresses(number, len(labels)), "label": labels, "votes": votes, "step": steps}
+def _recount(block: GroupBlock, inbox: Inbox, count: int) -> Output:
+    """How the ``ends`` differ from the poll's, and the groups ``astir``: those that have moved or are about to.
+
+    Only groups that have a new label, or a member with a new choice, are counted again.
+    """
+    polled, present = _labels_of(inbox)
+    chosen, revised = _choices_of(block, inbox, polled)
+    among = (polled != present) | block.to_groups(chosen != revised, np.logical_or)
+    winners = inbox["winners"][0] ^ polled
+    winners[among], _, ends = _count(block, inbox, among, present, revised)
+    astir = np.flatnonzero((present != polled) | (winners != present))
+    yield block.keep("astir", astir, winners[astir], polled[astir], present[astir])
+    ends = _difference(ends, _count(block, inbox, among, polled, chosen)[2])
+    yield from deal("ends", ends[0] % count, block.number, *ends)
+
+
+def _sum_ends(block: GroupBlock, inbox: Inbox, count: int) -> Output:
+    """The labels' ``volumes``. Pairs with enough votes for a merger go on to the block of their other label."""
+    if "astir" in inbox:
+        yield block.keep("astir", *inbox["astir"])
     if "ends" in inbox:
         labels, gaps, votes = pair_totals(*inbox["ends"])
         enough = votes >= _MIN_MERGE_VOTES
-        yield {"label": labels[enough], "other": (labels + gaps)[enough], "votes": votes[enough]}
+        alone, paired = enough & (gaps == 0), enough & (gaps > 0)
+        yield block.keep("volumes", labels[alone], votes[alone])
+        others, volumes = (labels + gaps)[paired], votes[np.searchsorted(labels, labels[paired])]
+        yield from deal("pairs", others % count, block.number, labels[paired], others, votes[paired], volumes)
+
 
+def _offer_mergers(block: GroupBlock, inbox: Inbox) -> Output:
+    """The groups astir as rows, and the labels that could give way to a ``larger`` one, with the ``votes`` for it.
 
-def _mergers(between: DataFrame, volumes: Measured) -> DataFrame:
-    """The labels that give way to a ``larger`` one. Voting alone can leave a community split in halves."""
-    votes = F.col("votes")
-    close = lookup(between, volumes, ["label"])
-    close = close.where(votes >= _MIN_MERGE_SHARE * F.col("volume"))
-    is_larger = F.struct("other_volume", "other") > F.struct("volume", "label")
-    offers = lookup(close, volumes.renamed("other", "other_volume"), ["other"]).where(is_larger)
-    return first_per_group(offers, ["label"], [F.desc(votes), "other"]).select("label", F.col("other").alias("larger"))
+    Voting alone can leave a community split in halves. Of two labels with one volume, the higher is the larger.
+    """
+    if "astir" in inbox:
+        rows = dict(zip(("group", "label", "polled", "present"), inbox["astir"], strict=True))
+        yield {"block": np.full(len(rows["group"]), block.number), **rows}
+    if "pairs" in inbox:
+        (known, known_volumes), (labels, others, votes, volumes) = inbox["volumes"], inbox["pairs"]
+        other_volumes = known_volumes[np.searchsorted(known, others)]
+        smaller, larger = np.where(volumes <= other_volumes, (labels, others), (others, labels))
+        close = votes >= _MIN_MERGE_SHARE * np.minimum(volumes, other_volumes)
+        yield {"label": smaller[close], "larger": larger[close], "votes": votes[close]}
+
+
+def _all_winners(block: GroupBlock, inbox: Inbox) -> Output:
+    """Every group's winner as its ``label``, from the ``winners`` of a poll or the groups ``astir`` in a recount."""
+    polled, present = _labels_of(inbox)
+    winners = polled ^ (inbox["winners"][0] if "winners" in inbox else 0)
+    if "astir" in inbox:
+        groups, their_winners, _, their_labels = inbox["astir"]
+        winners[groups], present[groups] = their_winners, their_labels
+    yield {**_addresses(block.number, len(winners)), "label": winners, "polled": polled, "present": present}

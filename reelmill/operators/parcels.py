@@ -49,8 +49,9 @@ def rows_by_block(blocks: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 class Inbox:
     """The parcels that have come to one block."""
 
-    def __init__(self, parcels: pa.Table | pa.RecordBatch) -> None:
-        self._parcels = sorted((Parcel(**row) for row in parcels.to_pylist()), key=lambda one: one.source)
+    def __init__(self, *tables: pa.Table | pa.RecordBatch) -> None:
+        parcels = (Parcel(**row) for table in tables for row in table.to_pylist())
+        self._parcels = sorted(parcels, key=lambda one: one.source)
 
     def __contains__(self, kind: str) -> bool:
         return any(one.kind == kind for one in self._parcels)
@@ -148,9 +149,13 @@ def _pack(array: np.ndarray | pa.Array) -> bytes:
         lengths = _pack(np.diff(offsets))
         content = _pack(np.frombuffer(texts.buffers()[2] or b"", np.uint8, offsets[-1]))
         return b"T" + len(lengths).to_bytes(8, "little") + lengths + content
+    kind = array.dtype.char
+    if array.dtype.kind == "i":
+        # In the narrowest type that holds them, negative numbers do not repeat their sign in every plane.
+        array = array.astype(np.min_scalar_type(int(min(array.min(initial=0), ~array.max(initial=0)))))
     planes = np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T
     frames = [pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes]
-    return b"".join([array.dtype.char.encode(), array.nbytes.to_bytes(8, "little"), *frames])
+    return b"".join([kind.encode(), array.nbytes.to_bytes(8, "little"), array.dtype.char.encode(), *frames])
 
 
 def _unpack(packed: bytes) -> np.ndarray | pa.Array:
@@ -159,5 +164,6 @@ def _unpack(packed: bytes) -> np.ndarray | pa.Array:
         offsets = np.append(0, np.cumsum(_unpack(content[:size])))
         buffers = pa.py_buffer(offsets), pa.py_buffer(_unpack(content[size:]))
         return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
-    planes = np.frombuffer(pa.decompress(content, size, "zstd", asbytes=True), np.uint8)
-    return planes.reshape(np.dtype(kind).itemsize, -1).T.flatten().view(kind)
+    stored = np.dtype(chr(content[0]))
+    planes = np.frombuffer(pa.decompress(content[1:], size, "zstd", asbytes=True), np.uint8)
+    return planes.reshape(stored.itemsize, -1).T.flatten().view(stored).astype(kind, copy=False)

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.graph.blocks import cached_network
-from reelmill.operators.graph.communities import community_labels, community_ties, find_communities, labelled_members
+from reelmill.operators.graph.communities import (
+    community_labels,
+    community_rosters,
+    community_ties,
+    find_communities,
+    labelled_members,
+)
 from reelmill.operators.graph.components import connected_components
 from reelmill.operators.graph.distances import busiest_member, distances_from
 from reelmill.operators.graph.pagerank import pagerank
@@ -47,19 +53,14 @@ def community_profiles(shows: DataFrame) -> DataFrame:
     with cached_network(casts(shows)) as network:
         labels = community_labels(network)
         ties = Checkpoint(community_ties(network, labels), network_strength=F.sum("strength"))
-        members = labelled_members(network, labels)
-    rosters = members.groupBy("label").agg(
-        F.min("member").alias("community"),
-        F.count("*").alias("nb_actors"),
-        F.min(F.struct(-F.col("activity"), "member"))["member"].alias("lead_actor"),
-    )
+        rosters = materialize(community_rosters(network, labelled_members(network, labels)))
     whole = F.lit(ties.metrics["network_strength"])
     modularity = F.try_divide("inside", whole) - F.try_divide("strength", whole) ** 2
     return shuffle_join(rosters, ties.frame, ["label"]).select(
-        "community",
-        "nb_actors",
+        F.col("first").alias("community"),
+        F.col("size").alias("nb_actors"),
         F.col("presence").alias("nb_credits"),
-        "lead_actor",
+        F.col("busiest").alias("lead_actor"),
         F.try_divide("inside", "strength").alias("cohesion"),
         F.zeroifnull(modularity).alias("modularity"),
     )

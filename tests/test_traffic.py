@@ -1,11 +1,17 @@
 """How many bytes the network operators shuffle and write, and that the size of their blocks changes no result."""
 
+from collections import Counter, defaultdict
+from contextlib import suppress
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from reelmill.operators.graph import communities
 from reelmill.operators.graph.blocks import cached_network
+from reelmill.operators.parcels import Inbox, parcel
 from reelmill.plans import collaborations, network
 from reelmill.runtime import scratch
 from reelmill.runtime.settings import BLOCK_ROWS
@@ -87,6 +93,51 @@ def test_community_profiles_move_few_bytes(bytes_per_credit):
     assert bytes_per_credit(network.community_profiles) < 120
 
 
+def test_a_sweep_that_changes_nothing_shuffles_next_to_nothing_and_no_cache_is_left(spark, monkeypatch):
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    sweep, shuffled, caches = communities._sweep, [], set(spark._jsc.getPersistentRDDs())
+
+    def shuffle_files():
+        return {file for disk in disks for file in Path(disk).rglob("shuffle_*.data")}
+
+    def measured_sweep(*arguments):
+        earlier, size = shuffle_files(), 0
+        labels = sweep(*arguments)
+        for file in shuffle_files() - earlier:
+            with suppress(FileNotFoundError):
+                size += file.stat().st_size
+        shuffled.append(size)
+        return labels
+
+    monkeypatch.setattr(communities, "_sweep", measured_sweep)
+    network.community_profiles(shows_with_casts(spark, troupe_casts(500, 10)))
+    assert shuffled[-1] < 0.2 * max(shuffled)
+    assert set(spark._jsc.getPersistentRDDs()) <= caches
+
+
+def test_profiles_from_differences_in_small_blocks_match_the_communities_from_full_polls(spark, monkeypatch):
+    casts = troupe_casts(8, 10) + odd_casts()
+    shows, troupes = shows_with_casts(spark, casts), defaultdict(list)
+    activity = Counter(name for cast in casts for name in set(cast or []))
+    monkeypatch.setattr(communities, "_MAX_DRIFT", 0)
+    for row in sorted(network.actor_communities(shows).collect()):
+        troupes[row.community].append(row.actor)
+
+    monkeypatch.setattr(communities, "_MAX_DRIFT", 1)
+    with session_settings(spark, {BLOCK_ROWS.key: 150}):
+        profiles = network.community_profiles(shows).collect()
+    assert sorted(row[:4] for row in profiles) == [
+        (name, len(actors), sum(map(activity.get, actors)), max(actors, key=activity.get))
+        for name, actors in troupes.items()
+    ]
+
+
+@pytest.mark.parametrize("values", [[], [0], [-1, 1], [-128, 127], [128], [-129], [2**31], [-(2**63), 2**63 - 1]])
+def test_parcels_return_whole_numbers_of_any_width_as_they_were(values):
+    (found,) = Inbox(pa.Table.from_pylist([parcel("numbers", 0, 0, np.array(values, np.int64))._asdict()]))["numbers"]
+    assert (found.tolist(), found.dtype) == (values, np.int64)
+
+
 def test_communities_move_few_bytes(bytes_per_credit):
     assert bytes_per_credit(network.actor_communities) < 120
 
