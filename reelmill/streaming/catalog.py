@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.plans.actors import actor_facts, total_actor_facts
+from reelmill.plans.actors import actor_facts, commonest_genres, total_actor_facts
 from reelmill.plans.cleaning import clean_catalog, filter_types
 from reelmill.plans.countries import count_countries, rank_countries
 from reelmill.plans.validation import MISSING_ID, WRONG_FIELD_COUNT, accepted, rejected, validate_titles
@@ -15,7 +15,7 @@ from reelmill.sources.csv_files import CsvStream
 from reelmill.sources.deliveries import with_delivery
 from reelmill.sources.tables import TITLE_COLUMNS
 from reelmill.streaming.dedup import first_arrivals
-from reelmill.streaming.job import StreamJob, cached
+from reelmill.streaming.job import StreamJob, cached, has_started, preview
 
 _ACCOUNTS = "file string, file_id long, nb_records long, nb_loaded long, nb_malformed long, nb_missing_id long"
 
@@ -34,10 +34,11 @@ def track_top_countries(titles: DataFrame, output_dir: str, k: int = 3) -> Strea
 def track_actor_stats(titles: DataFrame, output_dir: str) -> StreamJob:
     """Keep each actor's counts current, writing only the actors that a batch mentions.
 
-    The state has a small entry for each actor's title or genre, and never a set per actor, so a
-    busy actor's history is spread over all tasks.
+    The state has a small entry for each actor's title or rare genre, and never a set per actor, so
+    a busy actor's history is spread over all tasks. The common genres travel with the credits.
     """
-    facts = actor_facts(filter_types(clean_catalog(titles)), common_genres=[])
+    shows = filter_types(clean_catalog(titles))
+    facts = actor_facts(shows, _common_genres(shows, output_dir))
     new_values = first_arrivals(facts.select("actor", "is_title", "value"), "actor", "is_title", "value")
     credits = facts.where("is_title").drop("value")
     stats = total_actor_facts(new_values.unionByName(credits, allowMissingColumns=True))
@@ -66,6 +67,21 @@ def ingest_catalog_files(files: CsvStream, output_dir: str) -> StreamJob:
     return StreamJob(files.lines, "append", output_dir, store, accounts.read)
 
 
+def _common_genres(shows: DataFrame, output_dir: str) -> list[str]:
+    """The commonest genres of the job's first batch. The choice affects its cost, never its result.
+
+    The state refers to them by position, so they are chosen once and saved beside it. There are
+    none if no batch is waiting then, or if the folder already has state that was built without them.
+    """
+    spark = shows.sparkSession
+    saved = StoredTable(spark, f"{output_dir}/common_genres", "genres array<string>")
+    if saved.last_tag() is None and not has_started(spark, output_dir):
+        preview(shows.select("listed_in"), lambda batch: saved.replace(commonest_genres(batch)))
+    if saved.last_tag() is None:
+        saved.replace(spark.createDataFrame([([],)], saved.schema))
+    return saved.read().first().genres
+
+
 def _file_accounts(validated: DataFrame) -> DataFrame:
     """A file is never split between batches, so its account is complete after one."""
     reason = F.col("reason")

@@ -8,6 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from reelmill.runtime.filesystem import HadoopPath
 from reelmill.runtime.settings import is_single_machine
 
 # Exact results need state that grows with the stream, so it is kept in RocksDB and off the heap.
@@ -23,6 +24,9 @@ _STATE_SETTINGS = {
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# A query runs its first batch at once, and with this interval never a second.
+_ONLY_ONCE = "36500 days"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -55,6 +59,27 @@ class StreamJob:
         return self.read()
 
 
+def has_started(spark: SparkSession, output_dir: str) -> bool:
+    """Whether a job has ever been started on this folder."""
+    return HadoopPath(spark, f"{output_dir}/checkpoint").exists()
+
+
+def preview(stream: DataFrame, inspect: Callable[[DataFrame], None]) -> None:
+    """Call ``inspect`` on the first batch of ``stream``, if one is waiting.
+
+    Spark releases a batch to its source only when it begins the next, so a job still gets this one.
+    """
+    writer = stream.writeStream.foreachBatch(lambda batch, _number: inspect(batch))
+    with _stream_settings(stream.sparkSession):
+        query = writer.trigger(processingTime=_ONLY_ONCE).start()
+        try:
+            while query.lastProgress is None:
+                if query.awaitTermination(0.1):
+                    raise RuntimeError("The stream was stopped before its first batch had been read.")
+        finally:
+            query.stop()
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch that several writes need, and release it on leaving the block."""

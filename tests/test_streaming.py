@@ -8,14 +8,23 @@ import pytest
 
 from reelmill.queries import streams
 from reelmill.sinks.results import read_result
+from reelmill.sources.arrivals import arriving_files
 from reelmill.sources.csv_files import stream_records
-from reelmill.sources.tables import MOVIE_COLUMNS, TITLE_COLUMNS, read_table, replay_table, stream_table, table_path
+from reelmill.sources.tables import (
+    MOVIE_COLUMNS,
+    SCHEMAS,
+    TITLE_COLUMNS,
+    read_table,
+    replay_table,
+    stream_table,
+    table_path,
+)
 from reelmill.streaming.catalog import ingest_catalog_files, track_actor_stats, track_top_countries
 from reelmill.streaming.changes import score_changes, track_daily_changes, track_live_categories
 from reelmill.streaming.movies import flag_duplicate_titles, track_decade_winners
 from reelmill.streaming.totals import track_totals
 from tests.stops import stopped_at
-from tests.support import assert_same_rows, read_rows, run_sql, session_settings
+from tests.support import assert_same_rows, read_rows, run_sql, session_settings, write_tables
 
 
 class Inbox:
@@ -95,6 +104,66 @@ def test_resumed_scoring_keeps_its_saved_model(spark, awkward_dir, tmp_path):
     assert len(list((output_dir / "model").iterdir())) == 1
 
 
+def test_common_genres_are_not_shuffled_into_the_state_of_actor_stats(spark, tmp_path):
+    titles = [
+        {"show_id": f"s{number}", "type": "Movie", "cast_list": f"a{number}, b{number}", "listed_in": "x, y, z"}
+        for number in range(30)
+    ]
+    data_dir = write_tables(tmp_path, titles=titles)
+    job = track_actor_stats(replay_table(spark, data_dir, "titles"), str(tmp_path / "output"))
+    query = job.start(availableNow=True)
+    query.awaitTermination()
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    assert sum(state.numRowsUpdated for state in states if state.operatorName == "dedupe") == 2 * len(titles)
+    assert_same_rows(job.read().toArrow(), run_sql(data_dir, streams.STREAM_ACTOR_STATS_SQL))
+
+
+def test_resumed_actor_stats_count_rare_late_and_odd_genres_once(spark, tmp_path):
+    def title(show_id, cast_list, listed_in, kind="Movie"):
+        return {"show_id": show_id, "type": kind, "cast_list": cast_list, "listed_in": listed_in}
+
+    def part(first_genre):
+        return [
+            title(f"s{first_genre}", "a, b", ", ".join(f"g{first_genre + step}" for step in range(100))),
+            title("again", "a, a, , c", f"g{first_genre}, , g0, g0", "TV Show"),
+            title(None, "a, d", "g50"),
+            title("no genres", "e", None),
+            title("no cast", None, "g1"),
+            title("", "", ""),
+            title("no type", "a, f", "other", None),
+        ]
+
+    data_dir = write_tables(tmp_path, titles=part(0) + part(80) + part(40))
+    inbox = Inbox(spark, data_dir, "titles", tmp_path / "inbox")
+    stats = run_with_a_stop(inbox, track_actor_stats, str(tmp_path / "output"), stopped_at("actor_stats", 2))
+    assert_same_rows(stats.toArrow(), run_sql(data_dir, streams.STREAM_ACTOR_STATS_SQL))
+    assert len(list((tmp_path / "output" / "common_genres").iterdir())) == 1
+
+
+@pytest.mark.parametrize("first_start", ["on an empty inbox", "without saving genres"])
+def test_actor_stats_that_began_without_common_genres_go_on_without(spark, awkward_dir, tmp_path, first_start):
+    inbox, output_dir = Inbox(spark, awkward_dir, "titles", tmp_path / "inbox"), str(tmp_path / "output")
+    with pytest.MonkeyPatch.context() as patch:
+        if first_start == "without saving genres":
+            patch.setattr("reelmill.streaming.catalog._common_genres", lambda *_: [])
+        job = track_actor_stats(inbox.stream(), output_dir)
+    inbox.receive(0)
+    job.catch_up()
+    inbox.receive(1, 2)
+    stats = track_actor_stats(inbox.stream(), output_dir).catch_up()
+    assert_same_rows(stats.toArrow(), run_sql(awkward_dir, streams.STREAM_ACTOR_STATS_SQL))
+
+
+def test_choosing_genres_takes_nothing_from_a_source_that_archives_what_was_read(spark, awkward_dir, tmp_path):
+    inbox = Inbox(spark, awkward_dir, "titles", tmp_path / "inbox")
+    inbox.receive(0, 1, 2)
+    reader = arriving_files(spark, 1).options(cleanSource="archive", sourceArchiveDir=str(tmp_path / "archive"))
+    with session_settings(spark, {"spark.sql.streaming.fileSource.cleaner.numThreads": 0}):
+        track_actor_stats(reader.schema(SCHEMAS["titles"]).parquet(str(inbox.folder)), str(tmp_path / "output"))
+    assert len(list(inbox.folder.iterdir())) == 3
+    assert not spark.streams.active
+
+
 def test_a_file_that_arrives_with_an_old_time_stamp_still_counts(spark, awkward_dir, tmp_path):
     inbox, output_dir = Inbox(spark, awkward_dir, "titles", tmp_path / "inbox"), str(tmp_path / "output")
     inbox.receive(0, 1)
