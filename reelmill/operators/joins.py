similar_titles_by_cast: find prefixes without rereading credits

Symptom: Finding titles with a similar cast read 64 rows for every row of the catalog.
Evidence: On 600,000 titles it read 38.5 million rows. The 4 million credits were written twice and scanned seven times, mostly to total them and join the totals back, and their prefixes were scanned four times.
Fix: Actor frequencies and cast prefixes now come from windows in a single pass, while busy actors and very large casts stay spread over tasks. The tiled joins are given their key counts instead of scanning both sides for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1327 -> 1175 s, shuffle 8.71 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 4.64 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 6761 -> 4893 s, shuffle 54.41 -> 44.88 GB, spill 3.24 -> 0.00 GB, read 47.78 -> 28.13 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 1345 -> 993 s, shuffle 8.71 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 7.76 -> 4.64 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 671 -> 403 MB.

@@ -68,22 +68,21 @@ def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.hint("merge"), list(keys), how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, key: str, counts: DataFrame | None = None) -> DataFrame:
     """An inner many-to-many join in which no task gets more than a tile of any key.
 
     The rows of a crowded key are hashed into bands on both sides, and each left band meets each
-    right band under a join key of its own. Both inputs are read more than once.
+    right band under a join key of its own. Both inputs are read once more to find those keys, unless
+    ``counts`` gives the rows ``nb_left`` and ``nb_right`` of at least every key that exceeds a tile.
     """
     tile_rows = TILE_ROWS.of(left.sparkSession)
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    crowded = Checkpoint(
-        sides.groupBy(key)
-        .agg(
-            F.ceil(F.count_if("is_left") / tile_rows).alias("left_bands"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("right_bands"),
+    if counts is None:
+        sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+        counts = sides.groupBy(key).agg(
+            F.count_if("is_left").alias("nb_left"), F.count_if(~F.col("is_left")).alias("nb_right")
         )
-        .where(F.greatest("left_bands", "right_bands") > 1)
-    )
+    bands = [F.ceil(F.col(f"nb_{side}") / tile_rows).alias(f"{side}_bands") for side in ("left", "right")]
+    crowded = Checkpoint(counts.select(key, *bands).where(F.greatest("left_bands", "right_bands") > 1))
     if not crowded.rows:
         return shuffle_join(left, right, [key])
 

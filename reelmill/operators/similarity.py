@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.groups import unordered_hash
 from reelmill.operators.joins import lookup, shuffle_join, tiled_join
-from reelmill.runtime.scratch import Checkpoint, materialize
+from reelmill.runtime.scratch import Checkpoint, Measured, materialize
+from reelmill.runtime.settings import HOT_KEY_ROWS, TILE_ROWS
 
 # The columns of a set's signature, in which each item that other sets have too sets one bit.
 _WORDS = ("low_bits", "high_bits")
@@ -26,9 +27,13 @@ def similar_sets(frame: DataFrame, key: str, item: str, min_shared: int, min_sim
         raise ValueError(f"min_similarity must lie above 0 and at most at 1, not {min_similarity}")
     threshold = Fraction(str(min_similarity))
     entries = materialize(frame.select(F.col(key).alias("key"), F.col(item).alias("item")).dropna().distinct())
-    twins = _equal_sets(entries, min_shared)
+    sets = entries.groupBy("key").agg(F.count("*").alias("size"), unordered_hash("item").alias("hash"))
+    sets = materialize(sets.where(F.col("size") >= min_shared))
+    twins = _equal_sets(sets)
+    hot_sets = Checkpoint(sets.where(F.col("size") >= HOT_KEY_ROWS.of(frame.sparkSession)).select("key"))
     leading = lookup(entries, twins, ["key"], "left").where(F.coalesce("leader", "key") == F.col("key"))
-    between = _similar_distinct_sets(leading.select("key", "item"), min_shared, threshold)
+    prefixes = materialize(_prefixes(_with_frequency(leading.select("key", "item")), hot_sets, min_shared, threshold))
+    between = _similar_distinct_sets(prefixes, entries, min_shared, threshold)
     within = twins.frame.where(F.col("key") == F.col("leader")).select("leader", "leader", "size", F.lit(1.0))
 
     pairs = between.union(within).withColumn("is_within", F.col("one") == F.col("other"))
@@ -39,10 +44,8 @@ def similar_sets(frame: DataFrame, key: str, item: str, min_shared: int, min_sim
     )
 
 
-def _equal_sets(entries: DataFrame, min_size: int) -> Checkpoint:
+def _equal_sets(sets: DataFrame) -> Checkpoint:
     """``key`` and ``size`` of the sets that have an equal, and their ``leader``: the smallest key among equals."""
-    sets = entries.groupBy("key").agg(F.count("*").alias("size"), unordered_hash("item").alias("hash"))
-    sets = materialize(sets.where(F.col("size") >= min_size))
     classes = sets.groupBy("hash").agg(F.min("key").alias("leader"), F.count("*").alias("nb_sets"))
     shared = Checkpoint(classes.where(F.col("nb_sets") > 1))
     return shared.succeed(lookup(sets, shared, ["hash"]).select("key", "size", "leader"))
@@ -55,16 +58,9 @@ def _with_twins(pairs: DataFrame, side: str, twins: DataFrame) -> DataFrame:
     return pairs.unionByName(tiled_join(pairs, followers, side).drop(side).withColumnRenamed("key", side))
 
 
-def _similar_distinct_sets(entries: DataFrame, min_shared: int, threshold: Fraction) -> DataFrame:
+def _similar_distinct_sets(prefixes: DataFrame, entries: DataFrame, min_shared: int, threshold: Fraction) -> DataFrame:
     """``one`` and ``other`` key of each similar pair, with ``nb_shared`` and ``similarity``."""
-    frequencies = entries.groupBy("item").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
-    entries = materialize(lookup(entries, Checkpoint(frequencies), ["item"], "left").fillna({"frequency": 1}))
-    shareable = entries.where(F.col("frequency") > 1)
-
-    limits = Checkpoint(_prefix_limits(entries, min_shared, threshold))
-    prefixes = materialize(lookup(shareable, limits, ["key"]).where(F.col("frequency") <= F.col("limit_as_larger")))
-    overlaps = _count_shared(_candidates(prefixes, min_shared, threshold), shareable)
-
+    overlaps = _count_shared(_candidates(prefixes, min_shared, threshold), entries)
     shared = F.col("nb_shared")
     in_either = F.col("smaller_size") + F.col("larger_size") - shared
     similar = (shared >= min_shared) & (shared * threshold.denominator >= in_either * threshold.numerator)
@@ -73,39 +69,71 @@ def _similar_distinct_sets(entries: DataFrame, min_shared: int, threshold: Fract
     )
 
 
-def _prefix_limits(entries: DataFrame, min_shared: int, threshold: Fraction) -> DataFrame:
-    """Per set, its size, its signature and the item frequency up to which it must meet a partner.
+def _with_frequency(entries: DataFrame) -> DataFrame:
+    """Add the ``frequency`` of each item: the number of sets that have it.
+
+    The rows of an ordinary item are counted where they meet. Those of an item that exceeds a tile
+    look their count up, and stay spread by key.
+    """
+    frequencies = entries.groupBy("item").agg(F.count("*").alias("frequency"))
+    frequent = Checkpoint(frequencies.where(F.col("frequency") > TILE_ROWS.of(entries.sparkSession)))
+    same_item = Window.partitionBy("item", F.when(F.col("frequency").isNotNull(), F.col("key")))
+    return lookup(entries, frequent, ["item"], "left").withColumn(
+        "frequency", F.coalesce("frequency", F.count("*").over(same_item))
+    )
+
+
+def _prefixes(entries: DataFrame, hot_sets: Measured, min_shared: int, threshold: Fraction) -> DataFrame:
+    """The entries through which a set must meet its partners, with the set's size and signature.
 
-    A set is ordered through the histogram of its items' frequencies, which stays short however
-    large the set is. As the smaller of two sets it needs more overlap, so its prefix is shorter.
+    An ordinary set is ordered row by row. One of the ``hot_sets`` is ordered through the histogram of
+    its items' frequencies, which stays short however large the set is.
     """
-    whole_set = Window.partitionBy("key")
+    if not hot_sets.rows:
+        return _prefix_limits(_with_bits(entries), min_shared, threshold)
+    entries = materialize(entries)
+    ordinary = _with_bits(lookup(entries, hot_sets, ["key"], "anti"))
+    hot = materialize(lookup(entries, hot_sets, ["key"], "semi"))
+    words = [F.bit_or(word).alias(word) for word in _WORDS]
+    histogram = _with_bits(hot).groupBy("key", "frequency").agg(F.count("*").alias("count"), *words)
+    limits = Checkpoint(_prefix_limits(histogram, min_shared, threshold))
+    return _prefix_limits(ordinary, min_shared, threshold).unionByName(lookup(hot, limits, ["key", "frequency"]))
+
+
+def _with_bits(entries: DataFrame) -> DataFrame:
+    """Add what each entry brings to its set: a ``count`` of one, and its bit of the signature."""
     place = F.when(F.col("frequency") > 1, F.pmod(F.xxhash64("item"), _BITS_PER_WORD * len(_WORDS)).cast("int"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % _BITS_PER_WORD)
     words = [
-        F.bit_or(F.when(F.floor(place / _BITS_PER_WORD) == number, bit).otherwise(0)).alias(word)
+        F.when(F.floor(place / _BITS_PER_WORD) == number, bit).otherwise(0).alias(word)
         for number, word in enumerate(_WORDS)
     ]
-    histogram = (
-        entries.groupBy("key", "frequency")
-        .agg(F.count("*").alias("count"), *words)
-        .withColumns({word: F.bit_or(word).over(whole_set) for word in _WORDS})
-        .withColumn("nb_shareable", F.sum(F.when(F.col("frequency") > 1, F.col("count"))).over(whole_set))
-        .withColumn("size", F.sum("count").over(whole_set))
-        .withColumn("from_here_on", F.sum("count").over(whole_set.orderBy(F.desc("frequency"))))
-    )
+    return entries.select("*", F.lit(1).alias("count"), *words)
+
 
-    def limit(share: Fraction) -> Column:
-        enough_left = F.col("from_here_on") * share.denominator >= F.col("size") * share.numerator
-        return F.max(F.when(enough_left, F.col("frequency")))
+def _prefix_limits(rows: DataFrame, min_shared: int, threshold: Fraction) -> DataFrame:
+    """Limit each set to the shareable rows of its prefix, and give them its size and signature.
+
+    A row stands for ``count`` items of one frequency. As the smaller of two sets a set needs more
+    overlap, so it meets its partners only through the rows that are ``in_short_prefix``.
+    """
+    commonest_first = Window.partitionBy("key").orderBy(F.desc("frequency"))
+    whole_set = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_shareable = F.col("frequency") > 1
+    totals = {word: F.bit_or(word).over(whole_set) for word in _WORDS} | {
+        "nb_shareable": F.sum(F.when(is_shareable, F.col("count"))).over(whole_set),
+        "size": F.sum("count").over(whole_set),
+        "from_here_on": F.sum("count").over(commonest_first),
+    }
+
+    def enough_left(share: Fraction) -> Column:
+        return F.col("from_here_on") * share.denominator >= F.col("size") * share.numerator
 
     return (
-        histogram.where(F.col("from_here_on") >= min_shared)
-        .groupBy("key", "size", "nb_shareable", *_WORDS)
-        .agg(
-            limit(threshold).alias("limit_as_larger"),
-            limit(2 * threshold / (1 + threshold)).alias("limit_as_smaller"),
-        )
+        rows.withColumns(totals)
+        .where(is_shareable & (F.col("from_here_on") >= min_shared) & enough_left(threshold))
+        .withColumn("in_short_prefix", enough_left(2 * threshold / (1 + threshold)))
+        .drop("count", "from_here_on")
     )
 
 
@@ -121,13 +149,18 @@ def _candidates(prefixes: DataFrame, min_shared: int, threshold: Fraction) -> Da
         lacking = [F.col(f"{own}_{word}").bitwiseAND(F.bitwise_not(f"{other}_{word}")) for word in _WORDS]
         return F.col(f"{own}_nb_shareable") - sum(map(F.bit_count, lacking))
 
-    smaller = side(prefixes.where(F.col("frequency") <= F.col("limit_as_smaller")), "smaller")
+    smaller = side(prefixes.where("in_short_prefix"), "smaller")
     larger = side(prefixes, "larger")
     smaller_size, larger_size = F.col("smaller_size"), F.col("larger_size")
     in_order = (smaller_size < larger_size) | ((smaller_size == larger_size) & (F.col("smaller") < F.col("larger")))
     most = F.least(room("smaller", "larger"), room("larger", "smaller"))
     may_be_similar = most * threshold.denominator >= (smaller_size + larger_size - most) * threshold.numerator
-    pairs = tiled_join(smaller, larger, "item").where(in_order & (most >= min_shared) & may_be_similar)
+    counts = (
+        prefixes.where(F.col("frequency") > TILE_ROWS.of(prefixes.sparkSession))
+        .groupBy("item")
+        .agg(F.count_if("in_short_prefix").alias("nb_left"), F.count("*").alias("nb_right"))
+    )
+    pairs = tiled_join(smaller, larger, "item", counts).where(in_order & (most >= min_shared) & may_be_similar)
     return pairs.select("smaller", "smaller_size", "larger", "larger_size").distinct()
 
 
@@ -138,6 +171,7 @@ def _count_shared(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     entries = materialize(lookup(entries.select("key", "item"), paired, ["key"], "semi"))
     items_of_smaller = entries.select(F.col("key").alias("smaller"), "item")
     items_of_larger = entries.select(F.col("key").alias("larger"), "item")
-    probes = tiled_join(candidates, items_of_smaller, "smaller")
+    counts = candidates.groupBy("smaller").agg(F.count("*").alias("nb_left"), F.max("smaller_size").alias("nb_right"))
+    probes = tiled_join(candidates, items_of_smaller, "smaller", counts)
     hits = shuffle_join(probes, items_of_larger, ["larger", "item"], "semi")
     return hits.groupBy(*candidates.columns).agg(F.count("*").alias("nb_shared"))

@@ -1,15 +1,19 @@
 import random
 from collections import Counter
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmill.operators import similarity
 from reelmill.operators.similarity import similar_sets
 from reelmill.plans import collaborations
 from reelmill.queries import actors as queries
+from reelmill.runtime import scratch
+from reelmill.runtime.settings import BROADCAST_BYTES, TILE_ROWS
 from tests.networks import links, odd_casts, troupe_casts
-from tests.support import bag, frame, read_rows, shows_with_casts
+from tests.support import KEEP_PARTITIONS, bag, frame, largest_task_share, read_rows, session_settings, shows_with_casts
 
 
 def pair_counts(casts):
@@ -150,3 +154,50 @@ def test_sets_that_share_just_one_item_are_ruled_out_before_their_items_are_comp
         (0, 20, 18, 18 / 19)
     ]
     assert compared == [1]
+
+
+def test_the_entries_of_similar_sets_are_written_once_and_read_four_times(spark, monkeypatch):
+    rows = [(key, 3 * key + step) for key in range(200) for step in range(10)]
+    write, sizes, reads = scratch._write, {}, Counter()
+
+    def noted_write(table, folder):
+        reads.update({file.split("/")[-2] for file in table.inputFiles()})
+        written = write(table, folder)
+        if {"key", "item"} <= set(written.columns):
+            sizes[folder.split("/")[-1]] = written.count()
+        return written
+
+    monkeypatch.setattr(scratch, "_write", noted_write)
+    monkeypatch.setattr("reelmill.operators.joins.hot_key_test", lambda *_: pytest.fail("an extra pass for hot keys"))
+    rows += [(200, item) for item in range(6)]
+    with session_settings(spark, {BROADCAST_BYTES.key: 1000}):
+        found = similar_sets(frame(spark, "key int, item int", rows), "key", "item", 3, 0.6)
+        assert found.collect() == [(0, 200, 6, 0.6)]
+    assert [reads[name] for name, size in sizes.items() if size == len(rows)] == [4]
+
+
+@pytest.mark.usefixtures("either_limits")
+def test_similar_titles_pool_repeated_ids_and_ignore_missing_ids_and_names(spark):
+    names = [f"a{number}" for number in range(30)]
+    casts = [(f"s{size}", names[:size]) for size in (2, 3, 6, 7, 8, 9, 16, 30)]
+    casts += [("pooled", names[:4]), ("pooled", [*names[3:10], "own"]), ("pooled", None), ("s6", names[:6])]
+    casts += [(None, names[:6]), ("", ["a0", "", "a1", "a1", "a2"]), ("no cast", None), ("blank", ["", "", ""])]
+    sets = {key: {name for other, cast in casts if other == key for name in cast or [] if name} for key, _ in casts}
+    expected = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(sets.keys() - {None}), 2)
+        if len(sets[a] & sets[b]) >= 3
+    ]
+    shows = frame(spark, "show_id string, cast_list string", [(key, cast and ", ".join(cast)) for key, cast in casts])
+    assert bag(collaborations.similar_titles(shows)) == bag(row for row in expected if row[3] >= 0.5)
+
+
+def test_neither_a_hot_item_nor_a_hot_set_is_gathered_in_one_task(spark):
+    numbers, one = spark.range(4000, numPartitions=8), F.lit(1).cast("long")
+    with session_settings(spark, KEEP_PARTITIONS | {TILE_ROWS.key: 100}):
+        star = similarity._with_frequency(numbers.select(F.col("id").alias("key"), one.alias("item")))
+        assert largest_task_share(star.where("frequency = 4000")) < 0.3
+
+        crowd = numbers.select(one.alias("key"), F.col("id").alias("item"), (one + 1).alias("frequency"))
+        prefixes = similarity._prefixes(crowd, scratch.measure(crowd.select("key").distinct()), 3, Fraction(1, 2))
+        assert largest_task_share(prefixes.where("size = 4000")) < 0.6

@@ -49,6 +49,18 @@ def test_tiled_join_spreads_one_crowded_key(spark):
         assert largest_task_share(tiled_join(side, side.withColumnRenamed("id", "other"), "key")) < 0.2
 
 
+def test_tiled_join_with_known_counts_spreads_a_key_without_a_pass_over_its_inputs(spark):
+    side = spark.range(400).withColumn("key", F.col("id") * 0)
+    other = side.withColumnRenamed("id", "other")
+    counts = frame(spark, "key bigint, nb_left bigint, nb_right bigint", [(0, 400, 400)])
+    with session_settings(spark, {**KEEP_PARTITIONS, TILE_ROWS.key: 20}):
+        unreadable = side.where(F.assert_true(F.col("id") < 0).isNull())
+        assert tiled_join(unreadable, other, "key", counts).columns == ["key", "id", "other"]
+        joined = tiled_join(side, other, "key", counts)
+        assert joined.count() == 400 * 400
+        assert largest_task_share(joined) < 0.2
+
+
 def test_tied_rows_share_a_rank_and_leave_no_gap(spark):
     rows = [(1, "a", 5), (1, "b", 5), (1, "c", 4), (1, "d", 3), (1, "e", 2)]
     scores = frame(spark, "team int, name string, n int", rows)
